@@ -41,7 +41,7 @@ def abc_classes(shop: Shop) -> DataFrame:
         .groupBy("product_id")
         .agg(
             amount.to_double().alias("revenue"),
-            amount.rounded().cents.alias("cents"),
+            F.expr(amount.rounded().cents).alias("cents"),
             F.max("order_date").alias("last_sold"),
         )
     )

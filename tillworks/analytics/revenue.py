@@ -96,16 +96,15 @@ def daily_trend(shop: Shop) -> DataFrame:
     calendar = YearlyCalendar(daily, "order_date", lead_in=27)
     amount = Money.col("amount")
     totals = {
-        "revenue": amount.sum(calendar.window(0, 0)),
-        "revenue_7d": amount.sum(calendar.window(-6, 0)),
-        "revenue_28d": amount.sum(calendar.window(-27, 0)),
-        "revenue_ytd": amount.only_if(calendar.in_year).sum(
-            calendar.window(Window.unboundedPreceding, 0)
-        ),
+        "revenue": amount.sum_over(calendar.window(0, 0)),
+        "revenue_7d": amount.sum_over(calendar.window(-6, 0)),
+        "revenue_28d": amount.sum_over(calendar.window(-27, 0)),
+        "revenue_ytd": amount.only_if("in_year").sum_over(calendar.window(-365, 0)),
     }
-    summed = calendar.days.select("*", *(total.alias(name) for name, total in totals.items()))
-    return summed.filter(calendar.in_year).select(
-        "order_date", *(Money.col(name).to_double().alias(name) for name in totals)
+    return (
+        calendar.days.withColumns(totals)
+        .filter("in_year")
+        .select("order_date", *(Money.col(name).to_double().alias(name) for name in totals))
     )
 
 
@@ -127,7 +126,7 @@ def cancellation_rates(shop: Shop) -> DataFrame:
             F.count_if(canceled).alias("canceled_orders"),
             F.count_if(F.col("alike") & ~canceled).alias("lookalike_orders"),
             (F.count_if(canceled) / F.count("*")).alias("cancel_rate"),
-            Money.col("amount").only_if(canceled).sum().to_double().alias("canceled_amount"),
+            Money.col("amount").only_if("canceled").sum().to_double().alias("canceled_amount"),
         )
         .select(month_label("month").alias("order_month"), "*")
         .drop("month")

@@ -107,7 +107,8 @@ def list_price_audit(shop: Shop, price_updates: DataFrame) -> DataFrame:
     def lines_where(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("lines")).otherwise(0))
 
-    exact_gap = (micros("price") - micros("list_price")).cast("decimal(19,0)") * F.col("units")
+    gap_per_unit = F.expr(micros("price")) - F.expr(micros("list_price"))
+    exact_gap = gap_per_unit.cast("decimal(19,0)") * F.col("units")
     inexact_gap = F.when(exact_gap.isNull(), F.expr("(price - list_price) * units"))
     gap = F.round(F.sum(exact_gap) / MICROS_PER_UNIT, 2).cast("double")
     return priced.groupBy("product_id").agg(

@@ -9,7 +9,7 @@ independently and put together only for output.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -19,88 +19,90 @@ MICROS_PER_UNIT = 1_000_000
 LARGEST_EXACT_AMOUNT = "1e12"
 
 
-def micros(amount: str) -> Column:
-    """The decimal value of a double column in millionths.
+def micros(column: str) -> str:
+    """SQL for the decimal value of a double column in millionths.
 
-    Null for NaN, infinities and amounts beyond `LARGEST_EXACT_AMOUNT`. The first branch takes the
-    usual amounts, which scale to a whole number, without the slow cast to decimal.
+    It is null for NaN, infinities and amounts beyond `LARGEST_EXACT_AMOUNT`. The first branch takes
+    the usual amounts, which scale to a whole number, without the slow cast to decimal.
     """
-    return F.expr(
-        f"""CASE
-            WHEN abs({amount}) < 1e9 AND rint({amount} * 1e6) / 1e6 = {amount}
-                THEN CAST(rint({amount} * 1e6) AS BIGINT)
-            WHEN abs({amount}) <= {LARGEST_EXACT_AMOUNT}
-                THEN CAST(try_cast({amount} AS DECIMAL(19, 6)) * {MICROS_PER_UNIT} AS BIGINT)
-        END"""
-    )
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+    return f"""CASE
+        WHEN abs({column}) < 1e9 AND rint({column} * 1e6) / 1e6 = {column}
+            THEN CAST(rint({column} * 1e6) AS BIGINT)
+        WHEN abs({column}) <= {LARGEST_EXACT_AMOUNT}
+            THEN CAST(try_cast({column} AS DECIMAL(19, 6)) * {MICROS_PER_UNIT} AS BIGINT)
+    END"""
 
 
 @dataclass(frozen=True)
 class Money:
-    """An amount worth `cents / 100 + micros / 1,000,000 + inexact`.
+    """An amount worth `cents / 100 + micros / 1,000,000 + inexact`, as three SQL expressions.
 
     `inexact` is zero except for NaN, infinite and absurdly large amounts, which follow
-    floating-point rules. Totals have room for about 9e16 units of currency.
+    floating-point rules. Totals have room for about 9e16 units of currency. Counts and conditions
+    are passed as SQL too; a column name is the usual case.
     """
 
-    cents: Column
-    micros: Column
-    inexact: Column
+    cents: str
+    micros: str
+    inexact: str
 
     @classmethod
     def from_double(cls, column: str) -> Money:
         """Read a double column at its decimal value, to six places."""
-        exact = micros(column)
-        inexact = F.expr(f"IF(abs({column}) <= {LARGEST_EXACT_AMOUNT}, 0D, {column})")
-        return cls(_div(exact, MICROS_PER_CENT), exact % MICROS_PER_CENT, inexact)
+        return cls(
+            f"({micros(column)} div {MICROS_PER_CENT})",
+            f"({micros(column)} % {MICROS_PER_CENT})",
+            f"IF(abs({column}) <= {LARGEST_EXACT_AMOUNT}, 0D, {column})",
+        )
 
     @classmethod
     def col(cls, column: str) -> Money:
-        """Read a column that `Money.alias` made."""
-        return cls(*(F.col(f"{column}.{part}") for part in ("cents", "micros", "inexact")))
-
-    def alias(self, name: str) -> Column:
-        """Pack the amount into one column, to carry it through joins and further sums."""
-        return F.struct(
-            self.cents.alias("cents"), self.micros.alias("micros"), self.inexact.alias("inexact")
-        ).alias(name)
+        """Read a column that `alias` or `sum_over` made."""
+        return cls(f"{column}.cents", f"{column}.micros", f"{column}.inexact")
 
-    def times(self, count: Column | str) -> Money:
+    def times(self, count: str) -> Money:
         """Multiply by a whole number."""
-        factor = F.col(count) if isinstance(count, str) else count
-        return self._each(lambda part: part * factor)
+        return self._each(lambda part: f"({part} * ({count}))")
 
-    def only_if(self, condition: Column) -> Money:
+    def only_if(self, condition: str) -> Money:
         """The amount where the condition holds, otherwise nothing."""
-        return self._each(lambda part: F.when(condition, part))
+        return self._each(lambda part: f"IF({condition}, {part}, NULL)")
 
-    def sum(self, over: WindowSpec | None = None) -> Money:
-        """Aggregate over a group or a window. Nulls count as zero, and so does an empty group."""
-        if over is None:
-            return self._each(lambda part: F.coalesce(F.sum(part), F.lit(0)))
-        return self._each(lambda part: F.coalesce(F.sum(part).over(over), F.lit(0)))
+    def sum(self) -> Money:
+        """Aggregate over a group. Nulls count as zero, and so does an empty group."""
+        return self._each(lambda part: f"coalesce(sum({part}), 0)")
 
     def rounded(self) -> Money:
         """Round to whole cents, halves away from zero."""
-        fraction = F.pmod(self.micros, F.lit(MICROS_PER_CENT))
-        floor = self.cents + _div(self.micros - fraction, MICROS_PER_CENT)
-        rounds_up = fraction + (floor >= 0).cast("int") > MICROS_PER_CENT // 2
-        return Money(floor + rounds_up.cast("int"), F.lit(0).cast("bigint"), self.inexact)
+        fraction = f"pmod({self.micros}, {MICROS_PER_CENT})"
+        floor = f"({self.cents} + ({self.micros} - {fraction}) div {MICROS_PER_CENT})"
+        rounds_up = f"{fraction} + IF({floor} < 0, 0, 1) > {MICROS_PER_CENT // 2}"
+        return Money(f"({floor} + IF({rounds_up}, 1, 0))", "0L", self.inexact)
+
+    def alias(self, name: str) -> Column:
+        """Pack the amount into one column, to carry it through joins and further sums."""
+        parts = ", ".join(f"{sql} AS {part}" for part, sql in asdict(self).items())
+        return F.expr(f"struct({parts}) AS {name}")
+
+    def sum_over(self, window: WindowSpec) -> Column:
+        """Sum over a window, packed into one column."""
+        sums = (
+            F.zeroifnull(F.expr(f"sum({sql})").over(window)).alias(part)
+            for part, sql in asdict(self).items()
+        )
+        return F.struct(*sums)
 
     def to_double(self) -> Column:
         """The amount rounded to cents, as reports show it."""
-        return self.rounded().cents / 100 + self.inexact
+        return F.expr(f"{self.rounded().cents} / 100 + {self.inexact}")
 
-    def mean_to_double(self, count: Column) -> Column:
+    def mean_to_double(self, count: str) -> Column:
         """The mean, rounded half-up to cents, of `count` whole-cent amounts with this sum.
 
         The sum must not be negative.
         """
-        return _div(self.cents * 2 + count, count * 2) / 100 + self.inexact / count
+        mean_cents = f"({self.cents} * 2 + {count}) div ({count} * 2)"
+        return F.expr(f"({mean_cents}) / 100 + {self.inexact} / {count}")
 
-    def _each(self, change: Callable[[Column], Column]) -> Money:
+    def _each(self, change: Callable[[str], str]) -> Money:
         return Money(change(self.cents), change(self.micros), change(self.inexact))

@@ -11,17 +11,20 @@ from tillworks.session import materialize
 class YearlyCalendar:
     """Every day of each year in which a daily series has a row; days without one hold nulls.
 
-    Each year is preceded by a copy of the `lead_in` days before it. Trailing windows can thus be
-    partitioned by year and still see across New Year, and a stray date in 1970 adds one year to
-    the calendar instead of fifty.
+    Each year is preceded by a copy of the `lead_in` days before it, whose `in_year` is false.
+    Trailing windows can thus be partitioned by year and still see across New Year, and a stray
+    date in 1970 adds one year to the calendar instead of fifty.
     """
 
     def __init__(self, daily: DataFrame, day: str, lead_in: int):
         daily = materialize(daily)
         years = daily.select(F.trunc(day, "year").alias("_year")).distinct()
         span = F.sequence(F.date_sub("_year", lead_in), F.last_day(F.add_months("_year", 11)))
-        self.days = years.select("_year", F.explode(span).alias(day)).join(daily, day, "left")
-        self.in_year = F.col(day) >= F.col("_year")
+        self.days = (
+            years.select("_year", F.explode(span).alias(day))
+            .withColumn("in_year", F.col(day) >= F.col("_year"))
+            .join(daily, day, "left")
+        )
         self._in_order = Window.partitionBy("_year").orderBy(day)
 
     def window(self, first: int, last: int) -> WindowSpec:

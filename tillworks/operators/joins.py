@@ -6,9 +6,7 @@ threshold and shuffles it otherwise.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,12 +36,12 @@ def look_up(
     the same value under a new identity, which gives it a shuffle of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    restated = table.select(
-        *(F.greatest(key, key).alias(f"_{key}") for key in keys),
+    restated = table.selectExpr(
+        *(f"greatest({key}, {key}) AS _{key}" for key in keys),
         *(column for column in table.columns if column not in keys),
     )
     equals = "<=>" if match_nulls else "="
-    condition = reduce(operator.and_, (F.expr(f"{key} {equals} _{key}") for key in keys))
+    condition = F.expr(" AND ".join(f"{key} {equals} _{key}" for key in keys))
     return rows.join(restated, condition, how).drop(*(f"_{key}" for key in keys))
 
 

@@ -99,7 +99,9 @@ def product_sales(shop: Shop, **order_values: Column) -> DataFrame:
     )
 
 
-def category_sales(shop: Shop, category_columns: Sequence[str], **order_values: Column) -> DataFrame:
+def category_sales(
+    shop: Shop, category_columns: Sequence[str], **order_values: Column
+) -> DataFrame:
     """Sales of the catalogued lines per values of the category and of the order.
 
     Items are summed per product before they meet the catalogue, so a best seller brings one row
@@ -160,4 +162,4 @@ def daily_tickets(shop: Shop) -> DataFrame:
 
 def mean_ticket() -> Column:
     """The aggregate that gives the mean ticket of a group of `daily_tickets` rows."""
-    return Money.col("amount").sum().mean_to_double(F.sum("tickets"))
+    return Money.col("amount").sum().mean_to_double("sum(tickets)")

@@ -24,20 +24,21 @@ def revenue_reconciliation(raw: Shop) -> DataFrame:
         F.col("order_item_subtotal").alias("subtotal"),
         ORDER_ITEMS.is_valid().alias("is_valid"),
     )
-    matched = look_up(items, counted(clean.orders, "order_id", name="order_rows"), "order_id", "left")
+    orders = counted(clean.orders, "order_id", name="order_rows")
+    matched = look_up(items, orders, "order_id", "left")
     matched = look_up(matched, _listings_of_all_products(clean), "product_id", "left")
+    matched = matched.withColumn("weight", F.col("order_rows") * F.col("listings"))
 
-    weight = F.col("order_rows") * F.col("listings")
     outcome = (
         F.when(~F.col("is_valid"), "invalid_item")
         .when(F.col("order_rows").isNull(), "no_order")
         .when(F.col("listings").isNull(), "no_product")
-        .when(weight == 0, "no_category")
-        .when(weight == 1, "counted_once")
+        .when(F.col("weight") == 0, "no_category")
+        .when(F.col("weight") == 1, "counted_once")
         .otherwise("multiplied")
     )
     amount = Money.from_double("subtotal")
-    reported = amount.times(weight).only_if(F.col("is_valid") & (weight > 0))
+    reported = amount.times("weight").only_if("is_valid AND weight > 0")
     return matched.groupBy(outcome.alias("outcome")).agg(
         F.count("*").alias("item_rows"),
         amount.sum().to_double().alias("raw_amount"),
@@ -47,7 +48,7 @@ def revenue_reconciliation(raw: Shop) -> DataFrame:
 
 def _listings_of_all_products(clean: Shop) -> DataFrame:
     """Count each product id's combinations of product row and category row, zero included."""
-    products = clean.products.select("product_id", F.col("product_category_id").alias("category_id"))
+    products = clean.products.selectExpr("product_id", "product_category_id AS category_id")
     categories = counted(clean.categories, "category_id", name="category_rows")
     return (
         look_up(products, categories, "category_id", "left")
@@ -61,8 +62,9 @@ def subtotal_mismatches(shop: Shop) -> DataFrame:
 
     The comparison is exact. Items with a NaN or infinite amount are left out.
     """
-    expected = micros("order_item_product_price").cast("decimal(19,0)") * F.col("order_item_quantity")
-    difference = micros("order_item_subtotal") - expected
+    price = F.expr(micros("order_item_product_price"))
+    expected = price.cast("decimal(19,0)") * F.col("order_item_quantity")
+    difference = F.expr(micros("order_item_subtotal")) - expected
     return shop.order_items.filter(F.abs(difference) > MICROS_PER_CENT).select(
         "order_item_id",
         "order_item_order_id",

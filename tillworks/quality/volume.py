@@ -22,6 +22,6 @@ def volume_anomalies(shop: Shop, baseline_days: int = 28, factor: float = 2) ->
     return (
         calendar.days.fillna({"order_count": 0})
         .withColumn("baseline", F.percentile(count, 0.5).over(calendar.window(-baseline_days, -1)))
-        .filter(calendar.in_year & (baseline > 0) & flag.isNotNull())
+        .filter(F.col("in_year") & (baseline > 0) & flag.isNotNull())
         .select("order_date", "order_count", "baseline", flag.alias("flag"))
     )

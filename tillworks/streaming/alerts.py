@@ -22,7 +22,7 @@ from tillworks.operators.sequences import with_session_start
 from tillworks.plans.reports import LARGE_ORDER_TOTAL, rounded_order_totals
 from tillworks.shop import Shop
 from tillworks.sources.lake import Lake
-from tillworks.streaming.sinks import each_batch, replace_weeks, week_start
+from tillworks.streaming.sinks import each_batch, each_stored_batch, replace_weeks, week_start
 
 LARGE_ORDERS_TABLE = "live/large_order_totals"
 CANCELLATIONS_TABLE = "live/large_cancellations"
@@ -51,7 +51,7 @@ def large_cancellations(
     def alert(batch: DataFrame, batch_id: int) -> None:
         lake.append_batch(CANCELLATIONS_TABLE, look_up(batch, large, "order_id"), batch_id)
 
-    return each_batch(cancellations, lake, "large_cancellations", alert)
+    return each_stored_batch(cancellations, lake, "large_cancellations", alert)
 
 
 def unpaid_orders(
@@ -76,7 +76,8 @@ def unpaid_orders(
         times = _time_span(batch)
         if lake.stamp(UNPAID_TABLE) is not None:
             times.append(lake.stamp(UNPAID_TABLE))
-        since, clock = week_start(min(times, default=0) - in_micros(grace)), max(times, default=None)
+        since = week_start(min(times, default=0) - in_micros(grace))
+        clock = max(times, default=None)
 
         log = lake.read(PAYMENT_LOG_TABLE).filter(F.col("changed_at") >= from_epoch_micros(since))
         overdue = _unsettled(log, grace).filter(F.col("deadline") < from_epoch_micros(clock or 0))
@@ -133,8 +134,8 @@ def order_bursts(
     )
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
-        lake.append_batch(INSERT_LOG_TABLE, batch, batch_id)
-        since = week_start(min(_time_span(batch), default=0) - in_micros(gap))
+        logged = lake.append_batch(INSERT_LOG_TABLE, batch, batch_id)
+        since = week_start(min(_time_span(logged), default=0) - in_micros(gap))
         events = _inserts_of_open_sessions(lake, since)
         sessions = (
             with_session_start(events, "customer_id", "changed_at", gap, "first_at")

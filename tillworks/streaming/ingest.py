@@ -15,7 +15,7 @@ from tillworks.plans import bronze, silver
 from tillworks.session import run_together
 from tillworks.sources.delimited import parse_lines
 from tillworks.sources.lake import Lake
-from tillworks.streaming.sinks import each_batch
+from tillworks.streaming.sinks import each_batch, each_stored_batch
 
 CURRENT_ORDERS_TABLE = "live/current_orders"
 CURRENT_ORDERS_COLUMNS = (*ORDERS.columns, "changed_at", "update_id")
@@ -50,4 +50,4 @@ def current_orders(order_updates: DataFrame, lake: Lake) -> DataStreamWriter:
             orders.store_orders(lake, alive, CURRENT_ORDERS_TABLE)
 
     latest = orders.deciding_changes(order_updates)
-    return each_batch(latest, lake, "current_orders", merge).outputMode("update")
+    return each_stored_batch(latest, lake, "current_orders", merge).outputMode("update")

@@ -16,7 +16,7 @@ from tillworks.operators.joins import counted
 from tillworks.plans import gold
 from tillworks.shop import Shop
 from tillworks.sources.lake import Lake
-from tillworks.streaming.sinks import add_to_totals, each_batch
+from tillworks.streaming.sinks import add_to_totals, each_batch, each_stored_batch
 
 ITEMS_TABLE = "live/items_per_month_category"
 HOURLY_COUNTS_TABLE = "live/hourly_status_counts"
@@ -71,4 +71,4 @@ def hourly_status_counts(
         )
         add_to_totals(lake, HOURLY_COUNTS_TABLE, increments, "update_count", batch_id)
 
-    return each_batch(first_deliveries, lake, "hourly_status_counts", count)
+    return each_stored_batch(first_deliveries, lake, "hourly_status_counts", count)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from datetime import timedelta
 from typing import Any
@@ -20,26 +19,26 @@ WEEK = timedelta(days=7)
 def each_batch(
     stream: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Hand each batch and its number to `apply`, which may read the batch several times.
+    """Hand each batch and its number to `apply`, with the stream's checkpoint in the lake."""
+    checkpoint = lake.path(f"_streams/{name}/checkpoint")
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
 
-    A stream runs in a session of its own, where adaptive execution can be off. The batch is passed
-    to the lake's session, so that its joins split hot keys as those of the batch jobs do.
+
+def each_stored_batch(
+    stream: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Like `each_batch` for a stream with state: the batch is written first, and read from there.
+
+    The stateful operators then run once, however often `apply` reads the batch. It also leaves the
+    stream's own session, which has no adaptive execution and so cannot split hot join keys.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        view = f"batch_{uuid.uuid4().hex}"
-        batch.createGlobalTempView(view)
-        rows = lake.spark.table(f"global_temp.{view}").persist()
-        try:
-            # Stateful operators commit their state only once every partition has been read.
-            if rows.count() or batch_id == 0:
-                apply(rows, batch_id)
-        finally:
-            rows.unpersist()
-            lake.spark.catalog.dropGlobalTempView(view)
-
-    checkpoint = lake.path(f"_checkpoints/{name}")
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    def store_and_apply(batch: DataFrame, batch_id: int) -> None:
+        stored = lake.replace(f"_streams/{name}/batch", batch)
+        if batch_id == 0 or not stored.isEmpty():
+            apply(stored, batch_id)
+
+    return each_batch(stream, lake, name, store_and_apply)
 
 
 def add_to_totals(
