@@ -41,9 +41,10 @@ def ticket_rollup(shop: Shop) -> DataFrame:
 
 def department_rollup(shop: Shop) -> DataFrame:
     """Give each year's sales per category, per department and in all, with shares of the year."""
-    categories = sales.category_sales(
-        shop, ["category_department_id", "category_id"], order_year=F.year("order_date")
-    ).withColumnRenamed("category_department_id", "department_id")
+    years = sales.order_counts(shop, order_year=F.year("order_date"))
+    categories = sales.category_sales(shop, years, "category_department_id").withColumnRenamed(
+        "category_department_id", "department_id"
+    )
     keys = ["order_year", "department_id", "category_id"]
     grain = (
         F.when(F.grouping("department_id") == 1, "year")
@@ -74,7 +75,7 @@ def department_rollup(shop: Shop) -> DataFrame:
 
 def category_growth(shop: Shop) -> DataFrame:
     """Compare each category's monthly revenue with that of one and twelve months earlier."""
-    monthly = sales.category_sales(shop, ["category_id"], month=month_start("order_date"))
+    monthly = sales.category_sales(shop, sales.order_counts(shop, month=month_start("order_date")))
     by_month = Window.partitionBy("category_id").orderBy(month_number("month"))
     return (
         monthly.withColumn("revenue", Money.col("amount").to_double())

@@ -62,6 +62,10 @@ class Entity:
     def file_name(self) -> str:
         return f"{self.name}.csv"
 
+    @property
+    def header(self) -> str:
+        return self.separator.join(self.columns)
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.sql_type}" for field in self.fields)

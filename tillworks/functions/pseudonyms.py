@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,6 @@ def hmac_sha256(spark: SparkSession, text: Column, secret: str) -> Column:
         key = hashlib.sha256(key).digest()
     key = key.ljust(_BLOCK_BYTES, b"\0")
     pads = [bytes(byte ^ pad for byte in key) for pad in (_INNER_PAD, _OUTER_PAD)]
-    one_row = spark.sparkContext.parallelize([(pads,)], 1)
-    padded = spark.createDataFrame(one_row, "pads array<binary>").scalar()
+    padded = spark.createDataFrame(pa.table({"pads": [pads]})).scalar()
     inner = F.unhex(F.sha2(F.concat(padded[0], text.cast("binary")), 256))
     return F.sha2(F.concat(padded[1], inner), 256)

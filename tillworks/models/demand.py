@@ -32,11 +32,8 @@ def demand_forecast(shop: Shop, cutoff: date, horizon: int = HORIZON_DAYS) -> Da
     Besides `forecast_units`, each day has its `actual_units` and the `last_week_units` of the same
     weekday just before the cutoff, which is the forecast to beat.
     """
-    daily = materialize(
-        sales.category_sales(
-            shop, ["category_id"], offset=F.datediff("order_date", F.lit(cutoff))
-        ).select("category_id", "offset", "units")
-    )
+    orders = sales.order_counts(shop, offset=F.datediff("order_date", F.lit(cutoff)))
+    daily = materialize(sales.category_sales(shop, orders).select("category_id", "offset", "units"))
     offset = F.col("offset")
     past = daily.filter(offset < 0)
 

@@ -30,9 +30,18 @@ def orders_per_customer(shop: Shop) -> DataFrame:
     )
 
 
-def monthly_category_sales(shop: Shop) -> DataFrame:
-    """Sales per `month` and `category_name`, from which both category reports are made."""
-    return sales.category_sales(shop, ["category_name"], month=month_start("order_date"))
+def order_months(shop: Shop) -> DataFrame:
+    """All that the category reports need of the orders."""
+    return sales.order_counts(shop, month=month_start("order_date"))
+
+
+def monthly_category_sales(shop: Shop, months: DataFrame | None = None) -> DataFrame:
+    """Sales per `month` and category, from which both category reports are made.
+
+    Pass `months` to reuse `order_months` that were computed earlier.
+    """
+    months = order_months(shop) if months is None else months
+    return sales.category_sales(shop, months, "category_name")
 
 
 def items_per_month_category(monthly: DataFrame) -> DataFrame:

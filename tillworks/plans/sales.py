@@ -37,14 +37,6 @@ def before(shop: Shop, day: date) -> Shop:
     return shop.replacing(orders=shop.orders.filter(F.col("order_date") < day))
 
 
-def weighted_sales(weight: str) -> list[Column]:
-    """Aggregates of `units` and `amount` over rows that each count `weight` times."""
-    return [
-        F.sum(F.col("units") * F.col(weight)).alias("units"),
-        Money.col("amount").times(weight).sum().alias("amount"),
-    ]
-
-
 def product_categories(shop: Shop) -> DataFrame:
     """The distinct pairs of `product_id` and `category_id`, whether or not the category exists."""
     return shop.products.selectExpr("product_id", "product_category_id AS category_id").distinct()
@@ -53,71 +45,64 @@ def product_categories(shop: Shop) -> DataFrame:
 def catalogue(shop: Shop, *category_columns: str) -> DataFrame:
     """One row per product id and values of `category_columns`.
 
-    `listings` counts the combinations of a product row and a category row behind it.
+    `listings` counts the combinations of a product row and a category row behind it. Categories
+    are a short, hand-kept list, so their repeats need no collapsing.
     """
-    products = counted(
-        shop.products,
-        "product_id",
-        F.col("product_category_id").alias("category_id"),
-        name="product_rows",
-    )
-    categories = counted(
-        shop.categories, *dict.fromkeys(["category_id", *category_columns]), name="category_rows"
-    )
-    return (
-        look_up(products, categories, "category_id")
-        .groupBy("product_id", *category_columns)
-        .agg(F.sum(F.col("product_rows") * F.col("category_rows")).alias("listings"))
-    )
+    listed = shop.products.join(shop.categories, F.expr("product_category_id = category_id"))
+    return counted(listed, "product_id", *category_columns, name="listings")
+
+
+def order_counts(shop: Shop, **order_values: Column) -> DataFrame:
+    """Count the `order_rows` per order id and the named values of the order, such as its month."""
+    values = (value.alias(name) for name, value in order_values.items())
+    return counted(shop.orders, "order_id", *values, name="order_rows")
 
 
 def ordered_items(shop: Shop, **order_values: Column) -> DataFrame:
     """Items with the named values of their order; each stands for `order_rows` lines."""
-    values = (value.alias(name) for name, value in order_values.items())
-    orders = counted(shop.orders, "order_id", *values, name="order_rows")
-    return look_up(items(shop), orders, "order_id")
+    return look_up(items(shop), order_counts(shop, **order_values), "order_id")
 
 
 def order_totals(shop: Shop) -> DataFrame:
     """Sales per order id over all its items, whether or not the order or the products exist."""
-    return (
-        items(shop)
-        .groupBy("order_id")
-        .agg(F.sum("quantity").alias("units"), Money.from_double("subtotal").sum().alias("amount"))
-    )
+    return items(shop).groupBy("order_id").agg(*_item_sums("1L"))
 
 
 def product_sales(shop: Shop, **order_values: Column) -> DataFrame:
-    """Sales of the lines per product id and the named values of the order, such as its month."""
-    return (
-        ordered_items(shop, **order_values)
-        .groupBy("product_id", *order_values)
-        .agg(
-            F.sum(F.col("quantity") * F.col("order_rows")).alias("units"),
-            Money.from_double("subtotal").times("order_rows").sum().alias("amount"),
-        )
-    )
+    """Sales of the lines per product id and the named values of the order."""
+    lines = ordered_items(shop, **order_values)
+    return lines.groupBy("product_id", *order_values).agg(*_item_sums("order_rows"))
 
 
-def category_sales(
-    shop: Shop, category_columns: Sequence[str], **order_values: Column
-) -> DataFrame:
-    """Sales of the catalogued lines per values of the category and of the order.
+def category_sales(shop: Shop, orders: DataFrame, *category_columns: str) -> DataFrame:
+    """Sales of the catalogued lines per category id, `category_columns` and values of the order.
 
-    Items are summed per product before they meet the catalogue, so a best seller brings one row
-    per period to that join.
+    `orders` comes from `order_counts`. Only numbers travel with the items: the category rows are
+    joined to the finished sums.
     """
-    listed = look_up(
-        product_sales(shop, **order_values), catalogue(shop, *category_columns), "product_id"
+    order_values = orders.drop("order_id", "order_rows").columns
+    category_id = F.col("product_category_id").alias("category_id")
+    products = counted(shop.products, "product_id", category_id, name="product_rows")
+    categories = counted(shop.categories, "category_id", *category_columns, name="category_rows")
+    return (
+        look_up(look_up(items(shop), products, "product_id"), orders, "order_id")
+        .groupBy(*order_values, "category_id")
+        .agg(*_item_sums("product_rows * order_rows"))
+        .join(categories, "category_id")
+        .select(
+            *order_values,
+            "category_id",
+            *category_columns,
+            F.expr("units * category_rows AS units"),
+            Money.col("amount").times("category_rows").alias("amount"),
+        )
     )
-    return listed.groupBy(*order_values, *category_columns).agg(*weighted_sales("listings"))
 
 
 def daily_sales(shop: Shop) -> DataFrame:
     """Sales of the lines per `order_date`."""
-    orders = counted(shop.orders, "order_id", "order_date", name="order_rows")
-    sold = look_up(orders, order_totals(shop), "order_id")
-    return sold.groupBy("order_date").agg(*weighted_sales("order_rows"))
+    sold = look_up(shop.orders, order_totals(shop), "order_id")
+    return sold.groupBy("order_date").agg(*_order_sums("1L"))
 
 
 def customer_sales(shop: Shop) -> DataFrame:
@@ -131,19 +116,16 @@ def customer_sales(shop: Shop) -> DataFrame:
         .agg(
             F.count("*").alias("order_count"),
             F.max("order_date").alias("last_order_date"),
-            *weighted_sales("order_rows"),
+            *_order_sums("order_rows"),
         )
     )
 
 
 def tickets(shop: Shop) -> DataFrame:
     """The `ticket` of each order id and date: the sum of its catalogued lines, in whole cents."""
-    totals = (
-        look_up(items(shop), catalogue(shop), "product_id")
-        .groupBy("order_id")
-        .agg(Money.from_double("subtotal").times("listings").sum().alias("amount"))
-    )
-    orders = counted(shop.orders, "order_id", "order_date", name="order_rows")
+    listed = look_up(items(shop), catalogue(shop), "product_id")
+    totals = listed.groupBy("order_id").agg(*_item_sums("listings"))
+    orders = order_counts(shop, order_date=F.col("order_date"))
     ticket = Money.col("amount").times("order_rows").rounded()
     return totals.join(orders, "order_id").select("order_id", "order_date", ticket.alias("ticket"))
 
@@ -163,3 +145,19 @@ def daily_tickets(shop: Shop) -> DataFrame:
 def mean_ticket() -> Column:
     """The aggregate that gives the mean ticket of a group of `daily_tickets` rows."""
     return Money.col("amount").sum().mean_to_double("sum(tickets)")
+
+
+def _item_sums(weight: str) -> list[Column]:
+    """The aggregates `units` and `amount` over `items` that each count `weight` times."""
+    return [
+        F.expr(f"sum(quantity * {weight}) AS units"),
+        Money.from_double("subtotal").times(weight).sum().alias("amount"),
+    ]
+
+
+def _order_sums(weight: str) -> list[Column]:
+    """The same aggregates over `order_totals`."""
+    return [
+        F.expr(f"sum(units * {weight}) AS units"),
+        Money.col("amount").times(weight).sum().alias("amount"),
+    ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.entities import ENTITIES, FOREIGN_KEYS, Entity, ForeignKey
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import counted, look_up
+from tillworks.session import materialize
 from tillworks.shop import Shop
 
 
@@ -47,26 +48,29 @@ def repeated_ids(raw: Shop) -> DataFrame:
 
 
 def _repeated_ids(rows: DataFrame, entity: Entity) -> DataFrame:
-    identified = rows.filter(F.col(entity.id_column).isNotNull())
+    repeats = look_up(rows, _ids_in_several_rows(rows, entity), entity.id_column, "left_semi")
     return (
-        counted(identified, *entity.columns, name="copies")
+        counted(repeats, *entity.columns, name="copies")
         .groupBy(F.col(entity.id_column).alias("key_value"))
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .filter(F.col("row_count") > 1)
         .select(F.lit(entity.name).alias("table_name"), "*")
     )
 
 
 def deduplicated(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Keep one of each set of equal rows, with the number of `copies`.
+    """Keep one of each set of equal rows, with the number of `copies`. Rows must have an id.
 
     Different rows under one id all stay, flagged by `has_conflict`: nothing tells which is right.
     """
-    versions = counted(rows, *entity.columns, name="copies")
-    # Comparing the copies, rather than counting versions, lets both uses share one shuffle.
-    conflicts = (
-        versions.groupBy(entity.id_column)
-        .agg((F.sum("copies") > F.max("copies")).alias("has_conflict"))
-        .filter("has_conflict")
+    ids = materialize(_ids_in_several_rows(rows, entity))
+    singles = look_up(rows, ids, entity.id_column, "left_anti")
+    repeats = look_up(rows, ids, entity.id_column)
+    versions = counted(repeats, *entity.columns, "id_rows", name="copies")
+    return versions.selectExpr(*entity.columns, "copies", "copies < id_rows AS has_conflict").union(
+        singles.selectExpr(*entity.columns, "1L", "false")
     )
-    return look_up(versions, conflicts, entity.id_column, "left").fillna({"has_conflict": False})
+
+
+def _ids_in_several_rows(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Few ids repeat. Finding them from the id column alone spares comparing all the other rows."""
+    return counted(rows, entity.id_column, name="id_rows").filter(F.col("id_rows") > 1)

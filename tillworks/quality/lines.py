@@ -2,56 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.entities import Entity
 from tillworks.functions.parsing import count_fields, parse_field
+from tillworks.operators.frames import union_all
 from tillworks.sources.delimited import is_blank, split_fields
 
 
 def malformed_lines(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """Find the defective lines of these entities' files, in one pass and without a shuffle.
+    """Find the defective lines of these entities' files, in one pass per separator.
 
     `reason` is the first that applies of header, too_few_fields, too_many_fields and bad_value.
     For a bad value, `bad_column` names the leftmost field that is filled but does not parse.
     """
+    return union_all(
+        _malformed_lines(lines, separator, [e for e in entities if e.separator == separator])
+        for separator in sorted({entity.separator for entity in entities})
+    )
+
 
-    def in_file(entity: Entity, value: Column) -> Column:
-        return F.when(F.col("file_name") == entity.file_name, value)
+def _malformed_lines(lines: DataFrame, separator: str, entities: Sequence[Entity]) -> DataFrame:
+    def by_file(value: Callable[[Entity], object]) -> Column:
+        return F.coalesce(*(F.when(F.col("file_name") == e.file_name, value(e)) for e in entities))
 
-    split = lines.filter(~is_blank("line_text")).withColumns(
-        {entity.name: in_file(entity, split_fields("line_text", entity)) for entity in entities}
+    line = F.col("line_text")
+    positions = [f"_{position}" for position in range(max(len(e.fields) for e in entities))]
+    split = lines.filter(
+        F.col("file_name").isin([entity.file_name for entity in entities]) & ~is_blank(line)
+    ).withColumn("fields", split_fields(line, separator, positions))
+    findings = F.struct(
+        (line == by_file(lambda entity: entity.header)).alias("is_header"),
+        by_file(lambda entity: len(entity.fields)).alias("column_count"),
+        count_fields(line, separator).alias("field_count"),
+        by_file(_first_bad_column).alias("bad_column"),
+    )
+    reason = (
+        F.when(F.col("is_header"), "header")
+        .when(F.col("field_count") < F.col("column_count"), "too_few_fields")
+        .when(F.col("field_count") > F.col("column_count"), "too_many_fields")
+        .when(F.col("bad_column").isNotNull(), "bad_value")
     )
-    finding = F.coalesce(*(in_file(entity, _finding(entity)) for entity in entities))
-    reason = F.coalesce("reason", F.when(F.col("bad_column").isNotNull(), "bad_value"))
     # The filter cannot move below `inline`, where it would split each line once per field.
     return (
-        split.select("line_id", "file_name", F.inline(F.array(finding)))
-        .withColumn("reason", reason)
+        split.select("line_id", "file_name", F.inline(F.array(findings)))
+        .select("line_id", "file_name", reason.alias("reason"), "field_count", "bad_column")
         .filter(F.col("reason").isNotNull())
         .withColumn("bad_column", F.when(F.col("reason") == "bad_value", F.col("bad_column")))
     )
 
 
-def _finding(entity: Entity) -> Column:
-    """What is wrong with a line's shape, and its first bad field, given its split fields."""
-    field_count = count_fields(F.col("line_text"), entity.separator)
-    shape = (
-        F.when(F.col("line_text") == entity.separator.join(entity.columns), "header")
-        .when(field_count < len(entity.fields), "too_few_fields")
-        .when(field_count > len(entity.fields), "too_many_fields")
-    )
-    bad_columns = []
-    for field in entity.fields:
+def _first_bad_column(entity: Entity) -> Column:
+    lost = []
+    for position, field in enumerate(entity.fields):
         if field.sql_type != "string":
-            text = F.col(f"{entity.name}.{field.name}")
-            lost = text.isNotNull() & parse_field(text, field.sql_type).isNull()
-            bad_columns.append(F.when(lost, field.name))
-    return F.struct(
-        shape.alias("reason"),
-        field_count.alias("field_count"),
-        F.coalesce(*bad_columns).alias("bad_column"),
-    )
+            text = F.col(f"fields._{position}")
+            unparsable = text.isNotNull() & parse_field(text, field.sql_type).isNull()
+            lost.append(F.when(unparsable, field.name))
+    return F.coalesce(*lost)

@@ -25,16 +25,16 @@ def is_blank(line: Column | str) -> Column:
     return F.ltrim(line) == ""
 
 
-def split_fields(line: Column | str, entity: Entity) -> Column:
-    """Split a line into a struct with the text of each of the entity's fields."""
-    text_schema = ", ".join(f"{column} string" for column in entity.columns)
-    options = {"sep": entity.separator, "maxColumns": str(MAX_FIELDS_PER_LINE)}
-    return F.from_csv(line, text_schema, options)
+def split_fields(line: Column | str, separator: str, names: Sequence[str]) -> Column:
+    """Split a line into a struct with the text of its first fields under these names."""
+    options = {"sep": separator, "maxColumns": str(MAX_FIELDS_PER_LINE)}
+    return F.from_csv(line, ", ".join(f"{name} string" for name in names), options)
 
 
 def parse_lines(lines: DataFrame, entity: Entity, column: str = "line_text") -> DataFrame:
     """Turn lines of text, from a file, a table or a stream, into the entity's typed rows."""
-    split = lines.filter(~is_blank(column)).select(split_fields(column, entity).alias("fields"))
+    fields = split_fields(column, entity.separator, entity.columns)
+    split = lines.filter(~is_blank(column)).select(fields.alias("fields"))
     return split.select(
         *(
             parse_field(F.col(f"fields.{field.name}"), field.sql_type).alias(field.name)

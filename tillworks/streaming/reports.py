@@ -13,11 +13,12 @@ from tillworks.functions.dates import epoch_micros, hour_start
 from tillworks.functions.text import upper_trimmed
 from tillworks.operators.changes import is_delete
 from tillworks.operators.joins import counted
-from tillworks.plans import gold
+from tillworks.plans import reports
 from tillworks.shop import Shop
 from tillworks.sources.lake import Lake
 from tillworks.streaming.sinks import add_to_totals, each_batch, each_stored_batch
 
+ORDER_MONTHS_TABLE = "live/order_months"
 ITEMS_TABLE = "live/items_per_month_category"
 HOURLY_COUNTS_TABLE = "live/hourly_status_counts"
 LATE_UPDATES_TABLE = "live/late_order_updates"
@@ -27,13 +28,14 @@ def items_per_month_category(items: DataFrame, shop: Shop, lake: Lake) -> DataSt
     """Keep the units per month and category current as raw items arrive for a static shop.
 
     Units add up, so each batch goes through the batch report and is added to the stored one. No
-    item is too late, and the stream holds no state.
+    item is too late, and the stream holds no state. The orders are reduced to their months once,
+    when this is called, so a small batch only scans them.
     """
-    report = gold.ITEMS_PER_MONTH_CATEGORY
+    months = lake.replace(ORDER_MONTHS_TABLE, reports.order_months(shop))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        increments = report.compute(shop.replacing(order_items=batch))
-        add_to_totals(lake, ITEMS_TABLE, increments, report.measure, batch_id)
+        sold = reports.monthly_category_sales(shop.replacing(order_items=batch), months)
+        add_to_totals(lake, ITEMS_TABLE, reports.items_per_month_category(sold), "Q_ITEM", batch_id)
 
     return each_batch(ORDER_ITEMS.valid_rows(items), lake, "items_per_month_category", add)
 
