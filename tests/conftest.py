@@ -8,7 +8,8 @@ import pytest
 from tests.messy import messy_tables
 from tests.support import write_dataset
 from tillworks.privacy.jobs import SECRET_VARIABLE
-from tillworks.session import SHARED_FOLDER_SETTING, build_session
+from tillworks.scratch import SHARED_FOLDER_SETTING
+from tillworks.session import build_session
 from tillworks.sources.database import URL_VARIABLE
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.lake import Lake

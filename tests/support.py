@@ -6,7 +6,9 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import specs
 from tillworks.sources.dataset import SCHEMAS
+from tillworks.sources.files import Files
+from tillworks.sources.lake import Lake
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -30,11 +34,15 @@ DAY = date(2024, 3, 5)
 START = datetime(2025, 1, 1)
 
 
-def write_table(path: Path, schema: str, rows: Iterable[tuple]) -> None:
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = [column.split() for column in schema.split(", ")]
     arrow_schema = pa.schema([(name, ARROW_TYPES[sql_type]) for name, sql_type in fields])
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, arrow_schema), path)
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
+def write_table(path: Path, schema: str, rows: Iterable[tuple]) -> None:
+    pq.write_table(arrow_table(schema, rows), path)
 
 
 def write_dataset(folder: Path, **tables: Iterable[tuple]) -> str:
@@ -82,6 +90,10 @@ def sql_rows(data_dir: str, query: str) -> list[tuple]:
     return _tuples(run_sql(data_dir, specs.complete(query)))
 
 
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
@@ -127,6 +139,38 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for an application that is killed."""
+
+
+@contextmanager
+def stopping_at_write(number: int) -> Iterator[None]:
+    """Fail every write of a manifest or an intent in the block, from the one with this number on."""
+    write_text, writes = Files.write_text, count(1)
+
+    def write_or_stop(files: Files, path: str, text: str) -> None:
+        if next(writes) >= number:
+            raise Stopped(path)
+        write_text(files, path, text)
+
+    with patch.object(Files, "write_text", write_or_stop):
+        yield
+
+
+@contextmanager
+def crashing_after_save() -> Iterator[None]:
+    """Fail as soon as rows have been written to a table that readers see."""
+    save = Lake._save
+
+    def save_and_crash(lake: Lake, rows: DataFrame, folder: str, *args, **options) -> None:
+        save(lake, rows, folder, *args, **options)
+        if not folder.startswith(lake.path("_")):
+            raise Stopped(folder)
+
+    with patch.object(Lake, "_save", save_and_crash):
+        yield
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -8,6 +8,7 @@ from tillworks.catalog import JOBS
 
 STATEMENTS = {name: specs.statement(name) for name in JOBS if name in specs.NAMES} | {
     "full_refresh": specs.statement("full_refresh", from_exports=True),
+    "sql_items_per_month_category": specs.statement("gold_items_per_month_category"),
     "stream_export_to_silver": specs.statement("silver_order_items", from_exports=True),
     "stream_items_per_month_category": specs.statement("gold_items_per_month_category"),
 }

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillworks.operators.graphs import page_rank
 from tillworks.operators.itemsets import frequent_itemsets
 from tillworks.operators.joins import counted, look_up
-from tillworks.operators.pairs import frequent_pairs
+from tillworks.operators.pairs import Baskets
 from tillworks.plans import sales
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
 MIN_PAIR_BASKETS = 3
@@ -21,20 +21,20 @@ MIN_PAIR_BASKETS = 3
 
 def product_pairs(shop: Shop, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """Find the pairs of products in at least `min_baskets` baskets, with confidence and lift."""
-    members = _members(sales.items(shop), "product_id")
-    popularity = counted(members, "item", name="baskets")
-    pairs = frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "pair_baskets")
+    baskets = Baskets(_members(sales.items(shop), "product_id"))
+    popularity = baskets.per_item()
+    pairs = baskets.frequent_pairs(min_baskets).toDF("product_a", "product_b", "pair_baskets")
     for side in ("a", "b"):
         renamed = popularity.toDF(f"product_{side}", f"baskets_{side}")
         pairs = look_up(pairs, renamed, f"product_{side}")
     confidence = F.col("pair_baskets") / F.col("baskets_a")
-    lift = confidence * _basket_count(members) / F.col("baskets_b")
+    lift = confidence * baskets.count() / F.col("baskets_b")
     return pairs.withColumns({"confidence": confidence, "lift": lift})
 
 
 def copurchase_rank(shop: Shop, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """Rank products by PageRank in the network of pairs, weighted by their shared baskets."""
-    pairs = frequent_pairs(_members(sales.items(shop), "product_id"), min_baskets)
+    pairs = Baskets(_members(sales.items(shop), "product_id")).frequent_pairs(min_baskets)
     return page_rank(pairs).withColumnRenamed("node", "product_id")
 
 
@@ -43,8 +43,8 @@ def category_sets(
 ) -> DataFrame:
     """Find the sets of categories, of any size, that reach both a number and a share of baskets."""
     categorized = look_up(sales.items(shop), sales.product_categories(shop), "product_id")
-    members = _members(categorized, "category_id")
-    basket_count = _basket_count(members)
+    members = materialize(_members(categorized, "category_id"))
+    basket_count = members.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(min_support * basket_count))
     return frequent_itemsets(members, needed).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("category_ids"),
@@ -55,8 +55,4 @@ def category_sets(
 
 
 def _members(items: DataFrame, column: str) -> DataFrame:
-    return materialize(items.select("order_id", column).toDF("basket", "item").distinct())
-
-
-def _basket_count(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()
+    return items.select("order_id", column).toDF("basket", "item")

@@ -16,7 +16,7 @@ from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import counted, look_up
 from tillworks.operators.ranking import quantile_cuts, top_per_group
 from tillworks.plans import sales
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
 RFM_GRADES = 5
@@ -35,7 +35,7 @@ def top_per_state(shop: Shop, count: int = 10) -> DataFrame:
         "customer_id", "order_count", Money.col("amount").rounded().alias("amount")
     )
     residents = materialize(look_up(states, spending, "customer_id"))
-    state_totals = residents.groupBy("customer_state").agg(
+    state_totals = residents.groupBy(F.col("customer_state").alias("state")).agg(
         Money.col("amount").sum().to_double().alias("state_revenue")
     )
     leaders = top_per_group(
@@ -45,7 +45,7 @@ def top_per_state(shop: Shop, count: int = 10) -> DataFrame:
         count,
         "sales_rank",
     )
-    return look_up(leaders, state_totals, "customer_state", match_nulls=True).select(
+    return leaders.join(state_totals, F.expr("customer_state <=> state")).select(
         "customer_state",
         "sales_rank",
         "customer_id",
@@ -106,6 +106,35 @@ def cohort_retention(shop: Shop) -> DataFrame:
     ).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
 
 
+def monthly_movements(shop: Shop) -> DataFrame:
+    """Explain each month's buyers: new, retained from the month before, or back after a pause.
+
+    `lapsed` counts the buyers of the month before who did not order, so a month's buyers are those
+    of the month before, plus the new and won-back ones, minus the lapsed. Months without orders
+    give no row.
+    """
+    active = shop.orders.select("order_customer_id", month_start("order_date").alias("month"))
+    number = month_number("month")
+    pause = number - F.lag(number).over(Window.partitionBy("order_customer_id").orderBy("month"))
+    months = materialize(
+        active.distinct()
+        .withColumn("pause", pause)
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count_if(F.isnull("pause")).alias("new_buyers"),
+            F.count_if(F.col("pause") == 1).alias("retained"),
+            F.count_if(F.col("pause") > 1).alias("won_back"),
+        )
+    )
+    before = months.selectExpr("add_months(month, 1) AS month", "buyers AS buyers_before")
+    return months.join(before, "month", "left").select(
+        month_label("month").alias("order_month"),
+        *months.drop("month").columns,
+        (F.zeroifnull("buyers_before") - F.col("retained")).alias("lapsed"),
+    )
+
+
 def identity_groups(shop: Shop) -> DataFrame:
     """Group the accounts that any chain of shared emails, or names with addresses, connects.
 

@@ -11,7 +11,7 @@ from tillworks.functions.dates import month_label, month_start
 from tillworks.functions.money import Money
 from tillworks.operators.joins import look_up
 from tillworks.plans import sales
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, and a standard error of 0.8%.

@@ -39,6 +39,11 @@ def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.cancellation_rates(Dataset(spark, data_dir).clean)
 
 
+def net_revenue_per_quarter_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what remains of the quarterly revenue without canceled and returned orders."""
+    return revenue.net_revenue(Dataset(spark, data_dir).clean)
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten products with the most revenue in each category and year."""
     return products.top_per_category(Dataset(spark, data_dir).clean)
@@ -69,6 +74,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(Dataset(spark, data_dir).clean)
 
 
+def monthly_buyer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's new, retained, won-back and lapsed buyers."""
+    return customers.monthly_movements(Dataset(spark, data_dir).clean)
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that belong to one person."""
     return customers.identity_groups(Dataset(spark, data_dir).clean)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.entities import CANCELED
+from tillworks.entities import CANCELED, RETURNED
 from tillworks.functions.dates import month_label, month_number, month_start
 from tillworks.functions.money import Money
 from tillworks.functions.text import upper_trimmed
@@ -132,3 +132,32 @@ def cancellation_rates(shop: Shop) -> DataFrame:
         .select(month_label("month").alias("order_month"), "*")
         .drop("month")
     )
+
+
+def net_revenue(shop: Shop) -> DataFrame:
+    """Split each quarter's and category's revenue into canceled, returned and kept sales.
+
+    The published revenue report counts orders of every status; `gross` is its figure. Statuses are
+    matched however they are spelt. Each part is rounded on its own.
+    """
+    status = upper_trimmed("order_status")
+    outcome = (
+        F.when(status.isin(*CANCELED_SPELLINGS), "canceled")
+        .when(status == RETURNED, "returned")
+        .otherwise("net")
+    )
+    orders = sales.order_counts(shop, quarter=F.trunc("order_date", "quarter"), outcome=outcome)
+    amount = Money.col("amount")
+    parts = (
+        amount.only_if(f"outcome = '{name}'").sum().to_double().alias(name)
+        for name in ("canceled", "returned", "net")
+    )
+    return (
+        sales.category_sales(shop, orders, "category_name")
+        .groupBy(
+            F.year("quarter").alias("order_year"),
+            F.quarter("quarter").alias("order_quarter"),
+            F.upper("category_name").alias("category_name"),
+        )
+        .agg(amount.sum().to_double().alias("gross"), *parts)
+    )

@@ -12,7 +12,6 @@ from tillworks.operators.changes import is_delete, latest_changes
 from tillworks.operators.joins import as_of_day
 from tillworks.operators.sequences import with_next, with_previous
 from tillworks.plans import sales
-from tillworks.session import materialize
 from tillworks.shop import Shop
 
 ADDRESS = ("customer_street", "customer_city", "customer_state", "customer_zipcode")
@@ -102,7 +101,7 @@ def list_price_audit(shop: Shop, price_updates: DataFrame) -> DataFrame:
         )
     )
     closing_prices = latest_changes(prices, "product_id", "day")
-    priced = as_of_day(materialize(sold), closing_prices, "product_id", "day", "list_price")
+    priced = as_of_day(sold, closing_prices, "product_id", "day", "list_price")
 
     def lines_where(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("lines")).otherwise(0))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.changes import histories, orders
-from tillworks.entities import CATEGORIES, ORDER_ITEMS, PRODUCTS
+from tillworks.changes import feeds, histories, orders
+from tillworks.entities import CATEGORIES, CUSTOMER, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.plans import silver
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.lake import Lake
@@ -16,7 +16,14 @@ def orders_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     """Store the valid orders, then merge the feed's inserts, updates and deletes into them."""
     data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
     orders.store_orders(lake, data.clean.orders)
-    return orders.merge_feed(lake, data.order_updates)
+    return feeds.merge_feed(lake, data.order_updates, ORDERS)
+
+
+def customers_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store the valid customers, then merge new, changed and closed accounts into them."""
+    data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
+    silver.load(data.raw, Warehouse(lake), [CUSTOMER])
+    return feeds.merge_feed(lake, data.customer_updates, CUSTOMER)
 
 
 def gold_revenue_incremental(

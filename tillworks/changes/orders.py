@@ -2,66 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.changes import feeds
+from tillworks.changes.feeds import ORDER_QUARTER, with_partitions
 from tillworks.entities import ORDERS
-from tillworks.operators.changes import is_delete, latest_changes
-from tillworks.operators.joins import look_up
-from tillworks.operators.merge import in_partitions, replace_keys
+from tillworks.operators.changes import is_delete
+from tillworks.operators.merge import in_partitions, touched_partitions
 from tillworks.plans import gold, silver
 from tillworks.sources.lake import Lake
 
 ORDERS_TABLE = silver.table_name(ORDERS)
-LEDGER_TABLE = "silver/order_latest_changes"
-PARTITION_COLUMN = "order_quarter"
 
 _REVENUE = gold.REVENUE_PER_QUARTER_CATEGORY
-
-
-def with_partition(orders: DataFrame) -> DataFrame:
-    """Add the quarter, such as 20244. Changes are mostly to recent orders, so they touch few."""
-    return orders.withColumn(PARTITION_COLUMN, _quarter())
-
-
-def _quarter() -> Column:
-    return F.year("order_date") * 10 + F.quarter("order_date")
-
-
-def deciding_changes(feed: DataFrame) -> DataFrame:
-    """Each order's latest change, among the deletes and the changes that carry a valid order."""
-    usable = F.col("order_id").isNotNull() & (is_delete() | ORDERS.is_valid())
-    return latest_changes(feed.filter(usable), "order_id")
-
-
-def apply_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The orders after `deciding_changes`: a change replaces or removes all rows of its id."""
-    untouched = look_up(orders, changes.select("order_id"), "order_id", "left_anti")
-    return untouched.unionByName(changes.filter(~is_delete()).select(orders.columns))
+_REPORT_QUARTER = ("YEAR", "TRIMESTER")
 
 
 def store_orders(lake: Lake, orders: DataFrame, table: str = ORDERS_TABLE) -> DataFrame:
     """Replace a table of orders, partitioned so that merges leave old quarters alone."""
-    return lake.replace(table, with_partition(orders), [PARTITION_COLUMN])
+    return lake.replace(table, with_partitions(orders, ORDER_QUARTER), [ORDER_QUARTER])
 
 
 def store_revenue(lake: Lake) -> DataFrame:
     """Replace the quarterly revenue report, partitioned so that quarters can be refreshed alone."""
-    return lake.replace(_REVENUE.table, _REVENUE.compute(silver.stored(lake)), ["YEAR", "TRIMESTER"])
-
-
-def merge_feed(lake: Lake, feed: DataFrame) -> DataFrame:
-    """Merge the feed, or any part of it, into the stored orders and return them.
-
-    Parts may overlap and come in any order. After a stop, merge the same part again.
-    """
-    return merge_changes(lake, ORDERS_TABLE, _record(lake, feed)).select(ORDERS.columns)
-
-
-def merge_changes(lake: Lake, table: str, changes: DataFrame) -> DataFrame:
-    """Apply `deciding_changes` to a stored table of orders."""
-    upserts = with_partition(changes.filter(~is_delete()))
-    return replace_keys(lake, table, changes.select("order_id"), upserts)
+    return lake.replace(_REVENUE.table, _REVENUE.compute(silver.stored(lake)), _REPORT_QUARTER)
 
 
 def refresh_revenue(lake: Lake, feed: DataFrame) -> DataFrame:
@@ -70,22 +35,19 @@ def refresh_revenue(lake: Lake, feed: DataFrame) -> DataFrame:
     The report is written before the orders. Once they are merged, nothing shows which quarters
     they left, so a run that stopped between the two steps could not be repeated.
     """
-    changes = _record(lake, feed)
+    changes = with_partitions(feeds.admit(lake, feed, ORDERS), ORDER_QUARTER)
     orders = lake.read(ORDERS_TABLE)
-    if PARTITION_COLUMN not in orders.columns:
-        orders = with_partition(orders)
-
-    leaving = look_up(orders, changes.select("order_id"), "order_id", "left_semi")
-    entering = with_partition(changes.filter(~is_delete()))
-    moving = leaving.select(PARTITION_COLUMN).union(entering.select(PARTITION_COLUMN))
-    touched = [row[PARTITION_COLUMN] for row in moving.distinct().collect()]
+    if ORDER_QUARTER not in orders.columns:
+        orders = with_partitions(orders, ORDER_QUARTER)
 
+    keys, upserts = changes.select("order_id"), changes.filter(~is_delete())
+    touched = [quarter for (quarter,) in touched_partitions(orders, keys, upserts, [ORDER_QUARTER])]
     if touched:
-        merged = apply_changes(orders, with_partition(changes))
-        affected = merged.filter(F.col(PARTITION_COLUMN).isin(touched))
-        fresh = _REVENUE.compute(silver.stored(lake).replacing(orders=affected))
+        in_touched = orders.filter(F.col(ORDER_QUARTER).isin(touched))
+        merged = feeds.apply_changes(in_touched, changes, ORDERS)
+        fresh = _REVENUE.compute(silver.stored(lake).replacing(orders=merged))
         _replace_quarters(lake, fresh, [divmod(quarter, 10) for quarter in touched])
-        merge_changes(lake, ORDERS_TABLE, changes)
+        feeds.merge_changes(lake, ORDERS_TABLE, changes, ORDERS)
     return lake.read(_REVENUE.table)
 
 
@@ -94,19 +56,5 @@ def _replace_quarters(lake: Lake, fresh: DataFrame, quarters: list[tuple[int, in
     if lake.partition_columns(_REVENUE.table):
         lake.rewrite(_REVENUE.table, fresh, quarters)
     else:
-        others = lake.read(_REVENUE.table).filter(~in_partitions(["YEAR", "TRIMESTER"], quarters))
+        others = lake.read(_REVENUE.table).filter(~in_partitions(_REPORT_QUARTER, quarters))
         lake.rewrite(_REVENUE.table, others.unionByName(fresh))
-
-
-def _record(lake: Lake, feed: DataFrame) -> DataFrame:
-    """Note the feed in the ledger, and return the latest known change of each order in the feed.
-
-    The ledger holds one row per changed order, deletes included, so that an old change arriving in
-    a later part of the feed cannot undo a newer one.
-    """
-    incoming = deciding_changes(feed)
-    if not lake.has(LEDGER_TABLE):
-        return lake.replace(LEDGER_TABLE, incoming)
-    known = lake.read(LEDGER_TABLE).unionByName(feed)
-    ledger = lake.rewrite(LEDGER_TABLE, deciding_changes(known))
-    return ledger.join(incoming.select("order_id"), "order_id", "left_semi")

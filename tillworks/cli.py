@@ -15,9 +15,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalog import JOBS
-from tillworks.changes import orders
-from tillworks.entities import ENTITIES
+from tillworks.changes import feeds, orders
+from tillworks.entities import CUSTOMER, ENTITIES
 from tillworks.plans import adhoc, bronze, controls, gold, refresh, silver
+from tillworks.scratch import scratch_scope
 from tillworks.session import build_session
 from tillworks.sources.database import URL_VARIABLE, Database
 from tillworks.sources.dataset import SCHEMAS
@@ -38,24 +39,26 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
-    result = args.command(build_session(args.master), args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.show, truncate=40)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        result = args.command(spark, args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(args.show, truncate=40)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the whole batch: source files, bronze, silver, gold and the database."""
     warehouse = _warehouse(spark, args)
-    refresh.run(SourceFiles(spark, args.source, args.layout), warehouse)
+    refresh.run(_source(spark, args), warehouse, _policy(args))
     return controls.lake_figures(warehouse.lake).orderBy("layer", "table_name")
 
 
 def _bronze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the six source files into the bronze layer."""
     warehouse = _warehouse(spark, args)
-    bronze.load(SourceFiles(spark, args.source, args.layout), warehouse)
+    bronze.load(_source(spark, args), warehouse)
     return controls.bronze_figures(warehouse.lake).orderBy("table_name")
 
 
@@ -63,7 +66,7 @@ def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate the stored bronze layer into the silver layer."""
     warehouse = _warehouse(spark, args)
     raw = bronze.stored(warehouse.lake)
-    silver.load(raw, warehouse)
+    silver.load(raw, warehouse, policy=_policy(args))
     return controls.silver_figures(raw, warehouse.lake).orderBy("table_name")
 
 
@@ -82,12 +85,18 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     refresh.publish(_lake(spark, args), database)
 
 
-def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+def _merge_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a part of the order feed into silver, and refresh the quarterly revenue report."""
     feed = spark.read.schema(SCHEMAS["order_updates"]).parquet(args.feed)
     return orders.refresh_revenue(_lake(spark, args), feed)
 
 
+def _merge_customers(spark: SparkSession, args: Namespace) -> None:
+    """Merge a part of the customer feed into silver."""
+    feed = spark.read.schema(SCHEMAS["customer_updates"]).parquet(args.feed)
+    feeds.merge_feed(_lake(spark, args), silver.Policy(redact=args.redact).redacted(feed), CUSTOMER)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a SQL statement over the stored silver tables."""
     lake = _lake(spark, args)
@@ -113,6 +122,14 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(spark, args.data, **options)
 
 
+def _source(spark: SparkSession, args: Namespace) -> SourceFiles:
+    return SourceFiles(spark, args.source, args.layout, args.skip_headers)
+
+
+def _policy(args: Namespace) -> silver.Policy:
+    return silver.Policy(args.strict, args.redact)
+
+
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, args.format)
 
@@ -126,29 +143,38 @@ def _summary(function: Callable) -> str:
 
 
 def _parser() -> ArgumentParser:
+    source, redact, policy, resume, feed = (ArgumentParser(add_help=False) for _ in range(5))
+    source.add_argument("--source", required=True, help="folder of the source files")
+    source.add_argument("--layout", default=SourceFiles.layout, help="path of a file in it")
+    source.add_argument("--skip-headers", action="store_true", help="load no header lines")
+    redact.add_argument("--redact", nargs="+", default=(), metavar="COLUMN", help="blank these out")
+    policy.add_argument("--strict", action="store_true", help="drop flawed categories as well")
+    resume.add_argument("--run-id", help="name of this load; a restart under it resumes")
+    feed.add_argument("--feed", required=True, help="the changes, as Parquet")
+
     parser = ArgumentParser(prog="tillworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, needs_lake: bool = True) -> ArgumentParser:
-        options = commands.add_parser(name, help=_summary(command), description=_summary(command))
+    def add(
+        name: str, command: Command, *shared: ArgumentParser, needs_lake: bool = True
+    ) -> ArgumentParser:
+        summary = _summary(command)
+        options = commands.add_parser(name, parents=shared, help=summary, description=summary)
         options.set_defaults(command=command)
         options.add_argument("--lake", required=needs_lake, help="root folder of the lake")
-        options.add_argument("--format", default="parquet", help="file format of the lake's tables")
+        options.add_argument("--format", default="parquet", help="format of the lake's tables")
         options.add_argument("--master", help="Spark master, unless spark-submit sets it")
         options.add_argument("--output", help="write the whole result to this new Parquet folder")
         options.add_argument("--show", type=int, default=20, help="rows to print without --output")
         return options
 
-    loads = {"refresh": _refresh, "bronze": _bronze, "silver": _silver, "gold": _gold}
-    for name, command in loads.items():
-        load = add(name, command)
-        load.add_argument("--run-id", help="name of this load; a restart under it resumes")
-        if name in ("refresh", "bronze"):
-            load.add_argument("--source", required=True, help="folder of the source files")
-            load.add_argument("--layout", default=SourceFiles.layout, help="path of a file in it")
-
+    add("refresh", _refresh, source, policy, redact, resume)
+    add("bronze", _bronze, source, resume)
+    add("silver", _silver, policy, redact, resume)
+    add("gold", _gold, resume)
     add("publish", _publish)
-    add("merge", _merge).add_argument("--feed", required=True, help="order updates as Parquet")
+    add("merge-orders", _merge_orders, feed)
+    add("merge-customers", _merge_customers, feed, redact)
     add("sql", _sql).add_argument("statement")
 
     stream = add("stream", _stream)

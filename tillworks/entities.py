@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL = "not_null"
 POSITIVE = "positive"
+_RULES = {NOT_NULL: "{column} IS NOT NULL", POSITIVE: "{column} IS NOT NULL AND {column} > 0"}
 
 
 @dataclass(frozen=True)
@@ -20,12 +19,13 @@ class Check:
     column: str
     rule: str
 
-    def passes(self) -> Column:
+    @property
+    def sql(self) -> str:
         """True or false, never null. NaN is positive, as Spark sorts it above every number."""
-        value = F.col(self.column)
-        if self.rule == POSITIVE:
-            return value.isNotNull() & (value > 0)
-        return value.isNotNull()
+        return _RULES[self.rule].format(column=self.column)
+
+    def passes(self) -> Column:
+        return F.expr(self.sql)
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ class Entity:
 
     def is_valid(self) -> Column:
         """Whether a row passes every check. Repeats and dangling ids are not looked at."""
-        return reduce(operator.and_, (check.passes() for check in self.checks))
+        return F.expr(" AND ".join(check.sql for check in self.checks))
 
     def valid_rows(self, rows: DataFrame) -> DataFrame:
         return rows.filter(self.is_valid())
@@ -179,3 +179,4 @@ FOREIGN_KEYS = (
 PLACED = "PLACED"
 PAID = "PAID"
 CANCELED = "CANCELED"
+RETURNED = "RETURNED"

@@ -11,7 +11,7 @@ from tillworks.entities import CANCELED
 from tillworks.models.classification import fit_probability
 from tillworks.operators.joins import look_up
 from tillworks.plans import sales
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
 # A customer's own cancellation rate is trusted as much as the shop's after this many orders.

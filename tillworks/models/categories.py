@@ -1,8 +1,8 @@
 """A product's category, suggested from its wording.
 
-The model is multinomial naive Bayes over the distinct words of a product. It consists of counts,
-so each product can be judged by the model of all *other* products: its own contribution is
-subtracted while it is scored. The counts stay in a table, and the vocabulary is never limited.
+Each distinct word of a product votes for the categories of the other products that use it. The
+model consists of counts, so each product can be judged without its own label: that is subtracted
+while it is scored. The counts stay in a table, and the vocabulary is never limited.
 """
 
 from __future__ import annotations
@@ -12,28 +12,32 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import words
 from tillworks.operators.joins import counted, look_up
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
-# Each category's word frequencies are smoothed with this many words of the whole catalogue.
-PRIOR_WORDS = 2000
-# Scores are summed as whole numbers of this size, so that the order of the rows cannot break a tie.
-SCORE_UNIT = 1e-9
+# A word points to a category if more than this share of the word's products are listed there.
+# Words that all categories use thus say nothing, and no word can point to more than nine.
+MIN_CONFIDENCE = 0.1
+# Added to a word's products, so that a word seen once or twice is not taken as certain.
+PRIOR_PRODUCTS = 2
+# Votes are summed as whole numbers of this size, so that the order of the rows cannot break a tie.
+VOTE_UNIT = 1e-9
 
 
 def suggest_categories(raw: Shop) -> DataFrame:
     """Give every product id its `listed_category_id`, if known, and a `suggested_category_id`.
 
-    The categories considered for a product are those that share a word with it. A product that
-    shares none gets the commonest category among the others.
+    A product whose words point nowhere gets the commonest category among the others.
     """
     products = materialize(_listed_categories(raw))
-    wording = F.array_distinct(words(F.concat_ws(" ", "product_name", "product_description")))
-    mentions = raw.products.select("product_id", F.explode(wording).alias("word")).distinct()
+    text = F.concat_ws(" ", "product_name", "product_description")
+    texts = raw.products.select("product_id", text.alias("text")).distinct()
+    word = F.explode(F.array_distinct(words(F.col("text")))).alias("word")
+    mentions = texts.select("product_id", word).distinct()
     mentions = materialize(look_up(mentions, products, "product_id"))
 
     suggested = F.coalesce("category_id", _commonest_other_category(products))
-    return products.join(_likeliest_categories(mentions), "product_id", "left").select(
+    return products.join(_elected_categories(mentions), "product_id", "left").select(
         "product_id", "listed_category_id", suggested.alias("suggested_category_id")
     )
 
@@ -49,37 +53,28 @@ def _listed_categories(raw: Shop) -> DataFrame:
     )
 
 
-def _likeliest_categories(mentions: DataFrame) -> DataFrame:
-    """Pick each product's category by the likelihood of its words, with Dirichlet smoothing.
+def _elected_categories(mentions: DataFrame) -> DataFrame:
+    """Pick each product's category. A vote is the squared confidence, so sure words prevail."""
+    listed = F.col("listed_category_id")
+    counts = counted(mentions, "word", listed.alias("category_id"), name="in_category")
+    usage = counted(mentions, "word", name="in_all")
 
-    Relative to the whole catalogue, each word adds log(1 + count / (PRIOR_WORDS * share)) for the
-    categories that use it, and log(PRIOR_WORDS / (size + PRIOR_WORDS)) for every category. Only the
-    first term needs a join by word.
-    """
-    counts = materialize(
-        counted(mentions, "word", F.col("listed_category_id").alias("category_id"), name="count")
-    )
-    shares = counts.groupBy("word").agg((F.sum("count") / mentions.count()).alias("share"))
-    labelled = counts.filter(F.col("category_id").isNotNull())
-    sizes = labelled.groupBy("category_id").agg(F.sum("count").alias("size"))
-    lengths = counted(mentions, "product_id", name="length")
-
-    is_own = F.col("category_id").eqNullSafe(F.col("listed_category_id")).cast("int")
-    count_elsewhere = F.col("count") - is_own
-    evidence = F.log1p(count_elsewhere / (PRIOR_WORDS * F.col("share")))
-    matches = (
-        look_up(mentions, look_up(labelled, shares, "word"), "word")
-        .filter(count_elsewhere > 0)
-        .groupBy("product_id", "listed_category_id", "category_id")
-        .agg(F.sum((evidence / SCORE_UNIT).cast("bigint")).alias("evidence"))
-    )
+    def confidence(in_category: Column) -> Column:
+        return in_category / (F.col("in_all") + PRIOR_PRODUCTS)
 
-    size_elsewhere = F.col("size") - is_own * F.col("length")
-    score = F.col("evidence") * SCORE_UNIT - F.col("length") * F.log1p(size_elsewhere / PRIOR_WORDS)
+    pointers = materialize(
+        look_up(counts.dropna(), usage, "word").filter(
+            confidence(F.col("in_category")) > MIN_CONFIDENCE
+        )
+    )
+    is_own = listed.eqNullSafe(F.col("category_id")).cast("int")
+    without_own = confidence(F.col("in_category") - is_own)
     return (
-        look_up(look_up(matches, sizes, "category_id"), lengths, "product_id")
+        look_up(mentions, pointers, "word", where=without_own > MIN_CONFIDENCE)
+        .groupBy("product_id", "category_id")
+        .agg(F.sum((without_own**2 / VOTE_UNIT).cast("bigint")).alias("votes"))
         .groupBy("product_id")
-        .agg(F.min_by("category_id", F.struct(-score, "category_id")).alias("category_id"))
+        .agg(F.min_by("category_id", F.struct(-F.col("votes"), "category_id")).alias("category_id"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4

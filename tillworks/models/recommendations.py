@@ -1,10 +1,10 @@
 """Products that a customer has not bought yet but is likely to.
 
 A product's score for a customer is its popularity, plus a bonus for each of the customer's own
-products that it tends to be bought around. The model is sparse: it links a purchase only to the
-few that follow it, and keeps each product's strongest companions. Every product without a bonus
-scores by popularity alone, so the bonus products and the most popular unbought ones contain the
-exact best picks, and no customer is ever paired with the whole catalogue.
+products that it tends to be bought around. Those companions are association rules: every pair with
+enough support and confidence counts. Any product without a bonus scores by popularity alone, so the
+bonus products and the most popular unbought ones contain the exact best picks, and no customer is
+ever paired with the whole catalogue.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.joins import counted, look_up
 from tillworks.operators.ranking import running_totals, top_per_group
 from tillworks.plans import sales
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
-FOLLOWING_PURCHASES = 3
-COMPANIONS_PER_PRODUCT = 10
-# A companion must be seen this many standard deviations more often than popularity explains.
+# A purchase is "around" so many of the same customer's purchases before it, and so many after it.
+CONTEXT_PURCHASES = 3
+# A companion is seen around a product at least this often, this many standard deviations more
+# often than its popularity explains, and with this excess share of the product's context. Shares
+# add up to at most 1, so a product has no more than 1 / MIN_AFFINITY companions.
+MIN_SIGHTINGS = 3
 MIN_DEVIATIONS = 2
+MIN_AFFINITY = 0.005
 # Products with few links and customers with few purchases are shrunk by these pseudo-counts.
 PRIOR_LINKS = 50
 PRIOR_PURCHASES = 10
@@ -45,10 +49,8 @@ class Recommender:
         self._past = purchases.filter(F.col("day") < cutoff)
         self._later = purchases.filter(F.col("day") >= cutoff)
         self._owned = materialize(counted(self._past, "customer_id", "product_id", name="times"))
-        self._customers = self._owned.groupBy("customer_id").agg(
-            F.count("*").alias("products"), F.sum("times").alias("purchases")
-        )
         self._popularity = self._rank_by_buyers()
+        self._customers = materialize(self._describe_customers())
         self._popular_picks = materialize(self._most_popular_unbought())
 
     def recommend(self) -> DataFrame:
@@ -97,19 +99,28 @@ class Recommender:
             ranked.select(
                 "product_id",
                 "place",
+                (F.col("times") * 2 * CONTEXT_PURCHASES).alias("context"),
                 (F.col("buyers") / totals["all_buyers"]).alias("buyer_share"),
                 (F.col("times") / totals["all_times"]).alias("purchase_share"),
             )
         )
 
+    def _describe_customers(self) -> DataFrame:
+        """Count each customer's `purchases`, and the `depth` of the ranking that they need.
+
+        Whoever owns n products finds enough unbought ones among the first n + `picks`. Most own
+        few of the very first, and then only those count.
+        """
+        head = self._popularity.filter(F.col("place") <= 3 * self._picks).collect()
+        in_head = F.count_if(F.col("product_id").isin([row.product_id for row in head]))
+        in_the_way = F.when(in_head + self._picks <= len(head), in_head).otherwise(F.count("*"))
+        return self._owned.groupBy("customer_id").agg(
+            F.sum("times").alias("purchases"), (in_the_way + self._picks).alias("depth")
+        )
+
     def _most_popular_unbought(self) -> DataFrame:
-        """Whoever owns n products finds enough unbought ones among the first n + `picks`."""
-        depth = F.col("products") + self._picks
-        pieces = self._customers.select(
-            "customer_id",
-            depth.alias("depth"),
-            F.explode(F.sequence(F.lit(1), depth, F.lit(PIECE_ROWS))).alias("start"),
-        ).repartition("customer_id", "start")
+        starts = F.explode(F.sequence(F.lit(1), "depth", F.lit(PIECE_ROWS)))
+        pieces = self._customers.withColumn("start", starts).repartition("customer_id", "start")
         places = F.sequence("start", F.least("depth", F.col("start") + PIECE_ROWS - 1))
         wanted = pieces.select("customer_id", F.explode(places).alias("place"))
         unbought = look_up(wanted, self._popularity.select("place", "product_id"), "place").join(
@@ -123,29 +134,27 @@ class Recommender:
         lot = F.xxhash64("customer_id", "product_id", "day")
         piece = F.pmod(lot, F.ceil(F.col("purchases") / PIECE_ROWS))
         in_order = Window.partitionBy("customer_id", piece).orderBy("day", lot)
-        following = [F.lead("product_id", n + 1).over(in_order) for n in range(FOLLOWING_PURCHASES)]
+        following = [F.lead("product_id", n + 1).over(in_order) for n in range(CONTEXT_PURCHASES)]
         sightings = (
             look_up(self._past, self._customers, "customer_id")
             .select(F.col("product_id").alias("a"), F.array(*following).alias("following"))
             .select("a", F.explode("following").alias("b"))
             .filter("a != b")
-            .selectExpr("stack(2, a, b, b, a) AS (product_id, companion)")
+            .selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
         )
-        links = counted(sightings, "product_id", "companion", name="seen")
-        totals = links.groupBy("product_id").agg(F.sum("seen").alias("all_seen"))
+        links = (
+            counted(sightings, "low", "high", name="seen")
+            .filter(F.col("seen") >= MIN_SIGHTINGS)
+            .selectExpr("stack(2, low, high, high, low) AS (product_id, companion)", "seen")
+        )
+        contexts = self._popularity.select("product_id", "context")
         shares = self._popularity.selectExpr("product_id AS companion", "purchase_share")
-        repeated = look_up(links.filter(F.col("seen") > 1), totals, "product_id")
 
-        expected = F.col("all_seen") * F.col("purchase_share")
+        expected = F.col("context") * F.col("purchase_share")
         excess = F.col("seen") - expected
-        affine = (
-            look_up(repeated, shares, "companion")
-            .filter(excess > MIN_DEVIATIONS * F.sqrt(expected))
-            .select(
-                "product_id",
-                "companion",
-                (excess / (F.col("all_seen") + PRIOR_LINKS)).alias("affinity"),
-            )
+        affinity = excess / (F.col("context") + PRIOR_LINKS)
+        return materialize(
+            look_up(look_up(links, contexts, "product_id"), shares, "companion")
+            .filter((excess > MIN_DEVIATIONS * F.sqrt(expected)) & (affinity >= MIN_AFFINITY))
+            .select("product_id", "companion", affinity.alias("affinity"))
         )
-        strongest = [F.desc("affinity"), "companion"]
-        return top_per_group(affine, ["product_id"], strongest, COMPANIONS_PER_PRODUCT, "strength")

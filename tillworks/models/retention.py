@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.models.classification import fit_probability
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
 HORIZON_MONTHS = 3

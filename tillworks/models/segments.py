@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.analytics.customers import rfm_values
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
 MEASURES = ("recency_days", "order_count", "revenue")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 
 
 class YearlyCalendar:

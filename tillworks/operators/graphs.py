@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import look_up
-from tillworks.session import materialize, scratch_folder
-from tillworks.sources.files import Files
+from tillworks.scratch import materialize
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -20,23 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of node ids. The large-star and small-star steps of Kiveris et al.
     (2014) flatten each component into a star around its smallest node, shortening a chain by half
     or more in each pass.
-
-    Each pass is written to the shared folder as a table. Unlike a checkpoint, that also resets
-    Spark's size estimates, which repeated self-joins would otherwise square on every pass.
     """
-    spark = links.sparkSession
-    folder = scratch_folder(spark, "components")
-    files = Files(spark, folder)
     edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
-    edges = edges.filter(F.col("node") != F.col("root"))
-
-    for number in count():
-        edges.distinct().write.parquet(f"{folder}/{number}")
-        files.remove_own(f"{folder}/{number - 1}")
-        edges = spark.read.schema(edges.schema).parquet(f"{folder}/{number}")
-        if _are_stars(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
+    edges = materialize(edges.filter(F.col("node") != F.col("root")).distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)).distinct())
+    return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -13,33 +13,31 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import counted, look_up
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     """Return (`items`, `baskets`) for every set of any size in at least `min_baskets` baskets.
 
-    `members` has distinct rows of (`basket`, `item`) and should be materialized. `items` is sorted.
-    Rare items are removed first, so no basket is longer than the number of frequent items.
+    `members` has rows of (`basket`, `item`), which may repeat, and is read twice. `items` is sorted.
+    Items with too few rows are removed first, which bounds the length of every basket.
     """
-    singles = counted(members, "item", name="baskets").filter(F.col("baskets") >= min_baskets)
-    singles = materialize(singles)
+    common = materialize(counted(members, "item", name="rows").filter(F.col("rows") >= min_baskets))
     contents = (
-        look_up(members, singles.select("item"), "item", "left_semi")
+        look_up(members, common, "item", "left_semi")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
     )
-    start = counted(contents, "rest", name="baskets").withColumn("items", F.slice("rest", 1, 0))
+    growing = counted(contents, "rest", name="baskets").withColumn("items", F.slice("rest", 1, 0))
 
-    found = [singles.select(F.array("item").alias("items"), "baskets")]
-    growing = _grow(start)
+    found = []
     while True:
         grown = materialize(_grow(growing))
         totals = grown.groupBy("items").agg(F.sum("baskets").alias("baskets"))
         frequent = materialize(totals.filter(F.col("baskets") >= min_baskets))
+        found.append(frequent)
         if frequent.isEmpty():
             return union_all(found)
-        found.append(frequent)
         growing = look_up(grown, frequent.select("items"), "items", "left_semi")
 
 

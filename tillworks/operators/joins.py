@@ -26,10 +26,12 @@ def look_up(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    match_nulls: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Join rows with hot keys to a table that has few rows per key, on equally named columns.
 
+    `where` is a further condition that a match must meet.
+
     Adaptive execution spreads a hot key over many tasks, but only if both sides of the join come
     straight from a shuffle. A table that was just aggregated by the key would be joined in place,
     and the hot key would land in one task. Its key is therefore restated as `greatest(key, key)`,
@@ -40,24 +42,18 @@ def look_up(
         *(f"greatest({key}, {key}) AS _{key}" for key in keys),
         *(column for column in table.columns if column not in keys),
     )
-    equals = "<=>" if match_nulls else "="
-    condition = F.expr(" AND ".join(f"{key} {equals} _{key}" for key in keys))
+    same_key = F.expr(" AND ".join(f"{key} = _{key}" for key in keys))
+    condition = same_key if where is None else same_key & where
     return rows.join(restated, condition, how).drop(*(f"_{key}" for key in keys))
 
 
 def as_of_day(rows: DataFrame, history: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Add to each row the `value` in force for its key on its day; null before the first one.
 
-    `history` has at most one row per key and day. Values are carried forward over the distinct
-    days of each key, so however many rows a key has, its window is no longer than the calendar.
-    `rows` is read twice.
+    `history` has at most one row per key and day, so however often a value changes, a row is
+    tested against no more periods than the calendar has days, and matches at most one.
     """
-    timeline = (
-        rows.select(key, day)
-        .unionByName(history.select(key, day, value), allowMissingColumns=True)
-        .groupBy(key, day)
-        .agg(F.max(value).alias(value))
-    )
-    so_far = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    in_force = timeline.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-    return look_up(rows, in_force, [key, day])
+    next_change = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    periods = history.select(key, value, F.col(day).alias("_from"), next_change.alias("_until"))
+    in_force = F.expr(f"_from <= {day} AND (_until IS NULL OR {day} < _until)")
+    return look_up(rows, periods, key, "left", in_force).drop("_from", "_until")

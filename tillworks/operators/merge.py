@@ -17,6 +17,15 @@ def in_partitions(columns: Sequence[Column | str], partitions: Sequence[tuple])
     return F.concat_ws("/", *columns).isin(wanted)
 
 
+def touched_partitions(
+    stored: DataFrame, keys: DataFrame, rows: DataFrame, columns: Sequence[str]
+) -> list[tuple]:
+    """The partitions that lose a stored row with one of `keys`, or gain one of `rows`."""
+    leaving = look_up(stored, keys, keys.columns, "left_semi")
+    moving = leaving.select(*columns).union(rows.select(*columns))
+    return [tuple(values) for values in moving.distinct().collect()]
+
+
 def replace_keys(lake: Lake, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """Remove every stored row that has one of the distinct `keys`, and add `rows`.
 
@@ -27,9 +36,7 @@ def replace_keys(lake: Lake, table: str, keys: DataFrame, rows: DataFrame) -> Da
     layout = lake.partition_columns(table)
     touched = None
     if layout:
-        leaving = look_up(stored, keys, keys.columns, "left_semi")
-        moving = leaving.select(layout).union(rows.select(layout))
-        touched = [tuple(values) for values in moving.distinct().collect()]
+        touched = touched_partitions(stored, keys, rows, layout)
         if not touched:
             return stored
         stored = stored.filter(in_partitions(layout, touched))

@@ -18,64 +18,95 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import counted, look_up
 from tillworks.operators.ranking import top_per_group
-from tillworks.session import materialize
+from tillworks.scratch import materialize
+from tillworks.session import run_together
 
 WIDE_BASKET = 64
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, wide: int = WIDE_BASKET) -> DataFrame:
-    """Return (`item_a` < `item_b`, `baskets`) for the pairs in at least `min_baskets` baskets.
+class Baskets:
+    """The baskets in rows of (`basket`, `item`), which may repeat.
 
-    `members` has distinct rows of (`basket`, `item`) and should be materialized. Baskets with more
-    than `wide` items count as wide; the value affects only the speed.
+    A basket of up to `wide` rows becomes one short array. A wider one is never collected: it stays
+    one row per item. The value of `wide` affects only the speed.
     """
-    wide_baskets = counted(members, "basket", name="size").filter(F.col("size") > wide)
-    in_wide = materialize(look_up(members, wide_baskets, "basket"))
-    largest_first = [F.desc("size"), F.desc("basket")]
-    held = top_per_group(in_wide, ["item"], largest_first, min_baskets - 1, "place").drop("place")
 
-    sized = look_up(members, in_wide.select("basket", "size").distinct(), "basket", "left")
-    remaining = sized.join(held.select("basket", "item"), ["basket", "item"], "left_anti")
-    counts = _add_held_baskets(_count_candidates(remaining, wide), held, in_wide)
-    return counts.filter(F.col("baskets") >= min_baskets)
-
-
-def _count_candidates(remaining: DataFrame, wide: int) -> DataFrame:
-    """Count the baskets in which both items of a pair remain.
-
-    What remains of a wide basket is cut into slices of about `wide` items for separate tasks.
-    """
-    slices = F.coalesce(F.ceil(F.col("size") / wide), F.lit(1))
-    firsts = remaining.select(
-        "basket", F.pmod(F.xxhash64("item"), slices).alias("slice"), F.col("item").alias("item_a")
-    )
-    occupied = firsts.select("basket", "slice").distinct()
-    seconds = remaining.select("basket", "size", F.col("item").alias("item_b"))
-    seconds = (
-        seconds.filter(F.col("size").isNull())
-        .withColumn("slice", F.lit(0))
-        .unionByName(look_up(seconds.filter(F.col("size").isNotNull()), occupied, "basket"))
-    )
-    pairs = firsts.join(seconds, ["basket", "slice"]).filter(F.col("item_a") < F.col("item_b"))
-    return counted(pairs, "item_a", "item_b", name="baskets")
-
-
-def _add_held_baskets(candidates: DataFrame, held: DataFrame, in_wide: DataFrame) -> DataFrame:
-    """Add to each candidate the baskets with both items from which at least one was held back."""
-    held_from = held.groupBy("item").agg(F.collect_list("basket").alias("held"))
-    for side in ("a", "b"):
-        renamed = held_from.toDF(f"item_{side}", f"held_{side}")
-        candidates = look_up(candidates, renamed, f"item_{side}", "left")
-
-    # An item that was held back nowhere is in no wide basket, which leaves nothing to look up.
-    lookups = F.expr(
-        """concat(
-            transform(held_a, basket -> struct(basket, item_b AS item)),
-            transform(array_except(held_b, held_a), basket -> struct(basket, item_a AS item))
-        )"""
-    )
-    asked = candidates.select("item_a", "item_b", "baskets", F.inline_outer(lookups))
-    answered = look_up(asked, in_wide, ["basket", "item"], "left")
-    return answered.groupBy("item_a", "item_b").agg(
-        (F.max("baskets") + F.count("size")).alias("baskets")
+    def __init__(self, members: DataFrame, wide: int = WIDE_BASKET):
+        sizes = materialize(counted(members, "basket", name="size").filter(F.col("size") > wide))
+        narrow = (
+            look_up(members, sizes, "basket", "left_anti")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .select("items")
+        )
+        in_wide = look_up(members, sizes, "basket").distinct()
+        self._slice_size = wide
+        self._narrow, self._in_wide = run_together(
+            members.sparkSession, materialize, [narrow, in_wide]
+        )
+
+    def count(self) -> int:
+        return self._narrow.count() + self._in_wide.select("basket").distinct().count()
+
+    def per_item(self) -> DataFrame:
+        """Count the `baskets` that hold each `item`."""
+        items = self._in_wide.select("item").union(self._narrow.select(F.explode("items")))
+        return counted(items, "item", name="baskets")
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """Return (`item_a` < `item_b`, `baskets`) for the pairs in `min_baskets` baskets or more."""
+        largest_first = [F.desc("size"), F.desc("basket")]
+        held = materialize(
+            top_per_group(self._in_wide, ["item"], largest_first, min_baskets - 1, "place")
+            .groupBy("item")
+            .agg(F.collect_list("basket").alias("held"))
+        )
+        is_held = F.array_contains("held", F.col("basket"))
+        remaining = look_up(self._in_wide, held, "item", "left_anti", is_held).drop("size")
+
+        sightings = _pairs_in_arrays(self._narrow).union(
+            _pairs_in_slices(remaining, self._slice_size)
+        )
+        candidates = counted(sightings, "item_a", "item_b", name="baskets")
+        return self._completed(candidates, held, min_baskets)
+
+    def _completed(self, candidates: DataFrame, held: DataFrame, min_baskets: int) -> DataFrame:
+        """Add the baskets with both items from which at least one was held back, and filter."""
+        for side in ("a", "b"):
+            renamed = held.toDF(f"item_{side}", f"held_{side}")
+            candidates = look_up(candidates, renamed, f"item_{side}", "left")
+
+        # An item that was held back nowhere is in no wide basket, so its pairs are complete.
+        is_frequent = F.col("baskets") >= min_baskets
+        questions = (
+            candidates.filter(is_frequent | F.expr("held_a IS NOT NULL AND held_b IS NOT NULL"))
+            .withColumn("basket", F.explode_outer(F.array_union("held_a", "held_b")))
+            .withColumn("item", F.expr("IF(array_contains(held_a, basket), item_b, item_a)"))
+        )
+        return (
+            look_up(questions, self._in_wide, ["basket", "item"], "left")
+            .filter(is_frequent | F.col("size").isNotNull())
+            .groupBy("item_a", "item_b")
+            .agg((F.max("baskets") + F.count("size")).alias("baskets"))
+            .filter(is_frequent)
+        )
+
+
+def _pairs_in_arrays(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return firsts.select("item_a", F.explode(later).alias("item_b"))
+
+
+def _pairs_in_slices(members: DataFrame, slice_size: int) -> DataFrame:
+    """Pair what remains of wide baskets, with each basket cut into slices for separate tasks."""
+    sized = look_up(members, counted(members, "basket", name="size"), "basket")
+    slices = F.ceil(F.col("size") / slice_size)
+    firsts = sized.select("basket", F.pmod(F.xxhash64("item"), slices), "item")
+    seconds = sized.select("basket", F.explode(F.sequence(F.lit(0), slices - 1)), "item")
+    return (
+        firsts.toDF("basket", "slice", "item_a")
+        .join(seconds.toDF("basket", "slice", "item_b"), ["basket", "slice"])
+        .filter(F.col("item_a") < F.col("item_b"))
+        .select("item_a", "item_b")
     )

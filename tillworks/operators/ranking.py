@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.session import materialize
+from tillworks.scratch import materialize
 
 
 def top_per_group(

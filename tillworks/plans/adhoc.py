@@ -36,6 +36,33 @@ FROM statuses JOIN totals USING (order_id)
 GROUP BY order_year, order_status
 """
 
+# The published report of units per month and category, as a statement to start from.
+ITEMS_PER_MONTH_CATEGORY = """
+WITH months AS (
+    SELECT order_id, trunc(order_date, 'month') AS month, count(*) AS order_rows
+    FROM orders
+    GROUP BY ALL
+),
+listings AS (
+    SELECT product_id, product_category_id AS category_id, count(*) AS product_rows
+    FROM products
+    GROUP BY ALL
+),
+sold AS (
+    SELECT month, category_id, sum(order_item_quantity * product_rows * order_rows) AS units
+    FROM order_items
+    JOIN listings ON product_id = order_item_product_id
+    JOIN months ON order_id = order_item_order_id
+    GROUP BY ALL
+)
+SELECT date_format(month, 'yyyyMM') AS PERIOD,
+       upper(category_name) AS CATEGORY_NAME,
+       sum(units) AS Q_ITEM
+FROM sold JOIN categories USING (category_id)
+GROUP BY ALL
+ORDER BY PERIOD
+"""
+
 
 def register_views(shop: Shop, entities: Sequence[Entity] = ENTITIES) -> None:
     """Offer tables to the session's SQL under their entity names, replacing earlier views."""

@@ -124,6 +124,11 @@ def gold_order_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_sales(Dataset(spark, data_dir).clean)
 
 
+def gold_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each order id's total over all its valid items, by which large orders are told."""
+    return reports.rounded_order_totals(Dataset(spark, data_dir).clean)
+
+
 def gold_avg_ticket_day(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Report the average order value of each day."""
     return _report(spark, data_dir, lake, gold.AVERAGE_TICKET_PER_DAY)
@@ -191,6 +196,12 @@ def sql_report_over_views(
     return adhoc.answer(spark, Dataset(spark, data_dir).clean, statement, entities)
 
 
+def sql_items_per_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask for the units per month and category in SQL, without storing anything."""
+    entities = gold.inputs([gold.ITEMS_PER_MONTH_CATEGORY])
+    return sql_report_over_views(spark, data_dir, adhoc.ITEMS_PER_MONTH_CATEGORY, entities)
+
+
 def sales_detail_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store every sold item with its order, customer, product, category and department."""
     return detail.store(Dataset(spark, data_dir).clean, lake or Lake.scratch(spark))

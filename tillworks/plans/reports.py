@@ -19,17 +19,21 @@ from tillworks.shop import Shop
 LARGE_ORDER_TOTAL = 1000
 
 
-def orders_per_customer(shop: Shop) -> DataFrame:
-    """Count the order rows under each customer name. Namesakes merge."""
-    names = counted(shop.customer, "customer_id", full_name().alias("FULL_NAME"), name="accounts")
+def orders_per_account(shop: Shop) -> DataFrame:
+    """Count the `order_rows` per `customer_id` and `full_name`. Repeated accounts multiply."""
+    names = counted(shop.customer, "customer_id", full_name().alias("full_name"), name="copies")
     orders = counted(shop.orders, F.col("order_customer_id").alias("customer_id"), name="orders")
-    return (
-        look_up(names, orders, "customer_id")
-        .groupBy("FULL_NAME")
-        .agg(F.sum(F.col("accounts") * F.col("orders")).alias("Q_ORDER"))
+    return look_up(names, orders, "customer_id").selectExpr(
+        "customer_id", "full_name", "copies * orders AS order_rows"
     )
 
 
+def orders_per_customer(shop: Shop) -> DataFrame:
+    """Count the order rows under each customer name. Namesakes merge."""
+    names = orders_per_account(shop).groupBy(F.col("full_name").alias("FULL_NAME"))
+    return names.agg(F.sum("order_rows").alias("Q_ORDER"))
+
+
 def order_months(shop: Shop) -> DataFrame:
     """All that the category reports need of the orders."""
     return sales.order_counts(shop, month=month_start("order_date"))

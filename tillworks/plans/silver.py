@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.entities import ENTITIES, Entity
 from tillworks.session import run_together
@@ -10,6 +14,37 @@ from tillworks.shop import Shop
 from tillworks.sources.lake import Lake
 from tillworks.sources.warehouse import Warehouse
 
+REDACTED = "***"
+TEXT_COLUMNS = [f.name for entity in ENTITIES for f in entity.fields if f.sql_type == "string"]
+
+
+@dataclass(frozen=True)
+class Policy:
+    """How far cleaning goes beyond the usual.
+
+    `strict` keeps flawed categories out of the lake too, and with them their sales out of the
+    reports. The text columns in `redact`, such as passwords, are blanked out where they are filled.
+    """
+
+    strict: bool = False
+    redact: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        unknown = sorted(set(self.redact) - set(TEXT_COLUMNS))
+        if unknown:
+            raise ValueError(f"no such text column to redact: {', '.join(unknown)}")
+
+    def apply(self, entity: Entity, raw_rows: DataFrame) -> DataFrame:
+        rows = entity.valid_rows(raw_rows) if self.strict else entity.clean_rows(raw_rows)
+        return self.redacted(rows)
+
+    def redacted(self, rows: DataFrame) -> DataFrame:
+        hidden = [name for name in self.redact if name in rows.columns]
+        return rows.withColumns({name: F.when(F.isnotnull(name), REDACTED) for name in hidden})
+
+
+USUAL_POLICY = Policy()
+
 
 def table_name(entity: Entity) -> str:
     return f"silver/{entity.name}"
@@ -20,7 +55,12 @@ def stored(lake: Lake) -> Shop:
     return Shop(lambda entity: lake.read(table_name(entity)).select(entity.columns))
 
 
-def load(raw: Shop, warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> Shop:
+def load(
+    raw: Shop,
+    warehouse: Warehouse,
+    entities: Sequence[Entity] = ENTITIES,
+    policy: Policy = USUAL_POLICY,
+) -> Shop:
     """Replace the entities' silver tables in the lake and the database. No row is shuffled.
 
     The database is filled from the stored table, and gets only valid rows even where the lake
@@ -28,8 +68,9 @@ def load(raw: Shop, warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES)
     """
 
     def deliver(entity: Entity) -> None:
-        rows = warehouse.store(table_name(entity), entity.clean_rows(raw.table(entity)))
-        warehouse.publish(table_name(entity), entity.valid_rows(rows))
+        rows = warehouse.store(table_name(entity), policy.apply(entity, raw.table(entity)))
+        if warehouse.database:
+            warehouse.publish(table_name(entity), entity.valid_rows(rows))
 
     run_together(warehouse.spark, deliver, entities)
     return stored(warehouse.lake)

@@ -10,7 +10,8 @@ from tillworks.operators.changes import is_delete, latest_changes
 from tillworks.operators.frames import count_side_by_side
 from tillworks.operators.joins import look_up
 from tillworks.plans import bronze
-from tillworks.session import materialize, run_together
+from tillworks.scratch import materialize
+from tillworks.session import run_together
 from tillworks.sources.lake import Lake
 
 CUSTOMERS_TABLE = bronze.table_name(CUSTOMER)
@@ -41,7 +42,7 @@ def erase_closed_accounts(lake: Lake) -> DataFrame:
     finds the same accounts when it is started again.
     """
     closed = materialize(closed_accounts(lake.read(FEED_TABLE)))
-    receipt = lake.replace(RECEIPT_TABLE, _traces(lake, closed))
+    receipt = _add_to_receipt(lake, _traces(lake, closed))
 
     def without_closed(table: str) -> DataFrame:
         return look_up(lake.read(table), closed, "customer_id", "left_anti")
@@ -59,6 +60,15 @@ def erase_closed_accounts(lake: Lake) -> DataFrame:
     return receipt
 
 
+def _add_to_receipt(lake: Lake, traces: DataFrame) -> DataFrame:
+    """Earlier erasures stay on record, and a restart cannot lower the counts of its first start."""
+    if not lake.has(RECEIPT_TABLE):
+        return lake.replace(RECEIPT_TABLE, traces)
+    counts = (F.max(name).alias(name) for name in traces.drop("customer_id").columns)
+    both = lake.read(RECEIPT_TABLE).unionByName(traces)
+    return lake.rewrite(RECEIPT_TABLE, both.groupBy("customer_id").agg(*counts))
+
+
 def _unlinked(orders: DataFrame, closed: DataFrame) -> DataFrame:
     marks = closed.selectExpr("customer_id AS order_customer_id", "true AS is_closed")
     customer = F.when(F.col("is_closed").isNull(), F.col("order_customer_id"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.entities import ORDER_ITEMS
-from tillworks.quality import amounts, keys, lines, profile, rules, volume
-from tillworks.sources.dataset import EXPORT_TABLES, Dataset
+from tillworks.quality import amounts, feeds, keys, lines, profile, rules, volume
+from tillworks.sources.dataset import EXPORT_TABLES, FEED_TABLES, Dataset
 from tillworks.sources.lake import Lake
 
 DEDUPLICATED_ITEMS_TABLE = "silver/order_items_deduplicated"
@@ -65,3 +65,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days with more than twice, or under half, the usual number of orders."""
     return volume.volume_anomalies(Dataset(spark, data_dir).clean)
+
+
+def namesake_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customer names under which the orders of several accounts are added up."""
+    return keys.namesakes(Dataset(spark, data_dir).clean)
+
+
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each change feed's daily changes, repeated deliveries and late arrivals."""
+    data = Dataset(spark, data_dir)
+    return feeds.delivery_health({name: data.table(name) for name in FEED_TABLES})

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillworks.entities import ENTITIES, FOREIGN_KEYS, Entity, ForeignKey
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import counted, look_up
-from tillworks.session import materialize
+from tillworks.plans import reports
+from tillworks.scratch import materialize
+from tillworks.session import run_together
 from tillworks.shop import Shop
 
 
@@ -44,7 +46,8 @@ def _orphans(raw: Shop, key: ForeignKey) -> DataFrame:
 
 def repeated_ids(raw: Shop) -> DataFrame:
     """List the ids that stand in several rows. One distinct row means plain copies."""
-    return union_all(_repeated_ids(raw.table(entity), entity) for entity in ENTITIES)
+    spark = raw.orders.sparkSession
+    return union_all(run_together(spark, lambda e: _repeated_ids(raw.table(e), e), ENTITIES))
 
 
 def _repeated_ids(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -62,7 +65,7 @@ def deduplicated(rows: DataFrame, entity: Entity) -> DataFrame:
 
     Different rows under one id all stay, flagged by `has_conflict`: nothing tells which is right.
     """
-    ids = materialize(_ids_in_several_rows(rows, entity))
+    ids = _ids_in_several_rows(rows, entity)
     singles = look_up(rows, ids, entity.id_column, "left_anti")
     repeats = look_up(rows, ids, entity.id_column)
     versions = counted(repeats, *entity.columns, "id_rows", name="copies")
@@ -73,4 +76,24 @@ def deduplicated(rows: DataFrame, entity: Entity) -> DataFrame:
 
 def _ids_in_several_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     """Few ids repeat. Finding them from the id column alone spares comparing all the other rows."""
-    return counted(rows, entity.id_column, name="id_rows").filter(F.col("id_rows") > 1)
+    return materialize(counted(rows, entity.id_column, name="id_rows").filter("id_rows > 1"))
+
+
+def namesakes(shop: Shop) -> DataFrame:
+    """List the names under which the orders-per-customer report adds up several accounts.
+
+    `order_rows` is the name's figure in that report, and `top_account_rows` the part of it that
+    comes from `top_customer_id`, its busiest account.
+    """
+    accounts = reports.orders_per_account(shop)
+    busiest = F.struct(-F.col("order_rows"), "customer_id")
+    return (
+        accounts.groupBy("full_name")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.sum("order_rows").alias("order_rows"),
+            F.min_by("customer_id", busiest).alias("top_customer_id"),
+            F.max("order_rows").alias("top_account_rows"),
+        )
+        .filter(F.col("accounts") > 1)
+    )

@@ -1,28 +1,27 @@
-"""Session set-up, and the few services that every job needs from a session."""
+"""Setting up a session, and submitting independent work to it side by side."""
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
 # Settings that the jobs are designed for. A value chosen by the caller always wins.
 DEFAULT_SETTINGS = {
     # Split a hot join key even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join by hashing instead of sorting where every partition of one side has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming state grows with the number of orders, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,7 +39,6 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
@@ -63,36 +61,6 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder for intermediate data that all executors can reach.
-
-    A cluster has to name it. A local session without one gets a temporary folder, which goes
-    away with the process.
-    """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="tillworks-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new, unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/tillworks/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def run_together(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -18,7 +18,8 @@ from tillworks.entities import (
     Entity,
 )
 from tillworks.operators.frames import union_all
-from tillworks.session import apply_defaults, scratch_folder
+from tillworks.scratch import scratch_folder
+from tillworks.session import apply_defaults
 from tillworks.shop import Shop
 from tillworks.sources.delimited import SourceFiles
 
@@ -37,6 +38,7 @@ EXPORT_TABLES = {
     "export_lookup_lines": (CATEGORIES, DEPARTMENTS),
 }
 
+FEED_TABLES = ("order_updates", "customer_updates", "price_updates")
 _CHANGE = "update_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz"
 
 SCHEMAS = {

@@ -45,17 +45,24 @@ def parse_lines(lines: DataFrame, entity: Entity, column: str = "line_text") ->
 
 @dataclass(frozen=True)
 class SourceFiles:
-    """A folder with one export per entity. An export may be a file, a folder of parts or a glob."""
+    """A folder with one export per entity. An export may be a file, a folder of parts or a glob.
+
+    With `skip_headers`, lines that only name the columns give no row, wherever they stand.
+    """
 
     spark: SparkSession
     root: str
     layout: str = "{entity}/{file}"
+    skip_headers: bool = False
 
     def path(self, entity: Entity) -> str:
         return f"{self.root}/{self.layout.format(entity=entity.name, file=entity.file_name)}"
 
     def read(self, entity: Entity) -> DataFrame:
-        return parse_lines(self.spark.read.text(self.path(entity)), entity, "value")
+        lines = self.spark.read.text(self.path(entity))
+        if self.skip_headers:
+            lines = lines.filter(F.col("value") != entity.header)
+        return parse_lines(lines, entity, "value")
 
     @classmethod
     def unpack(cls, lines: DataFrame, entities: Sequence[Entity], root: str) -> SourceFiles:

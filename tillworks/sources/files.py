@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +47,13 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove_own(self, folder: str) -> None:
-        """Remove a working folder that the caller itself wrote in this run."""
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator[str]:
+        """Make a folder with a new, random name for the length of a block.
+
+        It is removed when the block ends well, and left for recovery when the block fails.
+        """
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        yield folder
         self._system.delete(self._path(folder), True)

@@ -8,7 +8,6 @@ is never read.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -17,10 +16,13 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
-from tillworks.session import apply_defaults, scratch_folder
+from tillworks.scratch import scratch_folder
+from tillworks.session import apply_defaults
 from tillworks.sources.files import Files
 
 BATCH_COLUMN = "batch_id"
+# Formats that keep their own schema and file list, so that a partition is not simply a folder.
+TABLE_FORMATS = ("delta",)
 
 
 class IncompleteTableError(RuntimeError):
@@ -39,6 +41,8 @@ class Lake:
 
     Writes accept a `stamp`, any JSON value, which is committed together with the rows. Jobs use it
     to recognise work that they have already done.
+
+    `file_format` is a Spark data source. In one of `TABLE_FORMATS`, only whole tables are written.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -100,14 +104,19 @@ class Lake:
         The rows are staged in full before the table is touched. A run that stops before that leaves
         the old table; one that stops later is finished by whoever opens the table next.
         """
+        if partitions is not None:
+            self._require_partition_folders()
         partition_by = self.partition_columns(table)
-        staged = f"_staged/{table}-{uuid.uuid4().hex}"
-        self._save(_clustered(rows, partition_by), self.path(staged), partition_by)
         manifest = _Manifest(rows.schema.jsonValue(), partition_by, stamp)
-        intent = {"staged": staged, "partitions": partitions, "manifest": asdict(manifest)}
-        self._write_note(self._intent_path(table), intent)
-        self._finish_rewrite(table)
-        self._files.remove_own(self.path(staged))
+        with self._files.working_folder(self.path(f"_staged/{table}")) as staged:
+            self._save(_clustered(rows, partition_by), staged, partition_by)
+            intent = {
+                "staged": staged.removeprefix(self.path("")),
+                "partitions": partitions,
+                "manifest": asdict(manifest),
+            }
+            self._write_note(self._intent_path(table), intent)
+            self._finish_rewrite(table)
         return self._scan(self.path(table), manifest)
 
     def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -115,14 +124,22 @@ class Lake:
 
         A batch that is delivered again after a restart replaces itself.
         """
+        self._require_partition_folders()
+        manifest = self._manifest(table)
+        if manifest and list(manifest.partition_by) != [BATCH_COLUMN]:
+            raise ValueError(f"{table} was loaded in full and cannot take a stream's batches")
         folder = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
         self._save(rows, folder)
-        if not self.has(table):
+        if manifest is None:
             schema = StructType(list(rows.schema)).add(BATCH_COLUMN, LongType())
             manifest = _Manifest(schema.jsonValue(), [BATCH_COLUMN])
             self._write_note(self._manifest_path(table), asdict(manifest))
         return self._scan(folder, _Manifest(rows.schema.jsonValue()))
 
+    def _require_partition_folders(self) -> None:
+        if self.file_format in TABLE_FORMATS:
+            raise NotImplementedError(f"a {self.file_format} lake takes whole tables only")
+
     def _finish_rewrite(self, table: str) -> None:
         """Copy staged rows into the table, if any are waiting. Safe to repeat."""
         intent = self._read_note(self._intent_path(table))
@@ -157,11 +174,13 @@ class Lake:
         overwrite_mode: str = "static",
     ) -> None:
         writer = rows.write.format(self.file_format).mode("overwrite")
+        writer = writer.option("overwriteSchema", overwrite_mode == "static")
         writer.save(folder, partitionBy=list(partition_by), partitionOverwriteMode=overwrite_mode)
 
     def _scan(self, folder: str, manifest: _Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        rows = self.spark.read.format(self.file_format).schema(schema).load(folder)
+        declared = None if self.file_format in TABLE_FORMATS else schema
+        rows = self.spark.read.load(folder, self.file_format, declared)
         return rows.select(schema.names) if manifest.partition_by else rows
 
     def _reads_from(self, rows: DataFrame, table: str) -> bool:

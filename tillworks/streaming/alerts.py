@@ -22,7 +22,14 @@ from tillworks.operators.sequences import with_session_start
 from tillworks.plans.reports import LARGE_ORDER_TOTAL, rounded_order_totals
 from tillworks.shop import Shop
 from tillworks.sources.lake import Lake
-from tillworks.streaming.sinks import each_batch, each_stored_batch, replace_weeks, week_start
+from tillworks.streaming.sinks import (
+    each_batch,
+    each_stored_batch,
+    in_weeks_from,
+    replace_weeks,
+    week_start,
+    with_week,
+)
 
 LARGE_ORDERS_TABLE = "live/large_order_totals"
 CANCELLATIONS_TABLE = "live/large_cancellations"
@@ -65,21 +72,20 @@ def unpaid_orders(
     status = upper_trimmed("order_status")
     is_placement = is_insert() & (status == PLACED)
     is_settlement = ~is_delete() & status.isin(PAID, CANCELED)
+    matters = F.col("order_id").isNotNull() & (is_placement | is_settlement)
 
     def review(batch: DataFrame, batch_id: int) -> None:
-        events = batch.filter(F.col("order_id").isNotNull() & (is_placement | is_settlement))
-        lake.append_batch(
-            PAYMENT_LOG_TABLE,
-            events.select("update_id", "order_id", "changed_at", is_placement.alias("placement")),
-            batch_id,
+        events = batch.filter(matters).select(
+            "update_id", "order_id", "changed_at", is_placement.alias("placement")
         )
+        lake.append_batch(PAYMENT_LOG_TABLE, with_week(events, "changed_at"), batch_id)
         times = _time_span(batch)
         if lake.stamp(UNPAID_TABLE) is not None:
             times.append(lake.stamp(UNPAID_TABLE))
         since = week_start(min(times, default=0) - in_micros(grace))
         clock = max(times, default=None)
 
-        log = lake.read(PAYMENT_LOG_TABLE).filter(F.col("changed_at") >= from_epoch_micros(since))
+        log = lake.read(PAYMENT_LOG_TABLE).filter(in_weeks_from(since))
         overdue = _unsettled(log, grace).filter(F.col("deadline") < from_epoch_micros(clock or 0))
         replace_weeks(lake, UNPAID_TABLE, overdue, "placed_at", since, stamp=clock)
 
@@ -134,7 +140,7 @@ def order_bursts(
     )
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
-        logged = lake.append_batch(INSERT_LOG_TABLE, batch, batch_id)
+        logged = lake.append_batch(INSERT_LOG_TABLE, with_week(batch, "changed_at"), batch_id)
         since = week_start(min(_time_span(logged), default=0) - in_micros(gap))
         events = _inserts_of_open_sessions(lake, since)
         sessions = (
@@ -146,29 +152,24 @@ def order_bursts(
             )
         )
         stored = replace_weeks(lake, SESSIONS_TABLE, sessions, "last_at", since)
-        bursts = stored.filter(
-            (F.col("last_at") >= from_epoch_micros(since)) & (F.col("order_count") >= min_orders)
-        )
+        bursts = stored.filter(in_weeks_from(since) & (F.col("order_count") >= min_orders))
         replace_weeks(lake, BURSTS_TABLE, bursts, "last_at", since)
 
     return each_batch(inserts, lake, "order_bursts", regroup)
 
 
 def _inserts_of_open_sessions(lake: Lake, since: int) -> DataFrame:
-    """The logged inserts from `since` on, and the earlier ones of sessions that run across it."""
-    log, border = lake.read(INSERT_LOG_TABLE), from_epoch_micros(since)
-    recent = log.filter(F.col("changed_at") >= border)
+    """The logged inserts from the start of a week on, and earlier ones of sessions across it."""
+    log = lake.read(INSERT_LOG_TABLE)
+    recent = log.filter(in_weeks_from(since))
     if not lake.has(SESSIONS_TABLE):
         return recent
-    across = lake.read(SESSIONS_TABLE).filter(
-        (F.col("first_at") < border) & (F.col("last_at") >= border)
-    )
+    began_before = F.col("first_at") < from_epoch_micros(since)
+    across = lake.read(SESSIONS_TABLE).filter(in_weeks_from(since) & began_before).drop("week")
     earliest = across.agg(F.min(epoch_micros("first_at"))).first()[0]
     if earliest is None:
         return recent
-    older = log.filter(
-        (F.col("changed_at") >= from_epoch_micros(earliest)) & (F.col("changed_at") < border)
-    )
+    older = log.filter(in_weeks_from(earliest) & ~in_weeks_from(since))
     reopened = look_up(older, across, "customer_id").filter("changed_at >= first_at")
     return recent.unionByName(reopened.select(log.columns))
 

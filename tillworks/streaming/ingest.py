@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillworks.changes import orders
+from tillworks.changes import feeds, orders
 from tillworks.entities import ORDERS, Entity
 from tillworks.operators.changes import is_delete
 from tillworks.plans import bronze, silver
@@ -44,10 +44,10 @@ def current_orders(order_updates: DataFrame, lake: Lake) -> DataStreamWriter:
 
     def merge(changes: DataFrame, _: int) -> None:
         if lake.has(CURRENT_ORDERS_TABLE):
-            orders.merge_changes(lake, CURRENT_ORDERS_TABLE, changes)
+            feeds.merge_changes(lake, CURRENT_ORDERS_TABLE, changes, ORDERS)
         else:
             alive = changes.filter(~is_delete()).select(*CURRENT_ORDERS_COLUMNS)
             orders.store_orders(lake, alive, CURRENT_ORDERS_TABLE)
 
-    latest = orders.deciding_changes(order_updates)
+    latest = feeds.deciding_changes(order_updates, ORDERS)
     return each_stored_batch(latest, lake, "current_orders", merge).outputMode("update")

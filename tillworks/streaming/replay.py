@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillworks.session import scratch_folder
+from tillworks.scratch import scratch_folder
 from tillworks.sources.files import Files
 
 DELIVERIES = 3

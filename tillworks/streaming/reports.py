@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.entities import ORDER_ITEMS
-from tillworks.functions.dates import epoch_micros, hour_start
+from tillworks.functions.dates import epoch_micros, hour_start, in_micros
 from tillworks.functions.text import upper_trimmed
 from tillworks.operators.changes import is_delete
 from tillworks.operators.joins import counted
@@ -54,9 +54,11 @@ def hourly_status_counts(
     that long. A copy carries its original's `received_at`, so a later copy falls behind the
     watermark and is dropped as well.
     """
+    # A watermark starts at 1970, and would drop an update whose clock was never set.
+    received = F.greatest(epoch_micros("received_at"), F.lit(in_micros(timedelta(seconds=1))))
     first_deliveries = (
         order_updates.filter(F.col("order_id").isNotNull() & ~is_delete())
-        .withColumn("received", F.timestamp_micros(epoch_micros("received_at")))
+        .withColumn("received", F.timestamp_micros(received))
         .withWatermark("received", f"{disorder.total_seconds():.0f} seconds")
         .dropDuplicates(["update_id", "received"])
         .drop("received")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -61,12 +61,21 @@ def week_start(micros: int) -> int:
     return micros - micros % in_micros(WEEK)
 
 
+def with_week(rows: DataFrame, time: str) -> DataFrame:
+    """Add the number of the `week` of a time. Spark skips files by it, but not by the time itself."""
+    return rows.withColumn("week", time_slot(time, WEEK))
+
+
+def in_weeks_from(since: int) -> Column:
+    """Whether a row's `week` is that of an instant, or a later one."""
+    return F.col("week") >= since // in_micros(WEEK)
+
+
 def replace_weeks(
     lake: Lake, table: str, rows: DataFrame, time: str, since: int, stamp: Any = None
 ) -> DataFrame:
     """In a table partitioned by the week of `time`, replace all weeks from `since` on."""
-    weekly = rows.withColumn("week", time_slot(time, WEEK))
+    weekly = with_week(rows, time)
     if not lake.has(table):
         return lake.replace(table, weekly, ["week"], stamp)
-    outdated = lake.partitions(table, F.col("week") >= since // in_micros(WEEK))
-    return lake.rewrite(table, weekly, outdated, stamp)
+    return lake.rewrite(table, weekly, lake.partitions(table, in_weeks_from(since)), stamp)
