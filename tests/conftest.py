@@ -14,6 +14,17 @@ from tillworks.sources.database import URL_VARIABLE
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.lake import Lake
 
+# The tests run thousands of tiny queries, on which the optimizing compiler, large memory pages and
+# a class loader for every stream are wasted.
+TINY_QUERY_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +33,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny queries, for which the optimizing compiler is wasted.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            **TINY_QUERY_SETTINGS,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
@@ -33,11 +43,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def no_outside_settings(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def no_outside_settings():
     """Keep the tests away from any real database or secret that the shell names."""
-    monkeypatch.delenv(URL_VARIABLE, raising=False)
-    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with pytest.MonkeyPatch.context() as environment:
+        environment.delenv(URL_VARIABLE, raising=False)
+        environment.delenv(SECRET_VARIABLE, raising=False)
+        yield
 
 
 @pytest.fixture(scope="session")

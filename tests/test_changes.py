@@ -23,7 +23,7 @@ from tillworks.sources.dataset import Dataset
 from tillworks.sources.warehouse import Warehouse
 
 REPORT = gold.REVENUE_PER_QUARTER_CATEGORY.table
-REFRESHED = [(2024, 1, "RUGS", 1.0), (2024, 4, "RUGS", 6.0)]
+REFRESHED = [(2024, 1, "RUGS", 1.0), (2024, 4, "RUGS", 3.0 + 4.0)]
 
 
 def test_parts_of_a_feed_may_come_in_any_order_and_twice(spark, messy_dir, lake):

@@ -26,8 +26,9 @@ def assert_counts_are_close(estimated, exact_rows) -> None:
 
 def test_buyers_per_category(spark, folder):
     exact = """
-        SELECT category_id, strftime(order_date, pattern), count(DISTINCT order_customer_id)
-        FROM catalogued_lines, unnest(['%Y%m', '%Y', 'all']) AS patterns(pattern)
+        SELECT category_id, label, count(DISTINCT order_customer_id)
+        FROM catalogued_lines,
+             unnest([strftime(order_date, '%Y%m'), strftime(order_date, '%Y'), 'all']) AS p(label)
         GROUP BY ALL
     """
     assert_counts_are_close(jobs.approx_buyers_per_category(spark, folder), sql_rows(folder, exact))

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -16,13 +18,22 @@ STATEMENTS = {name: specs.statement(name) for name in JOBS if name in specs.NAME
 # The wide table holds every combination of repeated ids, which are millions in the messy shop.
 ON_MESSY_SHOP = [name for name in STATEMENTS if name != "sales_detail_table"]
 ON_SAMPLE_SHOP = ["bronze_load", "silver_load", "gold_load", "full_refresh", "sales_detail_table"]
+CASES = [("messy", name) for name in ON_MESSY_SHOP] + [("sample", name) for name in ON_SAMPLE_SHOP]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_dir, sample_dir):
+    """Run the selected cases side by side, since one tiny job leaves most cores idle."""
 
+    def compare(shop: str, name: str) -> int:
+        folder = messy_dir if shop == "messy" else sample_dir
+        return assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", ON_MESSY_SHOP)
-def test_job_on_the_messy_shop(spark, messy_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, STATEMENTS[name]) > 0
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["shop"], case["name"]): pool.submit(compare, **case) for case in selected}
 
 
-@pytest.mark.parametrize("name", ON_SAMPLE_SHOP)
-def test_job_on_the_sample_shop(spark, sample_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name]) > 0
+@pytest.mark.parametrize(("shop", "name"), CASES)
+def test_job_matches_its_sql(comparisons, shop, name):
+    assert comparisons[shop, name].result() > 0

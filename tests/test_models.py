@@ -11,6 +11,7 @@ from tests.messy import messy_tables
 from tests.support import assert_same_rows, frame_of, product, rows_of, sql_rows
 from tillworks.models import jobs
 from tillworks.models.classification import binary_quality
+from tillworks.models.results import stored_quality
 
 # The middle of the messy shop's orders.
 CUTOFF = date(2024, 1, 10)
@@ -34,7 +35,7 @@ def assert_ranks_and_is_calibrated(rows, min_auc: float, max_bias: float) -> flo
 def test_cancellation_risk_on_later_orders(spark, large_dir, lake):
     rows = rows_of(jobs.cancellation_risk(spark, large_dir, lake))
     auc = assert_ranks_and_is_calibrated(rows, min_auc=0.6, max_bias=0.03)
-    assert jobs.stored_quality(lake, "cancellation_risk")["roc_auc"] == pytest.approx(auc, abs=1e-3)
+    assert stored_quality(lake, "cancellation_risk")["roc_auc"] == pytest.approx(auc, abs=1e-3)
 
 
 def test_repeat_purchases_in_the_next_quarter(spark, large_dir):
@@ -44,13 +45,13 @@ def test_repeat_purchases_in_the_next_quarter(spark, large_dir):
 
 def test_the_forecast_beats_repeating_last_week(spark, large_dir, lake):
     jobs.category_demand_forecast(spark, large_dir, lake)
-    quality = jobs.stored_quality(lake, "demand_forecast")
+    quality = stored_quality(lake, "demand_forecast")
     assert quality["absolute_error"] < quality["last_week_absolute_error"]
 
 
 def test_recommendations_beat_popularity(spark, large_dir, lake):
     jobs.product_recommendations(spark, large_dir, lake)
-    quality = jobs.stored_quality(lake, "recommendations")
+    quality = stored_quality(lake, "recommendations")
     assert quality["hits"] > quality["popularity_hits"]
 
 
@@ -89,7 +90,7 @@ def test_every_buyer_gets_all_the_new_products_they_can(spark, messy_dir, lake):
         assert scores == sorted(filter(isfinite, scores), reverse=True)
         hits["hits"] += len(later[buyer] & picked)
         hits["popularity_hits"] += len(later[buyer].intersection(eligible[:10]))
-    assert jobs.stored_quality(lake, "recommendations") == hits
+    assert stored_quality(lake, "recommendations") == hits
 
 
 @pytest.mark.parametrize(

@@ -27,7 +27,7 @@ def cancellation_risk(shop: Shop, cutoff: date) -> DataFrame:
     before the cutoff were canceled. No status from the cutoff on takes part in any risk.
     """
     orders = materialize(_orders_with_contents(shop, cutoff))
-    is_past, is_canceled = F.col("is_past"), F.col("is_canceled")
+    is_past, is_canceled = F.col("is_past"), F.col("canceled_by_cutoff")
     past = orders.filter(is_past)
     count, canceled = past.agg(F.count("*"), F.count_if(is_canceled)).first()
     shop_rate = (canceled + 1) / (count + 2)
@@ -46,16 +46,18 @@ def cancellation_risk(shop: Shop, cutoff: date) -> DataFrame:
         F.log1p(F.zeroifnull("item_rows")),
         F.col("item_rows").isNull().cast("int"),
     ]
-    risk = fit_probability(described.filter(is_past), features, "is_canceled")
+    risk = fit_probability(described.filter(is_past), features, "canceled_by_cutoff")
     return described.filter(~is_past).select("order_id", "is_canceled", risk.alias("risk"))
 
 
 def _orders_with_contents(shop: Shop, cutoff: date) -> DataFrame:
     """One row per order id, dated by its earliest row and canceled if any of its rows is."""
+    in_past, canceled = F.col("order_date") < cutoff, F.col("order_status").eqNullSafe(CANCELED)
     orders = shop.orders.groupBy("order_id").agg(
-        (F.min("order_date") < cutoff).alias("is_past"),
+        F.bool_or(in_past).alias("is_past"),
         F.min("order_customer_id").alias("customer_id"),
-        (F.count_if(F.col("order_status") == CANCELED) > 0).alias("is_canceled"),
+        F.bool_or(canceled).alias("is_canceled"),
+        F.bool_or(canceled & in_past).alias("canceled_by_cutoff"),
     )
     contents = (
         sales.items(shop)

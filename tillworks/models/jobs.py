@@ -6,8 +6,6 @@ in a table whose name ends in `_quality`.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +14,10 @@ from tillworks.analytics.jobs import SCORING_DATE
 from tillworks.models import cancellation, categories, demand, retention, segments
 from tillworks.models.classification import binary_quality
 from tillworks.models.recommendations import Recommender
-from tillworks.operators.frames import literal_rows
+from tillworks.models.results import deliver
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.lake import Lake
 
-log = logging.getLogger(__name__)
-
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = SCORING_DATE) -> DataFrame:
     """Cluster the buyers into five segments by recency, frequency and spending."""
@@ -33,7 +29,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend ten new products to each buyer, and compare later hits with plain popularity."""
     recommender = Recommender(Dataset(spark, data_dir).clean, as_of)
-    return _deliver(lake, "recommendations", recommender.recommend(), recommender.quality)
+    return deliver(lake, "recommendations", recommender.recommend(), recommender.quality)
 
 
 def cancellation_risk(
@@ -41,7 +37,7 @@ def cancellation_risk(
 ) -> DataFrame:
     """Predict which orders will be canceled, from their contents and the orders before them."""
     risks = cancellation.cancellation_risk(Dataset(spark, data_dir).clean, as_of)
-    return _deliver(
+    return deliver(
         lake, "cancellation_risk", risks, lambda rows: binary_quality(rows, "risk", "is_canceled")
     )
 
@@ -50,7 +46,7 @@ def repeat_purchase_prediction(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = date(2024, 10, 1)
 ) -> DataFrame:
     """Predict which customers will order again in the next quarter, to find those drifting away."""
-    return _deliver(
+    return deliver(
         lake,
         "repeat_purchases",
         retention.repeat_purchases(Dataset(spark, data_dir).clean, as_of),
@@ -63,7 +59,7 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Forecast each category's daily units for four weeks, and compare with repeating last week."""
     forecast = demand.demand_forecast(Dataset(spark, data_dir).clean, as_of)
-    stored = _deliver(lake, "demand_forecast", forecast, demand.forecast_quality)
+    stored = deliver(lake, "demand_forecast", forecast, demand.forecast_quality)
     return stored.drop("last_week_units")
 
 
@@ -72,26 +68,4 @@ def product_category_suggestions(
 ) -> DataFrame:
     """Suggest each product's category from its wording, to fill gaps and spot misfiled products."""
     suggestions = categories.suggest_categories(Dataset(spark, data_dir).raw)
-    return _deliver(lake, "category_suggestions", suggestions, categories.suggestion_quality)
-
-
-def stored_quality(lake: Lake, name: str) -> dict[str, float | None]:
-    """The metrics that were stored with the predictions in `models/<name>`."""
-    return dict(lake.read(f"models/{name}_quality").collect())
-
-
-def _deliver(
-    lake: Lake | None,
-    name: str,
-    predictions: DataFrame,
-    measure: Callable[[DataFrame], Mapping[str, float | None]],
-) -> DataFrame:
-    lake = lake or Lake.scratch(predictions.sparkSession)
-    stored = lake.replace(f"models/{name}", predictions)
-    metrics = measure(stored)
-    log.info("quality of %s: %s", name, metrics)
-    rows = [{"metric": metric, "value": value} for metric, value in metrics.items()]
-    lake.replace(
-        f"models/{name}_quality", literal_rows(lake.spark, rows, "metric string, value double")
-    )
-    return stored
+    return deliver(lake, "category_suggestions", suggestions, categories.suggestion_quality)

@@ -28,6 +28,14 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Further settings for a session on one machine, where a plain rename is already atomic. Spark's
+# default way to commit a stream's checkpoint files starts several processes for each of them there.
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(
@@ -40,6 +48,9 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Streams and iterations repeat their stages, which then need compiling only once.
+        .config("spark.sql.codegen.useIdInClassName", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     if master:
@@ -48,8 +59,9 @@ def build_session(
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in those of `DEFAULT_SETTINGS` that the session leaves unset."""
-    for name, value in DEFAULT_SETTINGS.items():
+    """Fill in those of the default settings that the session leaves unset."""
+    defaults = DEFAULT_SETTINGS | (ONE_MACHINE_SETTINGS if runs_in_one_process(spark) else {})
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
