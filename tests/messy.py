@@ -45,7 +45,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     for table, entities in EXPORT_TABLES.items():
         lines = [("notes.txt", "1|2|3")]
         for entity in entities:
-            lines += [(entity.file_name, t) for t in shop.export(entity, tables[RAW_TABLES[entity]])]
+            exported = shop.export(entity, tables[RAW_TABLES[entity]])
+            lines += [(entity.file_name, text) for text in exported]
         shop.shuffle(lines)
         tables[table] = [(number, *line) for number, line in enumerate(lines)]
     return tables

@@ -145,7 +145,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at_write(number: int) -> Iterator[None]:
-    """Fail every write of a manifest or an intent in the block, from the one with this number on."""
+    """Fail the block's writes of manifests and intents, from the one with this number on."""
     write_text, writes = Files.write_text, count(1)
 
     def write_or_stop(files: Files, path: str, text: str) -> None:

@@ -1,11 +1,9 @@
-"""Every job ends well on a shop without rows, and on one with the wildest values its types allow."""
+"""Every job ends well on a shop without rows, and on one with the wildest possible values."""
 
 import random
 from datetime import date, datetime
 from math import inf, nan
 
-import pytest
-
 from tests.messy import messy_tables
 from tests.support import write_dataset
 from tillworks.catalog import JOBS

@@ -16,6 +16,8 @@ from tests.support import (
     stopping_at_write,
     update,
 )
+from tillworks.changes.jobs import customer_address_history
+from tillworks.plans.jobs import silver_customer
 from tillworks.privacy import copies, erasure, jobs
 from tillworks.sources.dataset import Dataset
 
@@ -89,4 +91,20 @@ def test_erasure_removes_closed_accounts_and_keeps_their_orders(spark, dataset,
     assert rows_of(receipt) == [(1, 2, 2, 1)]
     assert_same_rows(lake.read(erasure.CUSTOMERS_TABLE), [customer(2), customer(None)])
     assert_same_rows(lake.read(erasure.FEED_TABLE), feed[2:])
-    assert_same_rows(lake.read(erasure.ORDERS_TABLE), [order(1, customer=None), order(2, customer=2)])
+    unlinked = [order(1, customer=None), order(2, customer=2)]
+    assert_same_rows(lake.read(erasure.ORDERS_TABLE), unlinked)
+
+
+def test_erasure_reaches_the_tables_made_from_the_customers(spark, dataset, lake):
+    data = dataset(
+        shop_customers=[customer(1), customer(2)],
+        customer_updates=[update(n, n, kind, customer(n % 2 + 1)) for n, kind in enumerate("UUD")],
+    )
+    silver_customer(spark, data.folder, lake)
+    customer_address_history(spark, data.folder, lake)
+    jobs.customer_masked_copy(spark, data.folder, lake)
+    copies.extract_customers(data.raw, lake, fraction=1)
+
+    jobs.customer_erasure(spark, data.folder, lake)
+    for table in erasure.DERIVED_TABLES:
+        assert rows_of(lake.read(table).select("customer_id")) == [(2,)]

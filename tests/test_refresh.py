@@ -86,7 +86,7 @@ def test_a_restart_builds_only_what_was_not_finished(source, lake, write):
     assert_reports(lake)
 
 
-def test_the_layers_can_be_loaded_and_published_one_by_one(spark, command, source, lake, monkeypatch):
+def test_layers_are_loaded_and_published_one_by_one(spark, command, source, lake, monkeypatch):
     command("bronze", "--source", source.root)
     command("silver", "--redact", "customer_password")
     command("gold")

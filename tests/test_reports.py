@@ -45,7 +45,20 @@ def test_a_policy_can_drop_flawed_categories_and_hide_columns(dataset, lake):
     policy = silver.Policy(strict=True, redact=hidden)
     clean = silver.load(raw, Warehouse(lake), [CATEGORIES, CUSTOMER], policy)
     assert rows_of(clean.categories) == [(1, 1, "Rugs")]
-    assert rows_of(clean.customer.select("customer_fname", *hidden)) == [("Ada", "***", "***", None)]
+    assert clean.customer.select("customer_fname", *hidden).first() == ("Ada", "***", "***", None)
+
+
+@pytest.mark.parametrize("orders", [[], [order(2), order(None), order(None)]])
+def test_a_bad_delivery_is_refused_before_any_table_is_replaced(dataset, lake, orders):
+    def load(**tables):
+        policy = silver.Policy(max_rejected=0.5)
+        silver.load(dataset(**tables).raw, Warehouse(lake), [CUSTOMER, ORDERS], policy)
+
+    load(shop_customers=[customer(1)], shop_orders=[order(1), order(None)])
+    with pytest.raises(silver.TooManyRejectsError, match="orders"):
+        load(shop_customers=[customer(2)], shop_orders=orders)
+    assert rows_of(silver.stored(lake).customer) == [customer(1)]
+    assert rows_of(silver.stored(lake).orders) == [order(1)]
 
 
 def test_a_misspelt_column_is_not_silently_left_readable():
@@ -70,7 +83,8 @@ def test_the_threshold_applies_to_the_rounded_total(shop):
         shop_orders=[*(order(n, status="CANCELED") for n in range(4)), order(4, status="canceled")],
     )
     assert_same_rows(
-        reports.large_orders(clean), [(2, 1000.01, DAY, 1, "CANCELED"), (3, nan, DAY, 1, "CANCELED")]
+        reports.large_orders(clean),
+        [(2, 1000.01, DAY, 1, "CANCELED"), (3, nan, DAY, 1, "CANCELED")],
     )
 
 

@@ -20,11 +20,11 @@ from tests.support import (
     write_table,
 )
 from tillworks import specs
-from tillworks.plans import silver
+from tillworks.plans import bronze, silver
 from tillworks.sources.dataset import SCHEMAS, Dataset
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import alerts, ingest, reports
-from tillworks.streaming.live import STREAMS, follow_folder
+from tillworks.streaming.live import FILE_STREAM, TABLE_STREAMS, follow_folder
 
 DAY_MINUTES = 24 * 60
 
@@ -48,7 +48,7 @@ def deliver(lake, tmp_path_factory):
 
     def run(name: str, rows: list[tuple]) -> None:
         file = landing / f"{len(list(landing.iterdir()))}.parquet"
-        write_table(file, SCHEMAS[STREAMS[name][0]], rows)
+        write_table(file, SCHEMAS[TABLE_STREAMS[name][0]], rows)
         if name not in writers:
             writers[name] = follow_folder(name, str(landing), lake)
         writers[name].trigger(availableNow=True).start().awaitTermination()
@@ -56,11 +56,11 @@ def deliver(lake, tmp_path_factory):
     return run
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", TABLE_STREAMS)
 def test_shuffled_rows_and_a_crash_change_nothing(spark, messy_dir, lake, deliver, name):
     if name in ("items_per_month_category", "large_cancellations"):
         silver.load(Dataset(spark, messy_dir).raw, Warehouse(lake))
-    rows = messy_tables(seed=1)[STREAMS[name][0]]
+    rows = messy_tables(seed=1)[TABLE_STREAMS[name][0]]
     random.Random(3).shuffle(rows)
 
     deliver(name, rows[0::3])
@@ -74,6 +74,19 @@ def test_shuffled_rows_and_a_crash_change_nothing(spark, messy_dir, lake, delive
     assert assert_matches_sql(lake.read(table).select(columns), messy_dir, statement) > 0
 
 
+def test_export_files_are_loaded_once_as_they_arrive(lake, tmp_path):
+    exports = {"monday": "1|2024-03-05|1|DELIVERED\n2||1", "tuesday": "3|2024-03-05|1"}
+    for day, lines in exports.items():
+        folder = tmp_path / "landing" / day
+        folder.mkdir(parents=True)
+        (folder / "orders.csv").write_text(lines)
+        writer = follow_folder(FILE_STREAM, str(folder.parent), lake)
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    assert bronze.stored(lake).orders.count() == 3
+    assert_same_rows(silver.stored(lake).orders, [order(1), order(3, status=None)])
+
+
 def test_a_batch_that_was_applied_but_not_committed_counts_once(lake, deliver):
     late = update(3, 0, "U", order(), delay=timedelta(hours=24, microseconds=1))
     deliver("hourly_status_counts", [update(1, 0, "I", order()), late])

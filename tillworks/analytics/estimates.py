@@ -41,7 +41,7 @@ def buyer_sketches(shop: Shop) -> DataFrame:
 
 
 def buyers_per_period(sketches: DataFrame) -> DataFrame:
-    """Estimate each category's distinct buyers per month, per year and overall from its sketches."""
+    """Estimate each category's distinct buyers per month, year and overall from its sketches."""
     periods = F.array(month_label("month"), F.date_format("month", "yyyy"), F.lit("all"))
     return (
         sketches.withColumn("period_label", F.explode(periods))

@@ -14,6 +14,7 @@ from tillworks.operators.sequences import with_next, with_previous
 from tillworks.plans import sales
 from tillworks.shop import Shop
 
+ADDRESS_HISTORY_TABLE = "silver/customer_address_history"
 ADDRESS = ("customer_street", "customer_city", "customer_state", "customer_zipcode")
 
 

@@ -42,7 +42,7 @@ def customer_address_history(
 ) -> DataFrame:
     """Store each customer's addresses with the times from and to which they applied."""
     history = histories.address_history(Dataset(spark, data_dir).customer_updates)
-    return (lake or Lake.scratch(spark)).replace("silver/customer_address_history", history)
+    return (lake or Lake.scratch(spark)).replace(histories.ADDRESS_HISTORY_TABLE, history)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

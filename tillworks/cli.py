@@ -105,7 +105,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a stream over the Parquet files that arrive in a folder."""
+    """Run a stream over the files that arrive in a folder."""
     writer = follow_folder(args.name, args.landing, _lake(spark, args))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
@@ -127,7 +127,7 @@ def _source(spark: SparkSession, args: Namespace) -> SourceFiles:
 
 
 def _policy(args: Namespace) -> silver.Policy:
-    return silver.Policy(args.strict, args.redact)
+    return silver.Policy(args.strict, args.redact, args.max_rejected)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -149,6 +149,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--skip-headers", action="store_true", help="load no header lines")
     redact.add_argument("--redact", nargs="+", default=(), metavar="COLUMN", help="blank these out")
     policy.add_argument("--strict", action="store_true", help="drop flawed categories as well")
+    policy.add_argument("--max-rejected", type=float, metavar="SHARE", help="refuse worse tables")
     resume.add_argument("--run-id", help="name of this load; a restart under it resumes")
     feed.add_argument("--feed", required=True, help="the changes, as Parquet")
 

@@ -46,6 +46,6 @@ def time_slot(timestamp: str, width: timedelta) -> Column:
 
 
 def hour_start(timestamp: str) -> Column:
-    """Cut a `timestamp_ntz` column to the hour. `date_trunc` would go through the session's zone."""
+    """Cut a `timestamp_ntz` column to the hour. `date_trunc` would use the session's zone."""
     past_the_hour = F.pmod(epoch_micros(timestamp), F.lit(in_micros(timedelta(hours=1))))
     return F.col(timestamp) - F.lit(timedelta(microseconds=1)) * past_the_hour

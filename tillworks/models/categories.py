@@ -1,8 +1,8 @@
 """A product's category, suggested from its wording.
 
 Each distinct word of a product votes for the categories of the other products that use it. The
-model consists of counts, so each product can be judged without its own label: that is subtracted
-while it is scored. The counts stay in a table, and the vocabulary is never limited.
+model consists of counts, so each product can be scored without its own label, which is simply
+subtracted. The counts stay in a table, and the vocabulary is never limited.
 """
 
 from __future__ import annotations
@@ -44,10 +44,10 @@ def suggest_categories(raw: Shop) -> DataFrame:
 
 def _listed_categories(raw: Shop) -> DataFrame:
     """One row per product id, with the smallest of its category ids that exists."""
-    known = raw.categories.selectExpr("category_id AS product_category_id", "category_id").distinct()
+    known = raw.categories.selectExpr("category_id AS product_category_id", "category_id")
     identified = raw.products.filter(F.col("product_id").isNotNull())
     return (
-        look_up(identified, known, "product_category_id", "left")
+        look_up(identified, known.distinct(), "product_category_id", "left")
         .groupBy("product_id")
         .agg(F.min("category_id").alias("listed_category_id"))
     )

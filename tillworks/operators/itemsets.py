@@ -19,8 +19,8 @@ from tillworks.scratch import materialize
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     """Return (`items`, `baskets`) for every set of any size in at least `min_baskets` baskets.
 
-    `members` has rows of (`basket`, `item`), which may repeat, and is read twice. `items` is sorted.
-    Items with too few rows are removed first, which bounds the length of every basket.
+    `members` has rows of (`basket`, `item`), which may repeat, and is read twice. `items` is
+    sorted. Items with too few rows are removed first, which bounds the length of every basket.
     """
     common = materialize(counted(members, "item", name="rows").filter(F.col("rows") >= min_baskets))
     contents = (

@@ -54,7 +54,7 @@ class Baskets:
         return counted(items, "item", name="baskets")
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Return (`item_a` < `item_b`, `baskets`) for the pairs in `min_baskets` baskets or more."""
+        """Return (`item_a` < `item_b`, `baskets`) for pairs in `min_baskets` baskets or more."""
         largest_first = [F.desc("size"), F.desc("basket")]
         held = materialize(
             top_per_group(self._in_wide, ["item"], largest_first, min_baskets - 1, "place")

@@ -10,7 +10,6 @@ Every function takes a clean `Shop`. Results carry `units` and an exact, unround
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import Money
 from tillworks.operators.joins import counted, look_up
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
 
@@ -47,9 +47,11 @@ def catalogue(shop: Shop, *category_columns: str) -> DataFrame:
 
     `listings` counts the combinations of a product row and a category row behind it. Categories
     are a short, hand-kept list, so their repeats need no collapsing.
+
+    It is computed at once. Spark would overestimate the join, and shuffle all items for it.
     """
     listed = shop.products.join(shop.categories, F.expr("product_category_id = category_id"))
-    return counted(listed, "product_id", *category_columns, name="listings")
+    return materialize(counted(listed, "product_id", *category_columns, name="listings"))
 
 
 def order_counts(shop: Shop, **order_values: Column) -> DataFrame:

@@ -18,29 +18,44 @@ REDACTED = "***"
 TEXT_COLUMNS = [f.name for entity in ENTITIES for f in entity.fields if f.sql_type == "string"]
 
 
+class TooManyRejectsError(RuntimeError):
+    """So many rows are invalid that the delivery itself is probably wrong."""
+
+
 @dataclass(frozen=True)
 class Policy:
     """How far cleaning goes beyond the usual.
 
     `strict` keeps flawed categories out of the lake too, and with them their sales out of the
     reports. The text columns in `redact`, such as passwords, are blanked out where they are filled.
+    With `max_rejected`, a delivery is refused if a table is empty or has a greater share of invalid
+    rows: a file with the wrong separator would otherwise empty the clean tables without an error.
     """
 
     strict: bool = False
     redact: Sequence[str] = ()
+    max_rejected: float | None = None
 
     def __post_init__(self) -> None:
         unknown = sorted(set(self.redact) - set(TEXT_COLUMNS))
         if unknown:
             raise ValueError(f"no such text column to redact: {', '.join(unknown)}")
 
+    def inspect(self, entity: Entity, raw_rows: DataFrame) -> None:
+        """Raise if the rows exceed `max_rejected`, which must be set."""
+        rejected, total = raw_rows.agg(F.count_if(~entity.is_valid()), F.count("*")).first()
+        if total == 0 or rejected > self.max_rejected * total:
+            raise TooManyRejectsError(f"{entity.name}: {rejected} of {total} rows are invalid")
+
     def apply(self, entity: Entity, raw_rows: DataFrame) -> DataFrame:
         rows = entity.valid_rows(raw_rows) if self.strict else entity.clean_rows(raw_rows)
         return self.redacted(rows)
 
     def redacted(self, rows: DataFrame) -> DataFrame:
-        hidden = [name for name in self.redact if name in rows.columns]
-        return rows.withColumns({name: F.when(F.isnotnull(name), REDACTED) for name in hidden})
+        for name in self.redact:
+            if name in rows.columns:
+                rows = rows.withColumn(name, F.when(F.isnotnull(name), REDACTED))
+        return rows
 
 
 USUAL_POLICY = Policy()
@@ -64,8 +79,10 @@ def load(
     """Replace the entities' silver tables in the lake and the database. No row is shuffled.
 
     The database is filled from the stored table, and gets only valid rows even where the lake
-    keeps them all.
+    keeps them all. A delivery that the policy refuses changes no table.
     """
+    if policy.max_rejected is not None:
+        run_together(warehouse.spark, lambda e: policy.inspect(e, raw.table(e)), entities)
 
     def deliver(entity: Entity) -> None:
         rows = warehouse.store(table_name(entity), policy.apply(entity, raw.table(entity)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.entities import CUSTOMER, ORDER_ITEMS, ORDERS, Entity
 from tillworks.functions.pseudonyms import hmac_sha256
 from tillworks.functions.text import lower_trimmed
 from tillworks.operators.frames import count_side_by_side
@@ -12,6 +13,8 @@ from tillworks.operators.joins import counted, look_up
 from tillworks.shop import Shop
 from tillworks.sources.lake import Lake
 
+MASKED_TABLE = "masked/customer"
+
 
 def masked_customers(shop: Shop, secret: str) -> DataFrame:
     """The customers without names, passwords and streets, and with a token for the email.
@@ -30,6 +33,10 @@ def masked_customers(shop: Shop, secret: str) -> DataFrame:
     )
 
 
+def extract_table(entity: Entity) -> str:
+    return f"extract/{entity.name}"
+
+
 def extract_customers(raw: Shop, lake: Lake, fraction: float = 0.1, seed: int = 0) -> Shop:
     """Store a random share of the customers, with all their orders and items, under `extract/`.
 
@@ -41,15 +48,14 @@ def extract_customers(raw: Shop, lake: Lake, fraction: float = 0.1, seed: int =
         lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), customer_id), 11) / 2**53
         return F.col(customer_id).isNotNull() & (lot < fraction)
 
-    customers = lake.replace("extract/customer", raw.customer.filter(is_drawn("customer_id")))
+    def store(entity: Entity, rows: DataFrame) -> DataFrame:
+        return lake.replace(extract_table(entity), rows)
+
+    customers = store(CUSTOMER, raw.customer.filter(is_drawn("customer_id")))
     candidates = raw.orders.filter(is_drawn("order_customer_id"))
-    orders = lake.replace(
-        "extract/orders", _children(candidates, "order_customer_id", customers, "customer_id")
-    )
-    items = lake.replace(
-        "extract/order_items", _children(raw.order_items, "order_item_order_id", orders, "order_id")
-    )
-    return Shop.of(customer=customers, orders=orders, order_items=items)
+    orders = store(ORDERS, _children(candidates, "order_customer_id", customers, "customer_id"))
+    items = _children(raw.order_items, "order_item_order_id", orders, "order_id")
+    return Shop.of(customer=customers, orders=orders, order_items=store(ORDER_ITEMS, items))
 
 
 def _children(rows: DataFrame, column: str, parents: DataFrame, parent_id: str) -> DataFrame:

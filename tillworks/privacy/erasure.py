@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.changes.histories import ADDRESS_HISTORY_TABLE
 from tillworks.entities import CUSTOMER, ORDERS
 from tillworks.operators.changes import is_delete, latest_changes
 from tillworks.operators.frames import count_side_by_side
 from tillworks.operators.joins import look_up
-from tillworks.plans import bronze
+from tillworks.plans import bronze, silver
+from tillworks.privacy import copies
 from tillworks.scratch import materialize
 from tillworks.session import run_together
 from tillworks.sources.lake import Lake
@@ -18,6 +20,13 @@ CUSTOMERS_TABLE = bronze.table_name(CUSTOMER)
 ORDERS_TABLE = bronze.table_name(ORDERS)
 FEED_TABLE = "bronze/customer_updates"
 RECEIPT_TABLE = "audit/erased_customers"
+# Tables made from the customers that name them by id. A lake may hold any of them.
+DERIVED_TABLES = (
+    silver.table_name(CUSTOMER),
+    ADDRESS_HISTORY_TABLE,
+    copies.MASKED_TABLE,
+    copies.extract_table(CUSTOMER),
+)
 
 
 class ErasureError(RuntimeError):
@@ -35,8 +44,8 @@ def closed_accounts(customer_updates: DataFrame) -> DataFrame:
 def erase_closed_accounts(lake: Lake) -> DataFrame:
     """Delete closed accounts from the bronze customers and their feed, and unlink their orders.
 
-    Returns the stored receipt: per closed id, the rows that were deleted or unlinked. The later
-    layers lose the accounts when they are next rebuilt from bronze.
+    Returns the stored receipt: per closed id, the bronze rows that were deleted or unlinked. The
+    accounts also leave the `DERIVED_TABLES`. Other tables lose them when they are next rebuilt.
 
     The feed is the only record of who is closed, so it is erased last: a run that stops earlier
     finds the same accounts when it is started again.
@@ -47,10 +56,9 @@ def erase_closed_accounts(lake: Lake) -> DataFrame:
     def without_closed(table: str) -> DataFrame:
         return look_up(lake.read(table), closed, "customer_id", "left_anti")
 
-    erased = {
-        CUSTOMERS_TABLE: without_closed(CUSTOMERS_TABLE),
-        ORDERS_TABLE: _unlinked(lake.read(ORDERS_TABLE), closed),
-    }
+    tables = [CUSTOMERS_TABLE, *filter(lake.has, DERIVED_TABLES)]
+    erased = {table: without_closed(table) for table in tables}
+    erased[ORDERS_TABLE] = _unlinked(lake.read(ORDERS_TABLE), closed)
     run_together(lake.spark, lambda table: lake.rewrite(table, erased[table]), erased)
     lake.rewrite(FEED_TABLE, without_closed(FEED_TABLE))
 

@@ -17,7 +17,6 @@ from tillworks.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 SECRET_VARIABLE = "TILLWORKS_MASKING_SECRET"
-MASKED_TABLE = "masked/customer"
 
 
 def customer_masked_copy(
@@ -30,7 +29,7 @@ def customer_masked_copy(
     """
     secret = secret or os.environ.get(SECRET_VARIABLE) or _one_time_secret()
     masked = copies.masked_customers(Dataset(spark, data_dir).clean, secret)
-    return (lake or Lake.scratch(spark)).replace(MASKED_TABLE, masked)
+    return (lake or Lake.scratch(spark)).replace(copies.MASKED_TABLE, masked)
 
 
 def customer_sample_extract(

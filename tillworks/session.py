@@ -28,9 +28,13 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Further settings for a session on one machine, where a plain rename is already atomic. Spark's
-# default way to commit a stream's checkpoint files starts several processes for each of them there.
+# What differs for a session on one machine.
 ONE_MACHINE_SETTINGS = {
+    # Its data is small and its files are cheap to open, so work is cut finer to fill the cores.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.files.openCostInBytes": "1m",
+    # A plain rename is atomic there. The default way starts processes for each checkpoint file.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -60,7 +64,8 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in those of the default settings that the session leaves unset."""
-    defaults = DEFAULT_SETTINGS | (ONE_MACHINE_SETTINGS if runs_in_one_process(spark) else {})
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    defaults = DEFAULT_SETTINGS | (ONE_MACHINE_SETTINGS if on_one_machine else {})
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

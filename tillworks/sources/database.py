@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 URL_VARIABLE = "TILLWORKS_JDBC_URL"
 USER_VARIABLE = "TILLWORKS_JDBC_USER"
 PASSWORD_VARIABLE = "TILLWORKS_JDBC_PASSWORD"
+CONNECTOR_VARIABLE = "TILLWORKS_JDBC_CONNECTOR"
 
 PUBLISH_ATTEMPTS = 3
 ROWS_PER_INSERT_BATCH = 10_000
@@ -53,7 +54,8 @@ class Database:
         url = os.environ.get(URL_VARIABLE)
         if not url:
             return None
-        return cls(url, os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE))
+        user, password = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
+        return cls(url, user, password, connector=os.environ.get(CONNECTOR_VARIABLE, cls.connector))
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -96,10 +98,10 @@ class Database:
         reader = spark.read.format("jdbc").options(dbtable=table, **self._connection())
         numbers = [column.name for column in schema if column.dataType.typeName() == "long"]
         if numbers:
+            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+            key = dialect.quoteIdentifier(numbers[0])
             count, low, high = self._ask(
-                spark,
-                f'SELECT COUNT(*) AS n, MIN("{numbers[0]}") AS low, MAX("{numbers[0]}") AS high '
-                f"FROM {table}",
+                spark, f"SELECT COUNT(*) AS n, MIN({key}) AS low, MAX({key}) AS high FROM {table}"
             )
             if low is not None:
                 reader = reader.options(

@@ -43,6 +43,12 @@ def parse_lines(lines: DataFrame, entity: Entity, column: str = "line_text") ->
     )
 
 
+def arriving_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream (file_name, line_text) from the files that appear at any depth in a folder."""
+    lines = spark.readStream.text(landing, recursiveFileLookup=True)
+    return lines.selectExpr("_metadata.file_name", "value AS line_text")
+
+
 @dataclass(frozen=True)
 class SourceFiles:
     """A folder with one export per entity. An export may be a file, a folder of parts or a glob.

@@ -1,4 +1,4 @@
-"""The streams as jobs that replay a dataset folder into an empty lake and return the final table."""
+"""The streams as jobs that replay a dataset folder into an empty lake and return the result."""
 
 from __future__ import annotations
 

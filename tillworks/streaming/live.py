@@ -1,16 +1,21 @@
-"""The streams by name, each reading the Parquet files that arrive in a folder."""
+"""The streams by name, each following the files that arrive in a landing folder."""
 
 from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillworks.entities import ENTITIES
 from tillworks.plans import silver
 from tillworks.sources.dataset import EXPORT_TABLES, SCHEMAS
+from tillworks.sources.delimited import arriving_lines
 from tillworks.sources.lake import Lake
 from tillworks.streaming import alerts, ingest, reports
 
-# For each stream: the table whose schema its files have, and how it is set up on a lake.
-STREAMS = {
+# The stream over the export files themselves.
+FILE_STREAM = "files_to_silver"
+
+# For each stream over Parquet files: the table whose schema they have, and its set-up on a lake.
+TABLE_STREAMS = {
     "lines_to_silver": (
         "export_lines",
         lambda lines, lake: ingest.lines_to_silver(lines, lake, EXPORT_TABLES["export_lines"]),
@@ -29,8 +34,12 @@ STREAMS = {
     "order_bursts": ("order_updates", alerts.order_bursts),
 }
 
+STREAMS = (FILE_STREAM, *TABLE_STREAMS)
+
 
 def follow_folder(name: str, landing: str, lake: Lake) -> DataStreamWriter:
     """Set up a stream over a landing folder. Static tables come from the lake's silver layer."""
-    table, set_up = STREAMS[name]
+    if name == FILE_STREAM:
+        return ingest.lines_to_silver(arriving_lines(lake.spark, landing), lake, ENTITIES)
+    table, set_up = TABLE_STREAMS[name]
     return set_up(lake.spark.readStream.schema(SCHEMAS[table]).parquet(landing), lake)

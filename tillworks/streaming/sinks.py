@@ -62,7 +62,7 @@ def week_start(micros: int) -> int:
 
 
 def with_week(rows: DataFrame, time: str) -> DataFrame:
-    """Add the number of the `week` of a time. Spark skips files by it, but not by the time itself."""
+    """Add a time's `week` as a number. Spark skips files by it, but not by the time itself."""
     return rows.withColumn("week", time_slot(time, WEEK))
 
 
