@@ -1,12 +1,13 @@
 """Publishing, against an embedded database that only the test's own JVM sees."""
 
+from dataclasses import replace
 from math import inf, nan
 from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import DAY, assert_same_rows, frame_of
+from tests.support import DAY, assert_same_rows, frame_of, rows_of
 from tillworks.entities import CATEGORIES
 from tillworks.plans import silver
 from tillworks.sources.database import (
@@ -41,6 +42,16 @@ def test_publishing_replaces_rows_and_columns(spark, database):
     assert_same_rows(database.read(spark, TABLE, names.schema), [("a",)])
 
 
+def test_a_large_table_is_written_and_read_over_several_connections(spark, database):
+    rows = spark.range(0, 100, 1, 4).selectExpr("nullif(id, 7) * 1000000000000 AS Id")
+    parallel = replace(database, connections_per_table=3)
+    parallel.replace(TABLE, rows)
+    with patch("tillworks.sources.database.ROWS_PER_CONNECTION", 10):
+        returned = parallel.read(spark, TABLE, rows.schema)
+    assert returned.rdd.getNumPartitions() == 3
+    assert_same_rows(returned, rows_of(rows))
+
+
 def test_a_table_with_doubled_rows_is_written_again(spark, database):
     with patch.object(Database, "_ask", side_effect=[(7,), (5,)]) as count:
         database.replace(TABLE, spark.range(5))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_label
 from tillworks.functions.text import full_name
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 from tillworks.sources.lake import Lake
 
@@ -19,17 +20,13 @@ def sales_detail(shop: Shop) -> DataFrame:
     The smaller tables are joined among themselves first, so the items take part in two joins
     instead of five. All sides come from plain shuffles, in which Spark splits hot keys.
     """
-    categories = shop.categories.join(
-        shop.departments, F.col("category_department_id") == F.col("department_id"), "left"
-    )
-    products = shop.products.join(categories, F.col("product_category_id") == F.col("category_id"))
     customers = shop.customer.select("customer_id", full_name().alias("full_name"))
     orders = shop.orders.withColumn("order_month", month_label("order_date")).join(
         customers, F.col("order_customer_id") == F.col("customer_id"), "left"
     )
     return (
-        shop.order_items.join(products, F.col("order_item_product_id") == F.col("product_id"))
-        .join(orders, F.col("order_item_order_id") == F.col("order_id"))
+        shop.order_items.join(orders, F.col("order_item_order_id") == F.col("order_id"))
+        .join(_product_names(shop), F.col("order_item_product_id") == F.col("product_id"))
         .select(
             "order_item_id",
             "order_id",
@@ -48,6 +45,17 @@ def sales_detail(shop: Shop) -> DataFrame:
     )
 
 
+def _product_names(shop: Shop) -> DataFrame:
+    """Computed at once, so that Spark knows whether the items need a shuffle to meet them."""
+    categories = shop.categories.join(
+        shop.departments, F.col("category_department_id") == F.col("department_id"), "left"
+    )
+    listed = shop.products.join(categories, F.col("product_category_id") == F.col("category_id"))
+    return materialize(
+        listed.select("product_id", "product_name", "category_name", "department_name")
+    )
+
+
 def store(shop: Shop, lake: Lake) -> DataFrame:
     """Replace the wide table, partitioned so that one month can be read alone."""
     return lake.replace(TABLE, sales_detail(shop), partition_by=["order_month"])

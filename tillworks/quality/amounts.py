@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.entities import ORDER_ITEMS
 from tillworks.functions.money import MICROS_PER_CENT, MICROS_PER_UNIT, Money, micros
 from tillworks.operators.joins import counted, look_up
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
 
@@ -50,7 +51,7 @@ def _listings_of_all_products(clean: Shop) -> DataFrame:
     """Count each product id's combinations of product row and category row, zero included."""
     products = clean.products.selectExpr("product_id", "product_category_id AS category_id")
     categories = counted(clean.categories, "category_id", name="category_rows")
-    return (
+    return materialize(
         look_up(products, categories, "category_id", "left")
         .groupBy("product_id")
         .agg(F.coalesce(F.sum("category_rows"), F.lit(0)).alias("listings"))

@@ -25,6 +25,12 @@ PUBLISH_ATTEMPTS = 3
 ROWS_PER_INSERT_BATCH = 10_000
 ROWS_PER_CONNECTION = 100_000
 
+# The embedded database leaves no log file in the working folder, and uses pages fit for bulk loads.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageSize": "32768",
+}
+
 
 class PublishError(RuntimeError):
     """The database does not hold the rows that were sent to it."""
@@ -64,10 +70,11 @@ class Database:
             raise RuntimeError(
                 f"executors cannot reach an embedded database; name a shared one in {URL_VARIABLE}"
             )
-        spark._jvm.java.lang.System.setProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", finite_doubles_only=True)
+        for name, value in _DERBY_PROPERTIES.items():
+            spark._jvm.java.lang.System.setProperty(name, value)
+        # Derby fills a table no faster from several connections, and then locks every row.
+        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+        return cls(url, connections_per_table=1, finite_doubles_only=True)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table in full. Pass stored rows: they are read more than once.
