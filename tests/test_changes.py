@@ -28,11 +28,12 @@ REFRESHED = [(2024, 1, "RUGS", 1.0), (2024, 4, "RUGS", 3.0 + 4.0)]
 
 def test_parts_of_a_feed_may_come_in_any_order_and_twice(spark, messy_dir, lake):
     data = Dataset(spark, messy_dir)
-    orders.store_orders(lake, data.clean.orders)
+    silver.load(data.raw, Warehouse(lake), [ORDERS])
     for part in (2, 0, 1, 0):
         feed = data.order_updates.filter(F.col("update_id") % 3 == part)
         merged = feeds.merge_feed(lake, feed, ORDERS)
     assert_matches_sql(merged, messy_dir, specs.statement("orders_upsert"))
+    assert lake.partition_columns(orders.ORDERS_TABLE) == [feeds.ORDER_QUARTER]
 
 
 @pytest.fixture

@@ -49,6 +49,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.top_per_category(Dataset(spark, data_dir).clean)
 
 
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's yearly change in revenue into volume, price and range of products."""
+    return products.revenue_bridge(Dataset(spark, data_dir).clean)
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every product by what it contributes to revenue, those that never sold too."""
     return products.abc_classes(Dataset(spark, data_dir).clean)

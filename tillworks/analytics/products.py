@@ -17,17 +17,59 @@ ABC_CLASSES = {"A": 80, "B": 95}
 
 def top_per_category(shop: Shop, count: int = 10) -> DataFrame:
     """Rank each category's best-selling products of each year; ties go to the smaller id."""
+    listed = _yearly_sales(shop)
+    group = ["order_year", "category_id"]
+    ranked = top_per_group(listed, group, [F.desc("revenue"), "product_id"], count, "sales_rank")
+    return ranked.select(*group, "sales_rank", "product_id", "units", "revenue")
+
+
+def revenue_bridge(shop: Shop) -> DataFrame:
+    """Explain each category's change in revenue between two consecutive years with sales.
+
+    Products that sold in both years give `volume_effect`, the change in units at the earlier mean
+    price, and `price_effect`, the rest of their change. The others are new or dropped. The four
+    parts lead from `previous_revenue` to `revenue`, up to rounding.
+    """
+    both_years = """stack(
+        2, order_year, units, revenue, 0L, 0D, order_year + 1, 0L, 0D, units, revenue
+    ) AS (order_year, units, revenue, units_before, before)"""
+    products = (
+        _yearly_sales(shop)
+        .selectExpr("category_id", "product_id", both_years)
+        .groupBy("order_year", "category_id", "product_id")
+        .agg(*(F.sum(name).alias(name) for name in ("units", "revenue", "units_before", "before")))
+    )
+    at_old_price = "IF(units > 0 AND units_before > 0, before * units / units_before, NULL)"
+    parts = {
+        "previous_revenue": "before",
+        "volume_effect": f"{at_old_price} - before",
+        "price_effect": f"revenue - {at_old_price}",
+        "new_products": "IF(units_before = 0, revenue, 0)",
+        "dropped_products": "IF(units = 0, -before, 0)",
+        "revenue": "revenue",
+    }
+    return (
+        products.withColumns({name: F.expr(sql) for name, sql in parts.items()})
+        .groupBy("order_year", "category_id")
+        .agg(
+            *(Money.from_double(name).sum().to_double().alias(name) for name in parts),
+            F.expr("max(units) > 0 AND max(units_before) > 0 AS sold_in_both"),
+        )
+        .filter("sold_in_both")
+        .drop("sold_in_both")
+    )
+
+
+def _yearly_sales(shop: Shop) -> DataFrame:
+    """The `units` and rounded `revenue` of each product per year, in each of its categories."""
     yearly = sales.product_sales(shop, order_year=F.year("order_date"))
-    listed = look_up(yearly, sales.catalogue(shop, "category_id"), "product_id").select(
+    return look_up(yearly, sales.catalogue(shop, "category_id"), "product_id").select(
         "order_year",
         "category_id",
         "product_id",
         (F.col("units") * F.col("listings")).alias("units"),
         Money.col("amount").times("listings").to_double().alias("revenue"),
     )
-    group = ["order_year", "category_id"]
-    ranked = top_per_group(listed, group, [F.desc("revenue"), "product_id"], count, "sales_rank")
-    return ranked.select(*group, "sales_rank", "product_id", "units", "revenue")
 
 
 def abc_classes(shop: Shop) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.entities import Entity
+from tillworks.entities import ORDERS, Entity
 from tillworks.operators.changes import is_delete, latest_changes
 from tillworks.operators.joins import look_up
 from tillworks.operators.merge import replace_keys
@@ -13,14 +13,14 @@ from tillworks.plans import silver
 from tillworks.scratch import materialize
 from tillworks.sources.lake import Lake
 
-# The columns by which a merged table may be partitioned, and how a row gets its value in them.
-# Quarters read like 20244. Changes are mostly to recent orders, so they touch few quarters.
+# The partition columns of merged tables, and how a row gets its value in each. Quarters read like
+# 20244. Changes are mostly to recent orders, so they touch few quarters.
 ORDER_QUARTER = "order_quarter"
-_PARTITION_VALUES = {ORDER_QUARTER: "year(order_date) * 10 + quarter(order_date)"}
+_LAYOUTS = {ORDERS: {ORDER_QUARTER: "year(order_date) * 10 + quarter(order_date)"}}
 
 
-def with_partitions(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumns({column: F.expr(_PARTITION_VALUES[column]) for column in columns})
+def with_partitions(rows: DataFrame, entity: Entity) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in _LAYOUTS.get(entity, {}).items()})
 
 
 def ledger_table(entity: Entity) -> str:
@@ -40,9 +40,19 @@ def apply_changes(rows: DataFrame, changes: DataFrame, entity: Entity) -> DataFr
 
 
 def merge_changes(lake: Lake, table: str, changes: DataFrame, entity: Entity) -> DataFrame:
-    """Like `apply_changes`, but on a stored table and only in the partitions that change."""
-    upserts = with_partitions(changes.filter(~is_delete()), *lake.partition_columns(table))
-    return replace_keys(lake, table, changes.select(entity.id_column), upserts)
+    """Like `apply_changes`, but on a stored table and only in the partitions that change.
+
+    A table from the full load has no partitions. The first merge, which must write all of it
+    anyway, lays it out for the later ones.
+    """
+    layout, stored_layout = list(_LAYOUTS.get(entity, {})), lake.partition_columns(table)
+    if stored_layout == layout:
+        upserts = with_partitions(changes.filter(~is_delete()), entity)
+        return replace_keys(lake, table, changes.select(entity.id_column), upserts)
+    if stored_layout:
+        raise ValueError(f"cannot merge into {table}, which is partitioned by {stored_layout}")
+    merged = apply_changes(lake.read(table), changes, entity)
+    return lake.rewrite(table, with_partitions(merged, entity), partition_by=layout)
 
 
 def merge_feed(lake: Lake, feed: DataFrame, entity: Entity) -> DataFrame:

@@ -15,6 +15,7 @@ from tillworks.plans import sales
 from tillworks.shop import Shop
 
 ADDRESS_HISTORY_TABLE = "silver/customer_address_history"
+PRICE_HISTORY_TABLE = "silver/product_price_history"
 ADDRESS = ("customer_street", "customer_city", "customer_state", "customer_zipcode")
 
 
@@ -30,16 +31,29 @@ def address_history(customer_updates: DataFrame) -> DataFrame:
         "update_id",
         F.when(~is_delete(), F.struct(*ADDRESS)).alias("address"),
     )
-    states = latest_changes(updates, "customer_id", "changed_at")
-    compared = with_previous(states, "customer_id", ["changed_at"], F.col("address"), "before")
-    turns = compared.filter(~F.col("address").eqNullSafe(F.col("before")))
-    periods = with_next(turns, "customer_id", ["changed_at"], F.col("changed_at"), "valid_to")
-    return periods.filter(F.col("address").isNotNull()).select(
-        "customer_id",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        "address.*",
+    return _periods(updates, "customer_id", "address").select("*", "address.*").drop("address")
+
+
+def price_history(price_updates: DataFrame) -> DataFrame:
+    """Give one row per period in which a product had one list price."""
+    return _periods(_list_prices(price_updates), "product_id", "list_price")
+
+
+def _list_prices(price_updates: DataFrame) -> DataFrame:
+    """An update without a positive price is a slip, and leaves the earlier price in force."""
+    return price_updates.filter("product_id IS NOT NULL AND product_price > 0").selectExpr(
+        "product_id", "changed_at", "update_id", "product_price AS list_price"
+    )
+
+
+def _periods(updates: DataFrame, key: str, value: str) -> DataFrame:
+    """Merge each run of equal values of a key into one period. A null value only ends one."""
+    states = latest_changes(updates, key, "changed_at")
+    compared = with_previous(states, key, ["changed_at"], F.col(value), "before")
+    turns = compared.filter(~F.col(value).eqNullSafe(F.col("before")))
+    periods = with_next(turns, key, ["changed_at"], F.col("changed_at"), "valid_to")
+    return periods.filter(F.col(value).isNotNull()).selectExpr(
+        key, "changed_at AS valid_from", "valid_to", "valid_to IS NULL AS is_current", value
     )
 
 
@@ -86,13 +100,7 @@ def list_price_audit(shop: Shop, price_updates: DataFrame) -> DataFrame:
 
     `price_gap` is the exact sum of quantity times the difference, so discounts make it negative.
     """
-    prices = price_updates.filter("product_id IS NOT NULL AND product_price > 0").select(
-        "product_id",
-        F.col("changed_at").cast("date").alias("day"),
-        "changed_at",
-        "update_id",
-        F.col("product_price").alias("list_price"),
-    )
+    prices = _list_prices(price_updates).withColumn("day", F.col("changed_at").cast("date"))
     sold = (
         sales.ordered_items(shop, day=F.col("order_date"))
         .groupBy("product_id", "day", "price")

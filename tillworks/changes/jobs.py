@@ -45,6 +45,14 @@ def customer_address_history(
     return (lake or Lake.scratch(spark)).replace(histories.ADDRESS_HISTORY_TABLE, history)
 
 
+def product_price_history(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Store each product's list prices with the times from and to which they applied."""
+    history = histories.price_history(Dataset(spark, data_dir).price_updates)
+    return (lake or Lake.scratch(spark)).replace(histories.PRICE_HISTORY_TABLE, history)
+
+
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how orders move from status to status, and how long each step takes."""
     return histories.status_transitions(Dataset(spark, data_dir).order_updates)

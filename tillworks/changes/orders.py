@@ -21,7 +21,7 @@ _REPORT_QUARTER = ("YEAR", "TRIMESTER")
 
 def store_orders(lake: Lake, orders: DataFrame, table: str = ORDERS_TABLE) -> DataFrame:
     """Replace a table of orders, partitioned so that merges leave old quarters alone."""
-    return lake.replace(table, with_partitions(orders, ORDER_QUARTER), [ORDER_QUARTER])
+    return lake.replace(table, with_partitions(orders, ORDERS), [ORDER_QUARTER])
 
 
 def store_revenue(lake: Lake) -> DataFrame:
@@ -35,10 +35,10 @@ def refresh_revenue(lake: Lake, feed: DataFrame) -> DataFrame:
     The report is written before the orders. Once they are merged, nothing shows which quarters
     they left, so a run that stopped between the two steps could not be repeated.
     """
-    changes = with_partitions(feeds.admit(lake, feed, ORDERS), ORDER_QUARTER)
+    changes = with_partitions(feeds.admit(lake, feed, ORDERS), ORDERS)
     orders = lake.read(ORDERS_TABLE)
     if ORDER_QUARTER not in orders.columns:
-        orders = with_partitions(orders, ORDER_QUARTER)
+        orders = with_partitions(orders, ORDERS)
 
     keys, upserts = changes.select("order_id"), changes.filter(~is_delete())
     touched = [quarter for (quarter,) in touched_partitions(orders, keys, upserts, [ORDER_QUARTER])]

@@ -1,7 +1,8 @@
 """Operators over each key's events in time order.
 
 A plain window puts all events of a key into one task. These cut a key's events into slots of time,
-work within the slots in parallel, and bring together only what lies at the slots' edges.
+work within the slots in parallel, and bring together only what lies at the slots' edges. A task's
+share of a key is thus bounded by the rate of the feed, not by the length of its history.
 """
 
 from __future__ import annotations

@@ -31,6 +31,11 @@ def quarantine_order_items(
     return rules.load_with_quarantine(raw, ORDER_ITEMS, lake or Lake.scratch(spark))
 
 
+def quarantine_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load all six tables into silver, keep their rejected rows, and count these by reason."""
+    return rules.load_all_with_quarantine(Dataset(spark, data_dir).raw, lake or Lake.scratch(spark))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing and rejected parents that valid rows point to."""
     return keys.orphans(Dataset(spark, data_dir).raw)

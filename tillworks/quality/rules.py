@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.entities import ENTITIES, Entity
 from tillworks.operators.frames import union_all
+from tillworks.operators.joins import counted
 from tillworks.plans import silver
 from tillworks.session import run_together
 from tillworks.shop import Shop
@@ -57,3 +58,14 @@ def load_with_quarantine(raw: Shop, entity: Entity, lake: Lake) -> DataFrame:
     }
     run_together(lake.spark, lambda table: lake.replace(table, tables[table]), tables)
     return lake.read(quarantine_table(entity))
+
+
+def load_all_with_quarantine(raw: Shop, lake: Lake) -> DataFrame:
+    """Load every entity with its quarantine, and count the rejected rows by what they fail."""
+
+    def load(entity: Entity) -> DataFrame:
+        rejected = load_with_quarantine(raw, entity, lake)
+        return rejected.select(F.lit(entity.name).alias("table_name"), "failed_columns")
+
+    reasons = union_all(run_together(lake.spark, load, ENTITIES))
+    return counted(reasons, *reasons.columns, name="rejected_rows")

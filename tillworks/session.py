@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hashing instead of sorting where every partition of one side has proved this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task can hold this many sketches, where Spark would sort its whole input beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streaming state grows with the number of orders, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,14 +66,17 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in those of the default settings that the session leaves unset."""
-    on_one_machine = spark.sparkContext.master.startswith("local")
-    defaults = DEFAULT_SETTINGS | (ONE_MACHINE_SETTINGS if on_one_machine else {})
+    defaults = DEFAULT_SETTINGS | (ONE_MACHINE_SETTINGS if runs_on_one_machine(spark) else {})
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether all tasks run as threads of the application's own JVM."""
     master = spark.sparkContext.master

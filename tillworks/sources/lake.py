@@ -95,18 +95,20 @@ class Lake:
         rows: DataFrame,
         partitions: Sequence[tuple] | None = None,
         stamp: Any = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Change an existing table to rows that may be computed from the table itself.
 
         With `partitions`, only these partitions and those that `rows` fall in are replaced.
-        Partition values must be numbers or plain words.
+        Partition values must be numbers or plain words. Without, the whole table is replaced, and
+        `partition_by` may give it a new layout.
 
         The rows are staged in full before the table is touched. A run that stops before that leaves
         the old table; one that stops later is finished by whoever opens the table next.
         """
         if partitions is not None:
             self._require_partition_folders()
-        partition_by = self.partition_columns(table)
+        partition_by = partition_by or self.partition_columns(table)
         manifest = _Manifest(rows.schema.jsonValue(), partition_by, stamp)
         with self._files.working_folder(self.path(f"_staged/{table}")) as staged:
             self._save(_clustered(rows, partition_by), staged, partition_by)
