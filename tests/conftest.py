@@ -10,7 +10,7 @@ from tests.support import write_dataset
 from tillworks.privacy.jobs import SECRET_VARIABLE
 from tillworks.scratch import SHARED_FOLDER_SETTING
 from tillworks.session import build_session
-from tillworks.sources.database import URL_VARIABLE
+from tillworks.sources.database import URL_VARIABLE, Database
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.lake import Lake
 
@@ -77,3 +77,9 @@ def dataset(spark, tmp_path_factory):
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def database(spark):
+    with Database.embedded(spark) as embedded:
+        yield embedded

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.support import DAY, assert_same_rows, frame_of, rows_of
 from tillworks.entities import CATEGORIES
@@ -22,11 +23,6 @@ from tillworks.sources.warehouse import Warehouse
 TABLE = "silver.things"
 
 
-@pytest.fixture
-def database(spark) -> Database:
-    return Database.embedded(spark)
-
-
 @pytest.mark.parametrize("amount", [0.1 + 0.2, nan, inf])
 def test_values_come_back_unchanged(spark, database, amount):
     rows = [(2**62, "ß'\"|" * 20_000, amount, DAY), (-1, " ", 1e-7, None), (None, None, None, DAY)]
@@ -74,6 +70,14 @@ def test_a_failed_publication_stops_the_load(dataset, lake, database):
         silver.load(dataset().raw, Warehouse(lake, missing))
 
 
+def test_an_embedded_database_is_gone_after_its_block(spark):
+    rows = spark.range(1)
+    with Database.embedded(spark) as database:
+        database.replace(TABLE, rows)
+    with pytest.raises((Py4JJavaError, PySparkException), match="does not exist"):
+        database.read(spark, TABLE, rows.schema)
+
+
 def test_credentials_come_from_the_environment_and_stay_out_of_sight(monkeypatch):
     assert Database.from_environment() is None
     # The address and the credentials are made up for the test.

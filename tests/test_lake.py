@@ -75,6 +75,10 @@ def test_a_stopped_rewrite_is_all_or_nothing(spark, lake, partitions, write):
         lake.rewrite(TABLE, changed, partitions, stamp="new")
 
     reopened = Lake(spark, lake.root)
+    if write > 1:
+        with pytest.raises(IncompleteTableError):
+            reopened.read(TABLE)
+    reopened.recover(TABLE)
     versions = {"old": ROWS, "new": [(1, 11), (1, 12), (2, 21)]}
     assert_same_rows(reopened.read(TABLE), versions[reopened.stamp(TABLE)])
 

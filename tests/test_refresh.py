@@ -18,7 +18,7 @@ from tests.support import (
 from tillworks import cli
 from tillworks.catalog import JOBS
 from tillworks.plans import controls, gold, refresh, silver
-from tillworks.sources.database import URL_VARIABLE, Database
+from tillworks.sources.database import URL_VARIABLE
 from tillworks.sources.dataset import SCHEMAS
 from tillworks.sources.delimited import SourceFiles
 from tillworks.sources.warehouse import Warehouse
@@ -86,7 +86,9 @@ def test_a_restart_builds_only_what_was_not_finished(source, lake, write):
     assert_reports(lake)
 
 
-def test_layers_are_loaded_and_published_one_by_one(spark, command, source, lake, monkeypatch):
+def test_layers_are_loaded_and_published_one_by_one(
+    spark, command, source, lake, database, monkeypatch
+):
     command("bronze", "--source", source.root)
     command("silver", "--redact", "customer_password")
     command("gold")
@@ -94,7 +96,6 @@ def test_layers_are_loaded_and_published_one_by_one(spark, command, source, lake
     with pytest.raises(SystemExit, match=URL_VARIABLE):
         command("publish")
 
-    database = Database.embedded(spark)
     monkeypatch.setenv(URL_VARIABLE, database.url)
     command("publish")
     figures = {name: rest for name, *rest in controls.database_figures(lake, database).collect()}

@@ -44,5 +44,5 @@ def test_a_cluster_gets_no_machine_local_stand_ins():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
-    with pytest.raises(RuntimeError, match="embedded"):
-        Database.embedded(cluster)
+    with pytest.raises(RuntimeError, match="embedded"), Database.embedded(cluster):
+        pass

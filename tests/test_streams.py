@@ -23,7 +23,7 @@ from tillworks import specs
 from tillworks.plans import bronze, silver
 from tillworks.sources.dataset import SCHEMAS, Dataset
 from tillworks.sources.warehouse import Warehouse
-from tillworks.streaming import alerts, ingest, reports
+from tillworks.streaming import alerts, ingest, jobs, reports
 from tillworks.streaming.live import FILE_STREAM, TABLE_STREAMS, follow_folder
 
 DAY_MINUTES = 24 * 60
@@ -74,6 +74,12 @@ def test_shuffled_rows_and_a_crash_change_nothing(spark, messy_dir, lake, delive
     assert assert_matches_sql(lake.read(table).select(columns), messy_dir, statement) > 0
 
 
+def test_a_replay_is_refused_where_it_would_count_twice(spark, messy_dir, lake):
+    lake.replace(reports.ITEMS_TABLE, spark.range(1))
+    with pytest.raises(ValueError, match="already"):
+        jobs.stream_items_per_month_category(spark, messy_dir, lake)
+
+
 def test_export_files_are_loaded_once_as_they_arrive(lake, tmp_path):
     exports = {"monday": "1|2024-03-05|1|DELIVERED\n2||1", "tuesday": "3|2024-03-05|1"}
     for day, lines in exports.items():

@@ -60,8 +60,9 @@ def merge_feed(lake: Lake, feed: DataFrame, entity: Entity) -> DataFrame:
 
     Parts may overlap and come in any order. After a stop, merge the same part again.
     """
-    changes = admit(lake, feed, entity)
-    return merge_changes(lake, silver.table_name(entity), changes, entity).select(entity.columns)
+    table = silver.table_name(entity)
+    lake.recover(table)
+    return merge_changes(lake, table, admit(lake, feed, entity), entity).select(entity.columns)
 
 
 def admit(lake: Lake, feed: DataFrame, entity: Entity) -> DataFrame:
@@ -71,6 +72,7 @@ def admit(lake: Lake, feed: DataFrame, entity: Entity) -> DataFrame:
     in a later part cannot undo a newer one. It holds none of the entity's values.
     """
     key, ledger = entity.id_column, ledger_table(entity)
+    lake.recover(ledger)
     incoming = materialize(deciding_changes(feed, entity))
     entries = incoming.select(key, "changed_at", "update_id")
     if not lake.has(ledger):

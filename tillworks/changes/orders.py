@@ -35,6 +35,7 @@ def refresh_revenue(lake: Lake, feed: DataFrame) -> DataFrame:
     The report is written before the orders. Once they are merged, nothing shows which quarters
     they left, so a run that stopped between the two steps could not be repeated.
     """
+    lake.recover(ORDERS_TABLE, _REVENUE.table)
     changes = with_partitions(feeds.admit(lake, feed, ORDERS), ORDERS)
     orders = lake.read(ORDERS_TABLE)
     if ORDER_QUARTER not in orders.columns:

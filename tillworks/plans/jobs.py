@@ -7,6 +7,7 @@ Silver and gold tables also go to the database that the environment names, if it
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from tillworks.entities import (
     Entity,
 )
 from tillworks.plans import adhoc, bronze, controls, detail, gold, refresh, reports, silver
+from tillworks.scratch import materialize
 from tillworks.sources.database import Database
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.lake import Lake
@@ -178,12 +180,13 @@ def database_publish(
     The second publication must replace the first, not add to it. Without a database from the
     caller or the environment, a local session uses an embedded one.
     """
-    database = database or Database.from_environment() or Database.embedded(spark)
-    warehouse = Warehouse(lake or Lake.scratch(spark), database)
-    silver.load(Dataset(spark, data_dir).raw, warehouse)
-    gold.load(warehouse)
-    refresh.publish(warehouse.lake, database)
-    return controls.database_figures(warehouse.lake, database)
+    given = database or Database.from_environment()
+    with nullcontext(given) if given else Database.embedded(spark) as target:
+        warehouse = Warehouse(lake or Lake.scratch(spark), target)
+        silver.load(Dataset(spark, data_dir).raw, warehouse)
+        gold.load(warehouse)
+        refresh.publish(warehouse.lake, target)
+        return materialize(controls.database_figures(warehouse.lake, target))
 
 
 def sql_report_over_views(

@@ -50,6 +50,7 @@ def erase_closed_accounts(lake: Lake) -> DataFrame:
     The feed is the only record of who is closed, so it is erased last: a run that stops earlier
     finds the same accounts when it is started again.
     """
+    lake.recover(CUSTOMERS_TABLE, ORDERS_TABLE, FEED_TABLE, RECEIPT_TABLE, *DERIVED_TABLES)
     closed = materialize(closed_accounts(lake.read(FEED_TABLE)))
     receipt = _add_to_receipt(lake, _traces(lake, closed))
 

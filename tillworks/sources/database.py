@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,17 +66,23 @@ class Database:
         return cls(url, user, password, connector=os.environ.get(CONNECTOR_VARIABLE, cls.connector))
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database for trials. Only this JVM sees it; it opens no port."""
+    @contextmanager
+    def embedded(cls, spark: SparkSession) -> Iterator[Database]:
+        """An in-memory Derby database for one trial. Only this JVM sees it; it opens no port."""
         if not runs_in_one_process(spark):
             raise RuntimeError(
                 f"executors cannot reach an embedded database; name a shared one in {URL_VARIABLE}"
             )
         for name, value in _DERBY_PROPERTIES.items():
             spark._jvm.java.lang.System.setProperty(name, value)
-        # Derby fills a table no faster from several connections, and then locks every row.
-        url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-        return cls(url, connections_per_table=1, finite_doubles_only=True)
+        url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+        try:
+            # Derby fills a table no faster from several connections, and then locks every row.
+            yield cls(f"{url};create=true", connections_per_table=1, finite_doubles_only=True)
+        finally:
+            # Derby reports a successful drop as an exception.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table in full. Pass stored rows: they are read more than once.

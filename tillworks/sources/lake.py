@@ -26,7 +26,7 @@ TABLE_FORMATS = ("delta",)
 
 
 class IncompleteTableError(RuntimeError):
-    """The table was never written, or its last write did not finish."""
+    """The table was never written, or its last write has not finished."""
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class Lake:
         return f"{self.root}/{table}"
 
     def has(self, table: str) -> bool:
-        """Whether the table exists and is complete."""
+        """Whether the table was written to the end. Raises during a `rewrite`, like any reading."""
         return self._manifest(table) is not None
 
     def stamp(self, table: str) -> Any:
@@ -83,6 +83,7 @@ class Lake:
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), stamp: Any = None
     ) -> DataFrame:
         """Replace a table's rows and schema in full, and return the stored table."""
+        self.recover(table)
         if self.has(table) and self._reads_from(rows, table):
             raise ValueError(f"replacing {table} would destroy its own input; use rewrite()")
         manifest = _Manifest(rows.schema.jsonValue(), partition_by, stamp)
@@ -104,7 +105,7 @@ class Lake:
         `partition_by` may give it a new layout.
 
         The rows are staged in full before the table is touched. A run that stops before that leaves
-        the old table; one that stops later is finished by whoever opens the table next.
+        the old table; one that stops later leaves a table that cannot be read until `recover`.
         """
         if partitions is not None:
             self._require_partition_folders()
@@ -121,6 +122,11 @@ class Lake:
             self._finish_rewrite(table)
         return self._scan(self.path(table), manifest)
 
+    def recover(self, *tables: str) -> None:
+        """Finish any stopped rewrites. Only the tables' writer may: a reader would race with it."""
+        for table in tables:
+            self._finish_rewrite(table)
+
     def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a stream's batch as a partition of its own, and return the stored batch.
 
@@ -190,7 +196,8 @@ class Lake:
         return any(unquote(urlparse(file).path).startswith(folder) for file in rows.inputFiles())
 
     def _manifest(self, table: str) -> _Manifest | None:
-        self._finish_rewrite(table)
+        if self._read_note(self._intent_path(table)):
+            raise IncompleteTableError(f"{self.path(table)} is in the middle of a change")
         note = self._read_note(self._manifest_path(table))
         return _Manifest(**note) if note else None
 

@@ -36,7 +36,10 @@ class Warehouse:
 
     def has_finished(self, table: str) -> bool:
         """Whether an earlier start of this run stored the table completely."""
-        return self.run_id is not None and self.lake.stamp(table) == self.run_id
+        if self.run_id is None:
+            return False
+        self.lake.recover(table)
+        return self.lake.stamp(table) == self.run_id
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a lake table, unless this run already has, and return the stored rows."""

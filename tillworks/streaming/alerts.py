@@ -75,6 +75,7 @@ def unpaid_orders(
     matters = F.col("order_id").isNotNull() & (is_placement | is_settlement)
 
     def review(batch: DataFrame, batch_id: int) -> None:
+        lake.recover(UNPAID_TABLE)
         events = batch.filter(matters).select(
             "update_id", "order_id", "changed_at", is_placement.alias("placement")
         )
@@ -140,6 +141,7 @@ def order_bursts(
     )
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
+        lake.recover(SESSIONS_TABLE, BURSTS_TABLE)
         logged = lake.append_batch(INSERT_LOG_TABLE, with_week(batch, "changed_at"), batch_id)
         since = week_start(min(_time_span(logged), default=0) - in_micros(gap))
         events = _inserts_of_open_sessions(lake, since)

@@ -43,6 +43,7 @@ def current_orders(order_updates: DataFrame, lake: Lake) -> DataStreamWriter:
     """
 
     def merge(changes: DataFrame, _: int) -> None:
+        lake.recover(CURRENT_ORDERS_TABLE)
         if lake.has(CURRENT_ORDERS_TABLE):
             feeds.merge_changes(lake, CURRENT_ORDERS_TABLE, changes, ORDERS)
         else:

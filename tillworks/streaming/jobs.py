@@ -3,59 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillworks.entities import ORDER_ITEMS
 from tillworks.functions.dates import epoch_micros
 from tillworks.plans import silver
 from tillworks.sources.dataset import EXPORT_TABLES, Dataset
-from tillworks.sources.lake import BATCH_COLUMN, Lake
+from tillworks.sources.lake import Lake
 from tillworks.streaming import alerts, ingest, reports
 from tillworks.streaming.replay import replay
 
+# Takes the arriving rows and, by name, a `lake`.
+Stream = Callable[..., DataStreamWriter]
+
 
 def stream_export_to_silver(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Load the lines of the four large files as they arrive, and return the silver items."""
-    data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
-    replay(
-        data.table("export_lines"),
-        F.col("line_id"),
-        lambda lines: ingest.lines_to_silver(lines, lake, EXPORT_TABLES["export_lines"]),
-    )
-    return silver.stored(lake).order_items
+    lines = Dataset(spark, data_dir).table("export_lines")
+    stream = partial(ingest.lines_to_silver, entities=EXPORT_TABLES["export_lines"])
+    return _replay(lines, F.col("line_id"), stream, lake, silver.table_name(ORDER_ITEMS))
 
 
 def stream_items_per_month_category(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Keep the units per month and category current as order items arrive."""
-    data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
-    replay(
-        data.raw.order_items,
-        F.col("order_item_id"),
-        lambda items: reports.items_per_month_category(items, data.clean, lake),
-    )
-    return lake.read(reports.ITEMS_TABLE)
+    data = Dataset(spark, data_dir)
+    stream = partial(reports.items_per_month_category, shop=data.clean)
+    return _replay(data.raw.order_items, F.col("order_item_id"), stream, lake, reports.ITEMS_TABLE)
 
 
 def stream_current_orders(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Keep a table of each order's current state from the change feed."""
-    lake = _replay_order_feed(Dataset(spark, data_dir), lake, ingest.current_orders)
-    return lake.read(ingest.CURRENT_ORDERS_TABLE).select(*ingest.CURRENT_ORDERS_COLUMNS)
+    data = Dataset(spark, data_dir)
+    return _replay_order_feed(data, ingest.current_orders, lake, ingest.CURRENT_ORDERS_TABLE)
 
 
 def stream_hourly_status_counts(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Count order updates per hour and status, without repeats and with late ones set aside."""
-    lake = _replay_order_feed(Dataset(spark, data_dir), lake, reports.hourly_status_counts)
-    return lake.read(reports.HOURLY_COUNTS_TABLE)
+    data = Dataset(spark, data_dir)
+    return _replay_order_feed(data, reports.hourly_status_counts, lake, reports.HOURLY_COUNTS_TABLE)
 
 
 def stream_large_cancellations(
@@ -63,28 +60,33 @@ def stream_large_cancellations(
 ) -> DataFrame:
     """Raise an alert whenever an order worth more than 1000 is canceled."""
     data = Dataset(spark, data_dir)
-    lake = _replay_order_feed(
-        data, lake, lambda feed, target: alerts.large_cancellations(feed, data.clean, target)
-    )
-    return lake.read(alerts.CANCELLATIONS_TABLE).drop(BATCH_COLUMN)
+    stream = partial(alerts.large_cancellations, shop=data.clean)
+    return _replay_order_feed(data, stream, lake, alerts.CANCELLATIONS_TABLE)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """List the new orders that were neither paid nor canceled within a day."""
-    lake = _replay_order_feed(Dataset(spark, data_dir), lake, alerts.unpaid_orders)
-    return lake.read(alerts.UNPAID_TABLE).drop("week")
+    data = Dataset(spark, data_dir)
+    return _replay_order_feed(data, alerts.unpaid_orders, lake, alerts.UNPAID_TABLE)
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Spot customers who place three or more orders in quick succession."""
-    lake = _replay_order_feed(Dataset(spark, data_dir), lake, alerts.order_bursts)
-    return lake.read(alerts.BURSTS_TABLE).drop("week")
+    data = Dataset(spark, data_dir)
+    return _replay_order_feed(data, alerts.order_bursts, lake, alerts.BURSTS_TABLE)
 
 
-def _replay_order_feed(
-    data: Dataset, lake: Lake | None, make_stream: Callable[[DataFrame, Lake], DataStreamWriter]
-) -> Lake:
+def _replay_order_feed(data: Dataset, stream: Stream, lake: Lake | None, table: str) -> DataFrame:
     """Replay the order feed in the order in which it was received."""
-    lake = lake or Lake.scratch(data.spark)
-    replay(data.order_updates, epoch_micros("received_at"), lambda feed: make_stream(feed, lake))
-    return lake
+    return _replay(data.order_updates, epoch_micros("received_at"), stream, lake, table)
+
+
+def _replay(
+    rows: DataFrame, position: Column, stream: Stream, lake: Lake | None, table: str
+) -> DataFrame:
+    """Feed the rows to a stream, and return its table without the partition columns."""
+    lake = lake or Lake.scratch(rows.sparkSession)
+    if lake.has(table):
+        raise ValueError(f"the lake already has {table}; a replay would count its rows again")
+    replay(rows, position, partial(stream, lake=lake))
+    return lake.read(table).drop(*lake.partition_columns(table))

@@ -48,6 +48,7 @@ def add_to_totals(
 
     The table is stamped with the batch's number, so a batch that comes again is not added twice.
     """
+    lake.recover(table)
     if not lake.has(table):
         lake.replace(table, increments, stamp=batch_id)
     elif lake.stamp(table) != batch_id:
