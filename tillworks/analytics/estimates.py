@@ -32,12 +32,24 @@ def _combined_estimate() -> Column:
 
 
 def buyer_sketches(shop: Shop) -> DataFrame:
-    """Summarize the buyers of each category and month in a sketch that can be combined."""
-    lines = sales.ordered_items(
+    """Summarize the buyers of each category and month in a sketch that can be combined.
+
+    An order's items shrink to its set of categories, which the short category list bounds.
+    """
+    contents = (
+        look_up(sales.items(shop), sales.catalogue(shop, "category_id"), "product_id")
+        .groupBy("order_id")
+        .agg(F.collect_set("category_id").alias("categories"))
+    )
+    orders = sales.order_counts(
         shop, month=month_start("order_date"), customer_id=F.col("order_customer_id")
     )
-    listed = look_up(lines, sales.catalogue(shop, "category_id"), "product_id")
-    return listed.groupBy("category_id", "month").agg(_customer_sketch("customer_id"))
+    return (
+        look_up(orders, contents, "order_id")
+        .withColumn("category_id", F.explode("categories"))
+        .groupBy("category_id", "month")
+        .agg(_customer_sketch("customer_id"))
+    )
 
 
 def buyers_per_period(sketches: DataFrame) -> DataFrame:

@@ -20,8 +20,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Join by hashing instead of sorting where every partition of one side has proved this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task can hold this many sketches, where Spark would sort its whole input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streaming state grows with the number of orders, so it belongs on disk, not on the heap.

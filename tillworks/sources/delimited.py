@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillworks.entities import Entity
 from tillworks.functions.parsing import parse_field
@@ -43,9 +44,9 @@ def parse_lines(lines: DataFrame, entity: Entity, column: str = "line_text") ->
     )
 
 
-def arriving_lines(spark: SparkSession, landing: str) -> DataFrame:
+def arriving_lines(reader: DataStreamReader, landing: str) -> DataFrame:
     """Stream (file_name, line_text) from the files that appear at any depth in a folder."""
-    lines = spark.readStream.text(landing, recursiveFileLookup=True)
+    lines = reader.text(landing, recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_name", "value AS line_text")
 
 

@@ -36,10 +36,14 @@ TABLE_STREAMS = {
 
 STREAMS = (FILE_STREAM, *TABLE_STREAMS)
 
+# A backlog is worked off in batches of about this size, which also bounds a hot key's share of one.
+BATCH_BYTES = 4 * 2**30
+
 
 def follow_folder(name: str, landing: str, lake: Lake) -> DataStreamWriter:
     """Set up a stream over a landing folder. Static tables come from the lake's silver layer."""
+    reader = lake.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
     if name == FILE_STREAM:
-        return ingest.lines_to_silver(arriving_lines(lake.spark, landing), lake, ENTITIES)
+        return ingest.lines_to_silver(arriving_lines(reader, landing), lake, ENTITIES)
     table, set_up = TABLE_STREAMS[name]
-    return set_up(lake.spark.readStream.schema(SCHEMAS[table]).parquet(landing), lake)
+    return set_up(reader.schema(SCHEMAS[table]).parquet(landing), lake)
