@@ -34,6 +34,8 @@ def test_numbers_must_be_plain_and_fit_their_type(spark, tmp_path):
     cases = {
         "1|2|3|-4|1.5e2|NaN": (1, 2, 3, -4, 150.0, nan),
         f"{'9' * 21}|N/A|3|3000000000|$4.99|1,299.00": (None, None, 3, None, None, None),
+        "1 | 2|-|1e1|0x1p3|.": (None,) * 6,
+        f"{2**63}|{-(2**63)}|1L|1.|nan|1f": (None, -(2**63), None, None, None, None),
         '"1"|2|3|4|12d|.5': (1, 2, 3, 4, None, 0.5),
     }
     assert_same_rows(read(spark, tmp_path, ORDER_ITEMS, cases), cases.values())

@@ -1,7 +1,8 @@
 """Strict reading of the fields of delimited text.
 
 Spark's own casts are more generous than the export format: they read `12d` as a double and `2023`
-as a date. A field is therefore matched against its type's pattern before it is cast.
+as a date. Such fields are therefore matched against a pattern before they are cast. Integers need
+no pattern, as their cast overlooks only padding.
 """
 
 from __future__ import annotations
@@ -11,10 +12,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
 _PATTERNS = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
     "double": r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z",
     "date": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?: |\z)",
 }
@@ -27,7 +25,8 @@ def parse_field(text: Column, sql_type: str) -> Column:
     """
     if sql_type == "string":
         return text
-    return F.when(text.rlike(_PATTERNS[sql_type]), text.try_cast(sql_type))
+    is_plain = text.rlike(_PATTERNS[sql_type]) if sql_type in _PATTERNS else text == F.trim(text)
+    return F.when(is_plain, text.try_cast(sql_type))
 
 
 def count_fields(line: Column, separator: str) -> Column:

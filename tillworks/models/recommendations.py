@@ -29,8 +29,8 @@ CONTEXT_PURCHASES = 3
 MIN_SIGHTINGS = 3
 MIN_DEVIATIONS = 2
 MIN_AFFINITY = 0.005
-# Products with few links and customers with few purchases are shrunk by these pseudo-counts.
-PRIOR_LINKS = 50
+# Products with a small context and customers with few purchases are shrunk by these pseudo-counts.
+PRIOR_LINKS = 100
 PRIOR_PURCHASES = 10
 BONUS_WEIGHT = 4
 # An account with more purchases, such as the guest's, is handled in pieces of about this size.
@@ -66,12 +66,14 @@ class Recommender:
             .agg(F.zeroifnull(F.sum("bonus")).alias("bonus"), F.count("times").alias("owned"))
             .filter(F.col("owned") == 0)
         )
-        described = look_up(
-            look_up(candidates, self._popularity, "product_id"), self._customers, "customer_id"
-        )
+        # The popular picks score at least this, so any candidate below it is out before the sort.
+        floors = self._popularity.selectExpr("place AS depth", "buyer_share AS floor")
+        customers = materialize(look_up(self._customers, floors, "depth", "left"))
         bonus = BONUS_WEIGHT * F.col("bonus") / (F.col("purchases") + PRIOR_PURCHASES)
-        scored = described.select(
-            "customer_id", "product_id", (F.col("buyer_share") + bonus).alias("score")
+        scored = (
+            look_up(look_up(candidates, self._popularity, "product_id"), customers, "customer_id")
+            .withColumn("score", F.col("buyer_share") + bonus)
+            .filter(F.col("score") >= F.zeroifnull("floor"))
         )
         best = top_per_group(
             scored, ["customer_id"], [F.desc("score"), "product_id"], self._picks, "pick_rank"
