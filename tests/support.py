@@ -158,13 +158,13 @@ def stopping_at_write(number: int) -> Iterator[None]:
 
 
 @contextmanager
-def crashing_after_save() -> Iterator[None]:
-    """Fail as soon as rows have been written to a table that readers see."""
+def crashing_after_save(table: str) -> Iterator[None]:
+    """Fail as soon as rows have been written to this table, before anything records it."""
     save = Lake._save
 
     def save_and_crash(lake: Lake, rows: DataFrame, folder: str, *args, **options) -> None:
         save(lake, rows, folder, *args, **options)
-        if not folder.startswith(lake.path("_")):
+        if folder.startswith(lake.path(table)):
             raise Stopped(folder)
 
     with patch.object(Lake, "_save", save_and_crash):

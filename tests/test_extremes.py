@@ -9,6 +9,7 @@ from tests.support import write_dataset
 from tillworks.catalog import JOBS
 from tillworks.session import run_together
 
+# All of these, the garbled texts too, are made up for the test.
 WILD_VALUES = {
     float: (nan, inf, -inf, 1.7e308, 1e12, 5e-324),
     date: (date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)),

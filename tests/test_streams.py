@@ -62,13 +62,13 @@ def test_shuffled_rows_and_a_crash_change_nothing(spark, messy_dir, lake, delive
         silver.load(Dataset(spark, messy_dir).raw, Warehouse(lake))
     rows = messy_tables(seed=1)[TABLE_STREAMS[name][0]]
     random.Random(3).shuffle(rows)
+    table, spec = RESULTS[name]
 
     deliver(name, rows[0::3])
-    with crashing_after_save(), pytest.raises(StreamingQueryException):
+    with crashing_after_save(table), pytest.raises(StreamingQueryException):
         deliver(name, rows[1::3])
     deliver(name, rows[2::3])
 
-    table, spec = RESULTS[name]
     statement = specs.statement(spec, from_exports=name == "lines_to_silver")
     columns = run_sql(messy_dir, statement).column_names
     assert assert_matches_sql(lake.read(table).select(columns), messy_dir, statement) > 0

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.changes import feeds, histories, orders
 from tillworks.entities import CATEGORIES, CUSTOMER, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.plans import silver
+from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.lake import Lake
 from tillworks.sources.warehouse import Warehouse
@@ -31,8 +32,11 @@ def gold_revenue_incremental(
 ) -> DataFrame:
     """Store the quarterly revenue report, then refresh only the quarters that the feed touches."""
     data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
-    silver.load(data.raw, Warehouse(lake), [ORDER_ITEMS, PRODUCTS, CATEGORIES])
-    orders.store_orders(lake, data.clean.orders)
+    loads = (
+        lambda: silver.load(data.raw, Warehouse(lake), [ORDER_ITEMS, PRODUCTS, CATEGORIES]),
+        lambda: orders.store_orders(lake, data.clean.orders),
+    )
+    run_together(spark, lambda load: load(), loads)
     orders.store_revenue(lake)
     return orders.refresh_revenue(lake, data.order_updates)
 

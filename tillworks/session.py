@@ -34,6 +34,8 @@ ONE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.files.openCostInBytes": "1m",
+    # A stream opens a state store for each partition, and Spark's default is 200.
+    "spark.sql.shuffle.partitions": "16",
     # A plain rename is atomic there. The default way starts processes for each checkpoint file.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
