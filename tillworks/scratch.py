@@ -6,16 +6,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.session import runs_on_one_machine
+from tillworks.session import runs_on_one_machine, settings
 from tillworks.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCOPE_SETTING = "tillworks.scratch.scope"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new, unused folder inside the shared folder."""
-    parent = spark.conf.get(_SCOPE_SETTING, None) or f"{shared_folder(spark)}/tillworks"
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -47,13 +47,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Results may still rest on those tables, so store or collect them inside the block.
     """
-    prefix = f"{shared_folder(spark)}/tillworks/run"
+    prefix = f"{_current_folder(spark)}/run"
     with Files(spark, prefix).working_folder(prefix) as folder:
-        spark.conf.set(_SCOPE_SETTING, folder)
-        try:
+        with settings(spark, {_SCOPE_SETTING: folder}):
             yield
-        finally:
-            spark.conf.unset(_SCOPE_SETTING)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,7 +59,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table tells Spark its true size, so that joining a large input to a
     small intermediate result shuffles neither. Dictionary encoding would hide that size.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation in many steps, and keep nothing else of it on disk.
+
+    Each step's shuffle files go as soon as it ends, and its tables once the result is stored.
+    """
     folder = scratch_folder(spark, "table")
+    with scratch_scope(spark), settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        return _store(compute(), folder)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return spark.conf.get(_SCOPE_SETTING, None) or f"{shared_folder(spark)}/tillworks"
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
