@@ -103,7 +103,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out the passages that earlier documents have, and give a hash of the words that stay."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
     single_spaced = F.trim(F.regexp_replace("text", rf"[{SPACE}]{{2,}}|[\x09-\x0D]", " "))
-    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
