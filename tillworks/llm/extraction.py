@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,12 +23,13 @@ from tillworks.llm.corpus import with_fields
 from tillworks.llm.html_blocks import CONTAINERS, HEADINGS, Block, Page, TagPath
 from tillworks.llm.texts import decoded
 
-# Of the best path's score, a path needs this share. A score shrinks by DECAY at each container that
-# it is borrowed across, and counts OUTSIDE_WEIGHT outside the content that a page marks as such.
+# A path needs this share of the best score. A score shrinks at each container it is borrowed across.
 THRESHOLD = 0.6
 DECAY = 0.5
-OUTSIDE_WEIGHT = 0.001
-# Outside the strongest container, a path with more than this share of link text is a menu.
+# Scores count for more inside what a page marks as its content, and in the container under its title.
+MARKED_WEIGHT = 1000
+TITLED_WEIGHT = 4
+# Outside an article element, a path with more than this share of link text is a menu.
 MAX_LINK_SHARE = 0.6
 
 # Elements, and words in classes, ids and roles, by which pages name what surrounds their content.
@@ -63,7 +65,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
 
 def main_text(markup: str) -> str:
-    page = Page(markup.removeprefix("﻿"))
+    page = Page(markup.removeprefix("\ufeff"))
     layout = _Layout(page.paths)
     blocks = [block for block in page.blocks if block.path not in layout.surrounding]
     nodes = defaultdict(list)
@@ -72,14 +74,20 @@ def main_text(markup: str) -> str:
     if not nodes:
         return ""
 
-    weights = {path: 1 if path in layout.marked else OUTSIDE_WEIGHT for path in nodes}
-    fused = {path: _fused_ratios(own) * weights[path] for path, own in nodes.items()}
+    from_title = dropwhile(lambda block: block.path.tag != "h1", blocks)
+    titled = next((layout.region[b.path] for b in from_title if b.path.tag not in HEADINGS), None)
+    fused = {
+        path: _fused_ratios(own)
+        * (MARKED_WEIGHT if path in layout.marked else 1)
+        * (TITLED_WEIGHT if layout.region[path] is titled else 1)
+        for path, own in nodes.items()
+    }
     smoothed, best = layout.smooth(fused), max(fused, key=fused.get)
     chosen = {
         path
         for path, own in nodes.items()
         if smoothed[path] > THRESHOLD * fused[best]
-        and (layout.region[path] is layout.region[best] or _link_share(own) <= MAX_LINK_SHARE)
+        and (layout.region[path].tag == "article" or _link_share(own) <= MAX_LINK_SHARE)
     }
 
     # A heading has no punctuation to speak for it, so it also counts if content follows it.

@@ -48,12 +48,13 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False)
 class TagPath:
-    """The way from the root to some elements. Each step is a tag with its class, id and role."""
+    """The way from the root to some elements. A step is a tag with its class, id, role and column."""
 
     parent: TagPath | None = None
     tag: str = ""
     names: str = ""
-    children: dict[tuple[str, str], TagPath] = field(default_factory=dict)
+    children: dict[tuple[str, str, int], TagPath] = field(default_factory=dict)
+    cells_so_far: int = 0
 
 
 class Block(NamedTuple):
@@ -95,14 +96,20 @@ class Page:
             self._end_block()
             self._end_implied(tag)
             names = [attributes.get(name, "") for name in ("class", "id", "role")]
-            step = (tag, " ".join(filter(None, [*names, hidden and "hidden"])))
-            if step not in self._path.children:
-                self._path.children[step] = TagPath(self._path, *step)
-                self.paths.append(self._path.children[step])
-            self._path = self._path.children[step]
-            self._open[tag] += 1
+            self._descend(tag, " ".join(filter(None, [*names, hidden and "hidden"])))
         return place
 
+    def _descend(self, tag: str, names: str) -> None:
+        parent = self._path
+        parent.cells_so_far += tag == "td"
+        step = (tag, names, parent.cells_so_far)
+        if step not in parent.children:
+            parent.children[step] = TagPath(parent, tag, names)
+            self.paths.append(parent.children[step])
+        self._path = parent.children[step]
+        self._path.cells_so_far = 0
+        self._open[tag] += 1
+
     def _end_implied(self, tag: str) -> None:
         if self._path.tag == "p" or self._path.tag in HEADINGS:
             self._end(self._path.tag)
