@@ -1,29 +1,48 @@
 """Merging feeds part by part, out of order, twice and across stops."""
 
+from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.messy import messy_tables
 from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_same_rows,
+    crashing_after_save,
+    customer,
     item,
     order,
     product,
-    stopping_at_write,
+    rows_of,
+    sql_rows,
     update,
 )
 from tillworks import specs
-from tillworks.changes import feeds, orders
-from tillworks.entities import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillworks.changes import feeds, incremental, jobs
+from tillworks.entities import CUSTOMER, ORDERS
+from tillworks.operators.merge import ID_RANGE
 from tillworks.plans import gold, silver
+from tillworks.sources.database import Database
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.warehouse import Warehouse
 
-REPORT = gold.REVENUE_PER_QUARTER_CATEGORY.table
+REVENUE = gold.REVENUE_PER_QUARTER_CATEGORY
 REFRESHED = [(2024, 1, "RUGS", 1.0), (2024, 4, "RUGS", 3.0 + 4.0)]
+STATEMENTS = {
+    "orders": "silver_orders",
+    "customer": "silver_customer",
+    "pregunta_1": "gold_orders_per_customer",
+    "pregunta_2": "gold_items_per_month_category",
+    "pregunta_3_1": "gold_avg_ticket_day",
+    "pregunta_3_2": "gold_avg_ticket_month",
+    "pregunta_3_3": "gold_avg_ticket_year",
+    "pregunta_4": "gold_large_canceled_orders",
+    "pregunta_5": "gold_revenue_per_quarter_category",
+}
 
 
 def test_parts_of_a_feed_may_come_in_any_order_and_twice(spark, messy_dir, lake):
@@ -33,12 +52,55 @@ def test_parts_of_a_feed_may_come_in_any_order_and_twice(spark, messy_dir, lake)
         feed = data.order_updates.filter(F.col("update_id") % 3 == part)
         merged = feeds.merge_feed(lake, feed, ORDERS)
     assert_matches_sql(merged, messy_dir, specs.statement("orders_upsert"))
-    assert lake.partition_columns(orders.ORDERS_TABLE) == [feeds.ORDER_QUARTER]
+    assert lake.partition_columns(incremental.ORDERS_TABLE) == [ID_RANGE]
+
+
+def test_a_reload_forgets_the_changes_that_the_old_table_got(spark, dataset, lake):
+    for minute, status in [(9, "PAID"), (1, "HELD")]:
+        feed = [update(minute, minute, "U", order(status=status))]
+        folder = dataset(shop_orders=[order()], order_updates=feed).folder
+        assert rows_of(jobs.orders_upsert(spark, folder, lake)) == [order(status=status)]
+
+
+def test_one_change_leaves_most_files_of_table_and_ledger_alone(spark, dataset, lake):
+    def files():
+        tables = (silver.table_name(CUSTOMER), feeds.ledger_table(CUSTOMER))
+        return {file for table in tables for file in lake.read(table).inputFiles()}
+
+    accounts = [customer(n) for n in range(64)]
+    feed = [update(row[0], 0, "U", row) for row in accounts]
+    jobs.customers_upsert(
+        spark, dataset(shop_customers=accounts, customer_updates=feed).folder, lake
+    )
+    before = files()
+    closing = dataset(customer_updates=[update(99, 1, "D", customer(63))]).customer_updates
+    assert_same_rows(feeds.merge_feed(lake, closing, CUSTOMER), accounts[:-1])
+    assert (len(before), len(before - files())) == (32, 2)
+
+
+def test_all_refreshed_reports_equal_a_rebuild(spark, messy_dir, dataset, lake):
+    merged = {
+        "shop_orders": sql_rows(messy_dir, "SELECT * FROM orders_upsert"),
+        "shop_customers": sql_rows(messy_dir, "SELECT * FROM customers_upsert"),
+    }
+    old, new = (
+        {
+            name: Counter(sql_rows(folder, f"SELECT * FROM {sql}"))
+            for name, sql in STATEMENTS.items()
+        }
+        for folder in (messy_dir, dataset(**messy_tables(seed=1) | merged).folder)
+    )
+    assert_same_rows(
+        jobs.incremental_refresh(spark, messy_dir, lake).drop("control_total"),
+        [(t, new[t].total(), (new[t] - old[t]).total(), (old[t] - new[t]).total()) for t in new],
+    )
+    for report in gold.REPORTS:
+        assert_same_rows(report.read(lake), new[report.name].elements())
 
 
 @pytest.fixture
-def feed(dataset, lake):
-    """Store three quarters, and give a feed that deletes, moves and adds one order each."""
+def refresh(dataset, lake):
+    """Store three quarters, and give a refresh that deletes, moves and adds one order each."""
     data = dataset(
         shop_categories=[(1, 1, "Rugs")],
         shop_products=[product()],
@@ -50,24 +112,35 @@ def feed(dataset, lake):
             update(3, 0, "I", order(4, date(2024, 12, 31))),
         ],
     )
-    silver.load(data.raw, Warehouse(lake), [ORDER_ITEMS, PRODUCTS, CATEGORIES])
-    orders.store_orders(lake, data.clean.orders)
-    orders.store_revenue(lake)
-    return data.order_updates
+    incremental.first_load(data.clean, lake, [REVENUE])
+    return lambda database=None: incremental.refresh(
+        Warehouse(lake, database), data.order_updates, wanted=[REVENUE]
+    )
 
 
-def test_only_touched_quarters_are_refreshed_and_twice_equals_once(lake, feed):
-    first_quarter = {file for file in lake.read(REPORT).inputFiles() if "TRIMESTER=1" in file}
+def test_only_touched_quarters_are_read_and_refreshed_and_twice_equals_once(lake, refresh):
+    first_quarter = {file for file in REVENUE.read(lake).inputFiles() if "TRIMESTER=1" in file}
     assert first_quarter
-    for _ in range(2):
-        report = orders.refresh_revenue(lake, feed)
-        assert_same_rows(report, REFRESHED)
-        assert first_quarter <= set(report.inputFiles())
-
-
-@pytest.mark.parametrize("write", [3, 5, 6], ids=["in report", "before orders", "in orders"])
-def test_a_stopped_refresh_can_be_run_again(lake, feed, write):
-    with stopping_at_write(write), pytest.raises(Stopped):
-        orders.refresh_revenue(lake, feed)
-    assert_same_rows(orders.refresh_revenue(lake, feed), REFRESHED)
-    assert_same_rows(silver.stored(lake).orders.select("order_id"), [(1,), (3,), (4,)])
+    with patch.object(lake, "rewrite", wraps=lake.rewrite) as rewrite:
+        for _ in range(2):
+            refresh()
+            assert_same_rows(REVENUE.read(lake), REFRESHED)
+            assert first_quarter <= set(REVENUE.read(lake).inputFiles())
+
+    read = {file for call in rewrite.call_args_list for file in call.args[1].inputFiles()}
+    item_files = set(lake.read(incremental.ITEMS_TABLE).inputFiles())
+    assert (len(item_files), len(item_files & read)) == (4, 2)
+
+
+@pytest.mark.parametrize("place", ["summary", REVENUE.table, incremental.ORDERS_TABLE, "database"])
+def test_a_stopped_refresh_can_be_run_again(spark, lake, database, refresh, place):
+    failing_database = patch.object(Database, "replace", side_effect=Stopped)
+    with crashing_after_save(place), failing_database, pytest.raises(Stopped):
+        refresh(database)
+    refresh(database)
+
+    report, orders = REVENUE.read(lake), silver.stored(lake).orders
+    assert_same_rows(report, REFRESHED)
+    assert_same_rows(orders.select("order_id"), [(1,), (3,), (4,)])
+    assert_same_rows(database.read(spark, "gold.pregunta_5", report.schema), REFRESHED)
+    assert_same_rows(database.read(spark, "silver.orders", orders.schema), rows_of(orders))

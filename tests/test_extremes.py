@@ -22,6 +22,7 @@ FIXED_ROWS = {
     "bronze_load": 6,
     "silver_load": 6,
     "gold_load": 7,
+    "incremental_refresh": 9,
     "database_publish": 13,
     "full_refresh": 19,
     "rule_violation_counts": 22,

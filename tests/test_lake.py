@@ -1,6 +1,7 @@
 """Lake tables: replaced in full, changed in part, and never read half-written."""
 
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_same_rows, frame_of, rows_of, stopping_at_write
-from tillworks.operators.merge import replace_keys
-from tillworks.sources.lake import IncompleteTableError, Lake
+from tillworks.operators import merge
+from tillworks.sources import compaction
+from tillworks.sources.lake import FILE_COLUMN, IncompleteTableError, Lake
 
 TABLE = "silver/things"
 SCHEMA = "part int, id bigint"
@@ -33,54 +35,124 @@ def test_partition_columns_keep_their_type_and_place(spark, lake, rows):
     assert rows_of(lake.read(TABLE)) == rows
 
 
-def test_a_failed_write_is_never_read(spark, lake):
-    lake.replace(TABLE, spark.range(5))
+def data_files(lake) -> set[str]:
+    return {str(file) for file in Path(urlparse(lake.root).path).rglob("*.parquet")}
+
+
+def files_of(frame) -> set[str]:
+    return {urlparse(file).path for file in frame.inputFiles()}
+
+
+def failing_rows(spark):
+    return spark.range(5).selectExpr("IF(id < 4, id, raise_error('lost')) AS id")
+
+
+def test_a_failed_first_write_is_never_read(spark, lake):
     with pytest.raises((PySparkException, Py4JJavaError)):
-        lake.replace(TABLE, spark.range(5).selectExpr("IF(id < 4, id, raise_error('lost')) AS id"))
+        lake.replace(TABLE, failing_rows(spark))
     assert not lake.has(TABLE)
     with pytest.raises(IncompleteTableError):
         lake.read(TABLE)
 
 
-def test_a_table_cannot_be_replaced_from_itself(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path / "a lake"))
-    stored = lake.replace(TABLE, frame_of(spark, SCHEMA, ROWS))
-    with pytest.raises(ValueError, match="own input"):
-        lake.replace(TABLE, stored.filter("id > 10"))
+def test_a_failed_overwrite_keeps_the_old_rows_and_a_retry_leaves_nothing_of_it(spark, lake):
+    lake.replace(TABLE, frame_of(spark, SCHEMA, ROWS))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        lake.replace(TABLE, failing_rows(spark).coalesce(1))
     assert_same_rows(lake.read(TABLE), ROWS)
+    assert_same_rows(spark.read.parquet(lake.path(TABLE)), ROWS)
 
+    stored = lake.replace(TABLE, spark.range(2))
+    assert_same_rows(stored, [(0,), (1,)])
+    assert data_files(lake) == files_of(stored)
 
-def test_a_merge_writes_only_the_partitions_that_change(spark, lake):
-    def files_of_first_partition():
-        return {file for file in lake.read(TABLE).inputFiles() if "part=1" in file}
 
-    lake.replace(TABLE, frame_of(spark, SCHEMA, ROWS), partition_by=["part"])
-    before = files_of_first_partition()
-    keys = frame_of(spark, "id bigint", [(20,), (99,)])
-    merged = replace_keys(lake, TABLE, keys, frame_of(spark, SCHEMA, [(4, 20)]))
+def test_readers_get_a_whole_version_around_every_step_of_an_overwrite(spark, lake):
+    stored, save, readings = lake.replace(TABLE, frame_of(spark, SCHEMA, ROWS)), Lake._save, []
+
+    def read_around(*given):
+        readings.append(lake.read(TABLE).count())
+        save(*given)
+        readings.append(lake.read(TABLE).count())
+
+    with patch.object(Lake, "_save", read_around):
+        lake.replace(TABLE, stored.filter("id > 10"))
+    assert readings == [4, 4, 3, 3]
+
 
-    assert_same_rows(merged, [(1, 10), (1, 11), (3, 30), (4, 20)])
-    assert files_of_first_partition() == before
-    assert not list(Path(urlparse(lake.path("_staged")).path).rglob("*.parquet"))
+def test_a_merge_writes_only_the_ranges_that_change(spark, lake):
+    rows = [(n % 3, n**5) for n in range(-50, 150)]
+    before = files_of(merge.store_by_id(lake, TABLE, frame_of(spark, SCHEMA, rows), "id"))
+    ids = frame_of(spark, "id bigint", [(32,), (-(2**63),)])
+    merge.replace_ids(lake, TABLE, ids, frame_of(spark, SCHEMA, [(9, -(2**63))]))
 
+    merged = lake.read(TABLE).drop(merge.ID_RANGE)
+    assert_same_rows(merged, [(9, -(2**63)), *(row for row in rows if row[1] != 32)])
+    assert len(before) == merge.MIN_RANGES and len(before - files_of(merged)) == 2
+    assert data_files(lake) == files_of(merged)
+    found = merge.rows_with_ids(lake, TABLE, ids)
+    assert rows_of(found) == [(9, -(2**63))] and len(found.inputFiles()) == 2
 
-@pytest.mark.parametrize(
-    ("partitions", "write"),
-    [(None, 1), (None, 2), (None, 3), (None, 4), *(([(1,), (2,), (3,)], n) for n in (1, 2, 3))],
-)
+
+def test_a_range_that_has_grown_is_cut_again(spark, lake, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_RANGE", 10)
+    merge.store_by_id(lake, TABLE, spark.range(0), "id")
+    merge.replace_ids(lake, TABLE, spark.range(50), spark.range(50))
+    assert len(lake.partition_numbers(TABLE)) == 5
+    merge.replace_ids(lake, TABLE, spark.range(5, 45), spark.range(20, 21))
+    assert_same_rows(lake.read(TABLE).select("id"), zip([*range(5), 20, *range(45, 50)]))
+
+
+@pytest.mark.parametrize("write", [1, 2, 3])
+@pytest.mark.parametrize("partitions", [None, [(2,), (3,)]])
 def test_a_stopped_rewrite_is_all_or_nothing(spark, lake, partitions, write):
     stored = lake.replace(TABLE, frame_of(spark, SCHEMA, ROWS), ["part"], stamp="old")
-    changed = stored.filter("part < 3").withColumn("id", F.col("id") + 1)
+    changed = stored.filter("part = 2" if partitions else "part < 3")
     with stopping_at_write(write), pytest.raises(Stopped):
-        lake.rewrite(TABLE, changed, partitions, stamp="new")
+        lake.rewrite(TABLE, changed.withColumn("id", F.expr("id + part - 1")), partitions, "new")
 
     reopened = Lake(spark, lake.root)
-    if write > 1:
-        with pytest.raises(IncompleteTableError):
-            reopened.read(TABLE)
+    assert reopened.stamp(TABLE) == ("old" if write == 1 else "new")
+    expected = ROWS if write == 1 else [(1, 10), (1, 11), (2, 21)]
+    assert_same_rows(reopened.read(TABLE), expected)
     reopened.recover(TABLE)
-    versions = {"old": ROWS, "new": [(1, 11), (1, 12), (2, 21)]}
-    assert_same_rows(reopened.read(TABLE), versions[reopened.stamp(TABLE)])
+    assert_same_rows(spark.read.parquet(lake.path(TABLE)).select("part", "id"), expected)
+    assert files_of(reopened.rewrite(TABLE, reopened.read(TABLE))) == data_files(lake)
+
+
+@pytest.fixture
+def scattered(spark, lake) -> list[tuple]:
+    """A large partition in 24 files, a tiny one in 3, and one in a single file."""
+    rows = spark.range(12_004).selectExpr("CAST(id > 0 AS INT) + CAST(id > 3 AS INT) AS part", "id")
+    numbered = rows.withColumns({FILE_COLUMN: F.expr("int(id % 24)"), "id": F.xxhash64("id")})
+    return rows_of(lake.replace(TABLE, numbered, ["part"], files=24))
+
+
+def test_compaction_merges_small_files_towards_the_target_once(lake, scattered):
+    compact_already = {file for file in lake.read(TABLE).inputFiles() if "part=0" in file}
+    with stopping_at_write(2), pytest.raises(Stopped):
+        compaction.compact(lake, TABLE, 35_000)
+    assert_same_rows(lake.read(TABLE), scattered)
+
+    sizes = compaction.compact(lake, TABLE, 35_000)
+    assert_same_rows(sizes.select("part", "files"), [(0, 1), (1, 1), (2, 3)])
+    assert_same_rows(lake.read(TABLE), scattered)
+    files = set(lake.read(TABLE).inputFiles())
+    compaction.compact(lake, TABLE, 35_000)
+    assert compact_already < files == set(lake.read(TABLE).inputFiles())
+
+
+def test_compaction_replaces_nothing_if_a_row_went_missing(lake, scattered):
+    with patch("tillworks.sources.lake._clustered", lambda rows, _: rows.offset(1)):
+        with pytest.raises(compaction.CompactionError):
+            compaction.compact(lake, TABLE)
+    assert_same_rows(lake.read(TABLE), scattered)
+
+
+def test_a_table_without_partitions_is_compacted_too(spark, lake):
+    lake.replace(TABLE, spark.range(0, 9, 1, 3))
+    assert compaction.compact(lake, TABLE).first().files == len(data_files(lake)) == 1
+    assert_same_rows(lake.read(TABLE), zip(range(9)))
 
 
 def test_a_batch_that_comes_again_replaces_itself(spark, lake):

@@ -118,7 +118,11 @@ def test_a_loaded_lake_takes_merges_streams_and_sql(spark, command, source, lake
     canceled = update(1, 0, "U", order(1, status="CANCELED"))
     order_feed = feed("order_updates", canceled, update(2, 0, "D", order(2)))
     command("merge-orders", "--feed", order_feed)
-    assert rows_of(gold.REVENUE_PER_QUARTER_CATEGORY.read(lake)) == [(2024, 1, "RUGS", 1200.0)]
+    without_the_second_order = {report: rows[:1] for report, rows in REPORTS.items()} | {
+        gold.ORDERS_PER_CUSTOMER: [("Ada Quill", 1)],
+        gold.AVERAGE_TICKET_PER_YEAR: [("2024", 1200.0)],
+    }
+    assert {report: rows_of(report.read(lake)) for report in REPORTS} == without_the_second_order
 
     command("stream", "large_cancellations", "--landing", order_feed)
     assert [alert.order_total for alert in lake.read(CANCELLATIONS_TABLE).collect()] == [1200.0]
@@ -127,6 +131,10 @@ def test_a_loaded_lake_takes_merges_streams_and_sql(spark, command, source, lake
     command("sql", "SELECT customer_id FROM customer", "--output", tmp_path / "answer")
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [(1,), (2,)])
 
+    command("star")
+    command("compact", "gold/dim_date", "--output", tmp_path / "sizes")
+    assert spark.read.parquet(str(tmp_path / "sizes")).first().files == 1
+
 
 def test_jobs_are_listed_and_run_by_name(command, sample_dir, lake, capsys):
     cli.main(["list"])

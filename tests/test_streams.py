@@ -96,7 +96,7 @@ def test_export_files_are_loaded_once_as_they_arrive(lake, tmp_path):
 def test_a_batch_that_was_applied_but_not_committed_counts_once(lake, deliver):
     late = update(3, 0, "U", order(), delay=timedelta(hours=24, microseconds=1))
     deliver("hourly_status_counts", [update(1, 0, "I", order()), late])
-    with stopping_at_write(4), pytest.raises(StreamingQueryException):
+    with stopping_at_write(5), pytest.raises(StreamingQueryException):
         deliver("hourly_status_counts", [update(2, 59, "U", order(), timedelta(hours=24))])
     deliver("hourly_status_counts", [update(1, 0, "I", order()), late])
 
@@ -128,3 +128,40 @@ def test_a_late_order_joins_two_sessions_across_a_week_boundary(lake, deliver):
     assert_same_rows(bursts_after(10), [(at(-50), 5)])
     assert_same_rows(bursts_after(71, 102), [(at(-50), 6)])
     assert_same_rows(bursts_after(-80), [(at(-80), 7)])
+
+
+def test_one_bad_clock_silences_no_other_update(lake, deliver):
+    deliver("hourly_status_counts", [update(1, 0, "I", order(), timedelta(days=365))])
+    long_ago = update(3, -9000 * DAY_MINUTES, "I", order())
+    for _ in range(2):
+        deliver("hourly_status_counts", [update(2, 0, "I", order()), long_ago, long_ago])
+
+    counts = [(START, "DELIVERED", 1), (long_ago[1], "DELIVERED", 1)]
+    assert_same_rows(lake.read(reports.HOURLY_COUNTS_TABLE), counts)
+    assert rows_of(lake.read(reports.LATE_UPDATES_TABLE).select("update_id")) == [(1,)]
+
+
+@pytest.mark.parametrize(("name", "added"), [("unpaid_orders", 3), ("order_bursts", 1)])
+def test_very_old_updates_leave_the_files_of_other_weeks_alone(lake, deliver, name, added):
+    def placements(*days):
+        minutes = (day * DAY_MINUTES + minute for day in days for minute in range(3))
+        return [update(minute, minute, "I", order(minute, status="PLACED")) for minute in minutes]
+
+    deliver(name, placements(0, 20, 40, 42))
+    before = lake.read(RESULTS[name][0])
+    rows, files = set(before.collect()), set(before.inputFiles())
+    deliver(name, placements(-20_000))
+    after = lake.read(RESULTS[name][0])
+    assert len(files) >= 3 and files < set(after.inputFiles())
+    assert rows < set(after.collect()) and after.count() == len(rows) + added
+
+
+def test_a_session_of_several_weeks_grows_at_either_end(lake, deliver):
+    def bursts_after(minutes):
+        deliver("order_bursts", [update(m, m, "I", order(m)) for m in minutes])
+        return sorted(row.order_count for row in lake.read(alerts.BURSTS_TABLE).collect())
+
+    end = 25 * DAY_MINUTES
+    assert bursts_after([*range(0, end, 30), end + 60, end + 61, end + 62]) == [3, 1200]
+    assert bursts_after([-30]) == [3, 1201]
+    assert bursts_after([end, end + 30]) == [1206]

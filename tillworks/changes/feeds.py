@@ -5,32 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.entities import ORDERS, Entity
+from tillworks.entities import Entity
 from tillworks.operators.changes import is_delete, latest_changes
 from tillworks.operators.joins import look_up
-from tillworks.operators.merge import replace_keys
+from tillworks.operators.merge import lay_out_by_id, replace_ids, rows_with_ids, store_by_id
 from tillworks.plans import silver
 from tillworks.scratch import materialize
 from tillworks.sources.lake import Lake
 
-# The partition columns of merged tables, and how a row gets its value in each. Quarters read like
-# 20244. Changes are mostly to recent orders, so they touch few quarters.
-ORDER_QUARTER = "order_quarter"
-_LAYOUTS = {ORDERS: {ORDER_QUARTER: "year(order_date) * 10 + quarter(order_date)"}}
-
-
-def with_partitions(rows: DataFrame, entity: Entity) -> DataFrame:
-    return rows.withColumns({name: F.expr(sql) for name, sql in _LAYOUTS.get(entity, {}).items()})
-
 
 def ledger_table(entity: Entity) -> str:
     return f"silver/{entity.name}_latest_changes"
 
 
+def usable_changes(feed: DataFrame, entity: Entity) -> DataFrame:
+    """The deletes that name an id, and the other changes that carry a valid row."""
+    return feed.filter(F.col(entity.id_column).isNotNull() & (is_delete() | entity.is_valid()))
+
+
 def deciding_changes(feed: DataFrame, entity: Entity) -> DataFrame:
-    """Each id's latest change, among the deletes and the changes that carry a valid row."""
-    usable = F.col(entity.id_column).isNotNull() & (is_delete() | entity.is_valid())
-    return latest_changes(feed.filter(usable), entity.id_column)
+    """Each id's latest usable change."""
+    return latest_changes(usable_changes(feed, entity), entity.id_column)
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
@@ -39,44 +34,38 @@ def apply_changes(rows: DataFrame, changes: DataFrame, entity: Entity) -> DataFr
     return untouched.unionByName(changes.filter(~is_delete()).select(rows.columns))
 
 
-def merge_changes(lake: Lake, table: str, changes: DataFrame, entity: Entity) -> DataFrame:
-    """Like `apply_changes`, but on a stored table and only in the partitions that change.
-
-    A table from the full load has no partitions. The first merge, which must write all of it
-    anyway, lays it out for the later ones.
-    """
-    layout, stored_layout = list(_LAYOUTS.get(entity, {})), lake.partition_columns(table)
-    if stored_layout == layout:
-        upserts = with_partitions(changes.filter(~is_delete()), entity)
-        return replace_keys(lake, table, changes.select(entity.id_column), upserts)
-    if stored_layout:
-        raise ValueError(f"cannot merge into {table}, which is partitioned by {stored_layout}")
-    merged = apply_changes(lake.read(table), changes, entity)
-    return lake.rewrite(table, with_partitions(merged, entity), partition_by=layout)
+def merge_changes(lake: Lake, table: str, changes: DataFrame, entity: Entity) -> None:
+    """Like `apply_changes`, but on a stored table and only in the ranges of ids that change."""
+    lay_out_by_id(lake, table, entity.id_column)
+    replace_ids(lake, table, changes.select(entity.id_column), changes.filter(~is_delete()))
 
 
 def merge_feed(lake: Lake, feed: DataFrame, entity: Entity) -> DataFrame:
     """Merge the feed, or any part of it, into the entity's silver table and return that.
 
-    Parts may overlap and come in any order. After a stop, merge the same part again.
+    Parts may overlap and come in any order. After a stop, merge the same part again. Reports are
+    not touched; `incremental.refresh` carries changes through them too.
     """
-    table = silver.table_name(entity)
-    lake.recover(table)
-    return merge_changes(lake, table, admit(lake, feed, entity), entity).select(entity.columns)
+    merge_changes(lake, silver.table_name(entity), admit(lake, feed, entity), entity)
+    return silver.stored(lake).table(entity)
 
 
 def admit(lake: Lake, feed: DataFrame, entity: Entity) -> DataFrame:
     """Note a part of the feed in the ledger, and return those of its changes that now decide.
 
     The ledger names the latest change of each id, deletes included, so that an old change arriving
-    in a later part cannot undo a newer one. It holds none of the entity's values.
+    in a later part cannot undo a newer one. It holds none of the entity's values. It belongs to one
+    load of the silver table, and starts afresh when that table has been replaced.
     """
     key, ledger = entity.id_column, ledger_table(entity)
+    load = lake.load_id(silver.table_name(entity))
     lake.recover(ledger)
     incoming = materialize(deciding_changes(feed, entity))
     entries = incoming.select(key, "changed_at", "update_id")
-    if not lake.has(ledger):
-        lake.replace(ledger, entries)
+    if not lake.has(ledger) or lake.stamp(ledger) != load:
+        store_by_id(lake, ledger, entries, key, stamp=load)
         return incoming
-    latest = lake.rewrite(ledger, latest_changes(lake.read(ledger).unionByName(entries), key))
-    return incoming.join(latest, "update_id", "left_semi")
+    known = rows_with_ids(lake, ledger, entries.select(key))
+    latest = materialize(latest_changes(known.unionByName(entries), key))
+    replace_ids(lake, ledger, latest.select(key), latest)
+    return materialize(incoming.join(latest, "update_id", "left_semi"))

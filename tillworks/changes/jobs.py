@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.changes import feeds, histories, orders
-from tillworks.entities import CATEGORIES, CUSTOMER, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillworks.plans import silver
+from tillworks.changes import feeds, histories, incremental, order_book
+from tillworks.entities import CUSTOMER, ORDERS
+from tillworks.plans import controls, gold, silver
+from tillworks.scratch import materialize
 from tillworks.session import run_together
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.lake import Lake
@@ -16,14 +17,14 @@ from tillworks.sources.warehouse import Warehouse
 def orders_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the valid orders, then merge the feed's inserts, updates and deletes into them."""
     data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
-    orders.store_orders(lake, data.clean.orders)
+    incremental.store_entity(lake, ORDERS, data.clean.orders)
     return feeds.merge_feed(lake, data.order_updates, ORDERS)
 
 
 def customers_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the valid customers, then merge new, changed and closed accounts into them."""
     data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
-    silver.load(data.raw, Warehouse(lake), [CUSTOMER])
+    incremental.store_entity(lake, CUSTOMER, data.clean.customer)
     return feeds.merge_feed(lake, data.customer_updates, CUSTOMER)
 
 
@@ -31,14 +32,31 @@ def gold_revenue_incremental(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Store the quarterly revenue report, then refresh only the quarters that the feed touches."""
-    data, lake = Dataset(spark, data_dir), lake or Lake.scratch(spark)
-    loads = (
-        lambda: silver.load(data.raw, Warehouse(lake), [ORDER_ITEMS, PRODUCTS, CATEGORIES]),
-        lambda: orders.store_orders(lake, data.clean.orders),
-    )
-    run_together(spark, lambda load: load(), loads)
-    orders.store_revenue(lake)
-    return orders.refresh_revenue(lake, data.order_updates)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.configured(spark, lake)
+    report = gold.REVENUE_PER_QUARTER_CATEGORY
+    incremental.first_load(data.clean, warehouse.lake, [report])
+    incremental.refresh(warehouse, data.order_updates, wanted=[report])
+    return report.read(warehouse.lake)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store all reports, carry both feeds through them, and count the rows gained and lost."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.configured(spark, lake)
+    lake, reports = warehouse.lake, {report.name: report for report in gold.REPORTS}
+    incremental.first_load(data.clean, lake)
+    loaded = run_together(spark, lambda report: materialize(report.stored(lake)), gold.REPORTS)
+    incremental.refresh(warehouse, data.order_updates, data.customer_updates)
+
+    before = {e.name: data.clean.table(e) for e in (ORDERS, CUSTOMER)} | dict(zip(reports, loaded))
+    after = {e.name: silver.stored(lake).table(e) for e in (ORDERS, CUSTOMER)}
+    after |= {name: report.stored(lake) for name, report in reports.items()}
+    return controls.change_figures(before, after, {n: r.measure for n, r in reports.items()})
+
+
+def daily_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many orders, of what value, stood in each status at the end of each day."""
+    data = Dataset(spark, data_dir)
+    return order_book.daily_order_book(data.clean, data.order_updates)
 
 
 def customer_address_history(

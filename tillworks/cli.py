@@ -15,11 +15,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalog import JOBS
-from tillworks.changes import feeds, orders
-from tillworks.entities import CUSTOMER, ENTITIES
-from tillworks.plans import adhoc, bronze, controls, gold, refresh, silver
+from tillworks.changes import incremental
+from tillworks.entities import ENTITIES
+from tillworks.plans import adhoc, bronze, controls, gold, refresh, silver, star
 from tillworks.scratch import scratch_scope
 from tillworks.session import build_session
+from tillworks.sources import compaction
 from tillworks.sources.database import URL_VARIABLE, Database
 from tillworks.sources.dataset import SCHEMAS
 from tillworks.sources.delimited import SourceFiles
@@ -85,16 +86,32 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     refresh.publish(_lake(spark, args), database)
 
 
-def _merge_orders(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge a part of the order feed into silver, and refresh the quarterly revenue report."""
+def _merge_orders(spark: SparkSession, args: Namespace) -> None:
+    """Carry a part of the order feed through silver, the stored reports and the database."""
     feed = spark.read.schema(SCHEMAS["order_updates"]).parquet(args.feed)
-    return orders.refresh_revenue(_lake(spark, args), feed)
+    _merge(_lake(spark, args), order_updates=feed)
 
 
 def _merge_customers(spark: SparkSession, args: Namespace) -> None:
-    """Merge a part of the customer feed into silver."""
+    """Carry a part of the customer feed through silver, the stored reports and the database."""
     feed = spark.read.schema(SCHEMAS["customer_updates"]).parquet(args.feed)
-    feeds.merge_feed(_lake(spark, args), silver.Policy(redact=args.redact).redacted(feed), CUSTOMER)
+    _merge(_lake(spark, args), customer_updates=silver.Policy(redact=args.redact).redacted(feed))
+
+
+def _merge(lake: Lake, **feeds: DataFrame) -> None:
+    stored = [report for report in gold.REPORTS if lake.has(report.table)]
+    incremental.refresh(Warehouse.configured(lake.spark, lake), wanted=stored, **feeds)
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Build the star schema from the stored silver layer."""
+    warehouse = _warehouse(spark, args)
+    star.load(silver.stored(warehouse.lake), warehouse)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of a lake table."""
+    return compaction.compact(_lake(spark, args), args.table, args.file_bytes)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -176,8 +193,13 @@ def _parser() -> ArgumentParser:
     add("publish", _publish)
     add("merge-orders", _merge_orders, feed)
     add("merge-customers", _merge_customers, feed, redact)
+    add("star", _star, resume)
     add("sql", _sql).add_argument("statement")
 
+    compact = add("compact", _compact)
+    compact.add_argument("table", help="such as silver/orders")
+    compact.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
+
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which files arrive")

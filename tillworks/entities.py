@@ -85,6 +85,10 @@ class Entity:
         """The rows that the silver lake table holds and the reports read."""
         return rows if self.keeps_invalid_rows else self.valid_rows(rows)
 
+    def published_rows(self, clean_rows: DataFrame) -> DataFrame:
+        """The part of the silver lake table that the database gets."""
+        return self.valid_rows(clean_rows) if self.keeps_invalid_rows else clean_rows
+
 
 CATEGORIES = Entity(
     "categories",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def in_months(day: str, months: Sequence[date]) -> Column:
+    """Whether a day is in one of the months that start on these days.
+
+    The plain comparison in front lets Spark skip files with only earlier days.
+    """
+    return (F.col(day) >= min(months)) & month_start(day).isin(list(months))
+
+
 def month_label(day: Column | str) -> Column:
     """The month as yyyyMM text."""
     return F.date_format(day, "yyyyMM")
@@ -39,12 +48,16 @@ def from_epoch_micros(micros: int) -> Column:
     return F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * {micros}L")
 
 
-def time_slot(timestamp: str, width: timedelta) -> Column:
-    """Number consecutive slots of equal width: `epoch_micros // in_micros(width)`."""
-    micros, size = epoch_micros(timestamp), F.lit(in_micros(width))
+def slot_of(micros: Column, width: timedelta) -> Column:
+    """Number consecutive slots of equal width: `micros // in_micros(width)`."""
+    size = F.lit(in_micros(width))
     return F.call_function("div", micros - F.pmod(micros, size), size)
 
 
+def time_slot(timestamp: str, width: timedelta) -> Column:
+    return slot_of(epoch_micros(timestamp), width)
+
+
 def hour_start(timestamp: str) -> Column:
     """Cut a `timestamp_ntz` column to the hour. `date_trunc` would use the session's zone."""
     past_the_hour = F.pmod(epoch_micros(timestamp), F.lit(in_micros(timedelta(hours=1))))

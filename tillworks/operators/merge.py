@@ -1,8 +1,15 @@
-"""Changing part of a stored table without rewriting the rest."""
+"""Tables partitioned by ranges of an id, so that a change costs what it touches.
+
+A partition is named by the smallest id that it may hold. The table's list of folders thus tells
+where any id lives, and no stored row is read to find it. Ranges are cut at quantiles, so they are
+even however the ids are spread, and are cut again when they have grown.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,35 +17,72 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import look_up
 from tillworks.sources.lake import Lake
 
+ID_RANGE = "ids_from"
+ROWS_PER_RANGE = 4_000_000
+MIN_RANGES = 16
+
+_LOWEST_ID = -(2**63)
+
+
+def store_by_id(lake: Lake, table: str, rows: DataFrame, key: str, stamp: Any = None) -> DataFrame:
+    """Replace a table, laid out by ranges of `key`. The rows are read three times."""
+    laid_out = rows.withColumn(ID_RANGE, _range_of(key, _cuts(rows, key, MIN_RANGES)))
+    return lake.replace(table, laid_out, [ID_RANGE], stamp).drop(ID_RANGE)
 
-def in_partitions(columns: Sequence[Column | str], partitions: Sequence[tuple]) -> Column:
-    """Whether a row's values in `columns` are among `partitions`."""
-    wanted = ["/".join(map(str, values)) for values in partitions]
-    return F.concat_ws("/", *columns).isin(wanted)
+
+def lay_out_by_id(lake: Lake, table: str, key: str) -> None:
+    """Give its ranges to a table that a plain load has stored. This is needed once per load."""
+    lake.recover(table)
+    layout = lake.partition_columns(table)
+    if not layout:
+        rows = lake.read(table)
+        laid_out = rows.withColumn(ID_RANGE, _range_of(key, _cuts(rows, key, MIN_RANGES)))
+        lake.rewrite(table, laid_out, partition_by=[ID_RANGE])
+    elif layout != [ID_RANGE]:
+        raise ValueError(f"cannot merge into {table}, which is partitioned by {layout}")
 
 
-def touched_partitions(
-    stored: DataFrame, keys: DataFrame, rows: DataFrame, columns: Sequence[str]
-) -> list[tuple]:
-    """The partitions that lose a stored row with one of `keys`, or gain one of `rows`."""
-    leaving = look_up(stored, keys, keys.columns, "left_semi")
-    moving = leaving.select(*columns).union(rows.select(*columns))
-    return [tuple(values) for values in moving.distinct().collect()]
+def rows_with_ids(lake: Lake, table: str, ids: DataFrame) -> DataFrame:
+    """The stored rows whose key is in the single column of `ids`, from their ranges only."""
+    stored = lake.read_partitions(table, _ranges_with(ids, lake.partition_numbers(table)))
+    return look_up(stored.drop(ID_RANGE), ids.distinct(), ids.columns, "left_semi")
 
 
-def replace_keys(lake: Lake, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Remove every stored row that has one of the distinct `keys`, and add `rows`.
+def replace_ids(lake: Lake, table: str, ids: DataFrame, rows: DataFrame) -> None:
+    """Remove every stored row that has one of the distinct `ids`, and add `rows`, which have such.
 
-    In a partitioned table, only the partitions that lose or gain a row are read in full and
-    written. The change is all or nothing, and making it twice equals making it once.
+    The change is all or nothing, and making it twice equals making it once.
     """
-    stored = lake.read(table)
-    layout = lake.partition_columns(table)
-    touched = None
-    if layout:
-        touched = touched_partitions(stored, keys, rows, layout)
-        if not touched:
-            return stored
-        stored = stored.filter(in_partitions(layout, touched))
-    kept = look_up(stored, keys, keys.columns, "left_anti")
-    return lake.rewrite(table, kept.unionByName(rows.select(stored.columns)), touched)
+    (key,), starts = ids.columns, lake.partition_numbers(table)
+    touched = _ranges_with(ids, starts)
+    if not touched:
+        return
+    stored = lake.read_partitions(table, touched).drop(ID_RANGE)
+    rows = rows.select(stored.columns)
+    if stored.union(rows).count() > 2 * ROWS_PER_RANGE * len(touched):
+        touched = sorted({*touched, *_cuts(stored.union(rows), key, 1)})
+    merged = look_up(stored, ids, key, "left_anti").union(rows)
+    laid_out = merged.withColumn(ID_RANGE, _range_of(key, [*starts, *touched]))
+    lake.rewrite(table, laid_out, [(start,) for start in touched])
+
+
+def _cuts(rows: DataFrame, key: str, min_ranges: int) -> list[int]:
+    count = max(math.ceil(rows.count() / ROWS_PER_RANGE), min_ranges)
+    shares = [part / count for part in range(1, count)]
+    return rows.agg(F.percentile_approx(key, shares, 10 * count)).first()[0] or []
+
+
+def _ranges_with(ids: DataFrame, starts: Sequence[int]) -> list[int]:
+    return [start for (start,) in ids.select(_range_of(*ids.columns, starts)).distinct().collect()]
+
+
+def _range_of(key: str, starts: Sequence[int]) -> Column:
+    """The greatest start that is not above the key, by binary search."""
+    starts = sorted({_LOWEST_ID, *starts})
+    array = F.from_json(F.lit(str(starts)), "array<bigint>")
+    steps = F.lit([2**power for power in reversed(range(len(starts).bit_length()))])
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(array, place + step) <= F.col(key), place + step).otherwise(place)
+
+    return array[F.aggregate(steps, F.lit(0), advance)]

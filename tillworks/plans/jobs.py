@@ -21,7 +21,7 @@ from tillworks.entities import (
     PRODUCTS,
     Entity,
 )
-from tillworks.plans import adhoc, bronze, controls, detail, gold, refresh, reports, silver
+from tillworks.plans import adhoc, bronze, controls, detail, gold, refresh, reports, silver, star
 from tillworks.scratch import materialize
 from tillworks.sources.database import Database
 from tillworks.sources.dataset import Dataset
@@ -210,6 +210,13 @@ def sales_detail_table(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return detail.store(Dataset(spark, data_dir).clean, lake or Lake.scratch(spark))
 
 
+def star_schema_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Build sales facts with date, customer and product dimensions, and list them joined up."""
+    warehouse = Warehouse.configured(spark, lake)
+    star.load(Dataset(spark, data_dir).clean, warehouse)
+    return star.described_facts(warehouse.lake).drop("order_item_product_price")
+
+
 def _load_bronze(
     spark: SparkSession, data_dir: str, lake: Lake | None, entities: Sequence[Entity]
 ) -> Lake:

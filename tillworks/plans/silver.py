@@ -87,7 +87,7 @@ def load(
     def deliver(entity: Entity) -> None:
         rows = warehouse.store(table_name(entity), policy.apply(entity, raw.table(entity)))
         if warehouse.database:
-            warehouse.publish(table_name(entity), entity.valid_rows(rows))
+            warehouse.publish(table_name(entity), entity.published_rows(rows))
 
     run_together(warehouse.spark, deliver, entities)
     return stored(warehouse.lake)

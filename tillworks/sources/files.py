@@ -23,6 +23,12 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries; none if there is no such folder."""
+        if not self._system.isDirectory(self._path(folder)):
+            return []
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

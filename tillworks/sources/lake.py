@@ -1,46 +1,79 @@
 """Lake tables: plain folders of files that Spark writes and any engine can read.
 
 A table named `silver/orders` lives in `<root>/silver/orders`. Once Spark has committed its files, a
-small manifest is put beside them. A folder without a manifest is a write that stopped midway, and
-is never read.
+small manifest is put beside them. A folder without a manifest is a first write that stopped midway,
+and is never read.
+
+An existing table is never put at risk. Its new rows are staged in full, and a note then makes them
+the table's content in one step. Only after that does Spark overwrite the table's folder with them.
+Readers follow the note meanwhile, so wherever a write stops, they get one whole version.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.scratch import scratch_folder
 from tillworks.session import apply_defaults
 from tillworks.sources.files import Files
 
 BATCH_COLUMN = "batch_id"
+# In a write with a number of `files`, this column says which of them a row goes to.
+FILE_COLUMN = "_file"
 # Formats that keep their own schema and file list, so that a partition is not simply a folder.
 TABLE_FORMATS = ("delta",)
 
+_MANIFEST = "_manifest.json"
+_ATTEMPT_COLUMN = "write_attempt"
+
 
 class IncompleteTableError(RuntimeError):
-    """The table was never written, or its last write has not finished."""
+    """The table was never written to the end."""
+
+
+def _new_id() -> str:
+    return uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
 class _Manifest:
+    """`load` names the last full load and `version` the last write.
+
+    While `staged` is set, that folder holds the rows of `partitions`, or of the whole table.
+    """
+
     schema: dict
     partition_by: Sequence[str] = ()
     stamp: Any = None
+    load: str = ""
+    version: str = ""
+    staged: str | None = None
+    partitions: Sequence[Sequence] | None = field(default=None, compare=False)
+    files: int | None = None
+
+
+def in_partitions(columns: Sequence[Column | str], partitions: Iterable[Sequence]) -> Column:
+    """Whether a row's values in `columns` are among `partitions`."""
+    wanted = [
+        "/".join(str(value) for value in values if value is not None) for values in partitions
+    ]
+    return F.concat_ws("/", *columns).isin(wanted)
 
 
 class Lake:
     """The tables under one root folder. Each table may have one writer at a time.
 
     Writes accept a `stamp`, any JSON value, which is committed together with the rows. Jobs use it
-    to recognise work that they have already done.
+    to recognise work that they have already done. With `files`, rows carry a `FILE_COLUMN` below
+    that number, and the rows of one partition and one number make one file.
 
     `file_format` is a Spark data source. In one of `TABLE_FORMATS`, only whole tables are written.
     """
@@ -59,8 +92,17 @@ class Lake:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def tables(self) -> list[str]:
+        """The complete tables of all layers, as `layer/name`."""
+        names = {
+            f"{layer}/{name.removesuffix('.json')}"
+            for parent in (self.root, self.path("_staged"))
+            for layer in self._files.names_in(parent)
+            for name in self._files.names_in(f"{parent}/{layer}")
+        }
+        return sorted(filter(self.has, names))
+
     def has(self, table: str) -> bool:
-        """Whether the table was written to the end. Raises during a `rewrite`, like any reading."""
         return self._manifest(table) is not None
 
     def stamp(self, table: str) -> Any:
@@ -68,111 +110,159 @@ class Lake:
         manifest = self._manifest(table)
         return manifest.stamp if manifest else None
 
-    def read(self, table: str) -> DataFrame:
-        return self._scan(self.path(table), self._required_manifest(table))
+    def load_id(self, table: str) -> str:
+        """A name that changes when the table is replaced, and stays when it is rewritten."""
+        return self._required_manifest(table).load
 
     def partition_columns(self, table: str) -> list[str]:
         return list(self._required_manifest(table).partition_by)
 
-    def partitions(self, table: str, where: Column) -> list[tuple]:
-        """The values of the partition columns, once for each partition with matching rows."""
-        matching = self.read(table).filter(where).select(self.partition_columns(table))
-        return [tuple(row) for row in matching.distinct().collect()]
+    def partition_numbers(self, table: str) -> list[int]:
+        """The values of a table's first partition column, a whole number, without reading rows."""
+        prefix = f"{self.partition_columns(table)[0]}="
+        folders = (
+            name for name in self._files.names_in(self.path(table)) if name.startswith(prefix)
+        )
+        return sorted(int(name.removeprefix(prefix)) for name in folders)
+
+    def read(self, table: str) -> DataFrame:
+        """One whole version of a table. It is listed anew if a write overtook the listing."""
+        manifest, listed = self._required_manifest(table), None
+        while manifest != listed:
+            rows = self._scan([self.path(manifest.staged or table)], manifest)
+            if manifest.partitions is not None:
+                replaced = in_partitions(manifest.partition_by, manifest.partitions)
+                rows = self._scan([self.path(table)], manifest).filter(~replaced).union(rows)
+            manifest, listed = self._required_manifest(table), manifest
+        return rows
+
+    def read_partitions(self, table: str, numbers: Iterable[int]) -> DataFrame:
+        """The rows with these `partition_numbers`. No file of another partition is even listed."""
+        manifest, numbers = self._required_manifest(table), set(numbers)
+        column = manifest.partition_by[0]
+        if manifest.staged:
+            return self.read(table).filter(F.col(column).isin(numbers))
+        present = sorted(numbers.intersection(self.partition_numbers(table)))
+        folders = [self.path(f"{table}/{column}={number}") for number in present]
+        return self._scan(folders, manifest, basePath=self.path(table))
 
     def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), stamp: Any = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        stamp: Any = None,
+        files: int | None = None,
     ) -> DataFrame:
-        """Replace a table's rows and schema in full, and return the stored table."""
-        self.recover(table)
-        if self.has(table) and self._reads_from(rows, table):
-            raise ValueError(f"replacing {table} would destroy its own input; use rewrite()")
-        manifest = _Manifest(rows.schema.jsonValue(), partition_by, stamp)
-        self._overwrite(table, _clustered(rows, partition_by), manifest)
-        return self._scan(self.path(table), manifest)
+        """Load a table anew, with these rows and their schema, and return the stored table."""
+        schema = rows.drop(FILE_COLUMN).schema.jsonValue()
+        manifest = _Manifest(schema, partition_by, stamp, _new_id(), _new_id(), files=files)
+        if self.has(table) and self.file_format not in TABLE_FORMATS:
+            return self._change(table, rows, manifest)
+        self._install(table, _clustered(rows, manifest), manifest)
+        return self._scan([self.path(table)], manifest)
 
     def rewrite(
         self,
         table: str,
         rows: DataFrame,
-        partitions: Sequence[tuple] | None = None,
+        partitions: Sequence[Sequence] | None = None,
         stamp: Any = None,
         partition_by: Sequence[str] = (),
+        files: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Change an existing table to rows that may be computed from the table itself.
-
-        With `partitions`, only these partitions and those that `rows` fall in are replaced.
-        Partition values must be numbers or plain words. Without, the whole table is replaced, and
-        `partition_by` may give it a new layout.
+        """Change a table to rows that may come from the table itself, as read after `recover`.
 
-        The rows are staged in full before the table is touched. A run that stops before that leaves
-        the old table; one that stops later leaves a table that cannot be read until `recover`.
+        With `partitions`, only those are replaced, and the rows must fall in them. Without, the
+        whole table is, and `partition_by` may give it a new layout. The stamp stays unless a new
+        one is given. `check` gets the staged rows, and can raise to keep the table as it is.
         """
         if partitions is not None:
             self._require_partition_folders()
-        partition_by = partition_by or self.partition_columns(table)
-        manifest = _Manifest(rows.schema.jsonValue(), partition_by, stamp)
-        with self._files.working_folder(self.path(f"_staged/{table}")) as staged:
-            self._save(_clustered(rows, partition_by), staged, partition_by)
-            intent = {
-                "staged": staged.removeprefix(self.path("")),
-                "partitions": partitions,
-                "manifest": asdict(manifest),
-            }
-            self._write_note(self._intent_path(table), intent)
-            self._finish_rewrite(table)
-        return self._scan(self.path(table), manifest)
+        old = self._required_manifest(table)
+        manifest = _Manifest(
+            rows.drop(FILE_COLUMN).schema.jsonValue(),
+            partition_by or old.partition_by,
+            old.stamp if stamp is None else stamp,
+            old.load,
+            _new_id(),
+            partitions=partitions,
+            files=files,
+        )
+        return self._change(table, rows, manifest, check)
 
     def recover(self, *tables: str) -> None:
-        """Finish any stopped rewrites. Only the tables' writer may: a reader would race with it."""
+        """Bring the folders of tables up to date after a stopped write. Only their writer may."""
         for table in tables:
-            self._finish_rewrite(table)
-
-    def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a stream's batch as a partition of its own, and return the stored batch.
+            note = self._read_note(self._note_path(table))
+            if note:
+                self._install(table, self._scan([self.path(note.staged)], note, True), note)
+                self._write_note(self._note_path(table), None)
+
+    def buffer(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace in place, without staging, a table that only its writer reads."""
+        manifest = _Manifest(rows.schema.jsonValue())
+        self._install(table, rows, manifest)
+        return self._scan([self.path(table)], manifest)
+
+    def append_batch(
+        self, table: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add a stream's batch, in folders of its own inside those of `partition_by`.
 
         A batch that is delivered again after a restart replaces itself.
         """
         self._require_partition_folders()
-        manifest = self._manifest(table)
-        if manifest and list(manifest.partition_by) != [BATCH_COLUMN]:
+        self.recover(table)
+        layout, manifest = [*partition_by, BATCH_COLUMN], self._manifest(table)
+        if manifest and list(manifest.partition_by) != layout:
             raise ValueError(f"{table} was loaded in full and cannot take a stream's batches")
-        folder = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
-        self._save(rows, folder)
+        rows = rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        self._save(rows, self.path(table), layout, overwrite_mode="dynamic")
         if manifest is None:
-            schema = StructType(list(rows.schema)).add(BATCH_COLUMN, LongType())
-            manifest = _Manifest(schema.jsonValue(), [BATCH_COLUMN])
-            self._write_note(self._manifest_path(table), asdict(manifest))
-        return self._scan(folder, _Manifest(rows.schema.jsonValue()))
+            manifest = _Manifest(rows.schema.jsonValue(), layout, load=_new_id())
+            self._write_note(self._manifest_path(table), manifest)
 
     def _require_partition_folders(self) -> None:
         if self.file_format in TABLE_FORMATS:
             raise NotImplementedError(f"a {self.file_format} lake takes whole tables only")
 
-    def _finish_rewrite(self, table: str) -> None:
-        """Copy staged rows into the table, if any are waiting. Safe to repeat."""
-        intent = self._read_note(self._intent_path(table))
-        if intent is None:
-            return
-        manifest = _Manifest(**intent["manifest"])
-        staged = self.path(intent["staged"])
-        rows = self._scan(staged, manifest)
-        if intent["partitions"] is None:
-            self._overwrite(table, rows, manifest)
-        else:
-            self._save(rows, self.path(table), manifest.partition_by, overwrite_mode="dynamic")
-            for values in intent["partitions"]:
-                folder = "/".join(f"{c}={v}" for c, v in zip(manifest.partition_by, values))
-                if not self._files.exists(f"{staged}/{folder}"):
-                    no_rows = rows.drop(*manifest.partition_by).limit(0)
-                    self._save(no_rows, f"{self.path(table)}/{folder}")
-            self._write_note(self._manifest_path(table), asdict(manifest))
-        self._write_note(self._intent_path(table), None)
-
-    def _overwrite(self, table: str, rows: DataFrame, manifest: _Manifest) -> None:
-        if self._files.exists(self._manifest_path(table)):
-            self._write_note(self._manifest_path(table), None)
-        self._save(rows, self.path(table), manifest.partition_by)
-        self._write_note(self._manifest_path(table), asdict(manifest))
+    def _change(
+        self,
+        table: str,
+        rows: DataFrame,
+        manifest: _Manifest,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """A table has one staging area, so each attempt takes the place of any stopped one."""
+        self.recover(table)
+        area = self.path(f"_staged/{table}")
+        with self._files.working_folder(f"{area}/{_ATTEMPT_COLUMN}=run") as staged:
+            attempt = F.lit(staged.rpartition("=")[2])
+            labelled = _clustered(rows, manifest).withColumn(_ATTEMPT_COLUMN, attempt)
+            self._save(labelled, area, [_ATTEMPT_COLUMN, *manifest.partition_by])
+            self._files.make_folder(staged)
+            if check:
+                check(self._scan([staged], manifest))
+            note = replace(manifest, staged=staged.removeprefix(self.path("")))
+            self._write_note(self._note_path(table), note)
+            self.recover(table)
+        return self._scan([self.path(table)], manifest)
+
+    def _install(self, table: str, rows: DataFrame, manifest: _Manifest) -> None:
+        """Overwrite a table's folder, or some of its partitions. Safe to repeat."""
+        if manifest.files:
+            rows = rows.repartitionById(manifest.files, FILE_COLUMN).drop(FILE_COLUMN)
+        mode = "static" if manifest.partitions is None else "dynamic"
+        self._save(rows, self.path(table), manifest.partition_by, mode)
+        for values in manifest.partitions or ():
+            folder = "/".join(f"{c}={v}" for c, v in zip(manifest.partition_by, values))
+            old, new = (self.path(f"{parent}/{folder}") for parent in (table, manifest.staged))
+            if self._files.exists(old) and not self._files.exists(new):
+                self._save(rows.drop(*manifest.partition_by).limit(0), old)
+        installed = replace(manifest, staged=None, partitions=None, files=None)
+        self._write_note(self._manifest_path(table), installed)
 
     def _save(
         self,
@@ -185,21 +275,23 @@ class Lake:
         writer = writer.option("overwriteSchema", overwrite_mode == "static")
         writer.save(folder, partitionBy=list(partition_by), partitionOverwriteMode=overwrite_mode)
 
-    def _scan(self, folder: str, manifest: _Manifest) -> DataFrame:
+    def _scan(
+        self, folders: list[str], manifest: _Manifest, with_files: bool = False, **options: str
+    ) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
+        if with_files and manifest.files:
+            schema.add(FILE_COLUMN, "integer")
+        if not folders:
+            return self.spark.range(0).select(
+                *(F.lit(None).cast(c.dataType).alias(c.name) for c in schema)
+            )
         declared = None if self.file_format in TABLE_FORMATS else schema
-        rows = self.spark.read.load(folder, self.file_format, declared)
+        rows = self.spark.read.load(folders, self.file_format, declared, **options)
         return rows.select(schema.names) if manifest.partition_by else rows
 
-    def _reads_from(self, rows: DataFrame, table: str) -> bool:
-        folder = urlparse(self.path(table)).path + "/"
-        return any(unquote(urlparse(file).path).startswith(folder) for file in rows.inputFiles())
-
     def _manifest(self, table: str) -> _Manifest | None:
-        if self._read_note(self._intent_path(table)):
-            raise IncompleteTableError(f"{self.path(table)} is in the middle of a change")
-        note = self._read_note(self._manifest_path(table))
-        return _Manifest(**note) if note else None
+        note = self._read_note(self._note_path(table))
+        return note or self._read_note(self._manifest_path(table))
 
     def _required_manifest(self, table: str) -> _Manifest:
         manifest = self._manifest(table)
@@ -208,22 +300,25 @@ class Lake:
         return manifest
 
     def _manifest_path(self, table: str) -> str:
-        return f"{self.path(table)}/_manifest.json"
+        return self.path(f"{table}/{_MANIFEST}")
 
-    def _intent_path(self, table: str) -> str:
+    def _note_path(self, table: str) -> str:
         return self.path(f"_staged/{table}.json")
 
-    def _read_note(self, path: str) -> dict | None:
+    def _read_note(self, path: str) -> _Manifest | None:
         """A note that was cut off while it was written counts as never written."""
         try:
-            return json.loads(self._files.read_text(path) or "null")
+            note = json.loads(self._files.read_text(path) or "null")
         except json.JSONDecodeError:
             return None
+        return note and _Manifest(**note)
 
-    def _write_note(self, path: str, note: dict | None) -> None:
-        self._files.write_text(path, json.dumps(note))
+    def _write_note(self, path: str, note: _Manifest | None) -> None:
+        self._files.write_text(path, json.dumps(note and asdict(note)))
 
 
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def _clustered(rows: DataFrame, manifest: _Manifest) -> DataFrame:
     """Bring each partition's rows together for few, large files; Spark splits a hot partition."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    if manifest.files or not manifest.partition_by:
+        return rows
+    return rows.hint("rebalance", *manifest.partition_by)

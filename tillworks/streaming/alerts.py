@@ -1,12 +1,13 @@
 """Alerts from the live order feed: large cancellations, unpaid orders and bursts of orders.
 
 An update counts however late it arrives, so no watermark can close a deadline or a session for
-good. The two alerts that depend on time keep a log of the updates that matter to them, and each
-batch recomputes only the weeks that it can have changed.
+good. The two alerts that depend on time keep a log, by week, of the updates that matter to them. A
+batch recomputes only its own orders or customers, and reads and writes only the weeks around them.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -23,11 +24,11 @@ from tillworks.plans.reports import LARGE_ORDER_TOTAL, rounded_order_totals
 from tillworks.shop import Shop
 from tillworks.sources.lake import Lake
 from tillworks.streaming.sinks import (
-    each_batch,
+    WEEK,
+    distinct_values,
     each_stored_batch,
-    in_weeks_from,
-    replace_weeks,
-    week_start,
+    each_week,
+    revise_weeks,
     with_week,
 )
 
@@ -76,21 +77,47 @@ def unpaid_orders(
 
     def review(batch: DataFrame, batch_id: int) -> None:
         lake.recover(UNPAID_TABLE)
-        events = batch.filter(matters).select(
-            "update_id", "order_id", "changed_at", is_placement.alias("placement")
-        )
-        lake.append_batch(PAYMENT_LOG_TABLE, with_week(events, "changed_at"), batch_id)
-        times = _time_span(batch)
-        if lake.stamp(UNPAID_TABLE) is not None:
-            times.append(lake.stamp(UNPAID_TABLE))
-        since = week_start(min(times, default=0) - in_micros(grace))
-        clock = max(times, default=None)
-
-        log = lake.read(PAYMENT_LOG_TABLE).filter(in_weeks_from(since))
+        events = with_week(batch.filter("matters").drop("matters"), "changed_at")
+        lake.append_batch(PAYMENT_LOG_TABLE, events, batch_id, ["week"])
+        earlier_clock = lake.stamp(UNPAID_TABLE)
+        times = (earlier_clock, batch.agg(F.max(epoch_micros("changed_at"))).first()[0])
+        clock = max((time for time in times if time is not None), default=None)
+
+        scope = events.select("order_id", each_week("changed_at", "changed_at", before=grace))
+        if earlier_clock is not None:
+            scope = scope.union(_falling_due(lake, earlier_clock, clock, grace))
+        scope = lake.buffer("_streams/unpaid_orders_scope", scope.distinct())
+        weeks = distinct_values(scope, "week")
+        paid_in = {week + later for week in weeks for later in range(math.ceil(grace / WEEK) + 1)}
+        log = lake.read_partitions(PAYMENT_LOG_TABLE, paid_in)
+        log = look_up(log, scope.select("order_id").distinct(), "order_id", "left_semi")
         overdue = _unsettled(log, grace).filter(F.col("deadline") < from_epoch_micros(clock or 0))
-        replace_weeks(lake, UNPAID_TABLE, overdue, "placed_at", since, stamp=clock)
+        revise_weeks(
+            lake,
+            UNPAID_TABLE,
+            weeks,
+            lambda stored: look_up(stored, scope, scope.columns, "left_anti"),
+            look_up(with_week(overdue, "placed_at"), scope, scope.columns, "left_semi"),
+            stamp=clock,
+        )
+
+    flagged = order_updates.select(
+        "update_id",
+        "order_id",
+        "changed_at",
+        is_placement.alias("placement"),
+        matters.alias("matters"),
+    )
+    return each_stored_batch(flagged, lake, "unpaid_orders", review)
+
 
-    return each_batch(order_updates, lake, "unpaid_orders", review)
+def _falling_due(lake: Lake, earlier_clock: int, clock: int, grace: timedelta) -> DataFrame:
+    """The order and week of the logged placements whose deadline the clock has just passed."""
+    first, last = earlier_clock - in_micros(grace), clock - in_micros(grace)
+    weeks = range(first // in_micros(WEEK), last // in_micros(WEEK) + 1)
+    just_due = F.col("placement") & epoch_micros("changed_at").between(first, last - 1)
+    log = lake.read_partitions(PAYMENT_LOG_TABLE, weeks)
+    return log.filter(just_due).select("order_id", "week")
 
 
 def _unsettled(log: DataFrame, grace: timedelta) -> DataFrame:
@@ -132,7 +159,7 @@ def order_bursts(
     """Keep the sessions in which a customer placed `min_orders` or more, each within `gap`.
 
     A late order can extend a session or join two. All sessions are therefore stored, the short
-    ones too: they tell how far back in the log each customer's open session reaches.
+    ones too, under each week that they reach into: they tell how much of the log must be read.
     """
     inserts = (
         order_updates.filter(is_insert())
@@ -142,9 +169,20 @@ def order_bursts(
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
         lake.recover(SESSIONS_TABLE, BURSTS_TABLE)
-        logged = lake.append_batch(INSERT_LOG_TABLE, with_week(batch, "changed_at"), batch_id)
-        since = week_start(min(_time_span(logged), default=0) - in_micros(gap))
-        events = _inserts_of_open_sessions(lake, since)
+        lake.append_batch(INSERT_LOG_TABLE, with_week(batch, "changed_at"), batch_id, ["week"])
+        scope = lake.buffer("_streams/order_bursts_scope", _open_periods(batch, lake, gap))
+        weeks = distinct_values(scope, "week")
+
+        def against_scope(rows: DataFrame, time: str, how: str) -> DataFrame:
+            within = F.expr(f"since IS NULL OR {time} BETWEEN since AND until")
+            return look_up(rows, scope, ["customer_id", "week"], how, within)
+
+        def still_valid(stored: DataFrame) -> DataFrame:
+            return against_scope(stored, "last_at", "left_anti")
+
+        events = against_scope(
+            lake.read_partitions(INSERT_LOG_TABLE, weeks), "changed_at", "left_semi"
+        )
         sessions = (
             with_session_start(events, "customer_id", "changed_at", gap, "first_at")
             .groupBy("customer_id", "first_at")
@@ -153,30 +191,31 @@ def order_bursts(
                 F.count_distinct("order_id").alias("order_count"),
             )
         )
-        stored = replace_weeks(lake, SESSIONS_TABLE, sessions, "last_at", since)
-        bursts = stored.filter(in_weeks_from(since) & (F.col("order_count") >= min_orders))
-        replace_weeks(lake, BURSTS_TABLE, bursts, "last_at", since)
+        in_each_week = sessions.select("*", each_week("first_at", "last_at"))
+        revise_weeks(lake, SESSIONS_TABLE, weeks, still_valid, in_each_week)
+        stored = against_scope(lake.read_partitions(SESSIONS_TABLE, weeks), "last_at", "left_semi")
+        ends_here = F.col("week") == time_slot("last_at", WEEK)
+        bursts = stored.filter(ends_here & (F.col("order_count") >= min_orders))
+        revise_weeks(lake, BURSTS_TABLE, weeks, still_valid, bursts)
 
-    return each_batch(inserts, lake, "order_bursts", regroup)
+    return each_stored_batch(inserts, lake, "order_bursts", regroup)
 
 
-def _inserts_of_open_sessions(lake: Lake, since: int) -> DataFrame:
-    """The logged inserts from the start of a week on, and earlier ones of sessions across it."""
-    log = lake.read(INSERT_LOG_TABLE)
-    recent = log.filter(in_weeks_from(since))
+def _open_periods(inserts: DataFrame, lake: Lake, gap: timedelta) -> DataFrame:
+    """The part of each customer's `week` whose sessions some new inserts can change.
+
+    That is all of a week within `gap` of an insert. A session in such a week may run on into
+    others, and of those, the time `since` its start and `until` its end belongs to it too.
+    """
+    key = ["customer_id", "week"]
+    near = inserts.select("customer_id", each_week("changed_at", "changed_at", gap, gap)).distinct()
+    whole_weeks = near.withColumns(
+        dict.fromkeys(["since", "until"], F.lit(None).cast("timestamp_ntz"))
+    )
     if not lake.has(SESSIONS_TABLE):
-        return recent
-    began_before = F.col("first_at") < from_epoch_micros(since)
-    across = lake.read(SESSIONS_TABLE).filter(in_weeks_from(since) & began_before).drop("week")
-    earliest = across.agg(F.min(epoch_micros("first_at"))).first()[0]
-    if earliest is None:
-        return recent
-    older = log.filter(in_weeks_from(earliest) & ~in_weeks_from(since))
-    reopened = look_up(older, across, "customer_id").filter("changed_at >= first_at")
-    return recent.unionByName(reopened.select(log.columns))
-
-
-def _time_span(batch: DataFrame) -> list[int]:
-    """The batch's earliest and latest `changed_at` in microseconds; nothing if it is empty."""
-    time = epoch_micros("changed_at")
-    return [micros for micros in batch.agg(F.min(time), F.max(time)).first() if micros is not None]
+        return whole_weeks
+    stored = lake.read_partitions(SESSIONS_TABLE, distinct_values(near, "week"))
+    reached = stored.join(near, key, "left_semi").select("customer_id", "first_at", "last_at")
+    spans = reached.distinct().toDF("customer_id", "since", "until")
+    further = spans.select("*", each_week("since", "until")).join(near, key, "left_anti")
+    return whole_weeks.unionByName(further)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillworks.changes import feeds, orders
+from tillworks.changes import feeds
 from tillworks.entities import ORDERS, Entity
 from tillworks.operators.changes import is_delete
+from tillworks.operators.merge import store_by_id
 from tillworks.plans import bronze, silver
 from tillworks.session import run_together
 from tillworks.sources.delimited import parse_lines
@@ -27,7 +28,8 @@ def lines_to_silver(lines: DataFrame, lake: Lake, entities: Sequence[Entity]) ->
     def append(batch: DataFrame, batch_id: int) -> None:
         def append_entity(entity: Entity) -> None:
             parsed = parse_lines(batch.filter(F.col("file_name") == entity.file_name), entity)
-            raw = lake.append_batch(bronze.table_name(entity), parsed, batch_id)
+            lake.append_batch(bronze.table_name(entity), parsed, batch_id)
+            raw = lake.read_partitions(bronze.table_name(entity), [batch_id])
             lake.append_batch(silver.table_name(entity), entity.clean_rows(raw), batch_id)
 
         run_together(lake.spark, append_entity, entities)
@@ -43,12 +45,11 @@ def current_orders(order_updates: DataFrame, lake: Lake) -> DataStreamWriter:
     """
 
     def merge(changes: DataFrame, _: int) -> None:
-        lake.recover(CURRENT_ORDERS_TABLE)
         if lake.has(CURRENT_ORDERS_TABLE):
             feeds.merge_changes(lake, CURRENT_ORDERS_TABLE, changes, ORDERS)
         else:
             alive = changes.filter(~is_delete()).select(*CURRENT_ORDERS_COLUMNS)
-            orders.store_orders(lake, alive, CURRENT_ORDERS_TABLE)
+            store_by_id(lake, CURRENT_ORDERS_TABLE, alive, "order_id")
 
     latest = feeds.deciding_changes(order_updates, ORDERS)
     return each_stored_batch(latest, lake, "current_orders", merge).outputMode("update")

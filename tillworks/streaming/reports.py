@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.entities import ORDER_ITEMS
-from tillworks.functions.dates import epoch_micros, hour_start, in_micros
+from tillworks.functions.dates import hour_start, time_slot
 from tillworks.functions.text import upper_trimmed
 from tillworks.operators.changes import is_delete
 from tillworks.operators.joins import counted
 from tillworks.plans import reports
 from tillworks.shop import Shop
-from tillworks.sources.lake import Lake
-from tillworks.streaming.sinks import add_to_totals, each_batch, each_stored_batch
+from tillworks.sources.lake import BATCH_COLUMN, Lake
+from tillworks.streaming.sinks import add_to_totals, distinct_values, each_batch, each_stored_batch
 
 ORDER_MONTHS_TABLE = "live/order_months"
 ITEMS_TABLE = "live/items_per_month_category"
 HOURLY_COUNTS_TABLE = "live/hourly_status_counts"
 LATE_UPDATES_TABLE = "live/late_order_updates"
+SEEN_UPDATES_TABLE = "live/seen_order_updates"
 
 
 def items_per_month_category(items: DataFrame, shop: Shop, lake: Lake) -> DataStreamWriter:
@@ -41,38 +42,38 @@ def items_per_month_category(items: DataFrame, shop: Shop, lake: Lake) -> DataSt
 
 
 def hourly_status_counts(
-    order_updates: DataFrame,
-    lake: Lake,
-    late_after: timedelta = timedelta(hours=24),
-    disorder: timedelta = timedelta(days=60),
+    order_updates: DataFrame, lake: Lake, late_after: timedelta = timedelta(hours=24)
 ) -> DataStreamWriter:
     """Count each update once by its hour and status, and set late updates aside in a side table.
 
-    Whether an update is late is read from its own timestamps, so batching never changes a count.
-
-    The feed should come in `received_at` order, give or take `disorder`. Update ids are remembered
-    that long. A copy carries its original's `received_at`, so a later copy falls behind the
-    watermark and is dropped as well.
+    Whether an update is late is read from its own timestamps, so neither batching nor the order of
+    arrival changes a count. There is no watermark: the ids of all updates are kept, by the day they
+    were received. A copy has its original's day, so a batch reads the ids of its own days only.
     """
-    # A watermark starts at 1970, and would drop an update whose clock was never set.
-    received = F.greatest(epoch_micros("received_at"), F.lit(in_micros(timedelta(seconds=1))))
-    first_deliveries = (
-        order_updates.filter(F.col("order_id").isNotNull() & ~is_delete())
-        .withColumn("received", F.timestamp_micros(received))
-        .withWatermark("received", f"{disorder.total_seconds():.0f} seconds")
-        .dropDuplicates(["update_id", "received"])
-        .drop("received")
-    )
+    updates = order_updates.filter(F.col("order_id").isNotNull() & ~is_delete())
     is_late = F.col("received_at") - F.col("changed_at") > F.lit(late_after)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        lake.append_batch(LATE_UPDATES_TABLE, batch.filter(is_late), batch_id)
+        new = lake.buffer("_streams/hourly_status_counts_new", _unseen(batch, lake, batch_id))
+        lake.append_batch(SEEN_UPDATES_TABLE, new.select("update_id", "day"), batch_id, ["day"])
+        lake.append_batch(LATE_UPDATES_TABLE, new.filter(is_late).drop("day"), batch_id)
         increments = counted(
-            batch.filter(~is_late),
+            new.filter(~is_late),
             hour_start("changed_at").alias("hour_start"),
             upper_trimmed("order_status").alias("order_status"),
             name="update_count",
         )
         add_to_totals(lake, HOURLY_COUNTS_TABLE, increments, "update_count", batch_id)
 
-    return each_stored_batch(first_deliveries, lake, "hourly_status_counts", count)
+    dated = updates.withColumn("day", time_slot("received_at", timedelta(days=1)))
+    return each_stored_batch(dated, lake, "hourly_status_counts", count)
+
+
+def _unseen(batch: DataFrame, lake: Lake, batch_id: int) -> DataFrame:
+    """One copy of each update that no earlier batch had."""
+    if not lake.has(SEEN_UPDATES_TABLE):
+        return batch.distinct()
+    seen = lake.read_partitions(SEEN_UPDATES_TABLE, distinct_values(batch, "day"))
+    return batch.distinct().join(
+        seen.filter(F.col(BATCH_COLUMN) < batch_id), "update_id", "left_anti"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Any
 
@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillworks.functions.dates import in_micros, time_slot
+from tillworks.functions.dates import epoch_micros, in_micros, slot_of, time_slot
 from tillworks.sources.lake import Lake
 
 WEEK = timedelta(days=7)
+NO_TIME = timedelta()
 
 
 def each_batch(
@@ -27,14 +28,14 @@ def each_batch(
 def each_stored_batch(
     stream: DataFrame, lake: Lake, name: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Like `each_batch` for a stream with state: the batch is written first, and read from there.
+    """Like `each_batch`, but the batch is written first, and read from there.
 
-    The stateful operators then run once, however often `apply` reads the batch. It also leaves the
+    Any stateful operators then run once, however often `apply` reads the batch. It also leaves the
     stream's own session, which has no adaptive execution and so cannot split hot join keys.
     """
 
     def store_and_apply(batch: DataFrame, batch_id: int) -> None:
-        stored = lake.replace(f"_streams/{name}/batch", batch)
+        stored = lake.buffer(f"_streams/{name}_batch", batch)
         if batch_id == 0 or not stored.isEmpty():
             apply(stored, batch_id)
 
@@ -57,26 +58,35 @@ def add_to_totals(
         lake.rewrite(table, totals.agg(F.sum(measure).alias(measure)), stamp=batch_id)
 
 
-def week_start(micros: int) -> int:
-    """The start of the weekly partition that holds an instant, in microseconds since 1970."""
-    return micros - micros % in_micros(WEEK)
-
-
 def with_week(rows: DataFrame, time: str) -> DataFrame:
     """Add a time's `week` as a number. Spark skips files by it, but not by the time itself."""
     return rows.withColumn("week", time_slot(time, WEEK))
 
 
-def in_weeks_from(since: int) -> Column:
-    """Whether a row's `week` is that of an instant, or a later one."""
-    return F.col("week") >= since // in_micros(WEEK)
+def each_week(
+    first: str, last: str, before: timedelta = NO_TIME, after: timedelta = NO_TIME
+) -> Column:
+    """Repeat a row for every `week` from `before` its first time to `after` its last."""
+    ends = (epoch_micros(first) - in_micros(before), epoch_micros(last) + in_micros(after))
+    return F.explode(F.sequence(*(slot_of(end, WEEK) for end in ends))).alias("week")
+
 
+def distinct_values(rows: DataFrame, column: str) -> list[int]:
+    """The days or weeks that some rows fall in. The calendar bounds their number."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
 
-def replace_weeks(
-    lake: Lake, table: str, rows: DataFrame, time: str, since: int, stamp: Any = None
-) -> DataFrame:
-    """In a table partitioned by the week of `time`, replace all weeks from `since` on."""
-    weekly = with_week(rows, time)
+
+def revise_weeks(
+    lake: Lake,
+    table: str,
+    weeks: Sequence[int],
+    still_valid: Callable[[DataFrame], DataFrame],
+    fresh: DataFrame,
+    stamp: Any = None,
+) -> None:
+    """In some weeks of a table, keep the rows that are still valid and add fresh ones."""
     if not lake.has(table):
-        return lake.replace(table, weekly, ["week"], stamp)
-    return lake.rewrite(table, weekly, lake.partitions(table, in_weeks_from(since)), stamp)
+        lake.replace(table, fresh, ["week"], stamp)
+    else:
+        rows = still_valid(lake.read_partitions(table, weeks)).unionByName(fresh)
+        lake.rewrite(table, rows, [(week,) for week in weeks], stamp)
