@@ -2,7 +2,10 @@
 
 from collections import Counter
 from math import sqrt
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -10,15 +13,19 @@ from tests.support import (
     Stopped,
     assert_same_rows,
     customer,
+    item,
     order,
+    product,
     rows_of,
     sql_rows,
     stopping_at_write,
     update,
 )
 from tillworks.changes.jobs import customer_address_history
-from tillworks.plans.jobs import silver_customer
+from tillworks.plans import gold, star
+from tillworks.plans.jobs import gold_load, sales_detail_table, star_schema_load
 from tillworks.privacy import copies, erasure, jobs
+from tillworks.quality.jobs import quarantine_load
 from tillworks.sources.dataset import Dataset
 
 
@@ -38,6 +45,11 @@ def test_tokens_are_equal_exactly_for_equal_emails_and_secrets(spark, dataset):
     assert masked("two")[0].email_token != ada.email_token
 
 
+def test_a_lake_that_is_kept_gets_no_invented_secret(spark, dataset, lake):
+    with pytest.raises(ValueError, match=jobs.SECRET_VARIABLE):
+        jobs.customer_masked_copy(spark, dataset().folder, lake)
+
+
 def test_an_extract_holds_everything_of_its_customers_once(spark, messy_dir, lake):
     raw = Dataset(spark, messy_dir).raw
     extract = copies.extract_customers(raw, lake, fraction=0.5)
@@ -67,7 +79,7 @@ def test_a_tenth_of_the_customers_is_drawn(spark, samples):
     assert abs(drawn - count / 10) <= 1.2 * sqrt(count) + 1
 
 
-@pytest.mark.parametrize("write", [None, 8, 13], ids=["whole", "in tables", "before feed"])
+@pytest.mark.parametrize("write", [None, 7, 11], ids=["whole", "in tables", "before feed"])
 def test_erasure_removes_closed_accounts_and_keeps_their_orders(spark, dataset, lake, write):
     feed = [
         update(1, 0, "U", customer(1)),
@@ -95,16 +107,45 @@ def test_erasure_removes_closed_accounts_and_keeps_their_orders(spark, dataset,
     assert_same_rows(lake.read(erasure.ORDERS_TABLE), unlinked)
 
 
-def test_erasure_reaches_the_tables_made_from_the_customers(spark, dataset, lake):
+def test_no_file_of_a_full_lake_keeps_a_trace_of_a_closed_account(spark, dataset, lake):
+    gone = 7_000_001
+    personal = (gone, "Zed", "Vanish", "zed@gone.example", "zeds-made-up-password", "9 Gone Row")
+    account, rejected = (*personal, "Elmtown", "ZZ", None), (
+        gone, None, *personal[2:], None, None, None
+    )
     data = dataset(
-        shop_customers=[customer(1), customer(2)],
-        customer_updates=[update(n, n, kind, customer(n % 2 + 1)) for n, kind in enumerate("UUD")],
+        shop_categories=[(1, 1, "Rugs")],
+        shop_products=[product()],
+        shop_customers=[account, rejected, customer(2)],
+        shop_orders=[
+            order(1, customer=gone, status="CANCELED"), order(2, customer=2), order(3, None, gone)
+        ],
+        shop_order_items=[item(1, subtotal=2000.0), item(2)],
+        customer_updates=[update(1, 0, "U", account), update(2, 1, "D", (gone, *[None] * 8))],
     )
-    silver_customer(spark, data.folder, lake)
-    customer_address_history(spark, data.folder, lake)
-    jobs.customer_masked_copy(spark, data.folder, lake)
+    for job in (
+        quarantine_load, gold_load, sales_detail_table, star_schema_load, customer_address_history
+    ):
+        job(spark, data.folder, lake)
+    jobs.customer_masked_copy(spark, data.folder, lake, secret="made-up")
     copies.extract_customers(data.raw, lake, fraction=1)
-
+    with stopping_at_write(2), pytest.raises(Stopped):
+        lake.rewrite("silver/customer", lake.read("silver/customer"))
+    lake.recover("silver/customer")
+
+    def tables_with_traces() -> set[str]:
+        root = Path(urlparse(lake.root).path)
+        return {
+            "/".join(file.relative_to(root).parts[:2])
+            for file in root.rglob("*.parquet")
+            if any(str(value) in str(pq.ParquetFile(file).read().to_pylist()) for value in personal)
+        }
+
+    assert len(tables_with_traces()) >= 14 and "_staged/silver" in tables_with_traces()
     jobs.customer_erasure(spark, data.folder, lake)
-    for table in erasure.DERIVED_TABLES:
-        assert rows_of(lake.read(table).select("customer_id")) == [(2,)]
+    assert tables_with_traces() == {erasure.RECEIPT_TABLE}
+
+    assert rows_of(gold.ORDERS_PER_CUSTOMER.read(lake)) == [("Ada Quill", 1)]
+    kept = ("silver/orders", "gold/sales_detail", star.FACT_TABLE, gold.LARGE_CANCELED_ORDERS.table)
+    assert [lake.read(table).count() for table in kept] == [2, 2, 2, 1]
+    star.confirm(lake)

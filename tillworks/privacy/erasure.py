@@ -1,17 +1,20 @@
-"""Removing closed accounts from the lake while their orders stay in the books."""
+"""Removing closed accounts from the lake while their orders stay in the books.
+
+No list of tables is kept, which a new job could be missing from. Every table in the lake is judged
+by its columns: a row about an order loses its customer, and any other row about a customer goes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.changes.histories import ADDRESS_HISTORY_TABLE
+from tillworks.changes import feeds
 from tillworks.entities import CUSTOMER, ORDERS
 from tillworks.operators.changes import is_delete, latest_changes
 from tillworks.operators.frames import count_side_by_side
 from tillworks.operators.joins import look_up
-from tillworks.plans import bronze, silver
-from tillworks.privacy import copies
+from tillworks.plans import bronze, gold, silver, star
 from tillworks.scratch import materialize
 from tillworks.session import run_together
 from tillworks.sources.lake import Lake
@@ -20,13 +23,12 @@ CUSTOMERS_TABLE = bronze.table_name(CUSTOMER)
 ORDERS_TABLE = bronze.table_name(ORDERS)
 FEED_TABLE = "bronze/customer_updates"
 RECEIPT_TABLE = "audit/erased_customers"
-# Tables made from the customers that name them by id. A lake may hold any of them.
-DERIVED_TABLES = (
-    silver.table_name(CUSTOMER),
-    ADDRESS_HISTORY_TABLE,
-    copies.MASKED_TABLE,
-    copies.extract_table(CUSTOMER),
-)
+
+# The columns that point to a customer, each with what it holds once the link is cut.
+LINK_COLUMNS = {"order_customer_id": None, "customer_id": None, "customer_key": star.UNKNOWN_KEY}
+ORDER_COLUMNS = {"order_id", "order_item_order_id"}
+# These keep nothing but ids: the receipt as proof, the ledger so that no old change revives one.
+_EXEMPT_TABLES = (RECEIPT_TABLE, feeds.ledger_table(CUSTOMER))
 
 
 class ErasureError(RuntimeError):
@@ -41,32 +43,61 @@ def closed_accounts(customer_updates: DataFrame) -> DataFrame:
     return latest_changes(changes, "customer_id").filter(is_delete()).select("customer_id")
 
 
+def linked_tables(lake: Lake) -> dict[str, str]:
+    """The lake's tables that point to customers, each with the column that does."""
+    found = {}
+    for table in lake.tables():
+        columns = {column.lower(): column for column in lake.read(table).columns}
+        links = [columns[name] for name in LINK_COLUMNS if name in columns]
+        if links and table not in _EXEMPT_TABLES:
+            found[table] = links[0]
+    return found
+
+
 def erase_closed_accounts(lake: Lake) -> DataFrame:
-    """Delete closed accounts from the bronze customers and their feed, and unlink their orders.
+    """Erase the accounts that the stored feed closes from all `linked_tables`, and confirm it.
 
     Returns the stored receipt: per closed id, the bronze rows that were deleted or unlinked. The
-    accounts also leave the `DERIVED_TABLES`. Other tables lose them when they are next rebuilt.
+    report by customer name, which has no ids, is rebuilt. Rewriting a table also replaces any copy
+    of it that a stopped write had staged.
 
     The feed is the only record of who is closed, so it is erased last: a run that stops earlier
     finds the same accounts when it is started again.
     """
-    lake.recover(CUSTOMERS_TABLE, ORDERS_TABLE, FEED_TABLE, RECEIPT_TABLE, *DERIVED_TABLES)
+    links = linked_tables(lake)
+    lake.recover(RECEIPT_TABLE, *links)
     closed = materialize(closed_accounts(lake.read(FEED_TABLE)))
     receipt = _add_to_receipt(lake, _traces(lake, closed))
 
-    def without_closed(table: str) -> DataFrame:
-        return look_up(lake.read(table), closed, "customer_id", "left_anti")
+    def erase(table: str) -> None:
+        link = links[table]
+        value = star.member_key("customer_id") if link == "customer_key" else F.col("customer_id")
+        marks = closed.select(value.alias(link))
+        stored = lake.rewrite(table, _without(lake.read(table), marks))
+        if not look_up(stored, marks, link, "left_semi").isEmpty():
+            raise ErasureError(f"closed accounts are still in {table}")
+
+    run_together(lake.spark, erase, [table for table in links if table != FEED_TABLE])
+    if lake.has(gold.ORDERS_PER_CUSTOMER.table):
+        by_name = gold.ORDERS_PER_CUSTOMER.compute(silver.stored(lake))
+        lake.rewrite(gold.ORDERS_PER_CUSTOMER.table, by_name)
+    erase(FEED_TABLE)
+    return receipt
 
-    tables = [CUSTOMERS_TABLE, *filter(lake.has, DERIVED_TABLES)]
-    erased = {table: without_closed(table) for table in tables}
-    erased[ORDERS_TABLE] = _unlinked(lake.read(ORDERS_TABLE), closed)
-    run_together(lake.spark, lambda table: lake.rewrite(table, erased[table]), erased)
-    lake.rewrite(FEED_TABLE, without_closed(FEED_TABLE))
 
-    remaining = _traces(lake, closed).count()
-    if remaining:
-        raise ErasureError(f"{remaining} closed accounts are still in the lake")
-    return receipt
+def _without(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Delete or unlink the rows that have one of the values in the single column of `marks`."""
+    (link,) = marks.columns
+    if ORDER_COLUMNS.isdisjoint(column.lower() for column in rows.columns):
+        return look_up(rows, marks, link, "left_anti")
+    blanks = {link: LINK_COLUMNS[link.lower()], "full_name": None}
+    unlinked = {
+        name: F.when(F.col("is_closed"), blank).otherwise(F.col(name))
+        for name, blank in blanks.items()
+        if name in rows.columns
+    }
+    marked = look_up(rows, marks.withColumn("is_closed", F.lit(True)), link, "left")
+    return marked.withColumns(unlinked).drop("is_closed")
 
 
 def _add_to_receipt(lake: Lake, traces: DataFrame) -> DataFrame:
@@ -78,15 +109,8 @@ def _add_to_receipt(lake: Lake, traces: DataFrame) -> DataFrame:
     return lake.rewrite(RECEIPT_TABLE, both.groupBy("customer_id").agg(*counts))
 
 
-def _unlinked(orders: DataFrame, closed: DataFrame) -> DataFrame:
-    marks = closed.selectExpr("customer_id AS order_customer_id", "true AS is_closed")
-    customer = F.when(F.col("is_closed").isNull(), F.col("order_customer_id"))
-    marked = look_up(orders, marks, "order_customer_id", "left")
-    return marked.withColumn("order_customer_id", customer).drop("is_closed")
-
-
 def _traces(lake: Lake, closed: DataFrame) -> DataFrame:
-    """Count the rows that still name each closed account, for the accounts that have any."""
+    """Count the bronze rows that name each closed account, for the accounts that have any."""
     counts = count_side_by_side(
         "customer_id",
         customer_rows=lake.read(CUSTOMERS_TABLE),

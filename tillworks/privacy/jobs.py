@@ -24,11 +24,13 @@ def customer_masked_copy(
 ) -> DataFrame:
     """Store a customer table for analysts, without names, passwords, streets or readable emails.
 
-    The secret for the email tokens comes from the caller or the environment. Without one, a random
-    secret is used that is forgotten with the process, so tokens match only within it.
+    The secret for the email tokens comes from the caller or the environment. Only a trial in a
+    scratch lake runs without one; it gets a random secret that is forgotten with the process.
     """
-    secret = secret or os.environ.get(SECRET_VARIABLE) or _one_time_secret()
-    masked = copies.masked_customers(Dataset(spark, data_dir).clean, secret)
+    secret = secret or os.environ.get(SECRET_VARIABLE)
+    if lake and not secret:
+        raise ValueError(f"pass a secret for the email tokens, or set {SECRET_VARIABLE}")
+    masked = copies.masked_customers(Dataset(spark, data_dir).clean, secret or _one_time_secret())
     return (lake or Lake.scratch(spark)).replace(copies.MASKED_TABLE, masked)
 
 
