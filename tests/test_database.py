@@ -12,6 +12,8 @@ from tests.support import DAY, assert_same_rows, frame_of, rows_of
 from tillworks.entities import CATEGORIES
 from tillworks.plans import silver
 from tillworks.sources.database import (
+    CONNECTIONS_VARIABLE,
+    DOUBLES_VARIABLE,
     PASSWORD_VARIABLE,
     URL_VARIABLE,
     USER_VARIABLE,
@@ -78,6 +80,24 @@ def test_an_embedded_database_is_gone_after_its_block(spark):
         database.read(spark, TABLE, rows.schema)
 
 
+@pytest.mark.parametrize(("doubles", "published_type"), [("number", "double"), ("text", "string")])
+def test_settings_decide_column_types_and_parallelism(
+    spark, database, monkeypatch, doubles, published_type
+):
+    monkeypatch.setenv(URL_VARIABLE, database.url)
+    monkeypatch.setenv(DOUBLES_VARIABLE, doubles)
+    monkeypatch.setenv(CONNECTIONS_VARIABLE, "2")
+    monkeypatch.setattr("tillworks.sources.database.ROWS_PER_CONNECTION", 1)
+    configured = Database.from_environment()
+    for amount in (0.5, nan) if doubles == "text" else (0.5,):
+        rows = frame_of(spark, "id bigint, amount double", [(n, amount) for n in range(9)])
+        configured.replace(TABLE, rows)
+        assert spark.read.jdbc(database.url, TABLE).dtypes[1][1] == published_type
+        returned = configured.read(spark, TABLE, rows.schema)
+        assert returned.rdd.getNumPartitions() == 2
+        assert_same_rows(returned, rows_of(rows))
+
+
 def test_credentials_come_from_the_environment_and_stay_out_of_sight(monkeypatch):
     assert Database.from_environment() is None
     # The address and the credentials are made up for the test.

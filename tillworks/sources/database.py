@@ -22,6 +22,8 @@ URL_VARIABLE = "TILLWORKS_JDBC_URL"
 USER_VARIABLE = "TILLWORKS_JDBC_USER"
 PASSWORD_VARIABLE = "TILLWORKS_JDBC_PASSWORD"
 CONNECTOR_VARIABLE = "TILLWORKS_JDBC_CONNECTOR"
+CONNECTIONS_VARIABLE = "TILLWORKS_JDBC_CONNECTIONS"
+DOUBLES_VARIABLE = "TILLWORKS_JDBC_DOUBLES"
 
 PUBLISH_ATTEMPTS = 3
 ROWS_PER_INSERT_BATCH = 10_000
@@ -43,9 +45,10 @@ class Database:
     """A JDBC database. The address and credentials stay in memory and out of `repr`.
 
     `options` go to Spark's JDBC source, for example `truncate` to keep a table's indexes.
-    `connector` may name a vendor's bulk connector that takes the same options. Set
-    `finite_doubles_only` for a database that refuses NaN and infinities: a column holding any
-    is then published as text, from which `read` restores it.
+    `connector` may name a vendor's bulk connector that takes the same options. A table is filled
+    by up to `connections_per_table` tasks at once. Set `doubles` to "text" for a database that
+    refuses NaN and infinities: every double column is then published as text, whatever it holds,
+    and `read` restores it.
     """
 
     url: str = field(repr=False)
@@ -54,7 +57,11 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "jdbc"
     connections_per_table: int = 8
-    finite_doubles_only: bool = False
+    doubles: str = "number"
+
+    def __post_init__(self) -> None:
+        if self.doubles not in ("number", "text") or self.connections_per_table < 1:
+            raise ValueError("doubles must be number or text, and a table needs a connection")
 
     @classmethod
     def from_environment(cls) -> Database | None:
@@ -62,8 +69,16 @@ class Database:
         url = os.environ.get(URL_VARIABLE)
         if not url:
             return None
-        user, password = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
-        return cls(url, user, password, connector=os.environ.get(CONNECTOR_VARIABLE, cls.connector))
+        return cls(
+            url,
+            os.environ.get(USER_VARIABLE),
+            os.environ.get(PASSWORD_VARIABLE),
+            connector=os.environ.get(CONNECTOR_VARIABLE, cls.connector),
+            connections_per_table=int(
+                os.environ.get(CONNECTIONS_VARIABLE, cls.connections_per_table)
+            ),
+            doubles=os.environ.get(DOUBLES_VARIABLE, cls.doubles),
+        )
 
     @classmethod
     @contextmanager
@@ -78,7 +93,7 @@ class Database:
         url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
         try:
             # Derby fills a table no faster from several connections, and then locks every row.
-            yield cls(f"{url};create=true", connections_per_table=1, finite_doubles_only=True)
+            yield cls(f"{url};create=true", connections_per_table=1, doubles="text")
         finally:
             # Derby reports a successful drop as an exception.
             with suppress(Py4JJavaError):
@@ -92,8 +107,9 @@ class Database:
         written again. Any error of the database is raised as it is.
         """
         expected = rows.count()
-        if self.finite_doubles_only:
-            rows = _non_finite_columns_as_text(rows)
+        if self.doubles == "text":
+            doubles = (name for name, sql_type in rows.dtypes if sql_type == "double")
+            rows = rows.withColumns({name: F.col(name).cast("string") for name in doubles})
         options = {
             "numPartitions": self.connections_per_table,
             "batchsize": ROWS_PER_INSERT_BATCH,
@@ -135,13 +151,3 @@ class Database:
     def _connection(self) -> dict[str, str]:
         settings = {"url": self.url, "user": self.user, "password": self.password, **self.options}
         return {name: value for name, value in settings.items() if value is not None}
-
-
-def _non_finite_columns_as_text(rows: DataFrame) -> DataFrame:
-    doubles = [name for name, sql_type in rows.dtypes if sql_type == "double"]
-    if not doubles:
-        return rows
-    found = rows.agg(*(F.bool_or(F.abs(name) >= float("inf")) for name in doubles)).first()
-    return rows.withColumns(
-        {name: F.col(name).cast("string") for name, any_found in zip(doubles, found) if any_found}
-    )
