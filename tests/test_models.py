@@ -1,6 +1,8 @@
 """The models: accurate on held-out data, blind to what they predict, and sound on odd rows."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
+from itertools import islice
 from math import isfinite
 
 import numpy as np
@@ -8,8 +10,8 @@ import pytest
 
 from tests import brute_force
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, frame_of, product, rows_of, sql_rows
-from tillworks.models import jobs
+from tests.support import assert_same_rows, frame_of, item, order, product, rows_of, sql_rows
+from tillworks.models import jobs, recommendations
 from tillworks.models.classification import binary_quality
 from tillworks.models.results import stored_quality
 
@@ -22,7 +24,9 @@ def large_dir(samples) -> str:
     return str(samples / "sf0.1")
 
 
-def assert_ranks_and_is_calibrated(rows, min_auc: float, max_bias: float) -> float:
+def assert_ranks_and_is_calibrated(rows, outcomes, min_auc: float, max_bias: float) -> float:
+    """`outcomes` are the ids and labels as SQL finds them in the input."""
+    assert_same_rows([row[:2] for row in rows], outcomes)
     _, happened, probability = map(np.array, zip(*rows))
     others, own = np.sort(probability[~happened]), probability[happened]
     beaten = (np.searchsorted(others, own, "left") + np.searchsorted(others, own, "right")) / 2
@@ -33,26 +37,106 @@ def assert_ranks_and_is_calibrated(rows, min_auc: float, max_bias: float) -> flo
 
 
 def test_cancellation_risk_on_later_orders(spark, large_dir, lake):
+    outcomes = sql_rows(
+        large_dir,
+        """SELECT order_id, count(*) FILTER (order_status = 'CANCELED') > 0 FROM silver_orders
+        GROUP BY order_id HAVING min(order_date) >= '2024-07-01'""",
+    )
     rows = rows_of(jobs.cancellation_risk(spark, large_dir, lake))
-    auc = assert_ranks_and_is_calibrated(rows, min_auc=0.6, max_bias=0.03)
+    auc = assert_ranks_and_is_calibrated(rows, outcomes, min_auc=0.6, max_bias=0.03)
     assert stored_quality(lake, "cancellation_risk")["roc_auc"] == pytest.approx(auc, abs=1e-3)
 
 
 def test_repeat_purchases_in_the_next_quarter(spark, large_dir):
+    outcomes = sql_rows(
+        large_dir,
+        """SELECT order_customer_id, bool_or(order_date BETWEEN '2024-10-01' AND '2024-12-31')
+        FROM silver_orders GROUP BY 1 HAVING min(order_date) < '2024-10-01'""",
+    )
     rows = rows_of(jobs.repeat_purchase_prediction(spark, large_dir))
-    assert_ranks_and_is_calibrated(rows, min_auc=0.85, max_bias=0.08)
+    assert_ranks_and_is_calibrated(rows, outcomes, min_auc=0.85, max_bias=0.08)
+
+
+def test_the_spend_forecast_beats_repeating_the_last_half_year(spark, large_dir, lake):
+    spends = sql_rows(
+        large_dir,
+        """SELECT order_customer_id,
+            round(sum(IF(order_date BETWEEN '2024-01-01' AND '2024-06-30', amount, 0)), 2)::DOUBLE,
+            round(sum(IF(order_date BETWEEN '2024-07-01' AND '2024-12-31', amount, 0)), 2)::DOUBLE
+        FROM order_lines GROUP BY 1 HAVING min(order_date) < '2024-07-01'""",
+    )
+    rows = rows_of(jobs.customer_value_forecast(spark, large_dir, lake))
+    assert_same_rows([row[:3] for row in rows], spends)
+    _, recent, actual, predicted = np.array(rows).T
+    error = np.abs(predicted - actual).sum()
+    assert predicted.min() >= 0 and predicted.sum() == pytest.approx(actual.sum(), rel=0.15)
+    assert error <= 0.92 * np.abs(recent - actual).sum()
+    assert stored_quality(lake, "customer_value")["absolute_error"] == pytest.approx(error)
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_dir, lake):
-    jobs.category_demand_forecast(spark, large_dir, lake)
-    quality = stored_quality(lake, "demand_forecast")
-    assert quality["absolute_error"] < quality["last_week_absolute_error"]
-
-
-def test_recommendations_beat_popularity(spark, large_dir, lake):
-    jobs.product_recommendations(spark, large_dir, lake)
-    quality = stored_quality(lake, "recommendations")
-    assert quality["hits"] > quality["popularity_hits"]
+    daily = "SELECT category_id, order_date, sum(order_item_quantity)::INT FROM catalogued_lines"
+    units = {
+        (category, day): n for category, day, n in sql_rows(large_dir, f"{daily} GROUP BY ALL")
+    }
+    cutoff = date(2024, 12, 4)
+    last_week = {
+        (category, cutoff + timedelta(n)): units.get((category, cutoff + timedelta(n % 7 - 7)), 0)
+        for category in {category for category, day in units if day < cutoff}
+        for n in range(28)
+    }
+    rows = rows_of(jobs.category_demand_forecast(spark, large_dir, lake))
+    assert_same_rows([row[:3] for row in rows], [(*key, units.get(key, 0)) for key in last_week])
+    baseline = sum(abs(guess - units.get(key, 0)) for key, guess in last_week.items())
+    assert sum(abs(forecast - actual) for *_, actual, forecast in rows) < baseline
+    assert stored_quality(lake, "demand_forecast")["last_week_absolute_error"] == baseline
+
+
+def test_the_season_is_learned_from_a_year_however_long_ago(spark, dataset):
+    def sales(years_back, days, quantity):
+        return [(CUTOFF + timedelta(day - 364 * years_back), quantity) for day in days]
+
+    sold = sales(0, range(-182, 0), 1) + sales(6, range(-182, 0), 1) + sales(6, range(40), 3)
+    data = dataset(
+        shop_categories=[(1, 1, "Rugs")],
+        shop_products=[product()],
+        shop_orders=[order(n, day) for n, (day, _) in enumerate(sold)],
+        shop_order_items=[item(n, quantity=quantity) for n, (_, quantity) in enumerate(sold)],
+    )
+    forecast = jobs.category_demand_forecast(spark, data.folder, as_of=CUTOFF)
+    assert rows_of(forecast.select("forecast_units")) == [(3.0,)] * 28
+
+
+def test_recommendations_beat_popularity(spark, large_dir):
+    lines = "SELECT DISTINCT order_customer_id, order_item_product_id FROM order_lines"
+    past = sql_rows(large_dir, f"{lines} WHERE order_date < '2024-07-01'")
+    later = set(sql_rows(large_dir, f"{lines} WHERE order_date >= '2024-07-01'"))
+    buyers = Counter(product_id for _, product_id in past)
+    ranking = sorted(buyers, key=lambda product_id: (-buyers[product_id], product_id))
+    popular = {
+        (buyer, product_id)
+        for buyer, owned in brute_force.grouped(past).items()
+        for product_id in islice((p for p in ranking if p not in owned), 10)
+    }
+    picks = rows_of(
+        jobs.product_recommendations(spark, large_dir).select("customer_id", "product_id")
+    )
+    assert len(picks) == len(popular)
+    assert len(later.intersection(picks)) > len(later & popular)
+
+
+def test_all_products_of_a_large_order_count_whatever_the_piece_size(spark, dataset, monkeypatch):
+    together = [(buyer, p) for buyer in range(1, 7) for p in range(1, 9)]
+    others = [(buyer, 100 + 10 * (buyer % 6) + p) for buyer in range(10, 52) for p in range(8)]
+    data = dataset(
+        shop_orders=[order(buyer, customer=buyer) for buyer in range(52)],
+        shop_order_items=[item(buyer, p) for buyer, p in [(0, 1), *together, *others]],
+    )
+    picks = jobs.product_recommendations(spark, data.folder)
+    first_seven = picks.filter("customer_id = 0 AND pick_rank <= 7").select("product_id")
+    assert_same_rows(first_seven, zip(range(2, 9)))
+    monkeypatch.setattr(recommendations, "PIECE_ROWS", 2)
+    assert_same_rows(jobs.product_recommendations(spark, data.folder), rows_of(picks))
 
 
 def test_most_listed_categories_are_found_again(spark, large_dir):
@@ -104,6 +188,12 @@ def test_every_buyer_gets_all_the_new_products_they_can(spark, messy_dir, lake):
             date(2024, 12, 20),
             lambda row: (None, *row[1:]),
         ),
+        (
+            jobs.customer_value_forecast,
+            "actual_spend",
+            date(2024, 12, 20),
+            lambda row: (None, *row[1:]),
+        ),
     ],
 )
 def test_later_orders_change_no_prediction(spark, dataset, job, outcome, cutoff, change):

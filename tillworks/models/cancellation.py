@@ -16,8 +16,6 @@ from tillworks.shop import Shop
 
 # A customer's own cancellation rate is trusted as much as the shop's after this many orders.
 PRIOR_ORDERS = 15
-# Order values are clipped here as features only, which also makes NaN and infinity finite.
-LARGEST_FEATURE_AMOUNT = 1e6
 
 
 def cancellation_risk(shop: Shop, cutoff: date) -> DataFrame:
@@ -42,7 +40,7 @@ def cancellation_risk(shop: Shop, cutoff: date) -> DataFrame:
     customer_rate = (others_canceled + PRIOR_ORDERS * shop_rate) / (others + PRIOR_ORDERS)
     features = [
         F.log(customer_rate / (1 - customer_rate)),
-        F.log1p(F.least(F.zeroifnull("amount"), F.lit(LARGEST_FEATURE_AMOUNT))),
+        F.log1p(F.when(F.col("amount") < float("inf"), F.col("amount")).otherwise(0)),
         F.log1p(F.zeroifnull("item_rows")),
         F.col("item_rows").isNull().cast("int"),
     ]

@@ -9,12 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import counted
 from tillworks.scratch import materialize
 
-# Examples are counted on a grid of this step, so the iterations run over the occupied cells instead
-# of over all rows. That suits features on a scale like that of a logarithm.
-FEATURE_STEP = 0.1
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
 # A little ridge regularization keeps the coefficients finite when the classes are separable.
@@ -28,17 +24,14 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: str)
     The expression applies to any rows that have the features' columns. Without examples of both
     kinds it is a constant: the observed share, smoothed towards a half.
     """
-    on_grid = F.array(*(F.rint(feature / FEATURE_STEP) * FEATURE_STEP for feature in features))
-    cells = materialize(counted(examples, on_grid.alias("point"), label, name="weight"))
-    totals = dict(cells.groupBy(label).sum("weight").collect())
+    points = materialize(examples.select(F.array(*features).alias("point"), label))
+    totals = dict(points.groupBy(label).count().collect())
     if len(totals) < 2:
         return F.lit((totals.get(True, 0) + 1) / (sum(totals.values()) + 2))
 
-    training = cells.select(array_to_vector(F.col("point")), F.col(label).cast("double"), "weight")
-    learner = LogisticRegression(
-        maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARIZATION, weightCol="weight"
-    )
-    model = learner.fit(training.toDF("features", "label", "weight"))
+    training = points.select(array_to_vector(F.col("point")), F.col(label).cast("double"))
+    learner = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARIZATION)
+    model = learner.fit(training.toDF("features", "label"))
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -5,12 +5,14 @@ A single category's days are too noisy to show their own pattern, so the pattern
     forecast = the category's recent level * the shop's weekday factor * the shop's season factor
 
 The season factor is how the weeks around the same day compared with the weeks before the cutoff in
-earlier years. A year is taken as 52 weeks, which keeps weekdays aligned.
+all earlier years. A year is taken as 52 weeks, which keeps weekdays aligned.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from datetime import date
+from itertools import accumulate
 from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +25,16 @@ from tillworks.shop import Shop
 HORIZON_DAYS = 28
 LEVEL_DAYS = 26 * 7
 YEAR_DAYS = 52 * 7
-SEASON_YEARS = 3
 
 
-def demand_forecast(shop: Shop, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def demand_forecast(
+    shop: Shop, cutoff: date, horizon: int = HORIZON_DAYS, level_days: int = LEVEL_DAYS
+) -> DataFrame:
     """Forecast the daily units from `cutoff` on for each category that sold before it.
 
     Besides `forecast_units`, each day has its `actual_units` and the `last_week_units` of the same
-    weekday just before the cutoff, which is the forecast to beat.
+    weekday just before the cutoff, which is the forecast to beat. A category's recent level is its
+    mean over the last `level_days`: fewer follow a trend sooner, and more are steadier.
     """
     orders = sales.order_counts(shop, offset=F.datediff("order_date", F.lit(cutoff)))
     daily = materialize(sales.category_sales(shop, orders).select("category_id", "offset", "units"))
@@ -40,15 +44,14 @@ def demand_forecast(shop: Shop, cutoff: date, horizon: int = HORIZON_DAYS) -> Da
     def units_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("units"))))
 
-    days_on_sale = F.least(-F.min(offset), F.lit(LEVEL_DAYS))
+    days_on_sale = F.least(-F.min(offset), F.lit(level_days))
     categories = past.groupBy("category_id").agg(
-        (units_where(offset >= -LEVEL_DAYS) / days_on_sale).alias("level"),
+        (units_where(offset >= -level_days) / days_on_sale).alias("level"),
         F.array(*(units_where(offset == day - 7) for day in range(7))).alias("last_week"),
     )
-    # One total for each day of a few years: the collected series does not grow with the data.
-    history = past.filter(offset >= -SEASON_YEARS * YEAR_DAYS - LEVEL_DAYS)
-    shop_units = dict(history.groupBy("offset").agg(F.sum("units")).collect())
-    factors = F.lit(_day_factors(shop_units, horizon))
+    # One total for each day with sales: the calendar bounds the collected series.
+    shop_units = dict(past.groupBy("offset").agg(F.sum("units")).collect())
+    factors = F.lit(_day_factors(shop_units, horizon, level_days))
 
     days = categories.select("*", F.posexplode(factors).alias("offset", "factor"))
     return days.join(daily, ["category_id", "offset"], "left").select(
@@ -60,7 +63,7 @@ def demand_forecast(shop: Shop, cutoff: date, horizon: int = HORIZON_DAYS) -> Da
     )
 
 
-def _day_factors(units: dict[int, int], horizon: int) -> list[float]:
+def _day_factors(units: dict[int, int], horizon: int, level_days: int) -> list[float]:
     """The weekday factor times the season factor for each day of the horizon.
 
     `units` holds the shop's total by days after the cutoff, so its keys are negative. Medians
@@ -77,25 +80,27 @@ def _day_factors(units: dict[int, int], horizon: int) -> list[float]:
     ]
 
     first_day = min(units, default=0)
-    earlier_cutoffs = [-years * YEAR_DAYS for years in range(1, SEASON_YEARS + 1)]
-    levels = {
-        cutoff: mean_units(cutoff - LEVEL_DAYS, LEVEL_DAYS)
-        for cutoff in earlier_cutoffs
-        if cutoff - LEVEL_DAYS >= first_day
-    }
+    earlier_cutoffs = range(-YEAR_DAYS, first_day + level_days - 1, -YEAR_DAYS)
+    levels = {cutoff: mean_units(cutoff - level_days, level_days) for cutoff in earlier_cutoffs}
 
     def season(day: int) -> float:
+        """Each year weighs by its level, so a few misdated orders do not count as a year."""
         ratios = [
-            units.get(cutoff + near, 0) / (level * weekday[near % 7])
+            (units.get(cutoff + near, 0) / (level * weekday[near % 7]), level)
             for cutoff, level in levels.items()
             for near in range(day - 7, day + 8)
             if level > 0 and weekday[near % 7] > 0
         ]
-        return median(ratios or [1.0])
+        return _weighted_median(ratios) if ratios else 1.0
 
     return [weekday[day % 7] * season(day) for day in range(horizon)]
 
 
+def _weighted_median(weighted: list[tuple[float, float]]) -> float:
+    values, weights = zip(*sorted(weighted))
+    return values[bisect_left(list(accumulate(weights)), sum(weights) / 2)]
+
+
 def forecast_quality(forecast: DataFrame) -> dict[str, float | None]:
     """Sum the absolute errors of the forecast and of repeating the last week."""
     actual = F.col("actual_units")

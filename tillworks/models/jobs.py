@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics.jobs import SCORING_DATE
-from tillworks.models import cancellation, categories, demand, retention, segments
+from tillworks.models import cancellation, categories, demand, retention, segments, value
 from tillworks.models.classification import binary_quality
 from tillworks.models.recommendations import Recommender
 from tillworks.models.results import deliver
@@ -54,6 +54,14 @@ def repeat_purchase_prediction(
     )
 
 
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = date(2024, 7, 1)
+) -> DataFrame:
+    """Predict each buyer's spend in the next half year, and compare with repeating the last one."""
+    forecast = value.spend_forecast(Dataset(spark, data_dir).clean, as_of)
+    return deliver(lake, "customer_value", forecast, value.forecast_quality)
+
+
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = date(2024, 12, 4)
 ) -> DataFrame:

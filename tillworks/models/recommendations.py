@@ -1,39 +1,39 @@
 """Products that a customer has not bought yet but is likely to.
 
 A product's score for a customer is its popularity, plus a bonus for each of the customer's own
-products that it tends to be bought around. Those companions are association rules: every pair with
-enough support and confidence counts. Any product without a bonus scores by popularity alone, so the
-bonus products and the most popular unbought ones contain the exact best picks, and no customer is
-ever paired with the whole catalogue.
+products that it tends to be ordered with. Those companions are association rules over the exact
+counts of all products that share an order, however large: every pair with enough support and
+confidence counts. Any product without a bonus scores by popularity alone, so the bonus products and
+the most popular unbought ones contain the exact best picks, and no customer is ever paired with the
+whole catalogue.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import counted, look_up
+from tillworks.operators.pairs import Baskets
 from tillworks.operators.ranking import running_totals, top_per_group
 from tillworks.plans import sales
 from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
-# A purchase is "around" so many of the same customer's purchases before it, and so many after it.
-CONTEXT_PURCHASES = 3
-# A companion is seen around a product at least this often, this many standard deviations more
-# often than its popularity explains, and with this excess share of the product's context. Shares
-# add up to at most 1, so a product has no more than 1 / MIN_AFFINITY companions.
+# A product's context is all other products in its orders. A companion is in it at least this often,
+# this many standard deviations more often than its popularity explains, and with this excess share.
+# Shares add up to at most 1, so a product has no more than 1 / MIN_AFFINITY companions.
 MIN_SIGHTINGS = 3
 MIN_DEVIATIONS = 2
 MIN_AFFINITY = 0.005
 # Products with a small context and customers with few purchases are shrunk by these pseudo-counts.
 PRIOR_LINKS = 100
 PRIOR_PURCHASES = 10
-BONUS_WEIGHT = 4
-# An account with more purchases, such as the guest's, is handled in pieces of about this size.
+BONUS_WEIGHT = 2
+# The ranking that a large account needs is listed in pieces of this size. No result depends on it.
 PIECE_ROWS = 10_000
 
 
@@ -44,7 +44,9 @@ class Recommender:
         lines = sales.ordered_items(
             shop, customer_id=F.col("order_customer_id"), day=F.col("order_date")
         )
-        purchases = materialize(lines.select("customer_id", "product_id", "day").distinct())
+        purchases = materialize(
+            lines.select("customer_id", "order_id", "product_id", "day").distinct()
+        )
         self._picks = picks
         self._past = purchases.filter(F.col("day") < cutoff)
         self._later = purchases.filter(F.col("day") >= cutoff)
@@ -58,20 +60,25 @@ class Recommender:
         bonuses = look_up(self._owned, self._companions(), "product_id").select(
             "customer_id",
             F.col("companion").alias("product_id"),
+            "buyer_share",
             (F.col("times") * F.col("affinity")).alias("bonus"),
         )
         candidates = (
             union_all([bonuses, self._popular_picks, self._owned])
             .groupBy("customer_id", "product_id")
-            .agg(F.zeroifnull(F.sum("bonus")).alias("bonus"), F.count("times").alias("owned"))
+            .agg(
+                F.zeroifnull(F.sum("bonus")).alias("bonus"),
+                F.max("buyer_share").alias("buyer_share"),
+                F.count("times").alias("owned"),
+            )
             .filter(F.col("owned") == 0)
         )
         # The popular picks score at least this, so any candidate below it is out before the sort.
         floors = self._popularity.selectExpr("place AS depth", "buyer_share AS floor")
         customers = materialize(look_up(self._customers, floors, "depth", "left"))
-        bonus = BONUS_WEIGHT * F.col("bonus") / (F.col("purchases") + PRIOR_PURCHASES)
+        bonus = BONUS_WEIGHT * F.col("bonus") / 1e9 / (F.col("purchases") + PRIOR_PURCHASES)
         scored = (
-            look_up(look_up(candidates, self._popularity, "product_id"), customers, "customer_id")
+            look_up(candidates, customers, "customer_id")
             .withColumn("score", F.col("buyer_share") + bonus)
             .filter(F.col("score") >= F.zeroifnull("floor"))
         )
@@ -89,23 +96,13 @@ class Recommender:
         return {"hits": model, "popularity_hits": both - model}
 
     def _rank_by_buyers(self) -> DataFrame:
-        products = self._owned.groupBy("product_id").agg(
-            F.count("*").alias("buyers"), F.sum("times").alias("times")
-        )
         ranked, totals = running_totals(
-            products,
+            counted(self._owned, "product_id", name="buyers"),
             [F.desc("buyers"), "product_id"],
-            {"place": F.lit(1), "all_buyers": F.col("buyers"), "all_times": F.col("times")},
-        )
-        return materialize(
-            ranked.select(
-                "product_id",
-                "place",
-                (F.col("times") * 2 * CONTEXT_PURCHASES).alias("context"),
-                (F.col("buyers") / totals["all_buyers"]).alias("buyer_share"),
-                (F.col("times") / totals["all_times"]).alias("purchase_share"),
-            )
+            {"place": F.lit(1), "all_buyers": F.col("buyers")},
         )
+        share = (F.col("buyers") / totals["all_buyers"]).alias("buyer_share")
+        return materialize(ranked.select("product_id", "place", share))
 
     def _describe_customers(self) -> DataFrame:
         """Count each customer's `purchases`, and the `depth` of the ranking that they need.
@@ -125,38 +122,35 @@ class Recommender:
         pieces = self._customers.withColumn("start", starts).repartition("customer_id", "start")
         places = F.sequence("start", F.least("depth", F.col("start") + PIECE_ROWS - 1))
         wanted = pieces.select("customer_id", F.explode(places).alias("place"))
-        unbought = look_up(wanted, self._popularity.select("place", "product_id"), "place").join(
+        unbought = look_up(wanted, self._popularity, "place").join(
             self._owned, ["customer_id", "product_id"], "left_anti"
         )
         first = top_per_group(unbought, ["customer_id"], ["place"], self._picks, "pick_rank")
-        return first.select("customer_id", "product_id")
+        return first.select("customer_id", "product_id", "buyer_share")
 
     def _companions(self) -> DataFrame:
-        """Find the products bought around each product more often than chance would have it."""
-        lot = F.xxhash64("customer_id", "product_id", "day")
-        piece = F.pmod(lot, F.ceil(F.col("purchases") / PIECE_ROWS))
-        in_order = Window.partitionBy("customer_id", piece).orderBy("day", lot)
-        following = [F.lead("product_id", n + 1).over(in_order) for n in range(CONTEXT_PURCHASES)]
-        sightings = (
-            look_up(self._past, self._customers, "customer_id")
-            .select(F.col("product_id").alias("a"), F.array(*following).alias("following"))
-            .select("a", F.explode("following").alias("b"))
-            .filter("a != b")
-            .selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
-        )
-        links = (
-            counted(sightings, "low", "high", name="seen")
-            .filter(F.col("seen") >= MIN_SIGHTINGS)
-            .selectExpr("stack(2, low, high, high, low) AS (product_id, companion)", "seen")
-        )
-        contexts = self._popularity.select("product_id", "context")
-        shares = self._popularity.selectExpr("product_id AS companion", "purchase_share")
+        """Find the products ordered with each product more often than chance would have it.
 
-        expected = F.col("context") * F.col("purchase_share")
-        excess = F.col("seen") - expected
+        Affinities are whole billionths, so that a customer's bonuses add up alike in any order.
+        """
+        members = materialize(self._past.select("order_id", "product_id").distinct())
+        sized = look_up(members, counted(members, "order_id", name="size"), "order_id")
+        contexts = sized.groupBy("product_id").agg(F.sum(F.col("size") - 1).alias("context"))
+        products = materialize(contexts.join(self._popularity, "product_id"))
+        all_contexts = products.agg(F.sum("context")).first()[0] or 1
+
+        pairs = Baskets(members.toDF("basket", "item")).frequent_pairs(MIN_SIGHTINGS)
+        both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (product_id, companion)"
+        links = pairs.selectExpr(both_ways, "baskets")
+        links = look_up(links, products.select("product_id", "context"), "product_id")
+        others = products.selectExpr("product_id AS companion", "context AS its", "buyer_share")
+
+        expected = F.col("context") * (F.col("its") / all_contexts)
+        excess = F.col("baskets") - expected
         affinity = excess / (F.col("context") + PRIOR_LINKS)
         return materialize(
-            look_up(look_up(links, contexts, "product_id"), shares, "companion")
+            look_up(links, others, "companion")
             .filter((excess > MIN_DEVIATIONS * F.sqrt(expected)) & (affinity >= MIN_AFFINITY))
-            .select("product_id", "companion", affinity.alias("affinity"))
+            .withColumn("affinity", F.floor(affinity * 1e9))
+            .select("product_id", "companion", "buyer_share", "affinity")
         )

@@ -26,36 +26,44 @@ def repeat_purchases(shop: Shop, cutoff: date) -> DataFrame:
     `ordered_again` is what really happened in the three months from the cutoff. Neither the model
     nor the features see any order from the cutoff on.
     """
-    snapshots = materialize(_snapshots(shop, cutoff, (0, *TRAINING_LAGS)))
+    order_days = shop.orders.selectExpr("order_customer_id AS customer_id", "order_date").distinct()
+    described = materialize(snapshots(order_days, cutoff, (0, *TRAINING_LAGS), HORIZON_MONTHS))
     is_present = F.col("lag") == 0
-    probability = fit_probability(snapshots.filter(~is_present), _features(), "ordered_again")
-    return snapshots.filter(is_present).select(
+    probability = fit_probability(described.filter(~is_present), features(), "ordered_again")
+    return described.filter(is_present).select(
         "customer_id", "ordered_again", probability.alias("probability")
     )
 
 
-def _snapshots(shop: Shop, cutoff: date, lags: Sequence[int]) -> DataFrame:
-    """Describe each customer as of `lag` months before the cutoff, and tell what followed."""
-    order_days = shop.orders.selectExpr("order_customer_id AS customer_id", "order_date").distinct()
+def snapshots(
+    order_days: DataFrame, cutoff: date, lags: Sequence[int], horizon_months: int, *further: Column
+) -> DataFrame:
+    """Describe each customer as of `lag` months before the cutoff, and tell what followed.
+
+    `order_days` has one row per `customer_id` and `order_date`. The `further` aggregates may use
+    a row's `as_of` and whether it is `in_horizon`.
+    """
     as_of = F.add_months(F.lit(cutoff), -F.col("lag"))
     day = F.col("order_date")
     age = F.when(day < as_of, F.datediff(as_of, day))
-    in_horizon = (day >= as_of) & (day < F.add_months(F.lit(cutoff), HORIZON_MONTHS - F.col("lag")))
+    in_horizon = (day >= as_of) & (day < F.add_months(F.lit(cutoff), horizon_months - F.col("lag")))
     return (
         order_days.withColumn("lag", F.explode(F.lit(list(lags))))
+        .withColumns({"as_of": as_of, "in_horizon": in_horizon})
         .groupBy("customer_id", "lag")
         .agg(
             F.count(age).alias("order_days"),
             F.min(age).alias("recency"),
             F.max(age).alias("tenure"),
             *(F.sum(F.pow(0.5, age / days)).alias(f"activity_{days}") for days in HALF_LIVES),
-            F.bool_or(in_horizon).alias("ordered_again"),
+            F.bool_or("in_horizon").alias("ordered_again"),
+            *further,
         )
         .filter(F.col("order_days") > 0)
     )
 
 
-def _features() -> list[Column]:
+def features() -> list[Column]:
     """How often a customer orders while active, and how many orders the present silence lacks."""
     pace = F.col("order_days") / (F.col("tenure") - F.col("recency") + 30 * HORIZON_MONTHS)
     missed_orders = pace * F.col("recency")
