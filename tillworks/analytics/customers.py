@@ -16,7 +16,7 @@ from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import counted, look_up
 from tillworks.operators.ranking import quantile_cuts, top_per_group
 from tillworks.plans import sales
-from tillworks.scratch import materialize
+from tillworks.scratch import distill, materialize
 from tillworks.shop import Shop
 
 RFM_GRADES = 5
@@ -110,8 +110,8 @@ def monthly_movements(shop: Shop) -> DataFrame:
     """Explain each month's buyers: new, retained from the month before, or back after a pause.
 
     `lapsed` counts the buyers of the month before who did not order, so a month's buyers are those
-    of the month before, plus the new and won-back ones, minus the lapsed. Months without orders
-    give no row.
+    of the month before, plus the new and won-back ones, minus the lapsed. A month without orders
+    has a row if buyers lapse in it, up to the last month with orders.
     """
     active = shop.orders.select("order_customer_id", month_start("order_date").alias("month"))
     number = month_number("month")
@@ -128,10 +128,15 @@ def monthly_movements(shop: Shop) -> DataFrame:
         )
     )
     before = months.selectExpr("add_months(month, 1) AS month", "buyers AS buyers_before")
-    return months.join(before, "month", "left").select(
-        month_label("month").alias("order_month"),
-        *months.drop("month").columns,
-        (F.zeroifnull("buyers_before") - F.col("retained")).alias("lapsed"),
+    before = before.filter(F.col("month") <= months.agg(F.max("month")).first()[0])
+    return (
+        months.join(before, "month", "full")
+        .fillna(0)
+        .select(
+            month_label("month").alias("order_month"),
+            *months.drop("month").columns,
+            (F.col("buyers_before") - F.col("retained")).alias("lapsed"),
+        )
     )
 
 
@@ -141,17 +146,7 @@ def identity_groups(shop: Shop) -> DataFrame:
     Accounts that share a trait are each linked to the smallest of them, never to one another, so
     a trait of a million accounts gives a million links. `group_id` is the group's smallest id.
     """
-    traits = materialize(
-        shop.customer.select("customer_id", F.explode(_identifying_traits()).alias("trait"))
-    )
-    shared = (
-        traits.groupBy("trait")
-        .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
-        .filter(F.col("first_id") < F.col("last_id"))
-    )
-    links = look_up(traits, shared, "trait").select("customer_id", "first_id")
-    followers = connected_components(links).toDF("customer_id", "group_id")
-
+    followers = distill(shop.customer.sparkSession, lambda: _followers(shop))
     accounts = (
         shop.customer.select("customer_id")
         .distinct()
@@ -163,6 +158,20 @@ def identity_groups(shop: Shop) -> DataFrame:
     return sized.select("customer_id", "group_id", group_size.alias("group_size"))
 
 
+def _followers(shop: Shop) -> DataFrame:
+    """The accounts that are not the first of their group. This stores emails and addresses."""
+    traits = materialize(
+        shop.customer.select("customer_id", F.explode(_identifying_traits()).alias("trait"))
+    )
+    shared = (
+        traits.groupBy("trait")
+        .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
+        .filter(F.col("first_id") < F.col("last_id"))
+    )
+    links = look_up(traits, shared, "trait").select("customer_id", "first_id")
+    return connected_components(links).toDF("customer_id", "group_id")
+
+
 def _identifying_traits() -> Column:
     """A row's real email and its complete name and address, each as an array of its parts."""
     email = lower_trimmed("custome_email")

@@ -9,6 +9,7 @@ from tillworks.functions.money import Money
 from tillworks.operators.joins import look_up
 from tillworks.operators.ranking import running_totals, top_per_group
 from tillworks.plans import sales
+from tillworks.scratch import materialize
 from tillworks.shop import Shop
 
 # A product is in the first class whose percentage of revenue the products before it stay under.
@@ -24,18 +25,21 @@ def top_per_category(shop: Shop, count: int = 10) -> DataFrame:
 
 
 def revenue_bridge(shop: Shop) -> DataFrame:
-    """Explain each category's change in revenue between two consecutive years with sales.
+    """Explain each category's change in revenue between consecutive years in which the shop sold.
 
     Products that sold in both years give `volume_effect`, the change in units at the earlier mean
-    price, and `price_effect`, the rest of their change. The others are new or dropped. The four
-    parts lead from `previous_revenue` to `revenue`, up to rounding.
+    price, and `price_effect`, the rest of their change. The others are new or dropped, as are all
+    of a category that starts or stops selling. The four parts lead from `previous_revenue` to
+    `revenue`, up to rounding, so the categories add up to the shop's change.
     """
+    yearly = materialize(_yearly_sales(shop))
+    years = {year for (year,) in yearly.select("order_year").distinct().collect()}
     both_years = """stack(
         2, order_year, units, revenue, 0L, 0D, order_year + 1, 0L, 0D, units, revenue
     ) AS (order_year, units, revenue, units_before, before)"""
     products = (
-        _yearly_sales(shop)
-        .selectExpr("category_id", "product_id", both_years)
+        yearly.selectExpr("category_id", "product_id", both_years)
+        .filter(F.col("order_year").isin([year for year in years if year - 1 in years]))
         .groupBy("order_year", "category_id", "product_id")
         .agg(*(F.sum(name).alias(name) for name in ("units", "revenue", "units_before", "before")))
     )
@@ -51,12 +55,7 @@ def revenue_bridge(shop: Shop) -> DataFrame:
     return (
         products.withColumns({name: F.expr(sql) for name, sql in parts.items()})
         .groupBy("order_year", "category_id")
-        .agg(
-            *(Money.from_double(name).sum().to_double().alias(name) for name in parts),
-            F.expr("max(units) > 0 AND max(units_before) > 0 AS sold_in_both"),
-        )
-        .filter("sold_in_both")
-        .drop("sold_in_both")
+        .agg(*(Money.from_double(name).sum().to_double().alias(name) for name in parts))
     )
 
 

@@ -17,12 +17,12 @@ compared AS (
 )
 SELECT order_year,
        category_id,
-       sum(old_sold)::DOUBLE AS previous_revenue,
+       coalesce(sum(old_sold), 0)::DOUBLE AS previous_revenue,
        coalesce(round(sum(at_old_price - old_sold), 2), 0)::DOUBLE AS volume_effect,
        coalesce(round(sum(sold - at_old_price), 2), 0)::DOUBLE AS price_effect,
        sum(if(old_sold IS NULL, sold, 0))::DOUBLE AS new_products,
        sum(if(sold IS NULL, -old_sold, 0))::DOUBLE AS dropped_products,
-       sum(sold)::DOUBLE AS revenue
+       coalesce(sum(sold), 0)::DOUBLE AS revenue
 FROM compared
+WHERE order_year IN (SELECT order_year FROM yearly INTERSECT SELECT order_year FROM earlier)
 GROUP BY order_year, category_id
-HAVING count(sold) > 0 AND count(old_sold) > 0

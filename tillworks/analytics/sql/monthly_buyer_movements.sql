@@ -14,10 +14,11 @@ lapses AS (
     SELECT * FROM active
 )
 SELECT strftime(month_start, '%Y%m') AS order_month,
-       count(*) AS buyers,
+       count(is_new) AS buyers,
        count(*) FILTER (is_new) AS new_buyers,
        count(*) FILTER (is_retained) AS retained,
        count(*) FILTER (NOT is_new AND NOT is_retained) AS won_back,
-       (SELECT count(*) FROM lapses WHERE lapsed_in = month_start) AS lapsed
-FROM described
+       count(buyer) AS lapsed
+FROM (SELECT * FROM described UNION ALL BY NAME SELECT buyer, lapsed_in AS month_start FROM lapses)
+WHERE month_start <= (SELECT max(month_start) FROM active)
 GROUP BY month_start

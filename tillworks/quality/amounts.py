@@ -61,17 +61,22 @@ def _listings_of_all_products(clean: Shop) -> DataFrame:
 def subtotal_mismatches(shop: Shop) -> DataFrame:
     """Find the items whose subtotal is more than a cent away from quantity times price.
 
-    The comparison is exact. Items with a NaN or infinite amount are left out.
+    The comparison is exact, and in floating point for amounts too large for that. Items with a NaN
+    or infinite amount are left out.
     """
-    price = F.expr(micros("order_item_product_price"))
-    expected = price.cast("decimal(19,0)") * F.col("order_item_quantity")
-    difference = F.expr(micros("order_item_subtotal")) - expected
-    return shop.order_items.filter(F.abs(difference) > MICROS_PER_CENT).select(
+    price, subtotal = "order_item_product_price", "order_item_subtotal"
+    quantity = F.col("order_item_quantity")
+    exact_expected = F.expr(micros(price)).cast("decimal(19,0)") * quantity
+    exact_difference = F.expr(micros(subtotal)) - exact_expected
+    expected = F.coalesce(_in_units(exact_expected), F.col(price) * quantity)
+    difference = F.coalesce(_in_units(exact_difference), F.col(subtotal) - expected)
+    differs = F.coalesce(F.abs(exact_difference) > MICROS_PER_CENT, F.abs(difference) > 0.01)
+    return shop.order_items.filter((F.greatest(price, subtotal) < float("inf")) & differs).select(
         "order_item_id",
         "order_item_order_id",
-        "order_item_subtotal",
-        _in_units(expected).alias("expected_subtotal"),
-        _in_units(difference).alias("difference"),
+        subtotal,
+        expected.alias("expected_subtotal"),
+        difference.alias("difference"),
     )
 
 
