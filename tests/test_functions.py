@@ -11,12 +11,13 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame_of, rows_of, settings
+from tests.support import assert_same_rows, frame_of, rows_of
 from tillworks.functions import dates
 from tillworks.functions.money import Money
 from tillworks.functions.parsing import count_fields
 from tillworks.functions.pseudonyms import hmac_sha256
 from tillworks.functions.text import words
+from tillworks.session import settings
 
 
 def rounded(value: Decimal, places: str) -> Decimal:

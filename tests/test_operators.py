@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import DAY, START, assert_same_rows, executed_plan, frame_of, rows_of, settings
+from tests.support import DAY, START, assert_same_rows, executed_plan, frame_of, rows_of
 from tillworks.operators.changes import compare_snapshots
 from tillworks.operators.graphs import connected_components, page_rank
 from tillworks.operators.itemsets import frequent_itemsets
@@ -18,6 +18,7 @@ from tillworks.operators.joins import as_of_day, counted, look_up
 from tillworks.operators.pairs import Baskets
 from tillworks.operators.ranking import quantile_cuts, running_totals, top_per_group
 from tillworks.operators.sequences import with_next, with_previous, with_session_start
+from tillworks.session import settings
 
 MEMBERS = "basket bigint, item bigint"
 

@@ -1,14 +1,16 @@
 """The shape of the plans when no table is small enough to broadcast, as on a large cluster."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import settings
+from tillworks import scratch
 from tillworks.analytics import customers, products, revenue
 from tillworks.changes import histories
 from tillworks.plans import detail, gold, silver
 from tillworks.quality import amounts, keys, profile
+from tillworks.session import settings
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.lake import Lake
 from tillworks.sources.warehouse import Warehouse
@@ -50,7 +52,11 @@ def plan_of(frame) -> str:
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_nothing_is_forced_through_one_task_or_python(stored_shop, name):
-    assert not DOES_NOT_SCALE.findall(plan_of(QUERIES[name](stored_shop)))
+    """The plans of the tables that a query stores on its way count too."""
+    with patch.object(scratch, "_store", wraps=scratch._store) as store:
+        result = QUERIES[name](stored_shop)
+    for frame in [result, *(call.args[0] for call in store.call_args_list)]:
+        assert not DOES_NOT_SCALE.findall(plan_of(frame))
 
 
 def test_validity_rules_reach_the_scan_and_shuffle_nothing(data):

@@ -6,9 +6,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import settings
-from tillworks.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
-from tillworks.session import apply_defaults, run_together
+from tillworks.scratch import (
+    SHARED_FOLDER_SETTING,
+    distill,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
+from tillworks.session import apply_defaults, run_together, settings
 from tillworks.sources.database import Database
 
 
@@ -38,6 +43,21 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert not inside.exists()
 
 
+def test_a_distilled_result_outlives_its_steps_but_not_the_scope_around_it(spark):
+    steps = []
+
+    def compute():
+        step = materialize(spark.range(3))
+        steps.append(first_file(step))
+        return step.filter("id > 0")
+
+    with scratch_scope(spark):
+        result = distill(spark, compute)
+        assert result.count() == 2
+        assert not steps[0].exists()
+    assert not first_file(result).exists()
+
+
 def test_a_cluster_gets_no_machine_local_stand_ins():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
