@@ -2,8 +2,11 @@
 
 Each partition is packed by best-fit decreasing. Dual feasible functions (Fekete and Schepers, 2001)
 give a number of sequences that no packing of its pieces can beat; a partition that reaches it is
-done. The others break up their unfilled sequences and exchange the pieces, and each new partition
-is packed again. A new packing counts only if it needs fewer sequences.
+done. The others exchange their sequences with room or with too little weight, and each new
+partition is packed again. A new packing counts only if it needs fewer sequences.
+
+All partitions are judged by the function that is strongest for the whole corpus. Their bounds then
+add up, so a certified partition has less than a sequence to gain from the pieces of any other.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from tillworks.operators.frames import union_all
 from tillworks.scratch import materialize
 
 PARTITION_PIECES = 10_000
+# Pieces that found no partners need a wider choice, so exchanges use partitions this much larger.
+EXCHANGE_FACTOR = 8
 # Staircase functions of up to this many steps are tried for the lower bound.
 BOUND_STEPS = 20
 
@@ -42,14 +47,16 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
     length = F.col("row.length").cast("long")
     movable = keyed.select("key", length.alias("length"), F.col("key").alias("sequence_id"))
     movable = movable.withColumn("offset", F.lit(0).cast("long"))
-    piece_count = sequence_count = keyed.count()
+    histogram = _histogram(movable, capacity)
+    piece_count = sequence_count = int(histogram.sum())
+    weights = dual_feasible_function(histogram)
 
     settled, opens = [], F.col("offset") == 0
     while piece_count:
-        partitions = math.ceil(piece_count / partition_pieces)
+        partitions = math.ceil(piece_count / partition_pieces / (EXCHANGE_FACTOR if settled else 1))
         partition = dealt(partitions, "sequence_id", F.lit(len(settled))).alias("partition")
         groups = movable.select("*", partition).groupBy("partition")
-        placed = materialize(groups.applyInArrow(lambda rows: _repack(rows, capacity), _PLACES))
+        placed = materialize(groups.applyInArrow(lambda rows: _repack(rows, weights), _PLACES))
         settled.append(placed.filter(~F.col("movable")))
         movable = placed.filter("movable").drop("movable")
 
@@ -67,12 +74,13 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
 def sequences(packed: DataFrame) -> DataFrame:
     """Assemble packed pieces: each `sequence_id` with its `ids`, `doc_ids` and their `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -104,43 +112,57 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, places
 
 
-def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins that every packing of these items needs.
+def dual_feasible_function(histogram: np.ndarray) -> np.ndarray:
+    """A weight for each length, such that no bin's items outweigh one item of the full length.
 
-    A dual feasible function changes lengths so that whatever fitted a bin still does, so the changed
-    total bounds the bins. Each staircase function is combined with every margin: items shorter
-    than the margin count for nothing, and items that leave less than it count for a whole bin.
+    `histogram` counts the items of each length up to the capacity, and the weights that give them
+    the highest bound are chosen. Each staircase function is tried with every margin: items shorter
+    than the margin weigh nothing, and items that leave less than it weigh a whole bin.
     """
-    sizes = np.arange(capacity + 1)
-    items = np.bincount(lengths, minlength=capacity + 1)
-    margins = np.arange(capacity // 2 + 1)
-    whole_bins = len(lengths) - offsets(items)[capacity - margins + 1]
+    capacity = len(histogram) - 1
+    sizes, margins = np.arange(capacity + 1), np.arange(capacity // 2 + 1)
+    whole_bins = histogram.sum() - offsets(histogram)[capacity - margins + 1]
 
-    functions = [sizes]
+    staircases = [sizes]
     for steps in range(1, BOUND_STEPS + 1):
         step, rest = np.divmod(sizes * (steps + 1), capacity)
-        functions.append(np.where(rest == 0, sizes * steps, step * capacity))
-    bound = 0
-    for changed in functions:
-        through = offsets(items * changed)
+        staircases.append(np.where(rest == 0, sizes * steps, step * capacity))
+    bounds = []
+    for weights in staircases:
+        through = offsets(histogram * weights)
         between = through[capacity - margins + 1] - through[margins]
-        bound = max(bound, int((whole_bins - (-between // changed[capacity])).max()))
-    return bound
+        bounds.append(whole_bins + between / weights[capacity])
+    best, margin = divmod(int(np.argmax(bounds)), len(margins))
+    weights = np.where(sizes > capacity - margin, staircases[best][capacity], staircases[best])
+    return np.where(sizes < margin, 0, weights)
 
 
-def _repack(rows: pa.Table, capacity: int) -> pa.Table:
-    """Pack the pieces of some whole sequences anew, and mark those that may move on."""
-    rows = rows.sort_by("key")
-    keys, lengths = rows["key"].to_numpy(), rows["length"].fill_null(0).to_numpy()
-    if lengths.min() < 1 or lengths.max() > capacity:
+def lower_bound(lengths: np.ndarray, weights: np.ndarray) -> int:
+    """A number of bins that every packing of these items needs, by a dual feasible function."""
+    return int(-(-weights[lengths].sum() // weights[-1]))
+
+
+def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
+    """The number of pieces of each length. The capacity bounds what is collected."""
+    length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(pieces.groupBy(length).count().collect())
+    if None in counts:
         raise ValueError(f"every length must lie between 1 and {capacity}")
+    return np.array([counts.get(length, 0) for length in range(capacity + 1)])
+
+
+def _repack(rows: pa.Table, weights: np.ndarray) -> pa.Table:
+    """Pack the pieces of some whole sequences anew, and mark those that may move on."""
+    rows, capacity = rows.sort_by("key"), len(weights) - 1
+    keys, lengths = rows["key"].to_numpy(), rows["length"].to_numpy()
     bins, places = best_fit_decreasing(lengths, capacity)
     if np.count_nonzero(places == 0) >= np.count_nonzero(rows["offset"].to_numpy() == 0):
         bins, places = np.searchsorted(keys, rows["sequence_id"]), rows["offset"].to_numpy()
 
-    fills = np.bincount(bins, lengths)[bins]
-    certified = np.count_nonzero(places == 0) == lower_bound(lengths, capacity)
-    # The emptiest sequences of several certified partitions may still fit together.
-    movable = (fills < capacity) & ((bins == bins[fills.argmin()]) | (not certified))
+    fills, loads = (np.bincount(bins, sizes)[bins] for sizes in (lengths, weights[lengths]))
+    certified = np.count_nonzero(places == 0) == lower_bound(lengths, weights)
+    has_slack = (fills < capacity) | (loads < weights[-1])
+    # The lightest sequences of several certified partitions may still fit together.
+    movable = has_slack & ((bins == bins[loads.argmin()]) | (not certified))
     columns = [keys, lengths, keys[bins], places, movable]
     return pa.table(columns, ["key", "length", "sequence_id", "offset", "movable"])
