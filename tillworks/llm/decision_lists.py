@@ -61,7 +61,8 @@ def learn_rules(examples: Examples, positive: np.ndarray) -> list[Rule]:
     rules = []
     while positive.any() and not positive.all():
         held_back = np.zeros(len(positive), bool)
-        held_back[np.flatnonzero(positive)[1::3]] = held_back[np.flatnonzero(~positive)[1::3]] = True
+        for kind in (positive, ~positive):
+            held_back[np.flatnonzero(kind)[1::3]] = True
         grown = _grow(_subset(examples, ~held_back), positive[~held_back])
         rule = _prune(grown, _subset(examples, held_back), positive[held_back])
         if rule is None:
@@ -90,7 +91,9 @@ def _grow(examples: Examples, positive: np.ndarray) -> list[Threshold]:
     return thresholds
 
 
-def _best_cuts(name: str, values: np.ndarray, positive: np.ndarray) -> list[tuple[float, Threshold]]:
+def _best_cuts(
+    name: str, values: np.ndarray, positive: np.ndarray
+) -> list[tuple[float, Threshold]]:
     """The best upper and lower limit on one statistic, halfway between two observed values."""
     distinct, slots = np.unique(values, return_inverse=True)
     if len(distinct) < 2:

@@ -3,8 +3,8 @@
 An article's paragraphs share one path of tags from the root, which has long texts with much
 punctuation; menus and notices have paths with little of either. Text and punctuation are summed per
 path, in all and per node, and fused into one score. Smoothing lets a path borrow the score of paths
-in the same part of the tree, which keeps an article's headings, lists and short lines. The blocks on
-paths above a share of the page's best score are its main text.
+in the same part of the tree, which keeps an article's headings, lists and short lines. The blocks
+on paths above a share of the page's best score are its main text.
 
 Every page stands alone, so the job is one scan without a shuffle.
 """
@@ -23,10 +23,10 @@ from tillworks.llm.corpus import with_fields
 from tillworks.llm.html_blocks import CONTAINERS, HEADINGS, Block, Page, TagPath
 from tillworks.llm.texts import decoded
 
-# A path needs this share of the best score. A score shrinks at each container it is borrowed across.
+# A path needs this share of the best score. A borrowed score shrinks at each container.
 THRESHOLD = 0.6
 DECAY = 0.5
-# Scores count for more inside what a page marks as its content, and in the container under its title.
+# Scores count for more inside what a page marks as its content, and under its title.
 MARKED_WEIGHT = 1000
 TITLED_WEIGHT = 4
 # Outside an article element, a path with more than this share of link text is a menu.
@@ -103,7 +103,9 @@ def _fused_ratios(nodes: list[Block]) -> float:
     """A weighted geometric mean of a path's text and punctuation, in all and per node."""
     length = sum(len(node.text) - node.link_length for node in nodes)
     marks = 1 + sum(len(_PUNCTUATION.findall(node.text)) for node in nodes)
-    return (length**2 * marks) ** 0.25 * ((length / len(nodes)) ** 2 * marks / len(nodes)) ** (1 / 12)
+    in_all = length**2 * marks
+    per_node = (length / len(nodes)) ** 2 * (marks / len(nodes))
+    return (in_all**3 * per_node) ** (1 / 12)
 
 
 def _link_share(nodes: list[Block]) -> float:
@@ -114,7 +116,8 @@ class _Layout:
     """Where each path of a page lies.
 
     A path's `region` is its innermost container; all inside an `article` is one region. `marked`
-    are the paths in `article` or `main`, and `surrounding` those that name themselves as no content.
+    are the paths in `article` or `main`, and `surrounding` those that name themselves as no
+    content.
     """
 
     def __init__(self, paths: list[TagPath]):

@@ -31,9 +31,8 @@ class WaveletTree:
 
         self._levels = []
         paths = self._paths[symbols]
-        for level, ended in enumerate(np.bincount(self._depths[symbols], None, 64)[1:]):
-            if level == self._depths.max():
-                break
+        ending_at = np.bincount(self._depths[symbols], minlength=self._depths.max() + 1)
+        for level, ended in enumerate(ending_at[1:]):
             bits = (paths & 1 << level) > 0
             packed = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little")
             blocks = packed.view("<u8")
@@ -41,7 +40,7 @@ class WaveletTree:
             self._levels.append((blocks, ones, len(bits) - int(ones[-1])))
             paths = np.concatenate((paths.compress(~bits), paths.compress(bits)))
             paths = paths[: len(paths) - ended]
-        self._leaves = self._descend(np.arange(len(counts)), np.zeros((1, len(counts)), np.int64))[0]
+        (self._leaves,) = self._descend(np.arange(len(counts)), np.zeros_like(counts)[None])
 
     def rank(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often `symbols[i]` occurs before each of the positions `ends[:, i]`."""
@@ -95,8 +94,8 @@ class FMIndex:
         intervals = np.repeat([[0], [self._size]], len(places), axis=1)
         lengths = np.zeros(len(places), np.int64)
         while len(going := np.flatnonzero(text[places])):
-            places, lengths, intervals = places[going], lengths[going], intervals.take(going, axis=1)
-            symbols = text[places]
+            places, lengths = places[going], lengths[going]
+            symbols, intervals = text[places], intervals.take(going, axis=1)
             grown = self._smaller[symbols] + self._transform.rank(symbols, intervals)
             found = grown[0] < grown[1]
             seen = np.flatnonzero(found)

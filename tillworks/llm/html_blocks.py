@@ -48,7 +48,7 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False)
 class TagPath:
-    """The way from the root to some elements. A step is a tag with its class, id, role and column."""
+    """The way from the root to some elements, by tag, class, id, role and table column."""
 
     parent: TagPath | None = None
     tag: str = ""

@@ -102,7 +102,10 @@ class JaccardJoin:
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
         return self._per_document(per_set).withColumns(
-            {"component_id": F.coalesce("component_id", "doc_id"), "n_links": F.zeroifnull("n_links")}
+            {
+                "component_id": F.coalesce("component_id", "doc_id"),
+                "n_links": F.zeroifnull("n_links"),
+            }
         )
 
     def _per_document(self, per_set: DataFrame) -> DataFrame:
@@ -115,7 +118,9 @@ class JaccardJoin:
 
         def encode(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("set_id")
-            set_ids, copies, sizes = (rows[name].to_numpy() for name in ("set_id", "copies", "size"))
+            set_ids, copies, sizes = (
+                rows[name].to_numpy() for name in ("set_id", "copies", "size")
+            )
             sets = [np.frombuffer(tokens, "<i8") for tokens in rows["tokens"].to_pylist()]
             content = Block.of(set_ids, copies, sizes, sets).to_bytes()
             entries = set_blocks.index_entries(sizes, sets, percent).tobytes()
@@ -140,7 +145,9 @@ class JaccardJoin:
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                lists = [np.frombuffer(e, "<i8").reshape(3, -1) for e in batch["entries"].to_pylist()]
+                lists = [
+                    np.frombuffer(e, "<i8").reshape(3, -1) for e in batch["entries"].to_pylist()
+                ]
                 owners = np.repeat(batch["block_id"].to_numpy(), [part.shape[1] for part in lists])
                 entries = np.concatenate(lists, axis=1)
                 yield to_packets(scramble(entries[0]) % buckets, [owners, *entries])
@@ -176,7 +183,9 @@ def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
 ) -> DataFrame:
     """The stored `JaccardJoin.components`, without the join's intermediate data."""
-    return distill(docs.sparkSession, lambda: JaccardJoin(docs, shingle_words, percent).components())
+    return distill(
+        docs.sparkSession, lambda: JaccardJoin(docs, shingle_words, percent).components()
+    )
 
 
 def drop_near_duplicates(

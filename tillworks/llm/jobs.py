@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a dataset folder, with a digest of its result."""
+"""Each corpus operator over a whole table of a dataset folder, with a digest of its result."""
 
 from __future__ import annotations
 

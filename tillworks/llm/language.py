@@ -176,7 +176,9 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         labels = batch["lang"].dictionary_encode()
         bag = _Bag.of(decoded(batch["text"]), labels.indices.to_numpy())
         languages = labels.dictionary.take(bag.owners)
-        yield pa.record_batch({"lang": languages, "gram": bag.grams[bag.slots], "count": bag.counts})
+        yield pa.record_batch(
+            {"lang": languages, "gram": bag.grams[bag.slots], "count": bag.counts}
+        )
 
 
 def _nearest(texts: list[str], prototypes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Licence names and the standard notices of common licences, each with the label that it stands for.
+"""Licence names and the standard notices of common licences, each with its label.
 
 Words in braces are key phrases, which a text must hold word for word. The rest may vary.
 """

@@ -2,9 +2,10 @@
 
 Spark counts in how many documents each word of the templates occurs. Every key phrase is indexed
 under its words with the highest inverse document frequency, along with their places in it. A scan
-looks those words up, keeps the places where a phrase's postings agree on its start, and verifies the
-phrase word for word. A template matches where all its key phrases stand at about their distances and
-enough of its other words stand around them. Frequencies decide the work, never the result.
+looks those words up, keeps the places where a phrase's postings agree on its start, and verifies
+the phrase word for word. A template matches where all its key phrases stand at about their
+distances and enough of its other words stand around them. Frequencies decide the work, never the
+result.
 """
 
 from __future__ import annotations
@@ -51,10 +52,10 @@ def scan(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> D
     """Add `n_words` and the list `licenses` to every row, from its whole `text`.
 
     A template is a label and a text with key phrases in braces. A match has the template's number,
-    its `label`, the `word` (from 0) at which its first key phrase starts, and as `score` the share of
-    its words that were found. Words are runs of ASCII letters, digits and other scripts' characters,
-    with A-Z in lower case. A null text is empty. Each row is scanned on its own, repeated rows too,
-    and columns named like the two new ones are replaced.
+    its `label`, the `word` (from 0) at which its first key phrase starts, and as `score` the share
+    of its words that were found. Words are runs of ASCII letters, digits and other scripts'
+    characters, with A-Z in lower case. A null text is empty. Each row is scanned on its own,
+    repeated rows too, and columns named like the two new ones are replaced.
     """
     vocabulary: dict[bytes, int] = {}
     compiled = [_compile(label, text, vocabulary) for label, text in templates]
@@ -135,7 +136,9 @@ class _Files:
             accepted = scores >= MIN_SCORE
             for phrase, origins in zip(template.phrases[1:], others):
                 accepted &= nearby(origins + phrase[0], phrase[0])
-            yield from zip(*(column[accepted].tolist() for column in (files, starts - lows, scores)))
+            yield from zip(
+                *(column[accepted].tolist() for column in (files, starts - lows, scores))
+            )
 
     def _origins(
         self, template: _Template, phrase: np.ndarray, frequencies: np.ndarray

@@ -58,8 +58,8 @@ def top_k(
 
     Both inputs have `vec_id` and a `vector` of whole numbers without nulls, as from `quantize`. A
     query is never its own result, and ties go to the smaller id. Shorter vectors count as padded
-    with zeros, and scores stop at the limits of a long. Rows without an id are left out, and of rows
-    that share one the greatest vector counts. Other columns are ignored.
+    with zeros, and scores stop at the limits of a long. Rows without an id are left out, and of
+    rows that share one the greatest vector counts. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -107,7 +107,8 @@ class _Space:
     def around(cls, data: DataFrame) -> _Space:
         """Take as pivots about the square root of the number of rows, chosen by a hash."""
         square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-        rows, width, largest = data.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
+        extent = data.agg(F.count("*"), F.max(F.size("vector")), F.max(square))
+        rows, width, largest = extent.first()
         width, radius = width or 0, math.sqrt(largest or 1)
         chosen = data.orderBy(F.xxhash64("vec_id")).limit(min(math.isqrt(rows), MAX_PIVOTS))
         return cls(width, radius, _lifted(_matrix(chosen.toArrow()["vector"], width) / radius))
@@ -146,7 +147,9 @@ def _plan(
     between = _distances(space.pivots, space.pivots)
     query_counts, query_radii = _summaries(queries, len(between))
     data_counts, data_radii = _summaries(data, len(between))
-    innermost = top_per_group(data.select("cell", "distance"), ["cell"], ["distance"], k + 1, "rank")
+    innermost = top_per_group(
+        data.select("cell", "distance"), ["cell"], ["distance"], k + 1, "rank"
+    )
     cells, distances, _ = (column.to_numpy() for column in innermost.toArrow().columns)
 
     def from_distances(cell: int) -> np.ndarray:
@@ -162,7 +165,9 @@ def _plan(
         needed = np.flatnonzero((data_counts > 0) & (limits <= data_radii)).tolist()
         rows, asked = data_counts[needed].sum(), query_counts[members].sum()
         blocks = math.ceil(asked / block_queries)
-        to_fill_cluster = min(partitions * asked / query_counts.sum() / blocks, rows / _MIN_SLICE_ROWS)
+        to_fill_cluster = min(
+            partitions * asked / query_counts.sum() / blocks, rows / _MIN_SLICE_ROWS
+        )
         slices = math.ceil(max(rows * space.width / TASK_NUMBERS, to_fill_cluster))
         cut = {"group": group, "blocks": blocks, "slices": slices}
         groups += [cut | {"cell": cell} for cell in members]

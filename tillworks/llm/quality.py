@@ -51,7 +51,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     ratios = {name: F.zeroifnull(F.try_divide(*terms)) for name, terms in RATIOS.items()}
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    return counted.withColumns(ratios | {"base_failed": (F.col("n_words") < MIN_WORDS) | repetitive})
+    return counted.withColumns(
+        ratios | {"base_failed": (F.col("n_words") < MIN_WORDS) | repetitive}
+    )
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[Rule]:
@@ -134,17 +136,20 @@ def _repeated_words(all_words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(place)).alias("words"), place.alias("place"))
 
     def covered(places: Column) -> Column:
-        gains = F.transform(places, lambda place, i: F.least(place - F.get(places, i - 1), F.lit(3)))
+        gains = F.transform(
+            places, lambda place, i: F.least(place - F.get(places, i - 1), F.lit(3))
+        )
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
     keys = F.transform(F.sequence(F.lit(0), F.size(all_words) - 3), keyed)
     suspects = _with_twin(keys, lambda key: key.bitwiseAND(~_PLACE_MASK))
     repeats = _with_twin(F.transform(suspects, spelt_out), lambda suspect: suspect["words"])
-    return F.when(F.size(all_words) > 3, _given(F.sort_array(repeats["place"]), covered)).otherwise(0)
+    count = _given(F.sort_array(repeats["place"]), covered)
+    return F.when(F.size(all_words) > 3, count).otherwise(0)
 
 
 def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key another item has too. Sorting the items must bring equal keys together."""
+    """The items whose key another item has too. Sorting must bring equal keys together."""
 
     def beside_an_equal(ordered: Column) -> Column:
         return F.filter(

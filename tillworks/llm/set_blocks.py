@@ -125,7 +125,8 @@ def overlaps(left: Block, right: Block) -> np.ndarray:
     def changes_among(tokens: np.ndarray, block: Block, signs: np.ndarray) -> np.ndarray:
         chosen = contains(tokens, block.changes)
         matrix = np.zeros((len(block.sizes), len(tokens)), np.float32)
-        matrix[block.changed[chosen], np.searchsorted(tokens, block.changes[chosen])] = signs[chosen]
+        columns = np.searchsorted(tokens, block.changes[chosen])
+        matrix[block.changed[chosen], columns] = signs[chosen]
         return matrix
 
     of_leader = contains(left.leader, right.leader).sum() + corrections(right, right_signs, left)

@@ -141,7 +141,7 @@ def _routes(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _shards(routes: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """Each document's `routes` with their shards. The parts of a split home get negative numbers."""
+    """Each document's `routes` with their shards. A split home's parts are below zero."""
     length = F.col("windows") + window - 1
     shards = group_count(routes.sparkSession, total(routes, length), shard_words)
     parts = routes.groupBy("home").agg(F.ceil(F.sum(length) / shard_words).alias("parts"))
@@ -156,7 +156,9 @@ def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in sliced(batches):
         all_words = Words(encoded(batch["text"]))
         rows = batch["routes"].value_parent_indices().to_numpy()
-        shards, starts, windows = (field.to_numpy() for field in batch["routes"].flatten().flatten())
+        shards, starts, windows = (
+            field.to_numpy() for field in batch["routes"].flatten().flatten()
+        )
         texts = all_words.passages(all_words.firsts[rows] + starts, windows + window - 1)
         columns = [batch["doc_id"].take(rows), shards, starts, _strings(texts)]
         yield pa.record_batch(columns, ["doc_id", "shard", "start", "text"])
@@ -198,7 +200,9 @@ def _search(passages: DataFrame, window: int) -> DataFrame:
         texts = all_words.passages(firsts - passage[firsts], lengths)
         texts = [None if known else text for known, text in zip(repeated[firsts], texts)]
         columns = [doc_ids[passage[firsts]], starts, starts + lengths, repeated[firsts]]
-        return pa.table([*columns, _strings(texts)], ["doc_id", "start", "stop", "repeated", "text"])
+        return pa.table(
+            [*columns, _strings(texts)], ["doc_id", "start", "stop", "repeated", "text"]
+        )
 
     return passages.groupBy("shard").applyInArrow(search, _FINDINGS)
 

@@ -38,7 +38,8 @@ MIN_REVISIT_BYTES = 100
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "_manifest"
 _FILES = "path string, length long"
-_CANDIDATES = f"{_FILES}, start long, offsets array<long>, successors array<long>, exits array<long>"
+_RANGES = f"{_FILES}, start long"
+_CANDIDATES = f"{_RANGES}, offsets array<long>, successors array<long>, exits array<long>"
 _RECORDS = "path string, offset long, headers map<string, string>, payload binary"
 
 
@@ -131,7 +132,9 @@ def page_inventory(records: DataFrame) -> DataFrame:
     )
     responses = pages.filter(F.col("record_type") == "response")
     stored = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
-    revisits = pages.filter(F.col("record_type") == "revisit").drop("payload_bytes", "payload_digest")
+    revisits = pages.filter(F.col("record_type") == "revisit").drop(
+        "payload_bytes", "payload_digest"
+    )
     resolved = look_up(revisits, stored.distinct(), "stored_in", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("stored_in")
 
@@ -149,7 +152,9 @@ def _record() -> Column:
         return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n")).cast("binary")
 
     revisits = F.col("original.page_id") < F.col("page_id")
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http_fields = {
+        "Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")
+    }
     http_head = head("HTTP/1.1 200 OK", http_fields)
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
     fields = {
@@ -232,7 +237,7 @@ def _chain_entries(candidates: DataFrame, hops: int) -> DataFrame:
     if not hops:
         return entries
     links = candidates.select("path", "length", F.inline(F.arrays_zip("offsets", "exits")))
-    links = links.filter(F.col("exits") < F.col("length")).drop("length").toDF("path", "entry", "to")
+    links = links.filter("exits < length").drop("length").toDF("path", "entry", "to")
     landings = entries.union(links.select("path", "to")).distinct()
     pointers = materialize(links.join(landings, ["path", "entry"], "semi"))
     for steps_left in reversed(range(hops.bit_length())):
