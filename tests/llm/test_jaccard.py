@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -57,15 +59,27 @@ def test_tiny_blocks_and_salted_shingles_lose_no_link(spark, monkeypatch, size,
     join = jaccard.JaccardJoin(documents(spark, texts), size, percent)
 
     sets, links = all_links(texts, size, percent)
-    first_equal = {
-        doc: min(d for d in sets if d == doc or sets[d] == sets[doc] != set()) for doc in sets
-    }
-    between_sets = [
-        (a, b, s) for (a, b), s in links.items() if (first_equal[a], first_equal[b]) == (a, b)
-    ]
-    assert_same_rows(join.members().select("doc_id", "set_id"), first_equal.items())
-    assert_same_rows(join.pairs(), between_sets)
-    assert_same_rows(join.components(), all_components(texts, size, percent))
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    profiles = {doc: (len(own), {s for s in own if holders[s] > 1}) for doc, own in sets.items()}
+    first_twin = {doc: doc for doc in sets}
+    first_twin |= {b: a for a, b in sorted(links, reverse=True) if profiles[a] == profiles[b]}
+    firsts = set(first_twin.values())
+    assert_same_rows(join.members().select("doc_id", "set_id"), first_twin.items())
+    assert_same_rows(join.pairs(), [(*p, share) for p, share in links.items() if {*p} <= firsts])
+    expected = all_components(texts, size, percent)
+    assert_same_rows(join.link_counts(), expected)
+    assert_same_rows(join.components(), [row[:3] for row in expected])
+
+
+def test_a_huge_group_of_near_copies_is_connected_without_pairing_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 4)
+    words = [f"s{n}" for n in range(200)]
+    texts = [" ".join(words[:n] + words[n + 1 :]) for n in range(200)] * 2
+    join = jaccard.JaccardJoin(documents(spark, dict(enumerate(texts))))
+    with patch.object(join, "_forest", wraps=join._forest) as forest:
+        assert join.components().select("component_id").distinct().collect() == [(0,)]
+    blocks = forest.call_args_list[0].args[0].count()
+    assert blocks >= 50 and sum(call.args[1].count() for call in forest.call_args_list) < 2 * blocks
 
 
 def test_the_threshold_itself_links_and_long_texts_count_in_full(spark):
@@ -100,9 +114,11 @@ def test_derived_overlaps_equal_direct_intersections():
 
 def test_skipping_in_the_lists_keeps_exactly_the_entries_in_mutual_reach():
     tokens, sizes, reaches = np.random.default_rng(1).integers(1, [[6], [15], [15]], (3, 300))
-    parts = set_blocks.candidate_pairs(np.arange(300), tokens, sizes, reaches)
+    owners = np.arange(300)
+    parts = set_blocks.candidate_pairs(np.array([owners, owners % 3, tokens, sizes, reaches]))
     assert {pair for part in parts for pair in zip(*part.tolist())} == {
         (a, b)
         for a, b in combinations(range(300), 2)
         if tokens[a] == tokens[b] and sizes[a] <= reaches[b] and sizes[b] <= reaches[a]
+        if not a % 3 == b % 3 != 0
     }

@@ -1,14 +1,15 @@
 """An exact Jaccard self-join of documents' word shingles, by set-relation skipping.
 
 1. Shingles are counted over the whole corpus and ordered rarest first. A document with too many
-   shingles of its own can have no link, and documents with equal sets become one set with copies.
+   shingles of its own can have no link. Copies, and near copies that differ only in shingles that
+   no other document has, have the same links and become one set.
 2. Similar sets are gathered into blocks of bounded size, each written as a leader and changes.
 3. A positional prefix index over the blocks finds those that can hold linked sets.
 4. For each block with itself, and each such pair, only the leaders are intersected; all other
    answers are derived from theirs (see `set_blocks`).
 
 How sets fall into blocks affects the work, never the result. A huge group of near copies spreads
-over many blocks, and `components` reports its links as counts and a forest instead of as pairs.
+over many blocks, and its links leave a task as counts and a spanning forest instead of as pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,8 +31,9 @@ from tillworks.llm.fingerprints import BUCKET_RECORDS, Entries, Fingerprints
 from tillworks.llm.packets import PACKETS, from_packets, per_bucket, to_packets
 from tillworks.llm.set_blocks import Block
 from tillworks.llm.texts import Words
+from tillworks.operators.frames import union_all
 from tillworks.operators.graphs import connected_components
-from tillworks.operators.joins import look_up
+from tillworks.operators.joins import counted, look_up
 from tillworks.scratch import distill, materialize
 
 SHINGLE_WORDS = 5
@@ -39,8 +41,11 @@ MIN_PERCENT = 75
 # A block holds about this many sets, or fewer where they have more tokens than this together.
 BLOCK_SETS = 512
 BLOCK_TOKENS = 512_000
+# From this many blocks in a family on, it pays to connect them first instead of pairing them all.
+CROWDED_BLOCKS = 8
 
 _CLASS_SHIFT = 56
+_BLOCKS = "block_id long, family long, component long, content binary, entries binary"
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -76,115 +81,107 @@ class JaccardJoin:
                 F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
             )
         )
-        self._blocks = materialize(self._form_blocks())
+        self._blocks = self._form_blocks(self._classes.withColumn("component", F.lit(0)))
 
     def members(self) -> DataFrame:
-        """Every `doc_id` with `n_shingles` and `set_id`, the smallest id with an equal set."""
+        """Every `doc_id` with `n_shingles` and its `set_id`, the smallest id among its twins.
+
+        Twins are linked to each other, and are equally similar to every other document.
+        """
         sets = self._per_document(self._classes.select("digest", "set_id"))
         return sets.withColumn("set_id", F.coalesce("set_id", "doc_id"))
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: `set_id`, a larger `other_id`, and `similarity`."""
-        return self._compare(_pairs, "set_id long, other_id long, similarity double")
+        schema = "set_id long, other_id long, similarity double"
+        return self._compare(self._blocks, self._candidates(self._blocks), _pairs, schema)
 
-    def components(self) -> DataFrame:
-        """Every `doc_id` with `n_shingles`, `component_id` and its number of links, `n_links`.
+    def link_counts(self) -> DataFrame:
+        """The `components`, and each document's number of links, `n_links`.
 
-        The component is named by the smallest id that links lead to, the document's own included.
+        Counting needs every answer, so n different near copies of one text cost (n / 512)² / 2
+        comparisons of blocks.
         """
-        forest = materialize(self._compare(_forest, "set_id long, root long, links long"))
-        roots = connected_components(forest.select("set_id", "root")).toDF("set_id", "root")
+        forest = self._forest(self._blocks, self._candidates(self._blocks))
         links = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
-        per_set = self._classes.join(links, "set_id", "left").join(roots, "set_id", "left")
-        per_set = per_set.select(
-            "digest",
-            F.coalesce("root", "set_id").alias("component_id"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
-        return self._per_document(per_set).withColumns(
-            {
-                "component_id": F.coalesce("component_id", "doc_id"),
-                "n_links": F.zeroifnull("n_links"),
-            }
+        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+        per_set = self._rooted(forest).join(links, "set_id", "left")
+        return self._with_components(per_set, n_links).fillna(0, ["n_links"])
+
+    def components(self) -> DataFrame:
+        """Every `doc_id` with `n_shingles` and `component_id`, the smallest id that it reaches.
+
+        The blocks of a crowded family are first compared with one of them only. What that connects
+        needs no further comparison with itself, which keeps a huge group of near copies linear.
+        """
+        blocks, forests = self._blocks, []
+        heads = blocks.groupBy("family").agg(
+            F.min("block_id").alias("head"), F.count("*").alias("n")
         )
+        if heads.filter(F.col("n") >= CROWDED_BLOCKS).count():
+            headed, is_head = look_up(blocks, heads, "family"), F.col("head") == F.col("block_id")
+            spokes = headed.filter(~is_head).select("head", "block_id")
+            among_heads = self._candidates(headed.filter(is_head))
+            forests.append(self._forest(blocks, among_heads.union(spokes)))
+            blocks = self._form_blocks(_by_large_component(self._rooted(forests[0])))
+        forests.append(self._forest(blocks, self._candidates(blocks)))
+        return self._with_components(self._rooted(union_all(forests)))
+
+    def _rooted(self, forest: DataFrame) -> DataFrame:
+        """The sets, each with the `component_id` that these links give it."""
+        roots = connected_components(forest.select("set_id", "root")).toDF("set_id", "root")
+        joined = self._classes.join(roots, "set_id", "left")
+        return joined.withColumn("component_id", F.coalesce("root", "set_id"))
+
+    def _with_components(self, per_set: DataFrame, *further: Column) -> DataFrame:
+        docs = self._per_document(per_set.select("digest", "component_id", *further))
+        return docs.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
     def _per_document(self, per_set: DataFrame) -> DataFrame:
         linkable = look_up(self._sets.select("doc_id", "digest"), per_set, "digest").drop("digest")
         return self._sizes.join(linkable, "doc_id", "left")
 
-    def _form_blocks(self) -> DataFrame:
-        """Make a block of each family, or several of one that is too large."""
-        percent = self._percent
-
-        def encode(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("set_id")
-            set_ids, copies, sizes = (
-                rows[name].to_numpy() for name in ("set_id", "copies", "size")
-            )
-            sets = [np.frombuffer(tokens, "<i8") for tokens in rows["tokens"].to_pylist()]
-            content = Block.of(set_ids, copies, sizes, sets).to_bytes()
-            entries = set_blocks.index_entries(sizes, sets, percent).tobytes()
-            # Ids ascend with size, so the block of a pair that is shuffled along is the smaller.
-            block_id = len(content).bit_length() << _CLASS_SHIFT | rows["group"][0].as_py()
-            return pa.table({"block_id": [block_id], "content": [content], "entries": [entries]})
-
-        room = F.greatest(F.col("size") / BLOCK_TOKENS, F.lit(1 / BLOCK_SETS))
-        parts = self._classes.groupBy("family").agg(F.ceil(F.sum(room)).alias("parts"))
+    def _form_blocks(self, classes: DataFrame) -> DataFrame:
+        """Store a block for each `family` and `component`, or several if one is too large."""
+        room = F.greatest("size", F.lit(BLOCK_TOKENS // BLOCK_SETS))
+        parts = classes.groupBy("family").agg(F.ceil(F.sum(room) / BLOCK_TOKENS).alias("parts"))
         part = dealt(F.coalesce("parts", F.lit(1)), "set_id")
-        grouped = look_up(self._classes, parts.filter(F.col("parts") > 1), "family", "left").select(
-            "set_id", "copies", dealt(1 << _CLASS_SHIFT, "family", part).alias("group")
-        )
+        block = dealt(1 << _CLASS_SHIFT, "family", "component", part).alias("block")
+        placed = look_up(classes, parts.filter(F.col("parts") > 1), "family", "left")
+        placed = placed.select("set_id", "copies", "family", "component", block)
         sets = self._sets.select(F.col("doc_id").alias("set_id"), "size", "tokens")
-        groups = sets.join(grouped, "set_id").groupBy("group")
-        return groups.applyInArrow(encode, "block_id long, content binary, entries binary")
+        percent, groups = self._percent, sets.join(placed, "set_id").groupBy("block")
+        return materialize(groups.applyInArrow(lambda rows: _block(rows, percent), _BLOCKS))
 
-    def _candidates(self) -> DataFrame:
+    def _candidates(self, blocks: DataFrame) -> DataFrame:
         """The pairs of different blocks that the index cannot rule out."""
         entry_count = total(self._classes, "size") * (100 - self._percent + 1) // 100
-        buckets = group_count(self._blocks.sparkSession, entry_count, BUCKET_RECORDS)
-
-        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lists = [
-                    np.frombuffer(e, "<i8").reshape(3, -1) for e in batch["entries"].to_pylist()
-                ]
-                owners = np.repeat(batch["block_id"].to_numpy(), [part.shape[1] for part in lists])
-                entries = np.concatenate(lists, axis=1)
-                yield to_packets(scramble(entries[0]) % buckets, [owners, *entries])
-
-        def probe(_: int, entries: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for left, right in set_blocks.candidate_pairs(*entries):
-                yield pa.record_batch({"left_id": left, "right_id": right})
-
-        postings = self._blocks.select("block_id", "entries").mapInArrow(post, PACKETS)
-        return per_bucket(postings, 4, probe, "left_id long, right_id long").distinct()
-
-    def _compare(self, report: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
-        """Report on each block with itself and with each of its candidates."""
-        percent = self._percent
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                left = Block.from_bytes(row["left"])
-                right = Block.from_bytes(row["right"]) if row["right"] else left
-                if right is not left or len(left.set_ids) > 1:
-                    linked, similarities = set_blocks.compare(left, right, percent)
-                    if linked.any():
-                        yield pa.record_batch(report(left, right, linked, similarities))
-
-        blocks = self._blocks.select("block_id", "content")
-        lefts, rights = blocks.toDF("left_id", "left"), blocks.toDF("right_id", "right")
-        across = self._candidates().join(lefts, "left_id").join(rights, "right_id")
-        tiles = lefts.select("left").unionByName(across.select("left", "right"), True)
-        return tiles.mapInArrow(compare, schema)
+        buckets = group_count(blocks.sparkSession, entry_count, BUCKET_RECORDS)
+        entries = blocks.select("block_id", "component", "entries")
+        postings = entries.mapInArrow(partial(_post_entries, buckets), PACKETS)
+        return per_bucket(postings, 5, _probe, "left_id long, right_id long").distinct()
+
+    def _forest(self, blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+        schema = "set_id long, root long, links long"
+        return materialize(self._compare(blocks, pairs, _spanning_links, schema))
+
+    def _compare(
+        self, blocks: DataFrame, pairs: DataFrame, report: Callable[..., dict], schema: str
+    ) -> DataFrame:
+        """Report on each block with itself, and on the given pairs of blocks."""
+        contents = blocks.select("block_id", "content")
+        lefts, rights = contents.toDF("left_id", "left"), contents.toDF("right_id", "right")
+        across = pairs.join(lefts, "left_id").join(rights, "right_id")
+        tiles = union_all([lefts.select("left"), across.select("left", "right")])
+        return tiles.mapInArrow(partial(_compare_tiles, report, self._percent), schema)
 
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """The stored `JaccardJoin.components`, without the join's intermediate data."""
+    """The stored `JaccardJoin.link_counts`, without the join's intermediate data."""
     return distill(
-        docs.sparkSession, lambda: JaccardJoin(docs, shingle_words, percent).components()
+        docs.sparkSession, lambda: JaccardJoin(docs, shingle_words, percent).link_counts()
     )
 
 
@@ -192,7 +189,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
 ) -> DataFrame:
     """Keep, unchanged, the document with the smallest id of each group of near copies."""
-    groups = near_duplicate_groups(docs, shingle_words, percent)
+    groups = distill(
+        docs.sparkSession, lambda: JaccardJoin(docs, shingle_words, percent).components()
+    )
     repeats = groups.filter(F.col("doc_id") != F.col("component_id"))
     docs = one_per_id(docs, "doc_id", "text")
     return docs.join(repeats, docs["doc_id"] == repeats["doc_id"], "anti")
@@ -232,10 +231,11 @@ def _linkable_sets(shingles: Fingerprints, percent: int) -> DataFrame:
         for doc in np.flatnonzero(lengths >= needed):
             own, _ = tally(tokens[starts[doc] : starts[doc] + lengths[doc]])
             content = own.astype("<i8").tobytes()
-            private = doc_ids[doc].tobytes() + b"private" if lengths[doc] < sizes[doc] else b""
             family = scramble(own[-needed[doc] :][: 1 + 2 * needed[doc] // 3]).min()
             size = sizes[doc] - lengths[doc] + len(own)
-            values = (doc_ids[doc], size, xxhash.xxh128_digest(content + private), family, content)
+            twins_link = 100 * len(own) >= percent * (2 * size - len(own))
+            identity = np.array([size, twins_link, 0 if twins_link else doc_ids[doc]]).tobytes()
+            values = (doc_ids[doc], size, xxhash.xxh128_digest(identity + content), family, content)
             rows.append(dict(zip(_SETS.names, values)))
         return pa.Table.from_pylist(rows, _SETS)
 
@@ -244,6 +244,52 @@ def _linkable_sets(shingles: Fingerprints, percent: int) -> DataFrame:
     return groups.applyInArrow(assemble, from_arrow_schema(_SETS))
 
 
+def _by_large_component(sets: DataFrame) -> DataFrame:
+    """Make a family of each component that fills a block. All other sets get the `component` 0."""
+    large = counted(sets, "component_id", name="sets").filter(F.col("sets") > BLOCK_SETS)
+    label = F.when(F.col("sets").isNotNull(), F.xxhash64("component_id"))
+    labels = {"family": F.coalesce(label, "family"), "component": F.zeroifnull(label)}
+    return materialize(look_up(sets, large, "component_id", "left").withColumns(labels))
+
+
+def _block(rows: pa.Table, percent: int) -> pa.Table:
+    rows = rows.sort_by("set_id")
+    set_ids, copies, sizes = (rows[name].to_numpy() for name in ("set_id", "copies", "size"))
+    sets = [np.frombuffer(tokens, "<i8") for tokens in rows["tokens"].to_pylist()]
+    content = Block.of(set_ids, copies, sizes, sets).to_bytes()
+    # Ids ascend with size, so the block of a pair that is shuffled along is the smaller.
+    block_id = len(content).bit_length() << _CLASS_SHIFT | rows["block"][0].as_py()
+    labels = {name: [rows[name][0].as_py()] for name in ("family", "component")}
+    entries = set_blocks.index_entries(sizes, sets, percent).tobytes()
+    return pa.table({"block_id": [block_id], **labels, "content": [content], "entries": [entries]})
+
+
+def _post_entries(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = [np.frombuffer(own, "<i8").reshape(3, -1) for own in batch["entries"].to_pylist()]
+        owners = [batch[name].to_numpy() for name in ("block_id", "component")]
+        owners = np.repeat(owners, [own.shape[1] for own in lists], axis=1)
+        entries = np.concatenate(lists, axis=1)
+        yield to_packets(scramble(entries[0]) % buckets, [*owners, *entries])
+
+
+def _probe(_: int, entries: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for left, right in set_blocks.candidate_pairs(entries):
+        yield pa.record_batch({"left_id": left, "right_id": right})
+
+
+def _compare_tiles(
+    report: Callable[..., dict], percent: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        left = Block.from_bytes(row["left"])
+        right = Block.from_bytes(row["right"]) if row["right"] else left
+        if right is not left or len(left.set_ids) > 1:
+            linked, similarities = set_blocks.compare(left, right, percent)
+            if linked.any():
+                yield pa.record_batch(report(left, right, linked, similarities))
+
+
 def _pairs(
     left: Block, right: Block, linked: np.ndarray, similarities: np.ndarray
 ) -> dict[str, np.ndarray]:
@@ -252,7 +298,9 @@ def _pairs(
     return {"set_id": smaller, "other_id": larger, "similarity": similarities[rows, columns]}
 
 
-def _forest(left: Block, right: Block, linked: np.ndarray, _: np.ndarray) -> dict[str, np.ndarray]:
+def _spanning_links(
+    left: Block, right: Block, linked: np.ndarray, _: np.ndarray
+) -> dict[str, np.ndarray]:
     """For each linked set: the smallest set that it reaches here, and its linked documents here."""
     connected = linked | (left.set_ids[:, None] == right.set_ids)
     left_roots, right_roots = set_blocks.smallest_reachable(connected, left.set_ids, right.set_ids)

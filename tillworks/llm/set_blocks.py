@@ -55,7 +55,7 @@ class Block(NamedTuple):
 
 
 def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """How many tokens a set shares with any set that it is linked to, which is no smaller."""
+    """The fewest tokens that a set of this size can share with a set that it is linked to."""
     return -(-size * percent // 100)
 
 
@@ -77,17 +77,18 @@ def index_entries(sizes: np.ndarray, sets: Sequence[np.ndarray], percent: int) -
     return np.array([tokens[order[starts]], *summaries], "<i8")
 
 
-def candidate_pairs(
-    owners: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, reaches: np.ndarray
-) -> Iterator[np.ndarray]:
+def candidate_pairs(entries: np.ndarray) -> Iterator[np.ndarray]:
     """Yield pairs of owners, the smaller first, whose entries for a token are in mutual reach.
 
-    Each token's list is cut into runs of one size, sorted by position. A probe skips the runs
-    beyond its reach, and in the others all that follows the first entry that stands too late.
+    `entries` holds owner, component, token, size and reach. Each token's list is cut into runs of
+    one size, sorted by position. A probe skips the runs beyond its reach, and in the others all
+    that follows the first entry that stands too late. Owners in the same component, unless that is
+    0, are known to be connected, and skip each other's runs too.
     """
-    order = np.lexsort((-reaches, sizes, tokens))
-    owners, tokens, sizes, reaches = owners[order], tokens[order], sizes[order], reaches[order]
-    run_starts, run_lengths = runs(tokens, sizes)
+    _, components, tokens, sizes, reaches = entries
+    order = np.lexsort((-reaches, components, sizes, tokens))
+    owners, components, tokens, sizes, reaches = entries[:, order]
+    run_starts, run_lengths = runs(tokens, sizes, components)
     _, list_lengths = runs(tokens)
     stride = max(reaches.max(), sizes.max()) + 1
     list_keys = np.repeat(np.arange(len(list_lengths)), list_lengths) * stride
@@ -101,7 +102,9 @@ def candidate_pairs(
         probes = np.repeat(np.arange(part.start, part.stop), run_counts[part])
         visited = ranges(first_run[part], run_counts[part])
         cutoffs = np.searchsorted(entry_keys, visited * stride - sizes[probes], "right")
-        hits = np.minimum(cutoffs, probes) - run_starts[visited]
+        hits = np.maximum(np.minimum(cutoffs, probes) - run_starts[visited], 0)
+        own = components[probes]
+        hits[(own != 0) & (own == components[run_starts[visited]])] = 0
         for some in portions(hits, _CANDIDATES_AT_ONCE):
             met = ranges(run_starts[visited[some]], hits[some])
             pairs = np.sort([np.repeat(owners[probes[some]], hits[some]), owners[met]], axis=0)
