@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from itertools import chain, compress
 from pathlib import Path
+from string import ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -14,14 +17,17 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from tillworks.llm.arrays import offsets, ranges
-from tillworks.llm.texts import Words, decoded, encoded, sliced
+from tillworks.llm.texts import Words, encoded, sliced
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 # A worker forgets the words that it knows once they hold this many ids.
 REMEMBERED_IDS = 8 << 20
 
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 32
+_STOPS_AFTER_LETTERS = {b" .": re.compile(rb"\.(?<=[a-z].)"), b" ,": re.compile(rb",(?<=[a-z].)")}
+# The first bytes of the combining accents, some of which join a letter in one case only.
+_ACCENTS = (b"\xcc", b"\xcd")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -57,16 +63,19 @@ def _pieces(doc_ids: pa.Array, counts: np.ndarray, ids: np.ndarray, limit: int)
 
 
 def _encoder(definition: str) -> _TextEncoder | _WordEncoder:
-    """Encode word by word if the tokenizer splits at white space and then ignores it."""
+    """Encode word by word if the tokenizer ignores case and white space, and splits off stops."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    splitter = tokenizer.pre_tokenizer
-    pieces = splitter.pre_tokenize_str(" a  b\tc\nd\ve\ff\rg ") if splitter else []
-    added = [token["content"] for token in json.loads(definition)["added_tokens"]]
-    drops_space = [piece for piece, _ in pieces] == list("abcdefg")
-    by_word = drops_space and all(token.split() == [token] for token in added)
-    return _WordEncoder(tokenizer) if by_word else _TextEncoder(tokenizer)
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return _TextEncoder(tokenizer)
+    probe = tokenizer.normalizer.normalize_str(f" a.b,  c\td\ne\vf\fg\r{ascii_uppercase} ")
+    pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
+    added = [token["content"].encode().lower() for token in json.loads(definition)["added_tokens"]]
+    wordlike = any(token.split() != [token] or token.isalpha() for token in added)
+    if wordlike or pieces != [*"a.b,cdefg", ascii_uppercase.lower()]:
+        return _TextEncoder(tokenizer)
+    return _WordEncoder(tokenizer, added)
 
 
 class _TextEncoder:
@@ -75,14 +84,15 @@ class _TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of ids, and all the ids."""
-        ids = [_ids(self._tokenizer, text) for text in decoded(texts)]
+        ids = [np.array(_ids(self._tokenizer, text), ID_TYPE) for text in encoded(texts)]
         return np.array([len(part) for part in ids]), np.concatenate(ids)
 
 
 class _WordEncoder:
-    """Runs the tokenizer only on words that it has not met, which are about one in twenty."""
+    """Runs the tokenizer only on words that it has not met."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, added_tokens: list[bytes]):
+        self._case_matters = (*added_tokens, *_ACCENTS)
         # No word holds a line break, so a token for it shows where each word's ids end.
         tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._tokenizer, self._break_id = tokenizer, tokenizer.token_to_id("\n")
@@ -92,7 +102,7 @@ class _WordEncoder:
         """Each text's number of ids, and all the ids."""
         if len(self._ids) > REMEMBERED_IDS:
             self._forget()
-        words = Words(encoded(texts))
+        words = Words([self._with_fewer_forms(text) for text in encoded(texts)])
         slots, hashes = pd.factorize(words.hashes(), sort=True)
         example = np.empty(len(hashes), np.int64)
         example[slots] = np.arange(len(slots))
@@ -106,17 +116,35 @@ class _WordEncoder:
         per_text = through[words.firsts + words.counts] - through[words.firsts]
         return per_text, self._ids[ranges(starts, counts)]
 
+    def _with_fewer_forms(self, text: bytes) -> bytes:
+        """Do ahead what the tokenizer would, so that "Word," and "word" are learned as one."""
+        lowered = text.lower()
+        if any(mark in lowered for mark in self._case_matters):
+            return text
+        for spaced, stop in _STOPS_AFTER_LETTERS.items():
+            lowered = stop.sub(spaced, lowered)
+        return lowered
+
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        lines = (
-            b"\n".join([*words[first : first + _WORDS_AT_ONCE], b""]).decode(errors="replace")
-            for first in range(0, len(words), _WORDS_AT_ONCE)
+        """Words of a-z alone go straight to the model, which saves two thirds of their time."""
+        plain = np.array([word.isalpha() and word.islower() for word in words])
+        tokenize, others = self._tokenizer.model.tokenize, list(compress(words, ~plain))
+        of_plain = (
+            [*[token.id for token in tokenize(word.decode())], self._break_id]
+            for word in compress(words, plain)
         )
-        ids = np.concatenate([_ids(self._tokenizer, text) for text in lines])
+        of_others = (
+            _ids(self._tokenizer, b"\n".join(others[i : i + _WORDS_AT_ONCE]) + b"\n")
+            for i in range(0, len(others), _WORDS_AT_ONCE)
+        )
+        ids = np.fromiter(chain.from_iterable(chain(of_plain, of_others)), ID_TYPE)
         counts = np.diff(np.flatnonzero(ids == self._break_id), prepend=-1) - 1
+        turn = np.argsort(np.argsort(~plain, kind="stable"))
+
         places = np.searchsorted(self._known, hashes)
         self._known = np.insert(self._known, places, hashes)
-        self._starts = np.insert(self._starts, places, len(self._ids) + offsets(counts)[:-1])
-        self._counts = np.insert(self._counts, places, counts)
+        self._starts = np.insert(self._starts, places, len(self._ids) + offsets(counts)[turn])
+        self._counts = np.insert(self._counts, places, counts[turn])
         self._ids = np.concatenate((self._ids, ids[ids != self._break_id]))
 
     def _forget(self) -> None:
@@ -125,5 +153,6 @@ class _WordEncoder:
         self._ids = np.empty(0, ID_TYPE)
 
 
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    texts = [text.decode(errors="replace")]
+    return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
