@@ -1,5 +1,6 @@
 """Session defaults, concurrent submission and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -35,11 +36,12 @@ def test_work_side_by_side_keeps_its_order_and_raises_its_failure(spark):
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outside = first_file(materialize(spark.range(3)))
-    with scratch_scope(spark):
-        inside = first_file(materialize(spark.range(3)))
+    with scratch_scope(spark), ThreadPoolExecutor(1) as another_job:
+        beside = first_file(another_job.submit(materialize, spark.range(3)).result())
+        inside = first_file(run_together(spark, materialize, [spark.range(3)] * 2)[0])
         assert inside.exists()
     assert inside.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))
-    assert outside.exists()
+    assert outside.exists() and beside.exists()
     assert not inside.exists()
 
 

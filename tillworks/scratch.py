@@ -15,7 +15,7 @@ from tillworks.session import runs_on_one_machine, settings
 from tillworks.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SCOPE_SETTING = "tillworks.scratch.scope"
+_SCOPE_PROPERTY = "tillworks.scratch.scope"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,12 +45,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather a block's intermediate tables in one new folder, and remove it if the block ends well.
 
-    Results may still rest on those tables, so store or collect them inside the block.
+    Results may still rest on those tables, so store or collect them inside the block. A scope holds
+    for its own thread and the work that it starts, so jobs side by side do not share it.
     """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
     prefix = f"{_current_folder(spark)}/run"
     with Files(spark, prefix).working_folder(prefix) as folder:
-        with settings(spark, {_SCOPE_SETTING: folder}):
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
             yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,12 +74,15 @@ def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     Each step's shuffle files go as soon as it ends, and its tables once the result is stored.
     """
     folder = scratch_folder(spark, "table")
-    with scratch_scope(spark), settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+    is_set = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None
+    cleanup = {} if is_set else {_SHUFFLE_CLEANUP_SETTING: "true"}
+    with scratch_scope(spark), settings(spark, cleanup):
         return _store(compute(), folder)
 
 
 def _current_folder(spark: SparkSession) -> str:
-    return spark.conf.get(_SCOPE_SETTING, None) or f"{shared_folder(spark)}/tillworks"
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    return scope or f"{shared_folder(spark)}/tillworks"
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
