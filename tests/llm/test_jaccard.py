@@ -17,7 +17,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support import assert_same_rows, frame_of
-from tillworks.llm import fingerprints, jaccard, set_blocks
+from tillworks.llm import fingerprints, jaccard, packets, set_blocks
 from tillworks.llm.set_blocks import Block
 
 
@@ -50,8 +50,11 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert_same_rows(found, all_components(texts))
 
 
-@pytest.mark.parametrize("size, percent", [(5, 75), (2, 40)])
-def test_tiny_blocks_and_salted_shingles_lose_no_link(spark, monkeypatch, size, percent):
+@pytest.mark.parametrize("size, percent, direct_buckets", [(5, 75, 100), (2, 40, 2)])
+def test_tiny_blocks_salting_and_hubs_lose_no_link(
+    spark, monkeypatch, size, percent, direct_buckets
+):
+    monkeypatch.setattr(packets, "MAX_DIRECT_BUCKETS", direct_buckets)
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 4)
     monkeypatch.setattr(fingerprints, "COMMON_HOLDERS", 8)
     monkeypatch.setattr(fingerprints, "MAX_COMMON", 100)

@@ -14,7 +14,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support import assert_same_rows, frame_of
-from tillworks.llm import fingerprints, substrings
+from tillworks.llm import fingerprints, packets, substrings
 from tillworks.llm.fm_index import FMIndex, WaveletTree
 
 
@@ -41,7 +41,8 @@ def test_removal_equals_remembering_all_windows(spark):
 
 
 @pytest.mark.parametrize("window", [13, 2])
-def test_split_homes_and_common_anchors_change_nothing(spark, monkeypatch, window):
+def test_split_homes_common_anchors_and_hubs_change_nothing(spark, monkeypatch, window):
+    monkeypatch.setattr(packets, "MAX_DIRECT_BUCKETS", 2)
     monkeypatch.setattr(fingerprints, "COMMON_HOLDERS", 12)
     monkeypatch.setattr(fingerprints, "MAX_COMMON", 40)
     texts = numbered(tangled_texts(seed=window))

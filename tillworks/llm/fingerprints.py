@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import offsets, runs, scramble, tally
 from tillworks.llm.corpus import group_count, total
-from tillworks.llm.packets import PACKETS, per_bucket, to_packets
+from tillworks.llm.packets import PACKETS, Exchange, per_bucket
 from tillworks.llm.texts import encoded, sliced
 from tillworks.scratch import materialize
 
@@ -91,6 +91,7 @@ class Fingerprints:
         `details` is the number of further columns that the extraction gives.
         """
         extract, buckets = self._extract, self._buckets
+        exchange = Exchange(buckets, 2 + details)
         common = self._docs.sparkSession.sparkContext.broadcast(self._common)
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +104,7 @@ class Fingerprints:
                 salted = np.flatnonzero(ranks >= 0)
                 keys[salted] = _COMMON + ranks[salted]
                 targets[salted] = scramble(doc_ids[salted]) % buckets
-                yield to_packets(targets, [doc_ids, keys, *further])
+                yield exchange.send(targets, [doc_ids, keys, *further])
 
         def answer(bucket: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
             order = np.argsort(records[1])
@@ -119,9 +120,10 @@ class Fingerprints:
             replies = records[:, order]
             replies[1] = np.repeat(label(entries), entries.holders)
             replies = replies[:, np.argsort(replies[0])]
-            yield to_packets(replies[0] % buckets, replies)
+            yield exchange.send(replies[0] % buckets, replies)
 
-        return per_bucket(self._docs.mapInArrow(post, PACKETS), 2 + details, answer, PACKETS)
+        posted = exchange.forwarded(self._docs.mapInArrow(post, PACKETS))
+        return exchange.forwarded(per_bucket(posted, 2 + details, answer, PACKETS))
 
     def _census(self) -> DataFrame:
         """Count each text's fingerprints. A slice's first row carries the sightings of them all."""

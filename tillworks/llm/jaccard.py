@@ -28,7 +28,7 @@ from tillworks.llm import set_blocks
 from tillworks.llm.arrays import runs, scramble, tally
 from tillworks.llm.corpus import dealt, group_count, one_per_id, total
 from tillworks.llm.fingerprints import BUCKET_RECORDS, Entries, Fingerprints
-from tillworks.llm.packets import PACKETS, from_packets, per_bucket, to_packets
+from tillworks.llm.packets import PACKETS, Exchange, from_packets, per_bucket
 from tillworks.llm.set_blocks import Block
 from tillworks.llm.texts import Words
 from tillworks.operators.frames import union_all
@@ -157,8 +157,9 @@ class JaccardJoin:
         """The pairs of different blocks that the index cannot rule out."""
         entry_count = total(self._classes, "size") * (100 - self._percent + 1) // 100
         buckets = group_count(blocks.sparkSession, entry_count, BUCKET_RECORDS)
-        entries = blocks.select("block_id", "component", "entries")
-        postings = entries.mapInArrow(partial(_post_entries, buckets), PACKETS)
+        entries, exchange = blocks.select("block_id", "component", "entries"), Exchange(buckets, 5)
+        post = partial(_post_entries, exchange, buckets)
+        postings = exchange.forwarded(entries.mapInArrow(post, PACKETS))
         return per_bucket(postings, 5, _probe, "left_id long, right_id long").distinct()
 
     def _forest(self, blocks: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -264,13 +265,15 @@ def _block(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"block_id": [block_id], **labels, "content": [content], "entries": [entries]})
 
 
-def _post_entries(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _post_entries(
+    exchange: Exchange, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = [np.frombuffer(own, "<i8").reshape(3, -1) for own in batch["entries"].to_pylist()]
         owners = [batch[name].to_numpy() for name in ("block_id", "component")]
         owners = np.repeat(owners, [own.shape[1] for own in lists], axis=1)
         entries = np.concatenate(lists, axis=1)
-        yield to_packets(scramble(entries[0]) % buckets, [*owners, *entries])
+        yield exchange.send(scramble(entries[0]) % buckets, [*owners, *entries])
 
 
 def _probe(_: int, entries: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -1,21 +1,60 @@
 """Shuffling billions of small integer records as a few compressed rows.
 
 A Spark row costs dozens of bytes however little it holds. A task therefore gathers its records per
-destination into a packet, and Spark shuffles the packets.
+destination into a packet, and Spark shuffles the packets. Where there are so many destinations that
+packets would be nearly empty, records first go to hubs, each of which repacks for a few of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import runs
+from tillworks.llm.arrays import portions, runs
 
 PACKETS = "bucket long, packet binary"
+# With up to this many buckets, a task's packets still hold a few dozen records each.
+MAX_DIRECT_BUCKETS = 16_384
+
+_REPACKED_BYTES = 2 << 20
+_BUCKETS_PER_HUB_TASK = 64
+
+
+class Exchange:
+    """The way from any task to a number of buckets, for records of `width` whole numbers."""
+
+    def __init__(self, buckets: int, width: int):
+        self._width = width
+        self._per_hub = math.isqrt(buckets) if buckets > MAX_DIRECT_BUCKETS else 1
+
+    def send(self, buckets: np.ndarray, columns: Iterable[np.ndarray]) -> pa.RecordBatch:
+        """Pack records inside a task. The DataFrame of these rows must then be `forwarded`."""
+        if self._per_hub == 1:
+            return to_packets(buckets, columns)
+        return to_packets(buckets // self._per_hub, [*columns, buckets % self._per_hub])
+
+    def forwarded(self, sent: DataFrame) -> DataFrame:
+        """The same records in packets for their final buckets."""
+        if self._per_hub == 1:
+            return sent
+
+        def repack(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            for packets in (batch["packet"] for batch in batches):
+                for part in portions(pc.binary_length(packets).to_numpy(), _REPACKED_BYTES):
+                    *columns, within = from_packets(packets[part].to_pylist(), self._width + 1)
+                    yield to_packets(key[0].as_py() * self._per_hub + within, columns)
+
+        lane = F.spark_partition_id() % math.ceil(self._per_hub / _BUCKETS_PER_HUB_TASK)
+        return sent.withColumn("lane", lane).groupBy("bucket", "lane").applyInArrow(repack, PACKETS)
 
 
 def to_packets(buckets: np.ndarray, columns: Iterable[np.ndarray]) -> pa.RecordBatch:
