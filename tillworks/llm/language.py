@@ -31,6 +31,7 @@ DIMENSIONS = 2048
 MAX_LANGUAGES = 2000
 
 _LETTER_BITS = 21
+_CHARACTERS_AT_ONCE = 1 << 19
 _GRAMS_AT_ONCE = 512
 _WEIGHT_STEPS = 8
 
@@ -130,21 +131,18 @@ class _Bag:
 
     @classmethod
     def of(cls, texts: list[str], owners: np.ndarray) -> _Bag:
-        """Count, for the owner of each text, the trigram around every letter, in lower case."""
-        points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), "<i4")
-        folded = np.bincount(points)
-        for point in np.flatnonzero(folded).tolist():
-            in_word = unicodedata.category(chr(point))[0] in "LM"
-            folded[point] = ord(chr(point).lower()[0]) if in_word else 0
-        letters = folded[points]
-        places = np.flatnonzero(letters[1:-1] > 0)
-        grams = letters[:-2] | letters[1:-1] << _LETTER_BITS | letters[2:] << 2 * _LETTER_BITS
-        slots, distinct = pd.factorize(grams[places], size_hint=1 << 14)
-
+        """Count the trigrams of each text for its owner, a bounded stretch at a time."""
+        joined = " ".join(["", *texts, ""])
         bounds = offsets(np.array([len(text) + 1 for text in texts]))
-        owner_of_gram = np.repeat(owners, np.diff(np.searchsorted(places, bounds)))
-        pairs, counts = tally(slots * len(texts) + owner_of_gram)
-        return cls(distinct, *np.divmod(pairs, len(texts)), counts)
+        parts = [
+            _trigrams(joined[start : start + _CHARACTERS_AT_ONCE + 2], bounds - start, owners)
+            for start in range(0, len(joined), _CHARACTERS_AT_ONCE)
+        ]
+        grams, holders, counts = map(np.concatenate, zip(*parts))
+        slots, distinct = pd.factorize(grams)
+        pairs, pair_of_count = np.unique(slots * len(owners) + holders, return_inverse=True)
+        counts = np.bincount(pair_of_count, counts).astype(np.int64)
+        return cls(distinct, *np.divmod(pairs, len(owners)), counts)
 
     def bundles(self, owner_count: int, dimensions: int) -> np.ndarray:
         """Each owner's weighted sum of trigram vectors."""
@@ -161,6 +159,22 @@ class _Bag:
         return np.bincount(self.owners, weights, owner_count)[:, None] - 2 * negatives
 
 
+def _trigrams(stretch: str, bounds: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The trigram around every inner letter, in lower case, with its owner and its count."""
+    points = np.frombuffer(stretch.encode("utf-32-le"), "<i4")
+    folded = np.bincount(points)
+    for point in np.flatnonzero(folded).tolist():
+        in_word = unicodedata.category(chr(point))[0] in "LM"
+        folded[point] = ord(chr(point).lower()[0]) if in_word else 0
+    letters = folded[points]
+    places = np.flatnonzero(letters[1:-1] > 0)
+    grams = letters[:-2] | letters[1:-1] << _LETTER_BITS | letters[2:] << 2 * _LETTER_BITS
+    slots, distinct = pd.factorize(grams[places], size_hint=1 << 14)
+    holders = np.repeat(owners, np.diff(np.searchsorted(places, bounds)))
+    pairs, counts = tally(slots * len(owners) + holders)
+    return distinct[pairs // len(owners)], pairs % len(owners), counts
+
+
 def _bind(grams: np.ndarray, dimensions: int) -> np.ndarray:
     """The trigrams' vectors as sign bits, for which multiplying is exclusive or."""
     lanes = np.arange(dimensions // 64)
