@@ -11,6 +11,7 @@ from tillworks.llm import extraction, jobs
 from tillworks.llm.corpus import read_table
 from tillworks.llm.extraction import main_text
 
+# The news story and the comment on it are made up for the tests.
 LINES = [
     "The mill reopened on Monday, after a long winter. Its wheel, rebuilt in oak, turned at once.",
     "Yes.",
@@ -32,6 +33,11 @@ LAYOUTS = {
     f"<div class=e5><p>Terms apply.</p></div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Mill</h1>{PARAGRAPHS}<tr><td>Est. 1901</table>",
     "line breaks": f"<div>{MENU}</div><div class=x>Mill<br>{'<br><br>'.join(LINES)}</div>",
+    "wrappers": f"<form><div class=sidebar-layout><div class=post><div class=post-header>"
+    f"<h1>Mill</h1>Monday</div><div class=lead>{LINES[0]}</div><p>{LINES[1]}"
+    f"<div class=text>{LINES[2]}</div></div><div class=sidebar>{CHATTER * 9}</div></div></form>",
+    "unnamed comments": f"<div class=k1><h1>Mill</h1>{PARAGRAPHS}</div>"
+    f"<div class=k2><h3>Five replies</h3>{f'<div class=k3>{CHATTER}</div>' * 5}</div>",
     "sections": f"<article><h1>Mill</h1><section><p>{LINES[0]}</section>"
     f"<section><ul><li>{LINES[1]}</ul></section><blockquote>{LINES[2]}",
 }
@@ -51,6 +57,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>x<svg><svg></svg>y</svg><button>b</button><span hidden>h</span>z<p hidden>h", "xz"),
         ("</div></p><p>x</span></li>y<a href='", "xy"),
         ("<nav>Only, a menu.</nav><footer>And a footer.</footer>", ""),
+        ("<div><button>x</div><div>y<script>z", "x\ny"),
         ("bare text", "bare text"),
     ],
 )

@@ -22,6 +22,7 @@ def payloads(spark, folder, **options):
 
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, compress):
+    # The pages, and the attempt to forge a header through a url, are made up for the test.
     quoting = (record(b"a quoted record") * 3).decode()
     pages = [
         (5, "http://a.example/\r\nWARC-Type: forged", "é" * 50, 2),

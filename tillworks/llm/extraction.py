@@ -41,6 +41,12 @@ SURROUNDING_NAMES = frozenset(
     "pagination popup promo related replies reply share sharing side sidebar signup social sponsor "
     "sponsored subscribe teaser toolbar topbar widget".split()
 )
+# Those by which they name the top of a page or an article, and the content and its parts.
+HEADER_NAMES = frozenset("header masthead banner topbar".split())
+CONTENT_NAMES = frozenset(
+    "article body caption content entry intro lead main para paragraph post quote section story "
+    "text".split()
+)
 
 _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،؟।]")
 # Classes such as `has-sidebar` describe a wrapper's contents, not the wrapper.
@@ -116,47 +122,68 @@ class _Layout:
     """Where each path of a page lies.
 
     A path's `region` is its innermost container; all inside an `article` is one region. `marked`
-    are the paths in `article` or `main`, and `surrounding` those that name themselves as no
-    content.
+    are the paths in `article` or `main`, and `surrounding` those that are named as no content.
     """
 
     def __init__(self, paths: list[TagPath]):
-        root = paths[0]
+        root, *others = paths
         self.region, self.marked, self.surrounding = {root: root}, set(), set()
-        self._regions = []
-        title_areas = set()
-        for path in paths[1:]:
-            names = set(_NAME_WORD.findall(path.names))
+        self._names = {path: set(_NAME_WORD.findall(path.names)) for path in paths}
+        self._around_title = set()
+        for path in reversed(others):
+            if path.tag == "h1" or path in self._around_title:
+                self._around_title.add(path.parent)
+
+        for path in others:
             outer = self.region[path.parent]
             is_layout_cell = path.tag == "td" and (path.children or path.names)
             opens_region = (path.tag in CONTAINERS or is_layout_cell) and outer.tag != "article"
             self.region[path] = path if opens_region else outer
-            if opens_region:
-                self._regions.append(path)
             if path.tag in ("article", "main") or path.parent in self.marked:
                 self.marked.add(path)
-
-            signs = names & SURROUNDING_NAMES | {path.tag} & SURROUNDING_TAGS
-            inherited = path.parent in self.surrounding
-            if signs == {"header"} and path in self.marked and not inherited:
-                title_areas.add(path)
-            is_title = path.tag in HEADINGS and (path in title_areas or path.parent in title_areas)
-            if (signs or inherited) and not is_title and path.tag != "main":
+            if self._surrounds_content(path):
                 self.surrounding.add(path)
+        self._regions = [path for path in others if self.region[path] is path]
+
+    def _signs(self, path: TagPath) -> set[str]:
+        return self._names[path] & SURROUNDING_NAMES | {path.tag} & SURROUNDING_TAGS
+
+    def _is_content(self, path: TagPath) -> bool:
+        return not CONTENT_NAMES.isdisjoint({path.tag, *self._names[path]})
+
+    def _surrounds_content(self, path: TagPath) -> bool:
+        """A form, or a class such as `sidebar-layout`, around the title is only a wrapper."""
+        if path.tag == "main" or path.tag in HEADINGS and self._heads_article(path.parent):
+            return False
+        signs = self._signs(path) - (HEADER_NAMES if path.tag in HEADINGS else set())
+        wraps = path in self._around_title and path.tag not in SURROUNDING_TAGS - {"form"}
+        return path.parent in self.surrounding or bool(signs & HEADER_NAMES if wraps else signs)
+
+    def _heads_article(self, path: TagPath) -> bool:
+        of_article = path in self.marked or self._names[path] & CONTENT_NAMES - {"main"}
+        is_header = self._signs(path) == {"header"} and path.parent not in self.surrounding
+        return is_header and bool(of_article)
 
     def smooth(self, scores: dict[TagPath, float]) -> dict[TagPath, float]:
-        """Raise each score to the best in its region, or to the decayed best of another region."""
+        """Raise each score to the best in its region, or to the decayed best of another region.
+
+        A container that has no name, or that of content, is a part of the content around it.
+        """
+
+        def is_part(region: TagPath) -> bool:
+            return not region.names or not CONTENT_NAMES.isdisjoint(self._names[region])
+
         best = defaultdict(float)
         for path, score in scores.items():
             best[self.region[path]] = max(best[self.region[path]], score)
         for inner in reversed(self._regions):
             outer = self.region[inner.parent]
-            best[outer] = max(best[outer], DECAY * best[inner])
+            belongs = is_part(inner) and inner.tag != "article" and self._is_content(outer)
+            best[outer] = max(best[outer], (1 if belongs else DECAY) * best[inner])
         for inner in self._regions:
             outer = self.region[inner.parent]
-            # A container without a name inside the content is a paragraph or a section of it.
-            is_part = not inner.names and outer.parent is not None
-            best[inner] = max(best[inner], (1 if is_part else DECAY) * best[outer])
+            belongs = is_part(inner) and outer.parent is not None
+            best[inner] = max(best[inner], (1 if belongs else DECAY) * best[outer])
         return {path: best[self.region[path]] for path in scores}
 
     def can_title(self, path: TagPath, content: TagPath) -> bool:

@@ -68,7 +68,7 @@ class Page:
 
     def __init__(self, markup: str):
         self.paths, self.blocks = [TagPath()], []
-        self._path, self._open = self.paths[0], Counter()
+        self._path, self._open, self._never_closed = self.paths[0], Counter(), set()
         self._pieces, self._link_length, self._in_link = [], 0, False
         place = 0
         while match := _MARKUP.search(markup, place):
@@ -89,7 +89,7 @@ class Page:
             if tag in ("br", "hr"):
                 self._end_block()
         elif tag in RAW_TEXT or tag in UNSEEN or hidden and tag not in TEXT_ELEMENTS:
-            return place if tag in ("html", "body") else _behind_element(tag, markup, place)
+            return place if tag in ("html", "body") else self._skip(tag, markup, place)
         elif tag == "a":
             self._in_link = "href" in attributes
         elif tag in TEXT_ELEMENTS or tag in CONTAINERS:
@@ -141,13 +141,13 @@ class Page:
             self.blocks.append(Block(self._path, text, min(self._link_length, len(text))))
         self._pieces, self._link_length = [], 0
 
-
-def _behind_element(tag: str, markup: str, place: int) -> int:
-    """Where the element ends whose content begins at `place`."""
-    depth, slash = 1, "/" if tag in RAW_TEXT else "/?"
-    pattern = re.compile(rf"<({slash}){re.escape(tag)}(?=[\s/>])[^>]*>?", re.IGNORECASE)
-    for match in pattern.finditer(markup, place):
-        depth += -1 if match[1] else 1
-        if depth == 0:
-            return match.end()
-    return len(markup)
+    def _skip(self, tag: str, markup: str, place: int) -> int:
+        """Find an element's end. Without one, only raw text swallows the rest of the page."""
+        depth, slash = 1, "/" if tag in RAW_TEXT else "/?"
+        pattern = re.compile(rf"<({slash}){re.escape(tag)}(?=[\s/>])[^>]*>?", re.IGNORECASE)
+        for match in () if tag in self._never_closed else pattern.finditer(markup, place):
+            depth += -1 if match[1] else 1
+            if depth == 0:
+                return match.end()
+        self._never_closed.add(tag)
+        return len(markup) if tag in RAW_TEXT else place
