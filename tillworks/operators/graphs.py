@@ -55,15 +55,17 @@ def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     both_ways = "stack(2, a, b, b, a) AS (node, neighbour)"
     edges = materialize(links.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
     degrees = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    nodes = edges.groupBy("node").agg(*degrees)
+    nodes = materialize(edges.groupBy("node").agg(*degrees))
     even_share = 1 / max(nodes.count(), 1)
+    givers = nodes.selectExpr("node AS neighbour", "strength")
+    shares = ["node", "neighbour", "weight / strength AS share"]
+    edges = materialize(look_up(edges, givers, "neighbour").selectExpr(*shares))
 
-    ranks = nodes.withColumn("score", F.lit(even_share))
-    offer = [F.col("node").alias("neighbour"), F.expr("score / strength AS offer")]
-    score = (1 - damping) * even_share + damping * F.sum(F.col("offer") * F.col("weight"))
+    ranks = nodes.select("node", F.lit(even_share).alias("score"))
+    score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     for step in range(steps):
         if step and step % STEPS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
-        received = look_up(edges, ranks.select(*offer), "neighbour")
-        ranks = received.groupBy("node").agg(*degrees, score.alias("score"))
-    return ranks.select("node", "neighbours", "score")
+        received = look_up(edges, ranks.toDF("neighbour", "score"), "neighbour")
+        ranks = received.groupBy("node").agg(score.alias("score"))
+    return nodes.join(ranks, "node").select("node", "neighbours", "score")
