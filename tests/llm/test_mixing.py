@@ -25,7 +25,8 @@ def test_targets_stop_at_their_ceiling_and_the_excess_is_reshared(spark):
 def test_copies_follow_the_rates_whatever_the_partitioning(spark):
     rows = [(n, "hot" if n % 4 else "rare", 10) for n in range(8000)] + [(-1, "unwanted", 10)]
     docs = with_clashing_columns(frame_of(spark, SIZED, rows))
-    plan = mixing.plan_mix(docs, F.col("n"), mixing.weights_by_name({"hot": 0.4, "rare": 0.6}))
+    weights = mixing.weights_by_name({"hot": 0.4, "rare": 0.6})
+    plan = mixing.plan_mix(docs, F.col("n"), weights)
     mixed = mixing.mix(docs, plan)
     copies = Counter((row.source, row.doc_id) for row in mixed.collect())
 
@@ -35,11 +36,12 @@ def test_copies_follow_the_rates_whatever_the_partitioning(spark):
         ("hot", 1), ("rare", 2), ("rare", 3)
     }
     taken = Counter(source for source, _ in copies.elements())
-    assert taken == pytest.approx({"hot": 3200, "rare": 4800}, rel=0.04)
+    assert taken == pytest.approx({"hot": 3200, "rare": 4800}, rel=0.003)
     assert_same_rows(
         mixing.mix(docs.repartition(5), plan).select("source", "doc_id"), copies.elements()
     )
-    assert mixing.mix(docs, plan, seed=1).exceptAll(mixed).count() > 1000
+    other_draws = mixing.plan_mix(docs, F.col("n"), weights, seeds=[99])
+    assert mixing.mix(docs, other_draws).exceptAll(mixed).count() > 1000
 
 
 def test_odd_rows_each_get_a_result(spark, tmp_path):

@@ -2,7 +2,9 @@
 
 Words are summed per source, and each source's share of the budget gives it a repetition rate. A
 document is then taken floor(rate) times, and once more if a hash of its id falls below the rate's
-fraction. The plan has a row per source and stays a table, so sources may be as many as web hosts.
+fraction. Such draws can miss the target of a small source by half, so each source gets the hash
+seed that comes nearest among a few. The plan has a row per source and stays a table, so sources may
+be as many as web hosts.
 
 A null source is a source of its own, and a null text has no words. Repeated rows count each time;
 rows with the same id, or none, share their draw.
@@ -22,6 +24,8 @@ from tillworks.scratch import materialize
 # Adds a column `weight` to a table with one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
 
+SEEDS = range(32)
+
 _DRAWS = 1 << 53
 
 
@@ -47,46 +51,65 @@ def word_count(text: Column) -> Column:
 
 
 def plan_mix(
-    docs: DataFrame, size: Column, weights: Weights, budget: float = 1, max_rate: float = 3
+    docs: DataFrame,
+    size: Column,
+    weights: Weights,
+    budget: float = 1,
+    max_rate: float = 3,
+    seeds: Sequence[int] = SEEDS,
 ) -> DataFrame:
-    """Return each `source` with its `source_size`, `weight`, `target` and `rate`.
+    """Return each `source` with its `source_size`, `weight`, `target`, `rate` and `seed`.
 
     The sources share `budget` times the sum of all sizes, by weight. A target stops at `max_rate`
     times its source's size, and the excess goes to the other sources. A source without words has
-    the target and the rate 0.
+    the target and the rate 0. With a single seed, all draws are independent.
     """
-    sizes = docs.groupBy("source").agg(F.zeroifnull(F.sum(size)).alias("source_size"))
-    sources = weights(materialize(sizes))
+    sized = materialize(docs.select("doc_id", "source", F.zeroifnull(size).alias("size")))
+    sources = weights(materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
     ceiling = F.col("source_size") * float(max_rate)
     level = _words_per_weight(sources, ceiling, budget * total(sources, "source_size"))
     target = F.least(F.col("weight") * level, ceiling)
     rate = F.least(F.zeroifnull(F.try_divide(target, "source_size")), F.lit(float(max_rate)))
-    return materialize(sources.withColumns({"target": target, "rate": rate}))
+    rates = materialize(sources.withColumns({"target": target, "rate": rate}))
+
+    def outcome(seed: Column) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("doc_id"), F.col("rate"), seed))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), seed.alias("seed"))
 
+    nearest = F.array_min(F.array(*(outcome(F.lit(seed).cast("long")) for seed in seeds)))
+    per_source = _joined(sized, rates).groupBy(*(rates[name] for name in rates.columns))
+    return materialize(per_source.agg(nearest["seed"].alias("seed")))
 
-def draw_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+
+def draw_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add `source_size`, `target` and the number of `copies`, which may be 0, to every row.
 
-    Columns of these names are replaced. Spark broadcasts the plan while it is small, and beyond
-    that spreads a hot source over several tasks.
+    Columns of these names are replaced. A source that the plan does not know gets no copies.
     """
-    draw = dealt(_DRAWS, F.lit(seed), docs["doc_id"]) / _DRAWS
-    copies = F.floor(plan["rate"]) + (draw < plan["rate"] % 1).cast("long")
-    return docs.join(plan, docs["source"].eqNullSafe(plan["source"]), "left").select(
+    return _joined(docs, plan).select(
         *columns_except(docs, ["source_size", "target", "copies"]),
         plan["source_size"],
         plan["target"],
-        F.zeroifnull(copies).alias("copies"),
+        F.zeroifnull(_copies(docs["doc_id"], plan["rate"], plan["seed"])).alias("copies"),
     )
 
 
-def mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Return every row, unchanged, as many times as the mix takes it."""
-    drawn = draw_copies(docs.select("doc_id", "source", F.struct("*").alias("row")), plan, seed)
+    drawn = draw_copies(docs.select("doc_id", "source", F.struct("*").alias("row")), plan)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return drawn.select("row", each_copy).select("row.*")
 
 
+def _joined(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Spark broadcasts the plan while it is small, and beyond that splits a hot source."""
+    return docs.join(plan, docs["source"].eqNullSafe(plan["source"]), "left")
+
+
+def _copies(doc_id: Column, rate: Column, seed: Column) -> Column:
+    return F.floor(rate) + (dealt(_DRAWS, seed, doc_id) / _DRAWS < rate % 1).cast("long")
+
+
 def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> float:
     """Reshare what the full sources cannot take, until no further source fills up."""
     level = 0.0
