@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ import corpus_pipeline
 from tests.llm.corpora import numbered, tangled_texts, with_clashing_columns
 from tests.support import assert_matches_sql, frame_of, write_table
 from tillworks import specs
+from tillworks.llm import __main__ as command_line
 from tillworks.llm import jobs
 from tillworks.scratch import materialize
 
@@ -34,6 +36,13 @@ def test_the_hashes_of_odd_texts_match_their_sql(spark, tmp_path):
     assert_matches_sql(result, str(tmp_path), specs.statement("repeated_passages"))
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    with patch.object(command_line, "build_session", return_value=spark):
+        command_line.main(["license_scan", "--data", sample_dir, "--output", f"{tmp_path}/labels"])
+    written = spark.read.parquet(f"{tmp_path}/labels")
+    assert written.count() == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
     rng = random.Random(0)
 
