@@ -88,6 +88,7 @@ def refresh(
 
     Parts may overlap and come in any order. After a stop, call this again with the same parts. The
     orders are merged after the reports, since from then on nothing shows which months they left.
+    A stored report that is not `wanted` therefore stays behind until the next full load.
     """
     lake, merged = warehouse.lake, []
     if order_updates is not None:

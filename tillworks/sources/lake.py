@@ -157,10 +157,7 @@ class Lake:
         """Load a table anew, with these rows and their schema, and return the stored table."""
         schema = rows.drop(FILE_COLUMN).schema.jsonValue()
         manifest = _Manifest(schema, partition_by, stamp, _new_id(), _new_id(), files=files)
-        if self.has(table) and self.file_format not in TABLE_FORMATS:
-            return self._change(table, rows, manifest)
-        self._install(table, _clustered(rows, manifest), manifest)
-        return self._scan([self.path(table)], manifest)
+        return self._write(table, rows, manifest)
 
     def rewrite(
         self,
@@ -178,7 +175,7 @@ class Lake:
         whole table is, and `partition_by` may give it a new layout. The stamp stays unless a new
         one is given. `check` gets the staged rows, and can raise to keep the table as it is.
         """
-        if partitions is not None:
+        if partitions is not None or check:
             self._require_partition_folders()
         old = self._required_manifest(table)
         manifest = _Manifest(
@@ -190,7 +187,7 @@ class Lake:
             partitions=partitions,
             files=files,
         )
-        return self._change(table, rows, manifest, check)
+        return self._write(table, rows, manifest, check)
 
     def recover(self, *tables: str) -> None:
         """Bring the folders of tables up to date after a stopped write. Only their writer may."""
@@ -228,7 +225,7 @@ class Lake:
         if self.file_format in TABLE_FORMATS:
             raise NotImplementedError(f"a {self.file_format} lake takes whole tables only")
 
-    def _change(
+    def _write(
         self,
         table: str,
         rows: DataFrame,
@@ -236,6 +233,9 @@ class Lake:
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """A table has one staging area, so each attempt takes the place of any stopped one."""
+        if not self.has(table) or self.file_format in TABLE_FORMATS:
+            self._install(table, _clustered(rows, manifest), manifest)
+            return self._scan([self.path(table)], manifest)
         self.recover(table)
         area = self.path(f"_staged/{table}")
         with self._files.working_folder(f"{area}/{_ATTEMPT_COLUMN}=run") as staged:
