@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.changes import feeds
 from tillworks.entities import ORDERS
+from tillworks.functions.dates import date_array
 from tillworks.functions.money import Money
 from tillworks.functions.text import upper_trimmed
 from tillworks.operators.changes import is_delete, latest_changes
@@ -45,7 +46,7 @@ def daily_order_book(shop: Shop, order_updates: DataFrame) -> DataFrame:
         Money.col("amount").sum_over(so_far).alias("amount"),
     )
     covered = F.filter(
-        F.lit([day for (day,) in days]).cast("array<date>"),
+        date_array([day for (day,) in days]),
         lambda day: ~F.coalesce((day < F.col("day")) | (day >= F.col("until")), F.lit(False)),
     )
     return (

@@ -16,12 +16,18 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def date_array(days: Sequence[date]) -> Column:
+    """A constant array of dates. They go as text, since `lit` refuses years before 1000."""
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+
+
 def in_months(day: str, months: Sequence[date]) -> Column:
     """Whether a day is in one of the months that start on these days.
 
     The plain comparison in front lets Spark skip files with only earlier days.
     """
-    return (F.col(day) >= min(months)) & month_start(day).isin(list(months))
+    starts = date_array(months)
+    return (F.col(day) >= F.array_min(starts)) & F.array_contains(starts, month_start(day))
 
 
 def month_label(day: Column | str) -> Column:
