@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from tillworks.operators.joins import look_up
 from tillworks.operators.merge import lay_out_by_id, replace_ids, rows_with_ids, store_by_id
 from tillworks.plans import silver
 from tillworks.scratch import materialize
+from tillworks.session import run_together
 from tillworks.sources.lake import Lake
 
+_CHANGE_ORDER = ("changed_at", "update_id")
+
 
 def ledger_table(entity: Entity) -> str:
     return f"silver/{entity.name}_latest_changes"
@@ -46,26 +51,38 @@ def merge_feed(lake: Lake, feed: DataFrame, entity: Entity) -> DataFrame:
     Parts may overlap and come in any order. After a stop, merge the same part again. Reports are
     not touched; `incremental.refresh` carries changes through them too.
     """
-    merge_changes(lake, silver.table_name(entity), admit(lake, feed, entity), entity)
+    commit(lake, admit(lake, feed, entity), entity)
     return silver.stored(lake).table(entity)
 
 
 def admit(lake: Lake, feed: DataFrame, entity: Entity) -> DataFrame:
-    """Note a part of the feed in the ledger, and return those of its changes that now decide.
+    """Store those changes of a part of the feed that decide, also against all earlier parts.
 
-    The ledger names the latest change of each id, deletes included, so that an old change arriving
+    A ledger names the latest change of each id, deletes included, so that an old change arriving
     in a later part cannot undo a newer one. It holds none of the entity's values. It belongs to one
     load of the silver table, and starts afresh when that table has been replaced.
     """
-    key, ledger = entity.id_column, ledger_table(entity)
-    load = lake.load_id(silver.table_name(entity))
-    lake.recover(ledger)
-    incoming = materialize(deciding_changes(feed, entity))
-    entries = incoming.select(key, "changed_at", "update_id")
-    if not lake.has(ledger) or lake.stamp(ledger) != load:
-        store_by_id(lake, ledger, entries, key, stamp=load)
-        return incoming
-    known = rows_with_ids(lake, ledger, entries.select(key))
-    latest = materialize(latest_changes(known.unionByName(entries), key))
-    replace_ids(lake, ledger, latest.select(key), latest)
-    return materialize(incoming.join(latest, "update_id", "left_semi"))
+    key, incoming = entity.id_column, deciding_changes(feed, entity)
+    if _has_ledger(lake, entity):
+        known = rows_with_ids(lake, ledger_table(entity), feed.select(key))
+        known = known.select(key, F.struct(*_CHANGE_ORDER).alias("known"))
+        outdated = F.struct(*_CHANGE_ORDER) < F.col("known")
+        incoming = look_up(incoming, known, key, "left_anti", outdated)
+    return materialize(incoming)
+
+
+def commit(lake: Lake, changes: DataFrame, entity: Entity) -> None:
+    """Merge admitted changes into the silver table, and note them in its ledger."""
+    key, table, ledger = entity.id_column, silver.table_name(entity), ledger_table(entity)
+    entries = changes.select(key, *_CHANGE_ORDER)
+    if _has_ledger(lake, entity):
+        note = partial(replace_ids, lake, ledger, entries.select(key), entries)
+    else:
+        note = partial(store_by_id, lake, ledger, entries, key, stamp=lake.load_id(table))
+    merge = partial(merge_changes, lake, table, changes, entity)
+    run_together(lake.spark, lambda write: write(), [note, merge])
+
+
+def _has_ledger(lake: Lake, entity: Entity) -> bool:
+    lake.recover(ledger_table(entity))
+    return lake.stamp(ledger_table(entity)) == lake.load_id(silver.table_name(entity))

@@ -2,15 +2,16 @@
 
 The reports over periods come from two exact summaries, which are kept in the lake. A refresh
 recomputes only the months that an order leaves or enters, from the items of those months' orders,
-and then replaces only those months, quarters and years of the reports. The list of large canceled
-orders is redone for the changed orders alone. The count per customer name has no period and needs
-no items, and is rebuilt.
+and then replaces only those periods of the reports whose figures changed. The list of large
+canceled orders is redone for the changed orders alone. The count per customer name has no period
+and needs no items, and is rebuilt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +40,13 @@ _SUMMARIES = {
     gold.REVENUE_PER_QUARTER_CATEGORY.summary: ("summary/category_sales", "month"),
     gold.AVERAGE_TICKET_PER_DAY.summary: ("summary/daily_tickets", "order_date"),
 }
-# Each report's partition columns, and the value that a month has in them.
-_PERIODS: dict[Report, dict[str, Callable[[date], int | str]]] = {
-    gold.ITEMS_PER_MONTH_CATEGORY: {"PERIOD": lambda m: f"{m.year:04}{m.month:02}"},
-    gold.AVERAGE_TICKET_PER_DAY: {"year": lambda m: f"{m.year:04}", "month": lambda m: f"{m:%m}"},
-    gold.AVERAGE_TICKET_PER_MONTH: {"YEAR": lambda m: f"{m.year:04}", "MONTH": lambda m: f"{m:%m}"},
-    gold.AVERAGE_TICKET_PER_YEAR: {"YEAR": lambda m: f"{m.year:04}"},
-    gold.REVENUE_PER_QUARTER_CATEGORY: {
-        "YEAR": lambda m: m.year,
-        "TRIMESTER": lambda m: (m.month + 2) // 3,
-    },
+# The columns that name a report's period, by which it is partitioned.
+_PERIODS = {
+    gold.ITEMS_PER_MONTH_CATEGORY: ["PERIOD"],
+    gold.AVERAGE_TICKET_PER_DAY: ["year", "month"],
+    gold.AVERAGE_TICKET_PER_MONTH: ["YEAR", "MONTH"],
+    gold.AVERAGE_TICKET_PER_YEAR: ["YEAR"],
+    gold.REVENUE_PER_QUARTER_CATEGORY: ["YEAR", "TRIMESTER"],
 }
 
 
@@ -71,7 +69,7 @@ def first_load(clean: Shop, lake: Lake, wanted: Sequence[Report] = gold.REPORTS)
     def store(report: Report) -> None:
         if report in _PERIODS:
             summary = lake.read(_SUMMARIES[report.summary][0])
-            lake.replace(report.table, report.finish(summary), list(_PERIODS[report]))
+            lake.replace(report.table, report.finish(summary), _PERIODS[report])
         else:
             lake.replace(report.table, report.compute(silver.stored(lake)))
 
@@ -87,18 +85,22 @@ def refresh(
     """Merge parts of the feeds, bring the reports into step, and publish what they can change.
 
     Parts may overlap and come in any order. After a stop, call this again with the same parts. The
-    orders are merged after the reports, since from then on nothing shows which months they left.
-    A stored report that is not `wanted` therefore stays behind until the next full load.
+    orders are merged after the summaries, since nothing then shows which months they left.
+    A stored report that is not `wanted` may therefore stay behind until the next full load.
     """
-    lake, merged = warehouse.lake, []
+    lake, merged, steps = warehouse.lake, [], []
     if order_updates is not None:
         changes = feeds.admit(lake, order_updates, ORDERS)
-        _refresh_sales_reports(lake, changes, wanted)
-        feeds.merge_changes(lake, ORDERS_TABLE, changes, ORDERS)
+        _refresh_summaries(lake, changes, wanted)
         merged.append(ORDERS)
+        steps.append(partial(feeds.commit, lake, changes, ORDERS))
+        steps += [partial(_redo_periods, lake, report) for report in wanted if report in _PERIODS]
+        if gold.LARGE_CANCELED_ORDERS in wanted:
+            steps.append(partial(_redo_large_orders, lake, changes))
     if customer_updates is not None:
-        feeds.merge_feed(lake, customer_updates, CUSTOMER)
         merged.append(CUSTOMER)
+        steps.append(partial(feeds.merge_feed, lake, customer_updates, CUSTOMER))
+    run_together(lake.spark, lambda step: step(), steps)
 
     shop = silver.stored(lake)
     affected = [report for report in wanted if set(report.summary.reads) & set(merged)]
@@ -110,7 +112,7 @@ def refresh(
         run_together(lake.spark, lambda table: warehouse.publish(table, tables[table]), tables)
 
 
-def _refresh_sales_reports(lake: Lake, changes: DataFrame, wanted: Sequence[Report]) -> None:
+def _refresh_summaries(lake: Lake, changes: DataFrame, wanted: Sequence[Report]) -> None:
     for entity in (ORDERS, ORDER_ITEMS):
         lay_out_by_id(lake, silver.table_name(entity), _RANGE_KEYS[entity])
     summaries = _prepare_summaries(lake, wanted)
@@ -124,24 +126,21 @@ def _refresh_sales_reports(lake: Lake, changes: DataFrame, wanted: Sequence[Repo
         run_together(
             lake.spark, lambda summary: _redo_months(lake, summary, shop, months), summaries
         )
-        periodic = [report for report in wanted if report in _PERIODS]
-        run_together(lake.spark, lambda report: _redo_periods(lake, report, months), periodic)
-
-    if (report := gold.LARGE_CANCELED_ORDERS) in wanted:
-        changed = changes.filter(~is_delete()).select(ORDERS.columns)
-        fresh = materialize(report.compute(_shop_of(lake, changed)))
-        lay_out_by_id(lake, report.table, "ORDER_ID")
-        replace_ids(lake, report.table, changes.select(F.col("order_id").alias("ORDER_ID")), fresh)
 
 
 def _prepare_summaries(lake: Lake, wanted: Sequence[Report]) -> list[Summary]:
-    """Return the summaries behind these reports, and build those that predate a silver load."""
+    """Return the summaries behind these reports, and build those that predate a full load.
+
+    A load of silver shows in the load ids, and a plain load of gold in reports without partitions.
+    """
+    stored = [report for report in wanted if lake.has(report.table)]
+    reloaded = {report.summary for report in stored if not lake.partition_columns(report.table)}
 
     def prepare(summary: Summary) -> None:
         table, _ = _SUMMARIES[summary]
         loads = [lake.load_id(silver.table_name(entity)) for entity in summary.reads]
         lake.recover(table)
-        if lake.stamp(table) != loads:
+        if lake.stamp(table) != loads or summary in reloaded:
             lake.replace(table, summary.compute(silver.stored(lake)), stamp=loads)
 
     needed = [s for s in _SUMMARIES if any(report.summary == s for report in wanted)]
@@ -171,11 +170,20 @@ def _redo_months(lake: Lake, summary: Summary, shop: Shop, months: list[date]) -
     lake.rewrite(table, others.unionByName(summary.compute(shop)).hint("rebalance"))
 
 
-def _redo_periods(lake: Lake, report: Report, months: list[date]) -> None:
-    layout = _PERIODS[report]
+def _redo_periods(lake: Lake, report: Report) -> None:
+    """Replace the periods in which a stored report differs from its summary."""
+    lake.recover(report.table)
+    layout, stored = _PERIODS[report], lake.read(report.table)
     rows = report.finish(lake.read(_SUMMARIES[report.summary][0]))
-    if lake.partition_columns(report.table):
-        periods = sorted({tuple(value(month) for value in layout.values()) for month in months})
-        lake.rewrite(report.table, rows.filter(in_partitions(list(layout), periods)), periods)
-    else:
-        lake.rewrite(report.table, rows, partition_by=list(layout))
+    unmatched = rows.union(stored).groupBy(rows.columns).count().filter(F.col("count") == 1)
+    if not lake.partition_columns(report.table):
+        lake.rewrite(report.table, rows, partition_by=layout)
+    elif periods := [tuple(period) for period in unmatched.select(layout).distinct().collect()]:
+        lake.rewrite(report.table, rows.filter(in_partitions(layout, periods)), periods)
+
+
+def _redo_large_orders(lake: Lake, changes: DataFrame) -> None:
+    report, changed = gold.LARGE_CANCELED_ORDERS, changes.filter(~is_delete())
+    fresh = materialize(report.compute(_shop_of(lake, changed.select(ORDERS.columns))))
+    lay_out_by_id(lake, report.table, "ORDER_ID")
+    replace_ids(lake, report.table, changes.select(F.col("order_id").alias("ORDER_ID")), fresh)
