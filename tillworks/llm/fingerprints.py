@@ -32,12 +32,12 @@ BUCKET_RECORDS = 600_000
 COMMON_HOLDERS = 256
 MAX_COMMON = 250_000
 
-# A task reports a fingerprint once for every so many times that a slice of its texts holds it.
-_HOLDERS_PER_SIGHTING = 4
+# A task reports the fingerprints that a slice of its texts holds at least this often.
+_MIN_SIGHTED_HOLDERS = 4
 # The bucket already tells fingerprints apart, so their lowest bits need not travel.
 _DROPPED_BITS = 16
 _COMMON = 1 << 64 - _DROPPED_BITS
-_CENSUS = "doc_id long, fingerprints long, sightings array<long>"
+_CENSUS = "doc_id long, fingerprints long, sightings array<struct<fingerprint long, holders long>>"
 
 # Gives each text's number of fingerprints, the fingerprints, and any further columns about them.
 Extract = Callable[[list[bytes]], tuple[np.ndarray, ...]]
@@ -71,11 +71,11 @@ class Fingerprints:
         wanted = group_count(docs.sparkSession, total(census, "fingerprints"), BUCKET_RECORDS)
         self._buckets = _next_prime(wanted)
         commonest = (
-            census.select(F.explode("sightings").alias("fingerprint"))
+            census.select(F.inline("sightings"))
             .groupBy("fingerprint")
-            .count()
-            .filter(F.col("count") * _HOLDERS_PER_SIGHTING >= COMMON_HOLDERS)
-            .orderBy(F.desc("count"), "fingerprint")
+            .agg(F.sum("holders").alias("holders"))
+            .filter(F.col("holders") >= COMMON_HOLDERS)
+            .orderBy(F.desc("holders"), "fingerprint")
             .limit(MAX_COMMON)
         )
         self._common = commonest.toArrow()["fingerprint"].to_numpy()[::-1].copy()
@@ -133,7 +133,8 @@ class Fingerprints:
             for batch in sliced(batches):
                 counts, values, *_ = extract(encoded(batch["text"]))
                 distinct, holders = tally(values)
-                seen = np.repeat(distinct, holders // _HOLDERS_PER_SIGHTING)
+                seen = pa.StructArray.from_arrays([distinct, holders], ["fingerprint", "holders"])
+                seen = seen.filter(holders >= _MIN_SIGHTED_HOLDERS)
                 bounds = offsets(len(seen) * (np.arange(len(batch)) == 0))
                 columns = [batch["doc_id"], counts, pa.ListArray.from_arrays(bounds, seen)]
                 yield pa.record_batch(columns, ["doc_id", "fingerprints", "sightings"])
