@@ -85,6 +85,43 @@ def test_a_huge_group_of_near_copies_is_connected_without_pairing_its_blocks(spa
     assert blocks >= 50 and sum(call.args[1].count() for call in forest.call_args_list) < 2 * blocks
 
 
+def test_the_links_in_a_huge_group_are_counted_without_pairing_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 4)
+    words = [f"s{n}" for n in range(300)]
+    texts = [" ".join(words[:n] + words[n + 1 :]) for n in range(200)] * 2
+    join = jaccard.JaccardJoin(documents(spark, dict(enumerate(texts))))
+    with patch.object(join, "_forest", wraps=join._forest) as forest:
+        found = join.link_counts().select("component_id", "n_links").distinct().collect()
+    assert found == [(0, len(texts) - 1)]
+    blocks = forest.call_args_list[0].args[0].count()
+    assert blocks >= 40 and sum(call.args[1].count() for call in forest.call_args_list) < 2 * blocks
+
+
+def test_links_between_cores_and_the_sets_around_them_are_all_counted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 6)
+    rng = random.Random(4)
+    originals = [prose(rng, length) for length in (150, 220)]
+    copies = [edited(rng, words, rng.randrange(8)) for words in originals for _ in range(200)]
+    texts = numbered(map(" ".join, copies + copies[::7]))
+    join = jaccard.JaccardJoin(documents(spark, texts))
+    with patch.object(join, "_forest", wraps=join._forest) as forest:
+        assert_same_rows(join.link_counts(), all_components(texts))
+    labels = {row.component for row in forest.call_args.args[0].select("component").collect()}
+    assert 0 in labels and len(labels - {0}) >= len(originals)
+
+
+@pytest.mark.parametrize("percent", [40, 75, 90])
+def test_any_two_sets_in_a_core_are_linked(percent):
+    rng = np.random.default_rng(percent)
+    noise = rng.random((300, 200)) < rng.uniform(0, 0.3, (300, 1))
+    sets = [np.flatnonzero(flips ^ (np.arange(200) < 100)) for flips in noise]
+    block = Block.of(np.arange(300), np.ones(300, int), np.array([*map(len, sets)]), sets)
+    assert block.centre().tolist() == list(range(100))
+    core = set_blocks.in_core(block, block.centre(), percent)
+    linked, _ = set_blocks.compare(block, block, percent)
+    assert 10 < core.sum() < 300 and linked[core][:, core].sum() == core.sum() * (core.sum() - 1)
+
+
 def test_the_threshold_itself_links_and_long_texts_count_in_full(spark):
     rng = random.Random(3)
     short, long = [f"s{n}" for n in range(104)], prose(rng, 150_000)

@@ -10,6 +10,7 @@
 
 How sets fall into blocks affects the work, never the result. A huge group of near copies spreads
 over many blocks, and its links leave a task as counts and a spanning forest instead of as pairs.
+The sets near such a group's centre are not compared at all: their links follow from that nearness.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ CROWDED_BLOCKS = 8
 
 _CLASS_SHIFT = 56
 _BLOCKS = "block_id long, family long, component long, content binary, entries binary"
+_CORE_MEMBERS = "set_id long, copies long, component long"
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -99,13 +101,18 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """The `components`, and each document's number of links, `n_links`.
 
-        Counting needs every answer, so n different near copies of one text cost (n / 512)² / 2
-        comparisons of blocks.
+        The sets in the core of a large component are all linked to each other, so those links are
+        counted by the core's size. Only the sets outside it are compared, with it and each other.
         """
-        forest = self._forest(self._blocks, self._candidates(self._blocks))
+        blocks, forests = self._blocks, self._crowd_forests()
+        sets = self._classes.withColumn("clique", F.col("copies"))
+        if forests:
+            sets = self._by_core(_by_large_component(_rooted(self._classes, forests[0])))
+            blocks = self._form_blocks(sets)
+        forest = self._forest(blocks, self._candidates(blocks))
         links = forest.groupBy("set_id").agg(F.sum("links").alias("links"))
-        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-        per_set = self._rooted(forest).join(links, "set_id", "left")
+        n_links = (F.zeroifnull("links") + F.col("clique") - 1).alias("n_links")
+        per_set = _rooted(sets, union_all([*forests, forest])).join(links, "set_id", "left")
         return self._with_components(per_set, n_links).fillna(0, ["n_links"])
 
     def components(self) -> DataFrame:
@@ -114,24 +121,41 @@ class JaccardJoin:
         The blocks of a crowded family are first compared with one of them only. What that connects
         needs no further comparison with itself, which keeps a huge group of near copies linear.
         """
-        blocks, forests = self._blocks, []
-        heads = blocks.groupBy("family").agg(
+        blocks, forests = self._blocks, self._crowd_forests()
+        if forests:
+            blocks = self._form_blocks(_by_large_component(_rooted(self._classes, forests[0])))
+        forests.append(self._forest(blocks, self._candidates(blocks)))
+        return self._with_components(_rooted(self._classes, union_all(forests)))
+
+    def _crowd_forests(self) -> list[DataFrame]:
+        """The links to each family's first block, or nothing if no family is crowded."""
+        heads = self._blocks.groupBy("family").agg(
             F.min("block_id").alias("head"), F.count("*").alias("n")
         )
-        if heads.filter(F.col("n") >= CROWDED_BLOCKS).count():
-            headed, is_head = look_up(blocks, heads, "family"), F.col("head") == F.col("block_id")
-            spokes = headed.filter(~is_head).select("head", "block_id")
-            among_heads = self._candidates(headed.filter(is_head))
-            forests.append(self._forest(blocks, among_heads.union(spokes)))
-            blocks = self._form_blocks(_by_large_component(self._rooted(forests[0])))
-        forests.append(self._forest(blocks, self._candidates(blocks)))
-        return self._with_components(self._rooted(union_all(forests)))
+        if not heads.filter(F.col("n") >= CROWDED_BLOCKS).count():
+            return []
+        headed, is_head = look_up(self._blocks, heads, "family"), F.col("head") == F.col("block_id")
+        spokes = headed.filter(~is_head).select("head", "block_id")
+        among_heads = self._candidates(headed.filter(is_head))
+        return [self._forest(self._blocks, among_heads.union(spokes))]
 
-    def _rooted(self, forest: DataFrame) -> DataFrame:
-        """The sets, each with the `component_id` that these links give it."""
-        roots = connected_components(forest.select("set_id", "root")).toDF("set_id", "root")
-        joined = self._classes.join(roots, "set_id", "left")
-        return joined.withColumn("component_id", F.coalesce("root", "set_id"))
+    def _by_core(self, sets: DataFrame) -> DataFrame:
+        """Leave a `component` only to the sets in its core, around the centre of its first block.
+
+        A set's `clique` counts the documents of its core, or else its own copies.
+        """
+        blocks = self._form_blocks(sets.filter(F.col("component") != 0))
+        firsts = blocks.groupBy("component").agg(F.min("block_id").alias("block_id"))
+        heads = blocks.join(firsts, "block_id", "semi").select("component", "content")
+        centres = heads.mapInArrow(_centres, "component long, centre binary")
+        centred = look_up(blocks.select("component", "content"), centres, "component")
+        cores = centred.mapInArrow(partial(_core_members, self._percent), _CORE_MEMBERS)
+        cores = materialize(cores)
+        cliques = cores.groupBy("component").agg(F.sum("copies").alias("clique"))
+        members = look_up(cores.drop("copies"), cliques, "component")
+        labels = {"component": F.zeroifnull("component"), "clique": F.coalesce("clique", "copies")}
+        labelled = sets.drop("component").join(members, "set_id", "left").withColumns(labels)
+        return materialize(labelled)
 
     def _with_components(self, per_set: DataFrame, *further: Column) -> DataFrame:
         docs = self._per_document(per_set.select("digest", "component_id", *further))
@@ -142,7 +166,9 @@ class JaccardJoin:
         return self._sizes.join(linkable, "doc_id", "left")
 
     def _form_blocks(self, classes: DataFrame) -> DataFrame:
-        """Store a block for each `family` and `component`, or several if one is too large."""
+        """Store a block for each `component`, or `family` without one; several if it is large."""
+        family = F.when(F.col("component") == 0, F.col("family")).otherwise(F.col("component"))
+        classes = classes.withColumn("family", family)
         room = F.greatest("size", F.lit(BLOCK_TOKENS // BLOCK_SETS))
         parts = classes.groupBy("family").agg(F.ceil(F.sum(room) / BLOCK_TOKENS).alias("parts"))
         part = dealt(F.coalesce("parts", F.lit(1)), "set_id")
@@ -169,11 +195,12 @@ class JaccardJoin:
     def _compare(
         self, blocks: DataFrame, pairs: DataFrame, report: Callable[..., dict], schema: str
     ) -> DataFrame:
-        """Report on each block with itself, and on the given pairs of blocks."""
+        """Report on the given pairs of blocks, and on each without a `component` with itself."""
         contents = blocks.select("block_id", "content")
         lefts, rights = contents.toDF("left_id", "left"), contents.toDF("right_id", "right")
         across = pairs.join(lefts, "left_id").join(rights, "right_id")
-        tiles = union_all([lefts.select("left"), across.select("left", "right")])
+        alone = blocks.filter(F.col("component") == 0).select(F.col("content").alias("left"))
+        tiles = union_all([alone, across.select("left", "right")])
         return tiles.mapInArrow(partial(_compare_tiles, report, self._percent), schema)
 
 
@@ -245,12 +272,32 @@ def _linkable_sets(shingles: Fingerprints, percent: int) -> DataFrame:
     return groups.applyInArrow(assemble, from_arrow_schema(_SETS))
 
 
+def _rooted(sets: DataFrame, forest: DataFrame) -> DataFrame:
+    """The sets, each with the `component_id` that these links give it."""
+    roots = connected_components(forest.select("set_id", "root")).toDF("set_id", "root")
+    joined = sets.join(roots, "set_id", "left")
+    return joined.withColumn("component_id", F.coalesce("root", "set_id")).drop("root")
+
+
 def _by_large_component(sets: DataFrame) -> DataFrame:
-    """Make a family of each component that fills a block. All other sets get the `component` 0."""
+    """Give each component that fills a block a label, `component`. All other sets get 0."""
     large = counted(sets, "component_id", name="sets").filter(F.col("sets") > BLOCK_SETS)
-    label = F.when(F.col("sets").isNotNull(), F.xxhash64("component_id"))
-    labels = {"family": F.coalesce(label, "family"), "component": F.zeroifnull(label)}
-    return materialize(look_up(sets, large, "component_id", "left").withColumns(labels))
+    label = F.when(F.col("sets").isNotNull(), F.xxhash64("component_id")).otherwise(0)
+    return materialize(look_up(sets, large, "component_id", "left").withColumn("component", label))
+
+
+def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        centre = Block.from_bytes(row["content"]).centre().astype("<i8").tobytes()
+        yield pa.record_batch({"component": [row["component"]], "centre": [centre]})
+
+
+def _core_members(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        block = Block.from_bytes(row["content"])
+        near = set_blocks.in_core(block, np.frombuffer(row["centre"], "<i8"), percent)
+        members = {"set_id": block.set_ids[near], "copies": block.copies[near]}
+        yield pa.record_batch(members | {"component": np.full(near.sum(), row["component"])})
 
 
 def _block(rows: pa.Table, percent: int) -> pa.Table:

@@ -45,6 +45,22 @@ class Block(NamedTuple):
         order = np.argsort(changes, kind="stable")
         return cls(set_ids, copies, sizes, leader, changes[order], changed[order])
 
+    def signs(self) -> np.ndarray:
+        """For each change, 1 if the member gains the token and -1 if it loses it."""
+        return 1 - 2 * contains(self.leader, self.changes)
+
+    def gains_among(self, tokens: np.ndarray) -> np.ndarray:
+        """How many more of these ascending tokens each set has than the leader."""
+        effects = self.signs() * contains(tokens, self.changes)
+        return np.bincount(self.changed, effects, len(self.sizes)).astype(np.int64)
+
+    def centre(self) -> np.ndarray:
+        """The tokens that most of the sets have, or the leader's if there are none."""
+        tokens, dissenters = tally(self.changes)
+        outvoted = tokens[2 * dissenters > len(self.sizes)]
+        majority = np.setxor1d(self.leader, outvoted, assume_unique=True)
+        return majority if len(majority) else self.leader
+
     def to_bytes(self) -> bytes:
         return np.concatenate([[len(part) for part in self], *self]).astype("<i8").tobytes()
 
@@ -118,12 +134,7 @@ def overlaps(left: Block, right: Block) -> np.ndarray:
     Only the two leaders are intersected. The left leader's answers for all right sets follow from
     their changes, and each left set's answers from its leader's and its own changes.
     """
-    left_signs = 1 - 2 * contains(left.leader, left.changes)
-    right_signs = 1 - 2 * contains(right.leader, right.changes)
-
-    def corrections(block: Block, signs: np.ndarray, other: Block) -> np.ndarray:
-        effects = signs * contains(other.leader, block.changes)
-        return np.bincount(block.changed, effects, len(block.sizes)).astype(np.int64)
+    left_signs, right_signs = left.signs(), right.signs()
 
     def changes_among(tokens: np.ndarray, block: Block, signs: np.ndarray) -> np.ndarray:
         chosen = contains(tokens, block.changes)
@@ -132,8 +143,8 @@ def overlaps(left: Block, right: Block) -> np.ndarray:
         matrix[block.changed[chosen], columns] = signs[chosen]
         return matrix
 
-    of_leader = contains(left.leader, right.leader).sum() + corrections(right, right_signs, left)
-    answers = of_leader + corrections(left, left_signs, right)[:, None]
+    of_leader = contains(left.leader, right.leader).sum() + right.gains_among(left.leader)
+    answers = of_leader + left.gains_among(right.leader)[:, None]
     both = np.intersect1d(tally(left.changes)[0], tally(right.changes)[0], assume_unique=True)
     for first in range(0, len(both), _CHANGES_AT_ONCE):
         some = both[first : first + _CHANGES_AT_ONCE]
@@ -150,6 +161,17 @@ def compare(left: Block, right: Block, percent: int) -> tuple[np.ndarray, np.nda
     return linked, shared / united
 
 
+def in_core(block: Block, centre: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets lie so near to a centre that any two such sets, of any blocks, are linked.
+
+    Two sets share at least the centre less what either misses of it, and their union is at most the
+    centre and what either adds to it. Each set may use half of the margin that this leaves.
+    """
+    shared = contains(centre, block.leader).sum() + block.gains_among(centre)
+    missing, added = len(centre) - shared, block.sizes - shared
+    return 2 * (100 * missing + percent * added) <= (100 - percent) * len(centre)
+
+
 def smallest_reachable(
     linked: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
