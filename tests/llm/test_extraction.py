@@ -21,6 +21,8 @@ LINES = [
 PARAGRAPHS = "".join(f"<p>{line}</p>" for line in LINES)
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News, sport and weather.</a></ul>"
 CHATTER = "<p>I was there, and it was fine. Really, really fine, though the queue was long!</p>"
+STORY = f"<h1>Mill</h1>{PARAGRAPHS}"
+REPLY = f"<article>{CHATTER}</article>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Mill</h1>"
@@ -40,6 +42,26 @@ LAYOUTS = {
     f"<div class=k2><h3>Five replies</h3>{f'<div class=k3>{CHATTER}</div>' * 5}</div>",
     "sections": f"<article><h1>Mill</h1><section><p>{LINES[0]}</section>"
     f"<section><ul><li>{LINES[1]}</ul></section><blockquote>{LINES[2]}",
+    "compound names": f"<article>{STORY}<div class=commentlist>{CHATTER}</div>"
+    f"<div class=shareButtons>Share, now.</div><div id=cookiebanner>Cookies, always.</div>",
+    "generated names": f"<article><h1>Mill</h1><div class=css-1ad3f>{PARAGRAPHS}</div></article>",
+    "inline adverts": f"<article>{STORY}<ins class=ad>Buy, now.</ins><span class=promo>Buy</span>",
+    "custom elements": f"<site-nav>Home</site-nav>{STORY}<cookie-notice>Cookies.</cookie-notice>",
+    "labels": f"<article>{STORY}<section aria-label=Comments>{CHATTER}</section>"
+    f"<div itemprop=comment>{CHATTER}</div></article>",
+    "roles": f"<div role=main>{STORY}</div><div class=x9>{CHATTER * 40}</div>",
+    "nested comments": f"<article>{STORY}<section><h2>Replies</h2>{REPLY * 2}</section></article>",
+    "comments beside": f"<main><article>{STORY}</article><section>{REPLY * 30}</section></main>",
+    "comments on the same path": f"<article>{STORY}</article>{REPLY * 3}",
+    "only comments are articles": f"<div class=k1>{STORY}</div><div class=k2>{REPLY * 2}</div>",
+    "many unnamed comments": f"<div class=k1>{STORY}</div>"
+    f"<div class=k2>{f'<div class=k3>{CHATTER}</div>' * 80}</div>",
+    "box of links": f"<article>{STORY}<div><h3>Read on</h3>{MENU}</div></article>",
+    "subjects as classes": f"<article class='post tag-social'><h2>Mill</h2>{PARAGRAPHS}</article>",
+    "page in a form": f"<form>{MENU}<div class=content><h2>Mill</h2>{PARAGRAPHS}</div></form>",
+    "page named for its header": f"<div class=fixed-header><div class=content>{STORY}</div></div>",
+    "a wrapper for each paragraph": "<div class=k1><h1>Mill</h1>"
+    + "".join(f"<div class=k2><p>{line}</p></div>" for line in LINES),
 }
 
 
@@ -48,6 +70,13 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ["Mill", *LINES]
 
 
+@pytest.mark.parametrize("around", ["<article>", "<main>", "<div class=k1>", "<body>"])
+@pytest.mark.parametrize("section", ["<section>", "<section class=k2>"])
+def test_a_story_goes_on_in_repeated_sections(around, section):
+    markup = around + STORY + f"{section}<h2>Later</h2>{PARAGRAPHS}</section>" * 5
+    assert main_text(markup).split("\n") == ["Mill", *LINES, *["Later", *LINES] * 5]
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [

@@ -12,8 +12,8 @@ Every page stands alone, so the job is one scan without a shuffle.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from itertools import dropwhile
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import with_fields
 from tillworks.llm.html_blocks import CONTAINERS, HEADINGS, Block, Page, TagPath
+from tillworks.llm.html_names import CONTENT_NAMES, HEADER_NAMES, SURROUNDING_NAMES, name_words
 from tillworks.llm.texts import decoded
 
 # A path needs this share of the best score. A borrowed score shrinks at each container.
@@ -31,26 +32,16 @@ MARKED_WEIGHT = 1000
 TITLED_WEIGHT = 4
 # Outside an article element, a path with more than this share of link text is a menu.
 MAX_LINK_SHARE = 0.6
+# Inside one, a menu has a container of its own, with more than this share.
+MAX_BOXED_LINK_SHARE = 0.9
+# Two blocks of this many characters under the title are the story itself, not a line about it.
+PROSE_LENGTH = 80
 
-# Elements, and words in classes, ids and roles, by which pages name what surrounds their content.
+# The elements that mark a page's content, and those that surround it.
+CONTENT_TAGS = frozenset(("article", "main"))
 SURROUNDING_TAGS = frozenset("nav aside header footer form menu dialog address".split())
-SURROUNDING_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot "
-    "footer header hidden masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing side sidebar signup social sponsor "
-    "sponsored subscribe teaser toolbar topbar widget".split()
-)
-# Those by which they name the top of a page or an article, and the content and its parts.
-HEADER_NAMES = frozenset("header masthead banner topbar".split())
-CONTENT_NAMES = frozenset(
-    "article body caption content entry intro lead main para paragraph post quote section story "
-    "text".split()
-)
 
 _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،؟।]")
-# Classes such as `has-sidebar` describe a wrapper's contents, not the wrapper.
-_NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_]\S+|([a-z]+)")
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -72,7 +63,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
 def main_text(markup: str) -> str:
     page = Page(markup.removeprefix("\ufeff"))
-    layout = _Layout(page.paths)
+    layout = _Layout(page)
     blocks = [block for block in page.blocks if block.path not in layout.surrounding]
     nodes = defaultdict(list)
     for block in blocks:
@@ -80,14 +71,7 @@ def main_text(markup: str) -> str:
     if not nodes:
         return ""
 
-    from_title = dropwhile(lambda block: block.path.tag != "h1", blocks)
-    titled = next((layout.region[b.path] for b in from_title if b.path.tag not in HEADINGS), None)
-    fused = {
-        path: _fused_ratios(own)
-        * (MARKED_WEIGHT if path in layout.marked else 1)
-        * (TITLED_WEIGHT if layout.region[path] is titled else 1)
-        for path, own in nodes.items()
-    }
+    fused = _scores(nodes, blocks, layout)
     smoothed, best = layout.smooth(fused), max(fused, key=fused.get)
     chosen = {
         path
@@ -95,6 +79,7 @@ def main_text(markup: str) -> str:
         if smoothed[path] > THRESHOLD * fused[best]
         and (layout.region[path].tag == "article" or _link_share(own) <= MAX_LINK_SHARE)
     }
+    chosen -= layout.stranded_headings(chosen)
 
     # A heading has no punctuation to speak for it, so it also counts if content follows it.
     kept, keeping = [], False
@@ -105,13 +90,37 @@ def main_text(markup: str) -> str:
     return "\n".join(reversed(kept))
 
 
-def _fused_ratios(nodes: list[Block]) -> float:
-    """A weighted geometric mean of a path's text and punctuation, in all and per node."""
+def _scores(
+    nodes: dict[TagPath, list[Block]], blocks: list[Block], layout: _Layout
+) -> dict[TagPath, float]:
+    """Each path's fused ratios, weighted by its place in the page.
+
+    Once the title has a story under it, a container that repeats elsewhere is a list of comments or
+    teasers, unless it is a `section`. It then scores as one of its entries would.
+    """
+    titles = [place for place, block in enumerate(blocks) if block.path.tag == "h1"]
+    title = max(titles, key=lambda place: blocks[place].path in layout.marked, default=len(blocks))
+    following = [block for block in blocks[title:] if block.path.tag not in HEADINGS]
+    titled = layout.region[following[0].path] if following else None
+    prose = (block for block in following if len(block.text) >= PROSE_LENGTH)
+    has_story = sum(layout.region[block.path] is titled for block in prose) >= 2
+
+    def score(path: TagPath) -> float:
+        region = layout.region[path]
+        if has_story and region.instances > 1 and region is not titled and region.tag != "section":
+            return _fused_ratios(nodes[path], 1 if region.tag == "article" else region.instances)
+        marked = MARKED_WEIGHT if path in layout.marked else 1
+        return _fused_ratios(nodes[path]) * marked * (TITLED_WEIGHT if region is titled else 1)
+
+    return {path: score(path) for path in nodes}
+
+
+def _fused_ratios(nodes: list[Block], entries: int = 1) -> float:
+    """A weighted geometric mean of a path's text and punctuation, per entry and per node."""
     length = sum(len(node.text) - node.link_length for node in nodes)
     marks = 1 + sum(len(_PUNCTUATION.findall(node.text)) for node in nodes)
-    in_all = length**2 * marks
-    per_node = (length / len(nodes)) ** 2 * (marks / len(nodes))
-    return (in_all**3 * per_node) ** (1 / 12)
+    per_entry, per_node = ((length / n) ** 2 * (marks / n) for n in (entries, len(nodes)))
+    return (per_entry**3 * per_node) ** (1 / 12)
 
 
 def _link_share(nodes: list[Block]) -> float:
@@ -125,26 +134,37 @@ class _Layout:
     are the paths in `article` or `main`, and `surrounding` those that are named as no content.
     """
 
-    def __init__(self, paths: list[TagPath]):
-        root, *others = paths
-        self.region, self.marked, self.surrounding = {root: root}, set(), set()
-        self._names = {path: set(_NAME_WORD.findall(path.names)) for path in paths}
-        self._around_title = set()
-        for path in reversed(others):
-            if path.tag == "h1" or path in self._around_title:
-                self._around_title.add(path.parent)
+    def __init__(self, page: Page):
+        root, *others = page.paths
+        self._page, self.region, self.marked, self.surrounding = page, {root: root}, set(), set()
+        self._names = {path: name_words(path.names) for path in page.paths}
+        texts = [block for block in page.blocks if block.path.tag not in HEADINGS]
+        self._length = self._within((block.path, len(block.text)) for block in texts)
+        self._link_length = self._within((block.path, block.link_length) for block in texts)
+        self._around_title = self._within((path.parent, 1) for path in others if path.tag == "h1")
+        self._around_content = self._within((p.parent, 1) for p in others if self._is_content(p))
 
         for path in others:
             outer = self.region[path.parent]
             is_layout_cell = path.tag == "td" and (path.children or path.names)
             opens_region = (path.tag in CONTAINERS or is_layout_cell) and outer.tag != "article"
             self.region[path] = path if opens_region else outer
-            if path.tag in ("article", "main") or path.parent in self.marked:
+            if CONTENT_TAGS & {path.tag, path.role} or path.parent in self.marked:
                 self.marked.add(path)
             if self._surrounds_content(path):
                 self.surrounding.add(path)
         self._regions = [path for path in others if self.region[path] is path]
 
+    def _within(self, amounts: Iterable[tuple[TagPath, int]]) -> Counter[TagPath]:
+        """For each path that has any, the sum of the amounts on it and on the paths inside it."""
+        sums = Counter()
+        for path, amount in amounts:
+            sums[path] += amount
+        for path in reversed(self._page.paths):
+            if path.parent and path in sums:
+                sums[path.parent] += sums[path]
+        return sums
+
     def _signs(self, path: TagPath) -> set[str]:
         return self._names[path] & SURROUNDING_NAMES | {path.tag} & SURROUNDING_TAGS
 
@@ -155,9 +175,26 @@ class _Layout:
         """A form, or a class such as `sidebar-layout`, around the title is only a wrapper."""
         if path.tag == "main" or path.tag in HEADINGS and self._heads_article(path.parent):
             return False
+        if path.parent in self.surrounding or self._is_menu(path) or self._is_comment(path):
+            return True
         signs = self._signs(path) - (HEADER_NAMES if path.tag in HEADINGS else set())
-        wraps = path in self._around_title and path.tag not in SURROUNDING_TAGS - {"form"}
-        return path.parent in self.surrounding or bool(signs & HEADER_NAMES if wraps else signs)
+        if not signs or path.tag in SURROUNDING_TAGS - {"form"}:
+            return bool(signs)
+        holds_most = 2 * self._length[path] > self._length[self._page.paths[0]]
+        if holds_most and path in self._around_content:
+            signs -= HEADER_NAMES | {"form"}
+        return bool(signs & HEADER_NAMES if path in self._around_title else signs)
+
+    def _is_menu(self, path: TagPath) -> bool:
+        is_box = path.tag in CONTAINERS and path not in self._around_title
+        all_links = self._link_length[path] > MAX_BOXED_LINK_SHARE * self._length[path]
+        return is_box and all_links and not self._is_content(path)
+
+    def _is_comment(self, path: TagPath) -> bool:
+        """HTML nests the comments on an article inside it, as articles of their own."""
+        outer = self.region[path.parent]
+        nested = path.tag == outer.tag == "article"
+        return nested and outer in self._around_title and path not in self._around_title
 
     def _heads_article(self, path: TagPath) -> bool:
         of_article = path in self.marked or self._names[path] & CONTENT_NAMES - {"main"}
@@ -186,6 +223,16 @@ class _Layout:
             best[inner] = max(best[inner], (1 if belongs else DECAY) * best[outer])
         return {path: best[self.region[path]] for path in scores}
 
+    def stranded_headings(self, chosen: set[TagPath]) -> set[TagPath]:
+        """The chosen headings of boxes whose text was all left out, such as "Related stories"."""
+        kept = self._within((path, 1) for path in chosen if path.tag not in HEADINGS)
+        return {
+            path
+            for path in chosen
+            if path.tag in HEADINGS and self._length[path.parent] and path.parent not in kept
+            if path.parent not in self._around_title and not self._heads_article(path.parent)
+        }
+
     def can_title(self, path: TagPath, content: TagPath) -> bool:
         """Whether a path is a heading in the container around the content, or in one beside it."""
         around = self.region.get(self.region[content].parent)

@@ -1,7 +1,7 @@
 """Cutting a page into its blocks of text, each with the tag path that leads to it.
 
 Markup is read as leniently as a browser does: end tags may be missing or stray, and a page may
-break off anywhere. Inline elements are no part of a path.
+break off anywhere. Inline elements are no part of a path, and those named as adverts are skipped.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from tillworks.llm.html_names import ADVERT_NAMES, SURROUNDING_NAMES, name_words
+
 # Elements of HTML, by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_ELEMENTS = HEADINGS | set(
@@ -42,20 +44,30 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 @dataclass(eq=False)
 class TagPath:
-    """The way from the root to some elements, by tag, class, id, role and table column."""
+    """The way from the root to some elements, by tag, class, id, role and table column.
+
+    Each `article` stands on its own, so it shares its path with no other.
+    """
 
     parent: TagPath | None = None
     tag: str = ""
     names: str = ""
+    role: str = ""
     children: dict[tuple[str, str, int], TagPath] = field(default_factory=dict)
+    opened: dict[tuple[str, str], int] = field(default_factory=dict)
     cells_so_far: int = 0
 
+    @property
+    def instances(self) -> int:
+        """How many elements with this tag and these names the parent path has."""
+        return self.parent.opened[self.tag, self.names] if self.parent else 1
+
 
 class Block(NamedTuple):
     path: TagPath
@@ -77,34 +89,40 @@ class Page:
             if closing:
                 self._end(tag.lower())
             elif tag:
-                place = self._start(tag.lower(), attributes.lower(), markup, place)
+                place = self._start(tag.lower(), attributes, markup, place)
         self._add_text(markup[place:])
         self._end_block()
 
     def _start(self, tag: str, attribute_text: str, markup: str, place: int) -> int:
         """Open an element, or skip one that shows no text. Returns where to read on."""
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+        found = _ATTRIBUTE.findall(attribute_text)
+        attributes = {name.lower(): "".join(value) for name, *value in found}
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        names = _names(tag, attributes)
         if tag in VOID or tag in UNSEEN and attribute_text.endswith("/"):
             if tag in ("br", "hr"):
                 self._end_block()
+        elif tag in ("html", "body"):
+            pass
         elif tag in RAW_TEXT or tag in UNSEEN or hidden and tag not in TEXT_ELEMENTS:
-            return place if tag in ("html", "body") else self._skip(tag, markup, place)
-        elif tag == "a":
-            self._in_link = "href" in attributes
+            return self._skip(tag, markup, place)
         elif tag in TEXT_ELEMENTS or tag in CONTAINERS:
             self._end_block()
             self._end_implied(tag)
-            names = [attributes.get(name, "") for name in ("class", "id", "role")]
-            self._descend(tag, " ".join(filter(None, [*names, hidden and "hidden"])))
+            self._descend(tag, f"{names} hidden" if hidden else names, attributes.get("role", ""))
+        elif name_words(names) & (SURROUNDING_NAMES if "-" in tag else ADVERT_NAMES):
+            return self._skip(tag, markup, place)
+        elif tag == "a":
+            self._in_link = "href" in attributes
         return place
 
-    def _descend(self, tag: str, names: str) -> None:
+    def _descend(self, tag: str, names: str, role: str) -> None:
         parent = self._path
         parent.cells_so_far += tag == "td"
-        step = (tag, names, parent.cells_so_far)
+        instance = parent.opened[tag, names] = parent.opened.get((tag, names), 0) + 1
+        step = (tag, names, instance if tag == "article" else parent.cells_so_far)
         if step not in parent.children:
-            parent.children[step] = TagPath(parent, tag, names)
+            parent.children[step] = TagPath(parent, tag, names, role.lower())
             self.paths.append(parent.children[step])
         self._path = parent.children[step]
         self._path.cells_so_far = 0
@@ -151,3 +169,10 @@ class Page:
                 return match.end()
         self._never_closed.add(tag)
         return len(markup) if tag in RAW_TEXT else place
+
+
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """All that an element is called: also a custom tag, and a label that is a single word."""
+    label = attributes.get("aria-label", "")
+    names = [attributes.get(name) for name in ("class", "id", "role", "itemprop")]
+    return " ".join(filter(None, [*names, "-" in tag and tag, label.isalpha() and label]))
