@@ -74,6 +74,18 @@ def test_shuffled_rows_and_a_crash_change_nothing(spark, messy_dir, lake, delive
     assert assert_matches_sql(lake.read(table).select(columns), messy_dir, statement) > 0
 
 
+def test_a_feed_that_comes_again_raises_no_second_alert(spark, messy_dir, lake, deliver):
+    silver.load(Dataset(spark, messy_dir).raw, Warehouse(lake))
+    feed = messy_tables(seed=1)["order_updates"]
+    deliver("large_cancellations", feed * 3)
+    files = set(lake.read(alerts.CANCELLATIONS_TABLE).inputFiles())
+    deliver("large_cancellations", feed)
+
+    raised = lake.read(alerts.CANCELLATIONS_TABLE)
+    assert files == set(raised.inputFiles())
+    assert raised.count() == raised.select("update_id").distinct().count() > 0
+
+
 def test_a_replay_is_refused_where_it_would_count_twice(spark, messy_dir, lake):
     lake.replace(reports.ITEMS_TABLE, spark.range(1))
     with pytest.raises(ValueError, match="already"):

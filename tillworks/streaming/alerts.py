@@ -29,6 +29,7 @@ from tillworks.streaming.sinks import (
     each_stored_batch,
     each_week,
     revise_weeks,
+    unseen_updates,
     with_week,
 )
 
@@ -46,18 +47,18 @@ def large_cancellations(
 ) -> DataStreamWriter:
     """Append one alert for each update that cancels an order worth more than `above`.
 
-    The items are totalled once, when this is called, and only the large orders are kept.
+    The items are totalled once, when this is called, and only the large orders are kept. The stream
+    holds no state: a repeated delivery is recognised among the stored alerts of its own week.
     """
     totals = rounded_order_totals(shop).filter(F.col("order_total") > above)
     large = lake.replace(LARGE_ORDERS_TABLE, totals)
-    cancellations = (
-        order_updates.filter(~is_delete() & ORDERS.is_valid() & (F.col("order_status") == CANCELED))
-        .select("update_id", "order_id", "order_customer_id", "changed_at")
-        .dropDuplicates(["update_id"])
-    )
+    cancels = ~is_delete() & ORDERS.is_valid() & (F.col("order_status") == CANCELED)
+    columns = ["update_id", "order_id", "order_customer_id", "changed_at"]
+    cancellations = with_week(order_updates.filter(cancels).select(columns), "changed_at")
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        lake.append_batch(CANCELLATIONS_TABLE, look_up(batch, large, "order_id"), batch_id)
+        new = unseen_updates(batch, lake, CANCELLATIONS_TABLE, batch_id)
+        lake.append_batch(CANCELLATIONS_TABLE, look_up(new, large, "order_id"), batch_id, ["week"])
 
     return each_stored_batch(cancellations, lake, "large_cancellations", alert)
 

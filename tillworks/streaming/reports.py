@@ -15,8 +15,8 @@ from tillworks.operators.changes import is_delete
 from tillworks.operators.joins import counted
 from tillworks.plans import reports
 from tillworks.shop import Shop
-from tillworks.sources.lake import BATCH_COLUMN, Lake
-from tillworks.streaming.sinks import add_to_totals, distinct_values, each_batch, each_stored_batch
+from tillworks.sources.lake import Lake
+from tillworks.streaming.sinks import add_to_totals, each_batch, each_stored_batch, unseen_updates
 
 ORDER_MONTHS_TABLE = "live/order_months"
 ITEMS_TABLE = "live/items_per_month_category"
@@ -54,7 +54,8 @@ def hourly_status_counts(
     is_late = F.col("received_at") - F.col("changed_at") > F.lit(late_after)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        new = lake.buffer("_streams/hourly_status_counts_new", _unseen(batch, lake, batch_id))
+        new = unseen_updates(batch, lake, SEEN_UPDATES_TABLE, batch_id)
+        new = lake.buffer("_streams/hourly_status_counts_new", new)
         lake.append_batch(SEEN_UPDATES_TABLE, new.select("update_id", "day"), batch_id, ["day"])
         lake.append_batch(LATE_UPDATES_TABLE, new.filter(is_late).drop("day"), batch_id)
         increments = counted(
@@ -67,13 +68,3 @@ def hourly_status_counts(
 
     dated = updates.withColumn("day", time_slot("received_at", timedelta(days=1)))
     return each_stored_batch(dated, lake, "hourly_status_counts", count)
-
-
-def _unseen(batch: DataFrame, lake: Lake, batch_id: int) -> DataFrame:
-    """One copy of each update that no earlier batch had."""
-    if not lake.has(SEEN_UPDATES_TABLE):
-        return batch.distinct()
-    seen = lake.read_partitions(SEEN_UPDATES_TABLE, distinct_values(batch, "day"))
-    return batch.distinct().join(
-        seen.filter(F.col(BATCH_COLUMN) < batch_id), "update_id", "left_anti"
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.dates import epoch_micros, in_micros, slot_of, time_slot
-from tillworks.sources.lake import Lake
+from tillworks.sources.lake import BATCH_COLUMN, Lake
 
 WEEK = timedelta(days=7)
 NO_TIME = timedelta()
@@ -76,6 +76,19 @@ def distinct_values(rows: DataFrame, column: str) -> list[int]:
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
+def unseen_updates(batch: DataFrame, lake: Lake, log: str, batch_id: int) -> DataFrame:
+    """One copy of each update that no earlier batch appended to a log.
+
+    The log is partitioned by a period that an update's copies share, and only the batch's own
+    periods are read. Copies collapse before the shuffle, so a flood of them is no hot key.
+    """
+    if not lake.has(log):
+        return batch.distinct()
+    seen = lake.read_partitions(log, distinct_values(batch, lake.partition_columns(log)[0]))
+    earlier = seen.filter(F.col(BATCH_COLUMN) < batch_id)
+    return batch.distinct().join(earlier, "update_id", "left_anti")
+
+
 def revise_weeks(
     lake: Lake,
     table: str,
