@@ -60,6 +60,13 @@ LAYOUTS = {
     "subjects as classes": f"<article class='post tag-social'><h2>Mill</h2>{PARAGRAPHS}</article>",
     "page in a form": f"<form>{MENU}<div class=content><h2>Mill</h2>{PARAGRAPHS}</div></form>",
     "page named for its header": f"<div class=fixed-header><div class=content>{STORY}</div></div>",
+    "custom wrapper": f"<sidebar-layout><article><ad-slot/>{STORY}</article></sidebar-layout>",
+    "title before the article": f"<nav>{MENU}</nav><h1>Mill</h1><article>{PARAGRAPHS}</article>",
+    "site name before the article": f"<h1>Site</h1><article>{STORY}</article>",
+    "title with an anchor": f"<article><h1 id=side-effects>Mill</h1>{PARAGRAPHS}</article>",
+    "listed comments": f"<div class=k1>{STORY}</div><div class=k2><ol>{f'<li>{CHATTER}' * 60}",
+    "numbered comments": f"<div class=k1>{STORY}</div><div class=k2>"
+    + "".join(f"<article id=c{number}>{CHATTER}</article>" for number in range(9)),
     "a wrapper for each paragraph": "<div class=k1><h1>Mill</h1>"
     + "".join(f"<div class=k2><p>{line}</p></div>" for line in LINES),
 }

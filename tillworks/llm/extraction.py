@@ -84,10 +84,10 @@ def main_text(markup: str) -> str:
     # A heading has no punctuation to speak for it, so it also counts if content follows it.
     kept, keeping = [], False
     for block in reversed(blocks):
-        keeping = block.path in chosen or keeping and layout.can_title(block.path, best)
-        if keeping:
-            kept.append(block.text)
-    return "\n".join(reversed(kept))
+        titles = keeping and layout.can_title(block.path, kept[-1].path, best)
+        if keeping := block.path in chosen or titles:
+            kept.append(block)
+    return "\n".join(block.text for block in reversed(kept))
 
 
 def _scores(
@@ -107,8 +107,9 @@ def _scores(
 
     def score(path: TagPath) -> float:
         region = layout.region[path]
-        if has_story and region.instances > 1 and region is not titled and region.tag != "section":
-            return _fused_ratios(nodes[path], 1 if region.tag == "article" else region.instances)
+        entry = path.parent if path.parent and path.parent.tag == "li" else region
+        if has_story and entry.instances > 1 and region is not titled and entry.tag != "section":
+            return _fused_ratios(nodes[path], 1 if entry.tag == "article" else entry.instances)
         marked = MARKED_WEIGHT if path in layout.marked else 1
         return _fused_ratios(nodes[path]) * marked * (TITLED_WEIGHT if region is titled else 1)
 
@@ -233,8 +234,13 @@ class _Layout:
             if path.parent not in self._around_title and not self._heads_article(path.parent)
         }
 
-    def can_title(self, path: TagPath, content: TagPath) -> bool:
-        """Whether a path is a heading in the container around the content, or in one beside it."""
+    def can_title(self, path: TagPath, following: TagPath, content: TagPath) -> bool:
+        """Whether a path is a heading in the container around the content, or in one beside it.
+
+        An `h1` may stand anywhere, if the text that follows has no heading of its own.
+        """
+        if path.tag == "h1" and following.tag not in HEADINGS:
+            return True
         around = self.region.get(self.region[content].parent)
         near = around in (self.region[path], self.region.get(self.region[path].parent))
         return path.tag in HEADINGS and near and around is not None and around.parent is not None

@@ -10,6 +10,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from string import digits
 from typing import NamedTuple
 
 from tillworks.llm.html_names import ADVERT_NAMES, SURROUNDING_NAMES, name_words
@@ -99,18 +100,19 @@ class Page:
         attributes = {name.lower(): "".join(value) for name, *value in found}
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         names = _names(tag, attributes)
-        if tag in VOID or tag in UNSEEN and attribute_text.endswith("/"):
+        is_custom_box = "-" in tag and name_words(names) & SURROUNDING_NAMES
+        if tag in VOID or (tag in UNSEEN or is_custom_box) and attribute_text.endswith("/"):
             if tag in ("br", "hr"):
                 self._end_block()
         elif tag in ("html", "body"):
             pass
         elif tag in RAW_TEXT or tag in UNSEEN or hidden and tag not in TEXT_ELEMENTS:
             return self._skip(tag, markup, place)
-        elif tag in TEXT_ELEMENTS or tag in CONTAINERS:
+        elif tag in TEXT_ELEMENTS or tag in CONTAINERS or is_custom_box:
             self._end_block()
             self._end_implied(tag)
             self._descend(tag, f"{names} hidden" if hidden else names, attributes.get("role", ""))
-        elif name_words(names) & (SURROUNDING_NAMES if "-" in tag else ADVERT_NAMES):
+        elif name_words(names) & ADVERT_NAMES:
             return self._skip(tag, markup, place)
         elif tag == "a":
             self._in_link = "href" in attributes
@@ -172,7 +174,14 @@ class Page:
 
 
 def _names(tag: str, attributes: dict[str, str]) -> str:
-    """All that an element is called: also a custom tag, and a label that is a single word."""
-    label = attributes.get("aria-label", "")
-    names = [attributes.get(name) for name in ("class", "id", "role", "itemprop")]
-    return " ".join(filter(None, [*names, "-" in tag and tag, label.isalpha() and label]))
+    """All that an element is called: also a custom tag, and a label that is a single word.
+
+    The entries of a list are numbered in their ids, and a heading's id only spells out its text.
+    """
+    own_id, label = attributes.get("id", ""), attributes.get("aria-label", "")
+    if tag in HEADINGS and not own_id.isalpha():
+        own_id = ""
+    elif tag in ("article", "li", "p") or "class" in attributes:
+        own_id = own_id.rstrip(digits)
+    names = [attributes.get(name) for name in ("class", "role", "itemprop")]
+    return " ".join(filter(None, [*names, own_id, "-" in tag and tag, label.isalpha() and label]))
