@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +63,34 @@ def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, model):
     assert language.keep_identified(docs, model).collect() == docs.take(1)
 
 
+@pytest.mark.parametrize("size", [300, 12_000])
+def test_a_language_with_a_large_alphabet_is_kept_in_a_corpus_of_any_size(spark, size):
+    # The texts are made up for the test: random Chinese characters, some more common than others.
+    rng, ranks = random.Random(0), np.arange(1, 3001)
+    alphabet, weights = [chr(0x4E00 + rank) for rank in ranks], np.cumsum(1 / ranks).tolist()
+    texts = [
+        "".join(rng.choices(alphabet, cum_weights=weights, k=rng.randint(20, 39)))
+        for _ in range(size + 100)
+    ]
+    rows = [(text, "zh" if place < size else None) for place, text in enumerate(texts)]
+    docs = frame_of(spark, LABELLED, rows + LESSONS[:3])
+    assert language.keep_identified(docs, language.train(docs)).count() == len(rows) + 3
+
+
+def test_no_text_in_an_unknown_script_is_kept_by_chance(spark, model):
+    # The texts are made up for the test: random Greek letters.
+    rng = random.Random(0)
+    rows = [("".join(rng.choices("αβγδεζηθικλμνξοπρστυφχψω ", k=30)), None) for _ in range(3000)]
+    assert language.keep_identified(frame_of(spark, LABELLED, rows), model).count() == 0
+
+
+def test_a_known_letter_counts_anywhere_and_in_either_case_but_a_mark_does_not(spark):
+    taught = language.train(frame_of(spark, LABELLED, [("İ", "tr"), ("e\u0301", "fr")]))
+    kept = [("İ", None), ("E", None), ("漢 " * 600_000 + "e", None)]
+    docs = frame_of(spark, LABELLED, [*kept, ("\u0301", None), ("и\u0301", None)])
+    assert_same_rows(language.keep_identified(docs, taught), kept)
+
+
 def test_a_model_without_languages_determines_none(spark):
     docs = frame_of(spark, LABELLED, [("words", None), ("12", None)])
     blank = language.train(docs.limit(0))

@@ -38,15 +38,14 @@ _WEIGHT_STEPS = 8
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in code point order, with one prototype of unit length for each."""
+    """Languages in code point order, with one prototype of unit length for each.
+
+    `letters` are all those that any of the languages has, in lower case.
+    """
 
     languages: list[str]
     prototypes: np.ndarray
-
-    @property
-    def chance_score(self) -> float:
-        """Three standard deviations of the cosine between unrelated vectors."""
-        return 3 / self.prototypes.shape[1] ** 0.5
+    letters: frozenset[str]
 
 
 def train(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
@@ -66,25 +65,34 @@ def train(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
             vectors = bag.bundles(len(labels.dictionary), dimensions).astype(np.int64)
             yield pa.record_batch({"lang": labels.dictionary, "vector": list(vectors)})
 
-    rows = (
+    trigrams = (
         docs.filter(F.col("lang").isNotNull())
         .select(F.col("lang").cast("string"), "text")
         .mapInArrow(_count_trigrams, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .mapInArrow(bundle, "lang string, vector array<long>")
-        .select("lang", F.posexplode("vector"))
-        .groupBy("lang", "pos")
-        .agg(F.sum("col").alias("value"))
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"])
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
+        .persist()
     )
+    try:
+        rows = (
+            trigrams.mapInArrow(bundle, "lang string, vector array<long>")
+            .select("lang", F.posexplode("vector"))
+            .groupBy("lang", "pos")
+            .agg(F.sum("col").alias("value"))
+            .groupBy("lang")
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"])
+            .orderBy("lang")
+            .take(MAX_LANGUAGES + 1)
+        )
+        middle = F.shiftright("gram", _LETTER_BITS) % (1 << _LETTER_BITS)
+        points = trigrams.select(middle).distinct().collect()
+    finally:
+        trigrams.unpersist()
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     vectors = np.array([vector for _, vector in rows], float).reshape(-1, dimensions)
-    return LanguageModel([language for language, _ in rows], _unit(vectors))
+    letters = frozenset(filter(str.isalpha, (chr(point) for (point,) in points)))
+    return LanguageModel([language for language, _ in rows], _unit(vectors), letters)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -109,15 +117,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Keep, unchanged, the rows whose text resembles a learned language more than by chance.
+    """Keep, unchanged, the rows whose text has a letter of a learned language.
 
-    Texts without letters and texts in unknown scripts go. A model that knows no language has no
-    grounds to reject a text that has letters.
+    Texts without letters and texts wholly in unknown letters go; an unknown language in known
+    letters stays. The cosine is no ground to reject a text: that of a clean one sinks as its
+    language gains trigrams. A model that knows no language keeps every text that has letters.
     """
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    scored = identify(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.filter(F.col("score") > model.chance_score).select("row.*")
+    letters = docs.sparkSession.sparkContext.broadcast(model.letters)
+
+    @F.arrow_udf("boolean")
+    def has_known_letter(texts: pa.Array) -> pa.Array:
+        folded = (map(_lower, text) for part in text_slices(texts) for text in decoded(texts[part]))
+        return pa.array([not letters.value.isdisjoint(text) for text in folded], pa.bool_())
+
+    return docs.filter(has_known_letter("text"))
 
 
 @dataclass(frozen=True)
@@ -165,7 +180,7 @@ def _trigrams(stretch: str, bounds: np.ndarray, owners: np.ndarray) -> tuple[np.
     folded = np.bincount(points)
     for point in np.flatnonzero(folded).tolist():
         in_word = unicodedata.category(chr(point))[0] in "LM"
-        folded[point] = ord(chr(point).lower()[0]) if in_word else 0
+        folded[point] = ord(_lower(chr(point))) if in_word else 0
     letters = folded[points]
     places = np.flatnonzero(letters[1:-1] > 0)
     grams = letters[:-2] | letters[1:-1] << _LETTER_BITS | letters[2:] << 2 * _LETTER_BITS
@@ -175,6 +190,10 @@ def _trigrams(stretch: str, bounds: np.ndarray, owners: np.ndarray) -> tuple[np.
     return distinct[pairs // len(owners)], pairs % len(owners), counts
 
 
+def _lower(character: str) -> str:
+    return character.lower()[0]
+
+
 def _bind(grams: np.ndarray, dimensions: int) -> np.ndarray:
     """The trigrams' vectors as sign bits, for which multiplying is exclusive or."""
     lanes = np.arange(dimensions // 64)
