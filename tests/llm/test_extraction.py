@@ -84,6 +84,42 @@ def test_a_story_goes_on_in_repeated_sections(around, section):
     assert main_text(markup).split("\n") == ["Mill", *LINES, *["Later", *LINES] * 5]
 
 
+STORY_WRAPPERS = ["<main>", "<div role=main>", "<div class=content>", "<div class=k1>"]
+
+
+@pytest.mark.parametrize("around", [*STORY_WRAPPERS, "<body>"])
+def test_a_story_goes_on_in_sections_with_distinct_ids(around):
+    markup = (
+        f"{around}<h1>Mill</h1><section id=history>{PARAGRAPHS}</section>"
+        f"<section id=usage><h2>Use</h2>{PARAGRAPHS}</section><section id=end><p>Done</section>"
+    )
+    assert main_text(markup).split("\n") == ["Mill", *LINES, "Use", *LINES, "Done"]
+
+
+@pytest.mark.parametrize("around", [*STORY_WRAPPERS, "<body>"])
+@pytest.mark.parametrize("times", [1, 3])
+def test_short_code_listings_stay_in_their_story(around, times):
+    listing = "<div class=python><div class=highlight><pre>grind()</pre></div></div>"
+    markup = around + STORY + (listing + PARAGRAPHS) * times
+    assert main_text(markup).split("\n") == ["Mill", *LINES, *["grind()", *LINES] * times]
+
+
+@pytest.mark.parametrize("around", STORY_WRAPPERS)
+@pytest.mark.parametrize(
+    "boilerplate",
+    [
+        f"<section id=comments>{CHATTER}</section>",
+        f"<div class=k2>{MENU}</div>",
+        f"<div class=k2><h3>Replies</h3>{f'<div class=k3>{CHATTER}</div>' * 9}</div>",
+        f"<section class=k2>{REPLY * 9}</section>",
+    ],
+    ids=["named", "links", "list", "articles"],
+)
+def test_a_box_of_any_name_stays_in_the_content_unless_it_is_boilerplate(around, boilerplate):
+    markup = f"{around}{STORY}<div class=warning><p>Mind the wheel</div>{boilerplate}"
+    assert main_text(markup).split("\n") == ["Mill", *LINES, "Mind the wheel"]
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [

@@ -71,8 +71,8 @@ def main_text(markup: str) -> str:
     if not nodes:
         return ""
 
-    fused = _scores(nodes, blocks, layout)
-    smoothed, best = layout.smooth(fused), max(fused, key=fused.get)
+    fused, listed = _scores(nodes, blocks, layout)
+    smoothed, best = layout.smooth(fused, listed), max(fused, key=fused.get)
     chosen = {
         path
         for path, own in nodes.items()
@@ -92,8 +92,8 @@ def main_text(markup: str) -> str:
 
 def _scores(
     nodes: dict[TagPath, list[Block]], blocks: list[Block], layout: _Layout
-) -> dict[TagPath, float]:
-    """Each path's fused ratios, weighted by its place in the page.
+) -> tuple[dict[TagPath, float], set[TagPath]]:
+    """Each path's fused ratios, weighted by its place in the page, and the paths that are listed.
 
     Once the title has a story under it, a container that repeats elsewhere is a list of comments or
     teasers, unless it is a `section`. It then scores as one of its entries would.
@@ -105,15 +105,17 @@ def _scores(
     prose = (block for block in following if len(block.text) >= PROSE_LENGTH)
     has_story = sum(layout.region[block.path] is titled for block in prose) >= 2
 
-    def score(path: TagPath) -> float:
+    scores, listed = {}, set()
+    for path, own in nodes.items():
         region = layout.region[path]
         entry = path.parent if path.parent and path.parent.tag == "li" else region
         if has_story and entry.instances > 1 and region is not titled and entry.tag != "section":
-            return _fused_ratios(nodes[path], 1 if entry.tag == "article" else entry.instances)
-        marked = MARKED_WEIGHT if path in layout.marked else 1
-        return _fused_ratios(nodes[path]) * marked * (TITLED_WEIGHT if region is titled else 1)
-
-    return {path: score(path) for path in nodes}
+            scores[path] = _fused_ratios(own, 1 if entry.tag == "article" else entry.instances)
+            listed.add(path)
+        else:
+            marked = MARKED_WEIGHT if path in layout.marked else 1
+            scores[path] = _fused_ratios(own) * marked * (TITLED_WEIGHT if region is titled else 1)
+    return scores, listed
 
 
 def _fused_ratios(nodes: list[Block], entries: int = 1) -> float:
@@ -202,26 +204,69 @@ class _Layout:
         is_header = self._signs(path) == {"header"} and path.parent not in self.surrounding
         return is_header and bool(of_article)
 
-    def smooth(self, scores: dict[TagPath, float]) -> dict[TagPath, float]:
+    def _holding_only(self, paths: set[TagPath]) -> set[TagPath]:
+        """The paths inside which all text, headings apart, is on the given ones."""
+        texts = (block for block in self._page.blocks if block.path.tag not in HEADINGS)
+        held = self._within((block.path, len(block.text)) for block in texts if block.path in paths)
+        return {path for path, length in held.items() if length == self._length[path]}
+
+    def _lists(self, listed: set[TagPath]) -> set[TagPath]:
+        """The wrappers of nothing but comments or teasers. In a `section`, only articles count."""
+        entries = self._holding_only({path for path in listed if path.tag != "pre"})
+        articles = self._holding_only({p for p in listed if self.region[p].tag == "article"})
+        return articles | {p for p in entries if p.instances == 1 and p.tag != "section"}
+
+    def _enclosed(self, top: TagPath, lists: set[TagPath]) -> set[TagPath]:
+        """The containers inside the content, other than articles and lists.
+
+        If the best path `top` is marked, the content is what the page marks. Otherwise it is that
+        path's container, and any that is named as content.
+        """
+        enclosed = set()
+        for inner in self._regions:
+            outer = self.region[inner.parent]
+            if top in self.marked:
+                inside = outer in self.marked
+            else:
+                is_story = outer is self.region[top] and outer.parent is not None
+                inside = is_story or outer in enclosed or self._is_content(outer)
+            if inside and inner.tag != "article" and inner not in lists:
+                enclosed.add(inner)
+        return enclosed
+
+    def smooth(self, scores: dict[TagPath, float], listed: set[TagPath]) -> dict[TagPath, float]:
         """Raise each score to the best in its region, or to the decayed best of another region.
 
-        A container that has no name, or that of content, is a part of the content around it.
+        A container that has no name, or that of content, is a part of the content around it, and so
+        is one of any name that the content encloses. Where the page does not mark its content,
+        sections and code listings still go on from the text and the sections beside them.
         """
 
         def is_part(region: TagPath) -> bool:
             return not region.names or not CONTENT_NAMES.isdisjoint(self._names[region])
 
-        best = defaultdict(float)
+        top, lists = max(scores, key=scores.get), self._lists(listed)
+        enclosed, sequels = self._enclosed(top, lists), set()
+        if top not in self.marked:
+            sections = {region for region in self._regions if region.tag == "section"} - lists
+            sequels = sections | self._holding_only({path for path in scores if path.tag == "pre"})
+
+        best, best_sequel = defaultdict(float), defaultdict(float)
         for path, score in scores.items():
             best[self.region[path]] = max(best[self.region[path]], score)
         for inner in reversed(self._regions):
             outer = self.region[inner.parent]
             belongs = is_part(inner) and inner.tag != "article" and self._is_content(outer)
-            best[outer] = max(best[outer], (1 if belongs else DECAY) * best[inner])
+            share = 1 if belongs or inner in enclosed else DECAY
+            best[outer] = max(best[outer], share * best[inner])
+            if inner in sequels:
+                best_sequel[outer] = max(best_sequel[outer], best[inner])
         for inner in self._regions:
             outer = self.region[inner.parent]
-            belongs = is_part(inner) and outer.parent is not None
+            belongs = inner in enclosed or is_part(inner) and outer.parent is not None
             best[inner] = max(best[inner], (1 if belongs else DECAY) * best[outer])
+            if inner in sequels:
+                best[inner] = max(best[inner], best[outer], best_sequel[outer])
         return {path: best[self.region[path]] for path in scores}
 
     def stranded_headings(self, chosen: set[TagPath]) -> set[TagPath]:
