@@ -19,10 +19,12 @@ from tillworks.scratch import materialize, scratch_scope
 from tillworks.session import apply_defaults, build_session
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop texts with no letter of theirs."""
+def keep_main_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Learn the labelled documents' languages, and keep the texts identified as the commonest."""
     apply_defaults(spark)
-    return language.keep_identified(docs, language.train(docs))
+    model = language.train(docs)
+    wanted = language.main_language(docs, model)
+    return language.keep_identified(docs, model, None if wanted is None else [wanted])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", keep_main_language),
     ("jaccard_join", drop_near_duplicates),
     ("substring_dedup", cut_repeated_passages),
     ("source_mixing", mix_sources),

@@ -91,6 +91,13 @@ def test_a_known_letter_counts_anywhere_and_in_either_case_but_a_mark_does_not(s
     assert_same_rows(language.keep_identified(docs, taught), kept)
 
 
+def test_only_the_wanted_languages_are_kept_and_they_must_be_learned(spark, model):
+    docs = frame_of(spark, LABELLED, [*LESSONS[:3], ("漢字とかなの文章", "de")])
+    assert_same_rows(language.keep_identified(docs, model, ["de", "ru"]), LESSONS[1:3])
+    with pytest.raises(ValueError, match="fr"):
+        language.keep_identified(docs, model, ["fr"])
+
+
 def test_a_model_without_languages_determines_none(spark):
     docs = frame_of(spark, LABELLED, [("words", None), ("12", None)])
     blank = language.train(docs.limit(0))

@@ -83,6 +83,25 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == copies
 
 
+def test_only_texts_identified_as_the_main_language_are_packed(spark, tmp_path):
+    # The texts are made up for the test, and the labels of 6 and 7 are wrong on purpose.
+    labelled = {
+        1: ("the weather in the north is often wet, and the nights there are long", "en"),
+        2: ("in the south the days are warm, and the evenings there are short", "en"),
+        3: ("when the wind is from the west, the rain reaches the hills", "en"),
+        4: ("das Wetter im Norden ist oft nass, und die Nächte sind dort lang", "de"),
+        5: ("im Süden sind die Tage warm, und die Abende sind dort kurz", "de"),
+        6: ("die Nächte sind dort nass", "en"),
+        7: ("the nights there are wet", "de"),
+        8: ("the evenings in the north are long", None),
+        9: ("die Abende im Norden sind lang", None),
+    }
+    rows = [(doc, text, lang, "web", len(text)) for doc, (text, lang) in labelled.items()]
+    write_table(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in packed) == [1, 2, 3, 7, 8]
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     write_table(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -12,13 +12,13 @@ Weights are whole numbers, which makes sums independent of how the rows are part
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import offsets, scramble, tally
@@ -101,28 +101,28 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `und` and 0, as does every text if the model knows no
     language. Ties go to the first language. Columns of these two names are replaced.
     """
-    labels = np.array([*model.languages, UNDETERMINED], object)
-    prototypes = docs.sparkSession.sparkContext.broadcast(model.prototypes)
+    return with_fields(docs, _prediction(docs, model))
 
-    @F.arrow_udf("lang_pred string, score double")
-    def nearest_language(texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        if len(prototypes.value):
-            for part in text_slices(texts):
-                best[part], scores[part] = _nearest(decoded(texts[part]), prototypes.value)
-        columns = [pa.array(labels[best], pa.string()), pa.array(scores)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    return with_fields(docs, nearest_language("text"))
+def main_language(docs: DataFrame, model: LanguageModel) -> str | None:
+    """The learned language that labels the most rows, the first of equals; None without any."""
+    labels = docs.select(F.col("lang").cast("string")).filter(F.col("lang").isin(model.languages))
+    commonest = labels.groupBy("lang").count().orderBy(F.desc("count"), "lang").first()
+    return commonest.lang if commonest else None
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Keep, unchanged, the rows whose text has a letter of a learned language.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep, unchanged, the rows whose text is identified as one of `languages`, by default any.
 
-    Texts without letters and texts wholly in unknown letters go; an unknown language in known
-    letters stays. The cosine is no ground to reject a text: that of a clean one sinks as its
-    language gains trigrams. A model that knows no language keeps every text that has letters.
+    The nearest prototype decides, whatever the row's label, so an unknown language in known letters
+    passes for the closest learned one. Texts without a letter of any learned language go. A low
+    cosine is no ground to reject a text: that of a clean one sinks as its language gains trigrams.
+    A model that knows no language keeps every text that has letters.
     """
+    if unknown := sorted(set(languages or ()) - set(model.languages)):
+        raise ValueError(f"the model has not learned {', '.join(unknown)}")
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     letters = docs.sparkSession.sparkContext.broadcast(model.letters)
@@ -132,7 +132,26 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
         folded = (map(_lower, text) for part in text_slices(texts) for text in decoded(texts[part]))
         return pa.array([not letters.value.isdisjoint(text) for text in folded], pa.bool_())
 
-    return docs.filter(has_known_letter("text"))
+    kept = has_known_letter("text")
+    if languages is not None:
+        kept &= _prediction(docs, model)["lang_pred"].isin(list(languages))
+    return docs.filter(kept)
+
+
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    labels = np.array([*model.languages, UNDETERMINED], object)
+    prototypes = docs.sparkSession.sparkContext.broadcast(model.prototypes)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def nearest_language(texts: pa.Array) -> pa.Array:
+        best, scores = np.full(len(texts), -1), np.zeros(len(texts))
+        if len(prototypes.value):
+            for part in text_slices(texts):
+                best[part], scores[part] = _nearest(decoded(texts[part]), prototypes.value)
+        columns = [pa.array(labels[best], pa.string()), pa.array(scores)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+    return nearest_language("text")
 
 
 @dataclass(frozen=True)
