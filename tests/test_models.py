@@ -11,9 +11,11 @@ import pytest
 from tests import brute_force
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, frame_of, item, order, product, rows_of, sql_rows
+from tillworks import session
 from tillworks.models import jobs, recommendations
 from tillworks.models.classification import binary_quality
 from tillworks.models.results import stored_quality
+from tillworks.operators.pairs import Baskets
 
 # The middle of the messy shop's orders.
 CUTOFF = date(2024, 1, 10)
@@ -139,6 +141,34 @@ def test_all_products_of_a_large_order_count_whatever_the_piece_size(spark, data
     assert_same_rows(jobs.product_recommendations(spark, data.folder), rows_of(picks))
 
 
+@pytest.fixture
+def unmerged(spark):
+    """Keep even tiny partitions apart, so that a stored result has one file for each task."""
+    with session.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+def test_pairs_are_counted_in_as_many_tasks_as_their_number_needs(spark, unmerged, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    members = [(basket, p) for basket in range(4) for p in range(30)]
+    pairs = Baskets(frame_of(spark, "basket bigint, item bigint", members)).frequent_pairs(3)
+    assert_same_rows(pairs, [(a, b, 4) for b in range(30) for a in range(b)])
+    assert len(pairs.inputFiles()) == 18
+
+
+def test_more_purchases_get_more_tasks_and_the_same_picks(spark, dataset, unmerged, monkeypatch):
+    shop = dataset(
+        shop_orders=[order(buyer, customer=buyer) for buyer in range(200)],
+        shop_order_items=[item(buyer, buyer % 20 + p) for buyer in range(200) for p in range(3)],
+    ).clean
+    usual = recommendations.Recommender(shop, date(2024, 7, 1)).recommend()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 400)
+    finer = recommendations.Recommender(shop, date(2024, 7, 1)).recommend()
+    assert_same_rows(finer, rows_of(usual))
+    assert len(finer.inputFiles()) > len(usual.inputFiles()) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_most_listed_categories_are_found_again(spark, large_dir):
     rows = rows_of(jobs.product_category_suggestions(spark, large_dir))
     assert np.mean([listed == found for _, listed, found in rows if listed is not None]) >= 0.8

@@ -21,6 +21,7 @@ from tillworks.operators.pairs import Baskets
 from tillworks.operators.ranking import running_totals, top_per_group
 from tillworks.plans import sales
 from tillworks.scratch import materialize
+from tillworks.session import tasks_for
 from tillworks.shop import Shop
 
 # A product's context is all other products in its orders. A companion is in it at least this often,
@@ -38,26 +39,50 @@ PIECE_ROWS = 10_000
 
 
 class Recommender:
-    """Learns from the lines before `cutoff`, and measures itself on those from then on."""
+    """Learns from the lines before `cutoff`, and measures itself on those from then on.
+
+    Most steps group by keys that seldom repeat, so each gets tasks by the number of its rows.
+    """
 
     def __init__(self, shop: Shop, cutoff: date, picks: int = 10):
         lines = sales.ordered_items(
             shop, customer_id=F.col("order_customer_id"), day=F.col("order_date")
         )
-        purchases = materialize(
-            lines.select("customer_id", "order_id", "product_id", "day").distinct()
-        )
-        self._picks = picks
-        self._past = purchases.filter(F.col("day") < cutoff)
-        self._later = purchases.filter(F.col("day") >= cutoff)
-        self._owned = materialize(counted(self._past, "customer_id", "product_id", name="times"))
-        self._popularity = self._rank_by_buyers()
-        self._customers = materialize(self._describe_customers())
-        self._popular_picks = materialize(self._most_popular_unbought())
+        self._spark, self._picks, self._rows = lines.sparkSession, picks, shop.order_items.count()
+        with tasks_for(self._spark, self._rows):
+            purchases = materialize(
+                lines.select("customer_id", "order_id", "product_id", "day").distinct()
+            )
+            self._past = purchases.filter(F.col("day") < cutoff)
+            self._later = purchases.filter(F.col("day") >= cutoff)
+            owned = counted(self._past, "customer_id", "product_id", name="times")
+            self._owned = materialize(owned)
+            self._popularity = self._rank_by_buyers()
+            self._customers = materialize(self._describe_customers())
+        self._rows += self._customers.agg(F.sum("depth")).first()[0] or 0
+        with tasks_for(self._spark, self._rows):
+            self._popular_picks = materialize(self._most_popular_unbought())
 
     def recommend(self) -> DataFrame:
         """Give each customer their best unbought products, with `pick_rank` and `score`."""
-        bonuses = look_up(self._owned, self._companions(), "product_id").select(
+        with tasks_for(self._spark, self._rows):
+            companions = self._companions()
+            offers = companions.join(self._popularity, "product_id").agg(F.sum("buyers"))
+            bonus_count = offers.first()[0] or 0
+        with tasks_for(self._spark, self._rows + bonus_count):
+            return materialize(self._best_picks(companions))
+
+    def quality(self, recommended: DataFrame) -> dict[str, int]:
+        """Count the picks that were bought later, and the same for popularity alone."""
+        key = ["customer_id", "product_id"]
+        picks = union_all([recommended.select(*key, "score"), self._popular_picks])
+        with tasks_for(self._spark, self._rows):
+            hits = picks.join(self._later, key, "left_semi")
+            model, both = hits.agg(F.count("score"), F.count("*")).first()
+        return {"hits": model, "popularity_hits": both - model}
+
+    def _best_picks(self, companions: DataFrame) -> DataFrame:
+        bonuses = look_up(self._owned, companions, "product_id").select(
             "customer_id",
             F.col("companion").alias("product_id"),
             "buyer_share",
@@ -87,14 +112,6 @@ class Recommender:
         )
         return best.select("customer_id", "pick_rank", "product_id", "score")
 
-    def quality(self, recommended: DataFrame) -> dict[str, int]:
-        """Count the picks that were bought later, and the same for popularity alone."""
-        key = ["customer_id", "product_id"]
-        picks = union_all([recommended.select(*key, "score"), self._popular_picks])
-        hits = picks.join(self._later, key, "left_semi")
-        model, both = hits.agg(F.count("score"), F.count("*")).first()
-        return {"hits": model, "popularity_hits": both - model}
-
     def _rank_by_buyers(self) -> DataFrame:
         ranked, totals = running_totals(
             counted(self._owned, "product_id", name="buyers"),
@@ -102,7 +119,7 @@ class Recommender:
             {"place": F.lit(1), "all_buyers": F.col("buyers")},
         )
         share = (F.col("buyers") / totals["all_buyers"]).alias("buyer_share")
-        return materialize(ranked.select("product_id", "place", share))
+        return materialize(ranked.select("product_id", "place", "buyers", share))
 
     def _describe_customers(self) -> DataFrame:
         """Count each customer's `purchases`, and the `depth` of the ranking that they need.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import counted, look_up
 from tillworks.operators.ranking import top_per_group
 from tillworks.scratch import materialize
-from tillworks.session import run_together
+from tillworks.session import run_together, tasks_for
 
 WIDE_BASKET = 64
 
@@ -32,18 +32,18 @@ class Baskets:
     """
 
     def __init__(self, members: DataFrame, wide: int = WIDE_BASKET):
-        sizes = materialize(counted(members, "basket", name="size").filter(F.col("size") > wide))
-        narrow = (
-            look_up(members, sizes, "basket", "left_anti")
-            .groupBy("basket")
-            .agg(F.sort_array(F.collect_set("item")).alias("items"))
-            .select("items")
-        )
-        in_wide = look_up(members, sizes, "basket").distinct()
-        self._slice_size = wide
-        self._narrow, self._in_wide = run_together(
-            members.sparkSession, materialize, [narrow, in_wide]
-        )
+        self._spark, self._slice_size, self._rows = members.sparkSession, wide, members.count()
+        with tasks_for(self._spark, self._rows):
+            sizes = counted(members, "basket", name="size")
+            sizes = materialize(sizes.filter(F.col("size") > wide))
+            narrow = (
+                look_up(members, sizes, "basket", "left_anti")
+                .groupBy("basket")
+                .agg(F.sort_array(F.collect_set("item")).alias("items"))
+                .select("items")
+            )
+            in_wide = look_up(members, sizes, "basket").distinct()
+            self._narrow, self._in_wide = run_together(self._spark, materialize, [narrow, in_wide])
 
     def count(self) -> int:
         return self._narrow.count() + self._in_wide.select("basket").distinct().count()
@@ -56,19 +56,24 @@ class Baskets:
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """Return (`item_a` < `item_b`, `baskets`) for pairs in `min_baskets` baskets or more."""
         largest_first = [F.desc("size"), F.desc("basket")]
-        held = materialize(
-            top_per_group(self._in_wide, ["item"], largest_first, min_baskets - 1, "place")
-            .groupBy("item")
-            .agg(F.collect_list("basket").alias("held"))
-        )
-        is_held = F.array_contains("held", F.col("basket"))
-        remaining = look_up(self._in_wide, held, "item", "left_anti", is_held).drop("size")
+        with tasks_for(self._spark, self._rows):
+            held = materialize(
+                top_per_group(self._in_wide, ["item"], largest_first, min_baskets - 1, "place")
+                .groupBy("item")
+                .agg(F.collect_list("basket").alias("held"))
+            )
+            is_held = F.array_contains("held", F.col("basket"))
+            remaining = look_up(self._in_wide, held, "item", "left_anti", is_held).drop("size")
+            sizes = counted(remaining, "basket", name="size").select("size")
+            sizes = sizes.union(self._narrow.select(F.size("items")))
+            (pair_count,) = sizes.selectExpr("sum(size * (size - 1) div 2)").first()
 
         sightings = _pairs_in_arrays(self._narrow).union(
             _pairs_in_slices(remaining, self._slice_size)
         )
         candidates = counted(sightings, "item_a", "item_b", name="baskets")
-        return self._completed(candidates, held, min_baskets)
+        with tasks_for(self._spark, max(pair_count or 0, self._rows)):
+            return materialize(self._completed(candidates, held, min_baskets))
 
     def _completed(self, candidates: DataFrame, held: DataFrame, min_baskets: int) -> DataFrame:
         """Add the baskets with both items from which at least one was held back, and filter."""

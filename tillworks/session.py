@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+# An aggregation or sort of this many narrow rows needs little of an executor's memory.
+ROWS_PER_TASK = 500_000
 
 # Settings that the jobs are designed for. A value chosen by the caller always wins.
 DEFAULT_SETTINGS = {
@@ -92,6 +95,31 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def tasks_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give the scans and shuffles that run in a block enough tasks for so many narrow rows.
+
+    Spark merges small partitions, but never splits those of an aggregation, so with a fixed number
+    of them a task's memory grows with the data. Numbers are only ever raised. Narrow rows take
+    about ten times their shuffled size in memory, so partitions are merged less far than usual.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    usual = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+    }
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    raised = {
+        name: str(tasks)
+        for name, number in usual.items()
+        if tasks > int(spark.conf.get(name, None) or number)
+    }
+    merged_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with settings(spark, raised | {merged_size: spark.conf.get(merged_size, None) or "8m"}):
+        yield
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
