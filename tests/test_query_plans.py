@@ -75,3 +75,17 @@ def test_a_report_reads_the_items_once_and_only_its_own_columns(stored_shop):
 def test_no_window_gathers_all_updates_of_one_order(data):
     plan = plan_of(histories.status_transitions(data.order_updates))
     assert not re.findall(r"hashpartitioning\(order_id#\d+L, \d+\)", plan)
+
+
+def test_the_lines_of_the_wide_table_are_shuffled_with_few_texts(spark, samples, lake):
+    only_short_lists = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with settings(spark, only_short_lists), patch.object(lake, "_save", wraps=lake._save) as save:
+        detail.store(Dataset(spark, str(samples / "sf0.1")).clean, lake)
+        execution = save.call_args.args[0]._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*order_item_id.*)", plan)
+    assert [sorted(re.findall(r"\w+_name|order_status", columns)) for columns in shuffled] == [
+        [],
+        ["product_name"],
+        ["full_name", "order_status", "product_name"],
+    ]

@@ -15,47 +15,60 @@ TABLE = "gold/sales_detail"
 
 
 def sales_detail(shop: Shop) -> DataFrame:
-    """Tie each catalogued line to its customer and department, where they are known.
+    """Tie each catalogued line to its customer and department, with each month's rows together.
 
-    The smaller tables are joined among themselves first, so the items take part in two joins
-    instead of five. All sides come from plain shuffles, in which Spark splits hot keys.
+    The rows widen as late as they can. Items meet their products while they are only numbers, and
+    get the names from the short lists of categories and departments after their last shuffle. All
+    sides come from plain shuffles, in which Spark splits hot keys.
     """
     customers = shop.customer.select("customer_id", full_name().alias("full_name"))
-    orders = shop.orders.withColumn("order_month", month_label("order_date")).join(
-        customers, F.col("order_customer_id") == F.col("customer_id"), "left"
-    )
-    return (
-        shop.order_items.join(orders, F.col("order_item_order_id") == F.col("order_id"))
-        .join(_product_names(shop), F.col("order_item_product_id") == F.col("product_id"))
+    orders = shop.orders.join(customers, F.col("order_customer_id") == F.col("customer_id"), "left")
+    lines = (
+        shop.order_items.join(shop.products, F.col("order_item_product_id") == F.col("product_id"))
+        .join(orders, F.col("order_item_order_id") == F.col("order_id"))
+        # Values that repeat together stand side by side, where a shuffle compresses them best.
         .select(
-            "order_item_id",
             "order_id",
+            "order_customer_id",
             "order_date",
-            "order_month",
+            month_label("order_date").alias("order_month"),
             "order_status",
-            "order_customer_id",
             "full_name",
-            "product_id",
-            "product_name",
-            "category_name",
-            "department_name",
+            "order_item_id",
             "order_item_quantity",
             "order_item_subtotal",
+            "product_id",
+            "product_category_id",
+            "product_name",
         )
+        .hint("rebalance", "order_month")
+    )
+    return lines.join(_category_names(shop), "product_category_id").select(
+        "order_item_id",
+        "order_id",
+        "order_date",
+        "order_month",
+        "order_status",
+        "order_customer_id",
+        "full_name",
+        "product_id",
+        "product_name",
+        "category_name",
+        "department_name",
+        "order_item_quantity",
+        "order_item_subtotal",
     )
 
 
-def _product_names(shop: Shop) -> DataFrame:
-    """Computed at once, so that Spark knows whether the items need a shuffle to meet them."""
+def _category_names(shop: Shop) -> DataFrame:
+    """Computed at once, so that Spark knows that the lines need no shuffle to meet them."""
     categories = shop.categories.join(
         shop.departments, F.col("category_department_id") == F.col("department_id"), "left"
     )
-    listed = shop.products.join(categories, F.col("product_category_id") == F.col("category_id"))
-    return materialize(
-        listed.select("product_id", "product_name", "category_name", "department_name")
-    )
+    category_id = F.col("category_id").alias("product_category_id")
+    return materialize(categories.select(category_id, "category_name", "department_name"))
 
 
 def store(shop: Shop, lake: Lake) -> DataFrame:
     """Replace the wide table, partitioned so that one month can be read alone."""
-    return lake.replace(TABLE, sales_detail(shop), partition_by=["order_month"])
+    return lake.replace(TABLE, sales_detail(shop), partition_by=["order_month"], clustered=True)

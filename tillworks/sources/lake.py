@@ -30,7 +30,10 @@ BATCH_COLUMN = "batch_id"
 FILE_COLUMN = "_file"
 # Formats that keep their own schema and file list, so that a partition is not simply a folder.
 TABLE_FORMATS = ("delta",)
+# Tables are much smaller with this than with Spark's default. A codec set in the session wins.
+PARQUET_CODEC = "zstd"
 
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 _MANIFEST = "_manifest.json"
 _ATTEMPT_COLUMN = "write_attempt"
 
@@ -153,11 +156,15 @@ class Lake:
         partition_by: Sequence[str] = (),
         stamp: Any = None,
         files: int | None = None,
+        clustered: bool = False,
     ) -> DataFrame:
-        """Load a table anew, with these rows and their schema, and return the stored table."""
+        """Load a table anew, with these rows and their schema, and return the stored table.
+
+        `clustered` says that each partition's rows are together already, and need no shuffle.
+        """
         schema = rows.drop(FILE_COLUMN).schema.jsonValue()
         manifest = _Manifest(schema, partition_by, stamp, _new_id(), _new_id(), files=files)
-        return self._write(table, rows, manifest)
+        return self._write(table, rows if clustered else _clustered(rows, manifest), manifest)
 
     def rewrite(
         self,
@@ -187,7 +194,7 @@ class Lake:
             partitions=partitions,
             files=files,
         )
-        return self._write(table, rows, manifest, check)
+        return self._write(table, _clustered(rows, manifest), manifest, check)
 
     def recover(self, *tables: str) -> None:
         """Bring the folders of tables up to date after a stopped write. Only their writer may."""
@@ -234,13 +241,13 @@ class Lake:
     ) -> DataFrame:
         """A table has one staging area, so each attempt takes the place of any stopped one."""
         if not self.has(table) or self.file_format in TABLE_FORMATS:
-            self._install(table, _clustered(rows, manifest), manifest)
+            self._install(table, rows, manifest)
             return self._scan([self.path(table)], manifest)
         self.recover(table)
         area = self.path(f"_staged/{table}")
         with self._files.working_folder(f"{area}/{_ATTEMPT_COLUMN}=run") as staged:
             attempt = F.lit(staged.rpartition("=")[2])
-            labelled = _clustered(rows, manifest).withColumn(_ATTEMPT_COLUMN, attempt)
+            labelled = rows.withColumn(_ATTEMPT_COLUMN, attempt)
             self._save(labelled, area, [_ATTEMPT_COLUMN, *manifest.partition_by])
             self._files.make_folder(staged)
             if check:
@@ -273,6 +280,8 @@ class Lake:
     ) -> None:
         writer = rows.write.format(self.file_format).mode("overwrite")
         writer = writer.option("overwriteSchema", overwrite_mode == "static")
+        if self.file_format == "parquet" and self.spark.conf.get(_CODEC_SETTING, None) is None:
+            writer = writer.option("compression", PARQUET_CODEC)
         writer.save(folder, partitionBy=list(partition_by), partitionOverwriteMode=overwrite_mode)
 
     def _scan(
