@@ -21,7 +21,7 @@ from tests.support import (
     sql_rows,
     update,
 )
-from tillworks import specs
+from tillworks import scratch, specs
 from tillworks.changes import feeds, incremental, jobs
 from tillworks.entities import CUSTOMER, ORDERS
 from tillworks.operators.merge import ID_RANGE
@@ -98,6 +98,23 @@ def test_all_refreshed_reports_equal_a_rebuild(spark, messy_dir, dataset, lake):
         assert_same_rows(report.read(lake), new[report.name].elements())
 
 
+def test_both_summaries_take_one_pass_over_the_items_to_load_and_one_to_refresh(
+    spark, messy_dir, lake
+):
+    data, wanted = Dataset(spark, messy_dir), [REVENUE, gold.AVERAGE_TICKET_PER_YEAR]
+    with (
+        patch.object(scratch, "_store", wraps=scratch._store) as store,
+        patch.object(lake, "_save", wraps=lake._save) as save,
+    ):
+        incremental.first_load(data.clean, lake, wanted)
+        incremental.refresh(Warehouse(lake), data.order_updates, wanted=wanted)
+    item_files = set(lake.read(incremental.ITEMS_TABLE).inputFiles())
+    written = [call.args[0] for call in store.call_args_list + save.call_args_list]
+    assert sum(not item_files.isdisjoint(rows.inputFiles()) for rows in written) == 2
+    for report in wanted:
+        assert_same_rows(report.read(lake), rows_of(report.compute(silver.stored(lake))))
+
+
 @pytest.fixture
 def refresh(dataset, lake):
     """Store three quarters, and give a refresh that deletes, moves and adds one order each."""

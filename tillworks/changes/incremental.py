@@ -122,10 +122,8 @@ def _refresh_summaries(lake: Lake, changes: DataFrame, wanted: Sequence[Report])
         orders = feeds.apply_changes(
             silver.stored(lake).orders.filter(wanted_days), changes, ORDERS
         )
-        shop = _shop_of(lake, materialize(orders.filter(wanted_days)))
-        run_together(
-            lake.spark, lambda summary: _redo_months(lake, summary, shop, months), summaries
-        )
+        fresh = gold.summarize(_shop_of(lake, materialize(orders.filter(wanted_days))), summaries)
+        run_together(lake.spark, lambda s: _redo_months(lake, s, fresh[s], months), summaries)
 
 
 def _prepare_summaries(lake: Lake, wanted: Sequence[Report]) -> list[Summary]:
@@ -136,15 +134,13 @@ def _prepare_summaries(lake: Lake, wanted: Sequence[Report]) -> list[Summary]:
     stored = [report for report in wanted if lake.has(report.table)]
     reloaded = {report.summary for report in stored if not lake.partition_columns(report.table)}
 
-    def prepare(summary: Summary) -> None:
-        table, _ = _SUMMARIES[summary]
-        loads = [lake.load_id(silver.table_name(entity)) for entity in summary.reads]
-        lake.recover(table)
-        if lake.stamp(table) != loads or summary in reloaded:
-            lake.replace(table, summary.compute(silver.stored(lake)), stamp=loads)
-
     needed = [s for s in _SUMMARIES if any(report.summary == s for report in wanted)]
-    run_together(lake.spark, prepare, needed)
+    tables = {summary: _SUMMARIES[summary][0] for summary in needed}
+    loads = {s: [lake.load_id(silver.table_name(entity)) for entity in s.reads] for s in needed}
+    lake.recover(*tables.values())
+    stale = [s for s in needed if lake.stamp(tables[s]) != loads[s] or s in reloaded]
+    fresh = gold.summarize(silver.stored(lake), stale)
+    run_together(lake.spark, lambda s: lake.replace(tables[s], fresh[s], stamp=loads[s]), stale)
     return needed
 
 
@@ -164,10 +160,10 @@ def _shop_of(lake: Lake, orders: DataFrame) -> Shop:
     return silver.stored(lake).replacing(orders=orders, order_items=items)
 
 
-def _redo_months(lake: Lake, summary: Summary, shop: Shop, months: list[date]) -> None:
+def _redo_months(lake: Lake, summary: Summary, fresh: DataFrame, months: list[date]) -> None:
     table, day = _SUMMARIES[summary]
     others = lake.read(table).filter(~in_months(day, months))
-    lake.rewrite(table, others.unionByName(summary.compute(shop)).hint("rebalance"))
+    lake.rewrite(table, others.unionByName(fresh).hint("rebalance"))
 
 
 def _redo_periods(lake: Lake, report: Report) -> None:
